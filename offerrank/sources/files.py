@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 from offerrank.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves ``path``, and the path as its object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,18 +27,18 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly under ``parent`` that hold a file called ``file_name``."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
+    file_system, pattern = locate(spark, f"{parent}/*/{file_name}")
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerrank.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_made: list[str] = []
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -40,4 +46,19 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Later passes read only the columns they need."""
-    return write_parquet(rows, new_scratch_path(rows.sparkSession, "table"))
+    path = new_scratch_path(rows.sparkSession, "table")
+    rows.write.mode("errorifexists").parquet(path)
+    _tables_made.append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that this process made during it. Write all results inside the block."""
+    made_before = len(_tables_made)
+    try:
+        yield
+    finally:
+        while len(_tables_made) > made_before:
+            file_system, table = locate(spark, _tables_made.pop())
+            file_system.delete(table, True)

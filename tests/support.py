@@ -1,11 +1,15 @@
 """Helpers shared by the tests: small tables, DuckDB views and row comparison."""
 
+import csv
+import io
 import math
 import os
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +39,25 @@ def spread_table(spark: SparkSession, rows: Sequence[Sequence], schema: str, par
     return local_table(spark, rows, schema).repartition(partitions)
 
 
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def read_export(folder: str | Path) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, in file order, as read by a CSV parser other than Spark's."""
+    rows = []
+    for file in sorted(Path(folder).rglob("part-*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
@@ -67,7 +90,7 @@ def _same(found: object, expected: object) -> bool:
 
 def assert_same_rows(found: DataFrame | pa.Table | Sequence[tuple], expected: pa.Table | Sequence[tuple]) -> None:
     """Compare two bags of rows, whatever their order."""
-    found, expected = (as_tuples(rows) if isinstance(rows, DataFrame | pa.Table) else rows for rows in (found, expected))
+    found, expected = (rows if isinstance(rows, Sequence) else as_tuples(rows) for rows in (found, expected))
     assert len(found) == len(expected)
     is_float = [any(isinstance(value, float) for value in column) for column in zip(*found, *expected, strict=True)]
     found, expected = (sorted(rows, key=lambda row: _sort_key(row, is_float)) for rows in (found, expected))
