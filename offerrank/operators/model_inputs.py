@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerrank.errors import ColumnContractError
 from offerrank.operators.encoding import TargetEncoder, encoded_name
@@ -44,6 +45,16 @@ def select_inputs(customers: DataFrame) -> DataFrame:
     return customers.select(*(name for name in MODEL_INPUTS if name in customers.columns))
 
 
+def _in_own_generated_code(projection: DataFrame) -> DataFrame:
+    """The same rows, with this projection compiled apart from its neighbours.
+
+    Fused, the steps from raw row to score become one JVM method beyond the 8,000 bytes that the JIT will compile, and
+    run several times slower. Spark does not fuse a projection that holds a higher-order function, so this adds one.
+    """
+    name = MODEL_INPUTS[0]
+    return projection.withColumn(name, F.expr(f"transform(array({name}), value -> value)[0]"))
+
+
 @dataclass(frozen=True)
 class FeatureStages:
     """The fitted stages that give readable, model-ready rows: derived columns and response-rate encodings."""
@@ -100,7 +111,8 @@ class InputStages:
 
     def preprocess(self, processed: DataFrame) -> DataFrame:
         """Fill, scale and code rows that already went through ``features``."""
-        return self.coder.transform(self.scaler.transform(processed))
+        scaled = _in_own_generated_code(self.scaler.transform(processed))
+        return _in_own_generated_code(self.coder.transform(scaled))
 
     def typical_inputs(self) -> dict[str, float]:
         """The inputs of a customer at every median and every commonest level."""

@@ -16,6 +16,7 @@ from offerrank.schema import (
     ddl,
     require_exact_columns,
 )
+from offerrank.sources.files import require_path
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ def read_scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream under its declared schema."""
+    require_path(spark, f"{data_dir}/{name}.parquet", f"The table {name}")
     reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

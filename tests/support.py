@@ -39,9 +39,9 @@ def spread_table(spark: SparkSession, rows: Sequence[Sequence], schema: str, par
     return local_table(spark, rows, schema).repartition(partitions)
 
 
-def plan_text(rows: DataFrame) -> str:
+def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -1,6 +1,7 @@
 """The saved scorer, the submission and the whole run."""
 
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -12,12 +13,12 @@ from offerrank.operators.quality import require_valid_campaign_list
 from offerrank.operators.scorer import Scorer
 from offerrank.plans import campaign, full_run, scoring
 from offerrank.schema import ATTRIBUTES, CUSTOMER_COLUMNS, SCORE, TEST
-from offerrank.session import local_table
+from offerrank.session import local_table, session_setting
 from offerrank.sources import reports
 from offerrank.sources.csv_files import with_delivered_names, write_csv
 from offerrank.sources.tables import read_bundle, read_table
 from tests import brute_force
-from tests.support import as_pandas, as_tuples, assert_same_rows, read_export
+from tests.support import as_pandas, as_tuples, assert_same_rows, plan_text, read_export
 
 QUICK_CANDIDATES = (replace(FOREST, trees=10, depth=4), BOOSTING.with_length(3))
 
@@ -99,6 +100,13 @@ def test_saved_scorer_keeps_name_metrics_and_scores(spark, odd_dir, whole_run):
         scorer.score(customers.drop("vintage"))
 
 
+def test_generated_scoring_code_is_small_enough_for_the_jit(spark, small_dir, whole_run):
+    scorer = Scorer.load(spark, scoring.scorer_path(str(whole_run[0])))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        code = plan_text(scorer.with_score(read_table(spark, small_dir, TEST)), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_an_absent_scorer_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="saved scorer"):
         Scorer.load(spark, str(tmp_path))

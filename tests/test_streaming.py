@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offerrank.errors import MissingInputError
 from offerrank.plans import features_sql, scoring, uploads_sql
 from offerrank.schema import RESPONSES, SCORE, SCORED, TEST, TRAIN, UPLOADS
 from offerrank.sources import upsert_table
@@ -64,6 +65,11 @@ def test_a_stream_resumes_after_a_stop_and_a_failed_batch(
         assert_matches_sql(accepted, str(tmp_path), uploads_sql.ACCEPTED_LINES)
 
 
+def test_a_stream_of_an_absent_table_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingInputError, match=RESPONSES):
+        outcomes.stream_latest_outcomes(spark, str(tmp_path))
+
+
 def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, tmp_path):
     data, output = str(tmp_path), f"{tmp_path}/output"
     for rows in deliveries(TEST):
