@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.campaign import DECILES, decile_of_rank, targeting_recommendation
 from offerrank.functions.values import sql_double
-from offerrank.operators.ordering import band_by_rank, rank_rows
+from offerrank.operators.ordering import rank_rows
 from offerrank.operators.quantiles import column_quantiles
+from offerrank.operators.selection import cut_at
 from offerrank.schema import DECILE, ID, RECOMMENDATION, SCORE
 
 BEST_FIRST = f"0 - {SCORE}"
 
 
 def with_deciles(scored: DataFrame, ties: Sequence[str] = (ID,), groups: Sequence[str] = ()) -> DataFrame:
-    """Add each row's exact decile within its group, by falling score and then ``ties``, without a full sort."""
-    return band_by_rank(scored, [BEST_FIRST, *ties], decile_of_rank, DECILE, groups)
+    """Add each row's exact decile within its group, by falling score and then ``ties``, without shuffling the rows."""
+    last_positions = [f"{decile} * (value_count - 1) DIV {DECILES}" for decile in range(1, DECILES)]
+    return cut_at(scored, [BEST_FIRST, *ties], last_positions, DECILE, groups)
 
 
 def with_score_ranks(scored: DataFrame, ties: Sequence[str] = (ID,), groups: Sequence[str] = ()) -> DataFrame:

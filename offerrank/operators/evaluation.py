@@ -27,10 +27,11 @@ SELECTION_METRICS = ("pr_auc", "roc_auc", "top_decile_lift")
 def with_model_rank(metrics: DataFrame, tie_break: str = MODEL) -> DataFrame:
     """Rank a table of one row per model by ``SELECTION_METRICS`` and then ``tie_break``; rank 1 is ``selected``.
 
-    The metrics are compared to 12 decimals, so the order of a floating-point sum cannot decide between equal models.
+    These metrics are rounded to 12 decimals, so the order of a floating-point sum cannot decide between equal models.
     """
-    order = ", ".join([*(f"round({name}, 12) DESC NULLS LAST" for name in SELECTION_METRICS), tie_break])
-    ranked = metrics.withColumn("model_rank", F.expr(f"BIGINT(row_number() OVER (ORDER BY {order}))"))
+    order = ", ".join([*(f"{name} DESC NULLS LAST" for name in SELECTION_METRICS), tie_break])
+    rounded = metrics.withColumns({name: F.round(name, 12) for name in SELECTION_METRICS})
+    ranked = rounded.withColumn("model_rank", F.expr(f"BIGINT(row_number() OVER (ORDER BY {order}))"))
     return ranked.withColumn("selected", F.expr("model_rank = 1"))
 
 

@@ -11,7 +11,7 @@ from offerrank.operators.classifiers import linear_terms, with_probability
 from offerrank.operators.curves import ranking_metrics
 from offerrank.operators.joins import computed_once
 from offerrank.operators.model_inputs import MODEL_INPUTS
-from offerrank.operators.ordering import rank_rows, rank_shuffled
+from offerrank.operators.ordering import rank_rows
 from offerrank.operators.scorer import Scorer
 from offerrank.schema import ID, LABEL, SCORE, SEED
 from offerrank.session import task_slots
@@ -40,7 +40,7 @@ def permutation_importance(
     stored = materialize(matrix.selectExpr(LABEL, f"array({', '.join(inputs)}) AS own"))
     numbered = materialize(rank_rows(stored, [content_hash(stored.columns)], rank="position"))
     dealt = numbered.selectExpr("position AS origin", "own AS donor", f"explode(sequence(1, {repeats})) AS repeat")
-    donors = rank_shuffled(dealt, "origin", seed, ["repeat"], "position")
+    donors = rank_rows(dealt, [f"xxhash64({seed}, repeat, origin)"], ["repeat"], "position")
     # The join's size says little about the scoring behind it, so the task count is set from the rows instead.
     tasks = max(task_slots(matrix.sparkSession), numbered.count() * repeats // PAIRS_PER_TASK)
     pairs = donors.repartition(tasks, "position").join(numbered, "position")

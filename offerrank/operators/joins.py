@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.session import task_slots
+from offerrank.schema import SEED
+from offerrank.session import shuffle_width
 from offerrank.sources.scratch import materialize
 
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_BYTES = 32 * 2**20
+MAX_SALTS = 4_096
 
+_SAMPLES_PER_TASK = 100
 _SALT = "_salt"
 
 
@@ -54,12 +57,11 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Values of an integer key that may hold enough rows to slow a task down, from a fixed-size sketch.
-
-    The list can name harmless keys too, which costs ``salted_join`` only a few copied rows.
-    """
-    share = max(1e-4, 1 / (4 * task_slots(rows.sparkSession)))
-    return sorted(value for value in rows.stat.freqItems([key], share).first()[0] if value is not None)
+    """The values of an integer key that hold more than one task's fair share of the rows, from a bounded sample."""
+    tasks = min(MAX_SALTS, shuffle_width(rows.sparkSession))
+    keys = rows.select(key).dropna()
+    sample = keys.sample(min(1.0, tasks * _SAMPLES_PER_TASK / max(keys.count(), 1)), SEED)
+    return sorted(row[key] for row in sample.groupBy(key).count().where(f"count > {_SAMPLES_PER_TASK}").collect())
 
 
 def salted_join(rows: DataFrame, details: DataFrame, key: str, hot: Sequence[int], how: str = "inner") -> DataFrame:
@@ -70,7 +72,7 @@ def salted_join(rows: DataFrame, details: DataFrame, key: str, hot: Sequence[int
     """
     if not hot:
         return rows.join(details, key, how)
-    salts = task_slots(rows.sparkSession)
+    salts = min(MAX_SALTS, shuffle_width(rows.sparkSession))
     is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})"
     spread = rows.withColumn(_SALT, F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
     copied = details.withColumn(_SALT, F.expr(f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0)))"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.campaign import PRIORITY_DECILES
 from offerrank.operators.deciles import with_deciles
+from offerrank.operators.key_ranges import partition_by
 from offerrank.schema import DECILE, ID, LABEL, SCORE
 
 CAPTURE_PERCENTS = (10, 20, 30)
@@ -22,8 +23,7 @@ def decile_table(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         *(F.expr(f"{measure}({SCORE}) AS {measure}_score") for measure in ("avg", "min", "max")),
     )
     # These windows see ten rows per group.
-    by_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    overall, so_far = f"OVER ({by_group})", f"OVER ({by_group} ORDER BY {DECILE})"
+    overall, so_far = f"OVER ({partition_by(groups)})", f"OVER ({partition_by(groups)} ORDER BY {DECILE})"
     return deciles.selectExpr(
         "*",
         "responders / customers AS response_rate",

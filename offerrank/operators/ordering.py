@@ -1,149 +1,33 @@
-"""Exact ranks, running totals and order statistics, with no group ever held by one task.
-
-A window over a whole group runs in a single task. Here the sort order is first cut into many key ranges of about equal
-size. Each range gets its own window, and a small table of range totals says how much lies before it. The cuts affect
-only the balance of the work, never a result.
+"""Exact ranks and running totals within groups of any size, from one shuffle by key range.
 
 An ``order`` is a list of SQL expressions, all ascending. Inputs are read several times, so materialize costly ones.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.functions.values import constant
+from offerrank.functions.values import content_hash
 from offerrank.operators.joins import SizedTable
-from offerrank.schema import SEED
-from offerrank.session import task_slots
+from offerrank.operators.key_ranges import RANGE, SPAN, KeyRanges, partition_by
+from offerrank.session import shuffle_width
 
-ROWS_PER_RANGE = 2_000_000
-RANGES_PER_TASK_SLOT = 4
-MAX_RANGE_BITS = 15
-SAMPLES_PER_RANGE = 32
 COPIES_PER_BLOCK = 10_000
 
-_RANGE = "_range"
-# A group's part of one key range. As a struct it also matches in joins when a group value is null.
-_SPAN = "_span"
-
-
-@dataclass(frozen=True)
-class _KeyRanges:
-    """Rows tagged with their key range. ``crowded`` lists the ranges that a single repeated key overfills."""
-
-    rows: DataFrame
-    order: Sequence[str]
-    groups: Sequence[str]
-    crowded: Sequence[int] = ()
-
-    @classmethod
-    def from_sample(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str]) -> "_KeyRanges":
-        """Cut at quantiles of a bounded sample of ``(groups, order)``, so that large groups get many ranges."""
-        fields = [f"{expression} AS key{number}" for number, expression in enumerate([*groups, *order])]
-        keys = rows.selectExpr(*fields)
-        bits, edges = _sample_edges(keys)
-        # A binary search over the edges, one projection per step so that it runs in generated code.
-        steps = [edges[2 ** (bits - step - 1) - 1 :: 2 ** (bits - step)] for step in range(bits)]
-        search = [f"struct({', '.join(fields)}) AS _key", "0 AS _node0"] + [
-            f"2 * _node{step} + IF(_key > _steps[{step}][_node{step}], 1, 0) AS _node{step + 1}" for step in range(bits)
-        ]
-        searched = rows.withColumn("_steps", constant(steps, f"array<array<{keys.schema.simpleString()}>>"))
-        # The one-element explode stops the optimizer from inlining the whole search into filters on its result.
-        tagged = searched.selectExpr("*", *search).selectExpr(
-            *_quoted(rows.columns), f"explode(array(_node{bits})) AS {_RANGE}"
-        )
-        crowded = [number for number in range(len(edges) - 1) if edges[number] == edges[number + 1]]
-        return cls(_with_span(tagged, groups), order, groups, crowded)
-
-    @classmethod
-    def from_hash(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str]) -> "_KeyRanges":
-        """Cut by the leading bits of a 64-bit hash, the first of ``order``. Hashes are even, so no sample is needed."""
-        bits = min(MAX_RANGE_BITS, _bits_for(4 * RANGES_PER_TASK_SLOT * task_slots(rows.sparkSession)))
-        tagged = rows.withColumn(_RANGE, F.expr(f"shiftright({order[0]}, {64 - bits})"))
-        return cls(_with_span(tagged, groups), order, groups)
-
-    @property
-    def window(self) -> str:
-        return f"OVER (PARTITION BY {_SPAN} ORDER BY {', '.join(self.order)} ROWS UNBOUNDED PRECEDING)"
-
-    def span_totals(self, measures: dict[str, str]) -> DataFrame:
-        """Per span and measure, the sums ``<name>_inside`` it, ``<name>_before`` it and ``<name>_total`` of its group.
-
-        The window here sees one row per range of a group: at most ``2 ** MAX_RANGE_BITS``, whatever the data.
-        """
-        sums = self.rows.groupBy(*self.groups, _RANGE).agg(
-            *(F.expr(f"sum({value}) AS {name}_inside") for name, value in measures.items())
-        )
-        by_group = f"PARTITION BY {', '.join(self.groups)} " if self.groups else ""
-        frame = f"{by_group}ORDER BY {_RANGE} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        columns = [_SPAN]
-        for name in measures:
-            columns += [
-                f"{name}_inside",
-                f"sum({name}_inside) OVER ({frame} CURRENT ROW) - {name}_inside AS {name}_before",
-                f"sum({name}_inside) OVER ({frame} UNBOUNDED FOLLOWING) AS {name}_total",
-            ]
-        return _with_span(sums, self.groups).selectExpr(*columns)
-
-    def numbered(self, with_totals: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Add ``_place``, a row's number within its span, and whatever ``with_totals`` joins on by span.
-
-        In crowded ranges, copies of a row travel as one counted row and are dealt out again, in parallel, at the end.
-        """
-        place = F.expr(f"CAST(row_number() {self.window} AS BIGINT)")
-        if not self.crowded:
-            return with_totals(self.rows.withColumn("_place", place))
-        in_crowded = f"{_RANGE} IN ({', '.join(map(str, self.crowded))})"
-        others = with_totals(self.rows.where(f"NOT {in_crowded}").withColumn("_place", place))
-        counted = self.rows.where(in_crowded).groupBy(*_quoted(self.rows.columns)).agg(F.expr("count(*) AS _copies"))
-        placed = with_totals(counted.withColumn("_earlier", F.expr(f"sum(_copies) {self.window} - _copies")))
-        copies = repeat_rows(placed, "_copies", "_copy").withColumn("_place", F.expr("_earlier + _copy"))
-        return others.unionByName(copies.drop("_copies", "_earlier", "_copy"))
-
-    def ranked(self, rank: str, size: str | None) -> DataFrame:
-        columns = _quoted([name for name in self.rows.columns if name not in (_RANGE, _SPAN)])
-        totals = self.span_totals({"_rows": "1"})
-        # The window leaves the rows partitioned and sorted by span, so this join does not move them again.
-        numbered = self.numbered(lambda rows: rows.join(totals, _SPAN))
-        sizes = [f"_rows_total AS {size}"] if size else []
-        return numbered.selectExpr(*columns, f"_rows_before + _place AS {rank}", *sizes)
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in names]
-
-
-def _with_span(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"struct({', '.join([*groups, _RANGE])}) AS {_SPAN}")
-
 
-def _bits_for(ranges: float) -> int:
-    return math.ceil(math.log2(max(2, ranges)))
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``_copies``. Copies are combined before the shuffle."""
+    return rows.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.expr("count(*) AS _copies"))
 
 
-def _sample_edges(keys: DataFrame) -> tuple[int, list[dict | None]]:
-    """Choose ``bits`` and the ``2 ** bits - 1`` ascending keys that cut ``keys`` into ranges of about equal size."""
-    count = keys.count()
-    to_fill_cluster = min(RANGES_PER_TASK_SLOT * task_slots(keys.sparkSession), count / SAMPLES_PER_RANGE)
-    bits = min(MAX_RANGE_BITS, _bits_for(max(to_fill_cluster, count / ROWS_PER_RANGE)))
-    ranges = 2**bits
-    sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1)), SEED).toArrow()
-    if sample.num_rows == 0:
-        return 1, [None]
-    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    return bits, ordered.take([cut * sample.num_rows // ranges for cut in range(1, ranges)]).to_pylist()
-
-
-def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
-    """Repeat each row ``times`` (at least 1) times and ``number`` its copies from 1, in blocks spread over tasks."""
-    blocks = rows.withColumn("_block", F.expr(f"explode(sequence(1L, {times}, {COPIES_PER_BLOCK}L))"))
+def deal_copies(counted: DataFrame) -> DataFrame:
+    """Undo ``count_copies`` and number each row's copies from 1 in ``_copy``, in blocks that are spread over tasks."""
+    blocks = counted.withColumn("_block", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_BLOCK}L))"))
     # A fixed partition count, because the few bytes of a block say nothing about the rows that it becomes.
-    spread = blocks.repartition(task_slots(rows.sparkSession), *_quoted(blocks.columns))
-    copies = F.expr(f"explode(sequence(_block, least(_block + {COPIES_PER_BLOCK - 1}, {times})))")
-    return spread.withColumn(number, copies).drop("_block")
+    spread = blocks.repartition(shuffle_width(counted.sparkSession), F.expr(content_hash(blocks.columns)))
+    copies = F.expr(f"explode(sequence(_block, least(_block + {COPIES_PER_BLOCK - 1}, _copies)))")
+    return spread.withColumn("_copy", copies).drop("_block", "_copies")
 
 
 def rank_rows(
@@ -151,43 +35,33 @@ def rank_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``order``; copies take consecutive ranks. ``size`` names its row count.
 
-    Rows that tie in ``order`` should be copies of each other; if many may not be, end the order with a content hash.
+    Rows that tie in ``order`` should be copies of each other; if they may not be, end the order with a content hash.
+    In crowded ranges, the copies of a row are ranked as one counted row and dealt out again at the end.
     """
-    return _KeyRanges.from_sample(rows, order, groups).ranked(rank, size)
+    ranges = KeyRanges.of(rows, order, groups)
+    totals = ranges.span_totals({"_rows": "1"})
+    in_crowded = f"{RANGE} IN ({', '.join(map(str, ranges.crowded))})" if ranges.crowded else "false"
+
+    def finish(placed: DataFrame, place: str) -> DataFrame:
+        sizes = [f"_rows_total AS {size}"] if size else []
+        return placed.selectExpr(*(f"`{name}`" for name in rows.columns), f"_rows_before + {place} AS {rank}", *sizes)
+
+    # The window leaves the rows partitioned and sorted by span, so the join does not move them again.
+    numbered = ranges.rows.where(f"NOT {in_crowded}").withColumn("_place", F.expr(f"row_number() {ranges.window()}"))
+    ranked = finish(numbered.join(totals, SPAN), "_place")
+    if not ranges.crowded:
+        return ranked
+    earlier = F.expr(f"sum(_copies) {ranges.window(content_hash(rows.columns))} - _copies")
+    counted = count_copies(ranges.rows.where(in_crowded)).withColumn("_earlier", earlier)
+    return ranked.unionByName(finish(deal_copies(counted.join(totals, SPAN)), "_earlier + _copy"))
 
 
 def rank_sized(table: SizedTable, order: Sequence[str], groups: Sequence[str], rank: str) -> DataFrame:
     """``rank_rows`` for a measured table: a plain window is enough when it is known to be small."""
     if not table.small:
         return rank_rows(table.rows, order, groups, rank)
-    by_group = f"PARTITION BY {', '.join(groups)} " if groups else ""
-    return table.rows.withColumn(rank, F.expr(f"BIGINT(row_number() OVER ({by_group}ORDER BY {', '.join(order)}))"))
-
-
-def rank_shuffled(rows: DataFrame, key: str, seed: int, groups: Sequence[str] = (), rank: str = "rank") -> DataFrame:
-    """Number the rows of each group from 1 in a pseudo-random order fixed by ``seed`` and their unique ``key``."""
-    order = [f"xxhash64({', '.join([str(seed), *groups, key])})", key]
-    return _KeyRanges.from_hash(rows, order, groups).ranked(rank, None)
-
-
-def band_by_rank(
-    rows: DataFrame, order: Sequence[str], band: Callable[[str, str], str], name: str, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add column ``name``: ``band(rank, group size)``, a SQL expression that never falls as the rank rises.
-
-    Most spans lie within one band, and their rows get it from a lookup without being sorted or shuffled. Only the
-    spans that a band boundary runs through are ranked.
-    """
-    ranges = _KeyRanges.from_sample(rows, order, groups)
-    spans = SizedTable.of(ranges.span_totals({"_rows": "1"}))
-    first, last = band("_rows_before + 1", "_rows_total"), band("_rows_before + _rows_inside", "_rows_total")
-    whole = spans.narrow(lambda table: table.where(f"{first} = {last}")).join_to(ranges.rows, _SPAN)
-    divided = spans.narrow(lambda table: table.where(f"{first} < {last}")).join_to(ranges.rows, _SPAN)
-    ranked = replace(ranges, rows=divided).numbered()
-    columns = _quoted(rows.columns)
-    return whole.selectExpr(*columns, f"{first} AS {name}").unionByName(
-        ranked.selectExpr(*columns, f"{band('_rows_before + _place', '_rows_total')} AS {name}")
-    )
+    window = f"OVER ({partition_by(groups)} ORDER BY {', '.join(order)})"
+    return table.rows.withColumn(rank, F.expr(f"BIGINT(row_number() {window})"))
 
 
 def running_totals(
@@ -197,32 +71,10 @@ def running_totals(
 
     ``rows`` must be aggregated to one row per group and sort key.
     """
-    ranges = _KeyRanges.from_sample(rows, order, groups)
-    inside = ranges.rows.selectExpr("*", *(f"sum({name}) {ranges.window} AS {name}_so_far" for name in measures))
-    return inside.join(ranges.span_totals({name: name for name in measures}), _SPAN).selectExpr(
-        *_quoted(rows.columns),
+    ranges = KeyRanges.of(rows, order, groups)
+    inside = ranges.rows.selectExpr("*", *(f"sum({name}) {ranges.window()} AS {name}_so_far" for name in measures))
+    return inside.join(ranges.span_totals({name: name for name in measures}), SPAN).selectExpr(
+        *rows.columns,
         *(f"{name}_before + {name}_so_far AS {name}_running" for name in measures),
         *(f"{name}_total" for name in measures),
     )
-
-
-def order_statistics(
-    rows: DataFrame, value: str, positions: Sequence[str], groups: Sequence[str] = (), weight: str = "1"
-) -> DataFrame:
-    """Find the values at given zero-based positions of each group's ascending non-null values.
-
-    ``positions`` are SQL expressions of ``value_count``; a row counts ``weight`` times. The result has one row per
-    group with values: ``value_count`` and the map ``value_at`` from position to value. Only the spans that hold a
-    wanted position are shuffled, and only as counts per distinct value.
-    """
-    present = rows.where(f"{value} IS NOT NULL").selectExpr(*groups, f"{value} AS _value", f"{weight} AS _weight")
-    ranges = _KeyRanges.from_sample(present, ["_value"], groups)
-    inside = "position -> position >= _rows_before AND position < _rows_before + _rows_inside"
-    wanted = f"filter(array_distinct(array({', '.join(positions)})), {inside}) AS _wanted"
-    totals = ranges.span_totals({"_rows": "_weight"}).withColumnRenamed("_rows_total", "value_count")
-    spans = SizedTable.of(totals.selectExpr(_SPAN, "_rows_before", "value_count", wanted).where("size(_wanted) > 0"))
-    counts = spans.join_to(ranges.rows, _SPAN, "left_semi").groupBy(_SPAN, "_value").agg(F.expr("sum(_weight) AS _rows"))
-    ends = spans.join_to(counts, _SPAN).withColumn("_end", F.expr(f"_rows_before + sum(_rows) {ranges.window}"))
-    found = ends.selectExpr("*", "explode(_wanted) AS _position").where("_position >= _end - _rows AND _position < _end")
-    per_group = found.groupBy(*(F.expr(f"{_SPAN}.{name} AS {name}") for name in groups), "value_count")
-    return per_group.agg(F.expr("map_from_entries(collect_list(struct(_position, _value))) AS value_at"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from offerrank.errors import NotFittedError
 from offerrank.functions.values import constant, is_finite, sql_double, sql_text
 from offerrank.operators.joins import SizedTable
-from offerrank.operators.ordering import order_statistics, rank_sized
+from offerrank.operators.ordering import rank_sized
 from offerrank.operators.quantiles import value_counts
+from offerrank.operators.selection import order_statistics
 from offerrank.session import cached, local_table
 
 COMMON_LEVELS = 32

@@ -13,7 +13,20 @@ from offerrank.errors import OutputCheckError
 from offerrank.functions.campaign import DECILES
 from offerrank.functions.values import nan_as_null, null_count, row_digest, sql_text
 from offerrank.operators.joins import union_all
-from offerrank.schema import ATTRIBUTES, DECILE, HAS_VALID_SCORE, ID, IS_LABELLED, LABEL, SCORE, TEXT_COLUMNS
+from offerrank.schema import (
+    ATTRIBUTES,
+    DECILE,
+    HAS_VALID_SCORE,
+    ID,
+    IS_LABELLED,
+    LABEL,
+    SCORE,
+    TEMPLATE,
+    TEST,
+    TEXT_COLUMNS,
+    TRAIN,
+)
+from offerrank.sources.tables import RawBundle
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,36 +46,51 @@ def _missing_in(table_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def id_versions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and id: its ``row_count``, and how many distinct ``versions`` these rows are."""
+def _distinct_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and distinct row, with its id, its ``row_count`` and a ``versions`` of 1 to add up."""
     digests = [
         nan_as_null(rows).select(F.lit(name).alias("table_name"), ID, row_digest(rows.columns).alias("digest"))
         for name, rows in tables.items()
     ]
-    copies = union_all(digests).groupBy("table_name", ID, "digest").agg(F.expr("count(*) AS copies"))
-    return copies.groupBy("table_name", ID).agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS versions"))
+    distinct = union_all(digests).groupBy("table_name", ID, "digest")
+    return distinct.agg(F.expr("count(*) AS row_count"), F.expr("1 AS versions"))
 
 
 def repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that a table holds more than once, telling exact copies from conflicting versions."""
-    repeated = id_versions(tables).where("row_count > 1")
-    return repeated.selectExpr("*", "row_count - versions AS duplicate_rows", "versions > 1 AS conflicting")
+    return (
+        _distinct_rows(tables)
+        .groupBy("table_name", ID)
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(versions) AS versions"))
+        .where("row_count > 1")
+        .selectExpr("*", "row_count - versions AS duplicate_rows", "versions > 1 AS conflicting")
+    )
 
 
-def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, also an empty one: its shape, its whole-row repeats after the first and whether ids are unique."""
-    versions = id_versions(tables)
-    widths = ", ".join(f"{sql_text(name)}, {len(rows.columns)}L" for name, rows in tables.items())
-    every_table = versions.sparkSession.sql(f"SELECT explode(map({widths})) AS (table_name, column_count)")
-    return (
-        union_all([versions, every_table])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(row_count), 0) AS row_count"),
-            F.expr("max(column_count) AS column_count"),
-            F.expr("coalesce(sum(row_count - versions), 0) AS duplicate_rows"),
-            F.expr("count_if(row_count > 1) = 0 AS unique_id"),
-        )
+def id_census(bundle: RawBundle) -> DataFrame:
+    """One row with all id findings on the raw tables, from one scan of each.
+
+    ``tables`` lists each table's shape, its whole-row repeats after the first and whether its ids are unique. The other
+    columns count the test ids that are also training ids, and the ids that test and template hold unequally often.
+    """
+    tables = bundle.by_name()
+    per_table = [
+        f"sum(IF(table_name = '{name}', {count}, 0)) AS {name}_{count}"
+        for name in tables
+        for count in ("row_count", "versions")
+    ]
+    summaries = ", ".join(
+        f"""struct('{name}' AS table_name, coalesce(sum({name}_row_count), 0) AS row_count,
+                   {len(rows.columns)}L AS column_count,
+                   coalesce(sum({name}_row_count - {name}_versions), 0) AS duplicate_rows,
+                   count_if({name}_row_count > 1) = 0 AS unique_id)"""
+        for name, rows in tables.items()
+    )
+    per_id = _distinct_rows(tables).groupBy(ID).agg(*map(F.expr, per_table))
+    return per_id.selectExpr(
+        f"array({summaries}) AS tables",
+        f"count_if({TRAIN}_row_count > 0 AND {TEST}_row_count > 0) AS id_overlap",
+        f"count_if({TEST}_row_count <> {TEMPLATE}_row_count) AS misaligned_ids",
     )
 
 

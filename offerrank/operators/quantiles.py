@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import finite, sql_double, sql_text
 from offerrank.operators.joins import computed_once
-from offerrank.operators.ordering import order_statistics
+from offerrank.operators.selection import order_statistics
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 # Approximate quantiles are off by at most 1 / SKETCH_ACCURACY of the rows.
 SKETCH_ACCURACY = 5_000
+# Each scanning task makes a sketch and one task merges them, so their number must not grow with the data.
+MAX_SKETCHES = 10_000
 
 
 def exact_quantiles(
@@ -44,7 +46,7 @@ def column_quantiles(rows: DataFrame, column: str, shares: Sequence[float], exac
     if exact:
         found = exact_quantiles(values, "value", {f"q{number}": share for number, share in enumerate(shares)}).first()
     else:
-        found = values.selectExpr(sketch_quantiles("value", shares)).first()[0]
+        found = values.coalesce(MAX_SKETCHES).selectExpr(sketch_quantiles("value", shares)).first()[0]
     return list(found) if found else [None] * len(shares)
 
 

@@ -5,17 +5,20 @@ All randomness comes from seeded hashes of the data, so the same rows give the s
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import row_digest, sql_double
-from offerrank.operators.joins import SizedTable, hot_keys, salted_join
-from offerrank.operators.ordering import rank_shuffled, repeat_rows
+from offerrank.operators.joins import SizedTable
+from offerrank.operators.ordering import count_copies, deal_copies
+from offerrank.operators.selection import order_statistics
 from offerrank.schema import FOLD, ID, LABEL, SEED, SPLIT
 from offerrank.session import run_together
-from offerrank.sources.scratch import materialize
+from offerrank.sources.scratch import materialize, spread_if_narrow
 
 FIT = "fit"
 HOLDOUT = "holdout"
@@ -48,37 +51,85 @@ def holdout_quotas(sizes: dict[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def assign_customers(
-    labelled: DataFrame, holdout_share: Fraction = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """One row per id with its class (its highest response), its ``split`` and, on the fit side, its ``fold``.
+def part_sizes(sizes: dict[int, int], holdout_share: Fraction, folds: int) -> dict[int, list[int]]:
+    """Per class, how many customers go to the hold-out and then to each fold.
 
-    Each class is shuffled once. Its first customers fill its hold-out quota and the others are dealt to the folds in
-    turn, each class starting where the last one stopped, so fold sizes differ by at most one, per class and overall.
+    Each class is dealt to the folds from where the last one stopped, so their sizes differ by at most one overall too.
     """
-    customers = materialize(labelled.groupBy(ID).agg(F.max(LABEL).alias(LABEL)))
-    sizes = class_sizes(customers)
-    quotas = holdout_quotas(sizes, holdout_share)
-    dealt_before = {1: sizes.get(0, 0) - quotas.get(0, 0)}
-    fit_place = f"place - {_by_class(quotas)}"
-    return rank_shuffled(customers, ID, seed, [LABEL], "place").selectExpr(
-        ID,
-        LABEL,
-        f"IF({fit_place} > 0, '{FIT}', '{HOLDOUT}') AS {SPLIT}",
-        f"IF({fit_place} > 0, ({_by_class(dealt_before)} + {fit_place} - 1) % {folds}, NULL) AS {FOLD}",
-    )
+    parts, dealt = {}, 0
+    for label, quota in holdout_quotas(sizes, holdout_share).items():
+        each, spare = divmod(sizes[label] - quota, folds)
+        parts[label] = [quota, *(each + ((fold - dealt) % folds < spare) for fold in range(folds))]
+        dealt += spare
+    return parts
+
+
+@dataclass(frozen=True)
+class StratifiedSplit:
+    """A hold-out and folds of exact sizes, as cuts in the order of a seeded hash of the id.
+
+    A customer's class is its highest response. Each class has its own ``cuts``: the last hash of the hold-out and of
+    every fold but the last. The hash maps 64-bit ids one to one, so no two customers tie.
+    """
+
+    customers: DataFrame
+    cuts: dict[int, list[int | None]]
+    seed: int
+
+    @classmethod
+    def fit(
+        cls, labelled: DataFrame, holdout_share: Fraction = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED
+    ) -> "StratifiedSplit":
+        classes = [F.expr(f"max({LABEL}) AS {LABEL}"), F.expr(f"min({LABEL}) AS _lowest")]
+        customers = materialize(labelled.groupBy(ID).agg(*classes))
+        parts = part_sizes(class_sizes(customers), holdout_share, folds)
+        ends = {label: [total - 1 for total in accumulate(sizes[:-1])] for label, sizes in parts.items()}
+        positions = [f"{end}L" for end in chain(*ends.values())]
+        found = order_statistics(customers, _lot(seed), positions, [LABEL]).collect() if positions else []
+        return cls(customers, {row[LABEL]: [row.value_at.get(end) for end in ends[row[LABEL]]] for row in found}, seed)
+
+    def assignment(self) -> DataFrame:
+        """One row per id with its class, its ``split`` and, on the fit side, its ``fold``."""
+        return self._assign(self.customers.select(ID, LABEL), LABEL)
+
+    def transform(self, labelled: DataFrame) -> DataFrame:
+        """Add the ``split`` and ``fold`` of each row's customer, without shuffling the rows.
+
+        A row's own response stands in for the class. That is wrong only for an id with both responses whose hash also
+        falls in the narrow gap between the two classes' cuts. These few ids are looked up.
+        """
+        misplaced = self.customers.where(f"{self._part(LABEL)} <> {self._part('_lowest')}")
+        exceptions = SizedTable.of(misplaced.selectExpr(ID, f"{LABEL} AS _class"))
+        if exceptions.rows.isEmpty():
+            return self._assign(labelled, LABEL)
+        return self._assign(exceptions.join_to(labelled, ID, "left"), f"coalesce(_class, {LABEL})").drop("_class")
+
+    def _part(self, label: str) -> str:
+        """SQL for the number of cuts below the row's hash: 0 in the hold-out, 1 in the first fold, and so on."""
+        passed = {
+            one: " + ".join("1" if cut is None else f"IF({_lot(self.seed)} > {cut}L, 1, 0)" for cut in cuts)
+            for one, cuts in self.cuts.items()
+        }
+        return _by_class(passed, label=label)
+
+    def _assign(self, rows: DataFrame, label: str) -> DataFrame:
+        return rows.selectExpr("*", f"{self._part(label)} AS _part").selectExpr(
+            "* EXCEPT (_part)",
+            f"IF(_part = 0, '{HOLDOUT}', '{FIT}') AS {SPLIT}",
+            f"IF(_part = 0, NULL, _part - 1L) AS {FOLD}",
+        )
 
 
 def with_split(
     labelled: DataFrame, holdout_share: Fraction = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add the ``split`` and ``fold`` of each row's customer. The result is stored, as fitting reads it many times."""
-    customers, hot = run_together(
+    """Add the ``split`` and ``fold`` of each row's customer, ready for the many passes of fitting."""
+    split, rows = run_together(
         labelled.sparkSession,
-        lambda: assign_customers(labelled, holdout_share, folds, seed).drop(LABEL),
-        lambda: hot_keys(labelled, ID),
+        lambda: StratifiedSplit.fit(labelled, holdout_share, folds, seed),
+        lambda: spread_if_narrow(labelled),
     )
-    return materialize(salted_join(labelled, customers, ID, hot))
+    return split.transform(rows)
 
 
 def with_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -95,9 +146,9 @@ def bounded_sample(rows: DataFrame, limit: int = SAMPLE_ROWS, seed: int = SEED)
     if count <= limit:
         return rows
     digested = rows.withColumn("_digest", row_digest(rows.columns))
-    copies = digested.groupBy("_digest").agg(F.expr("count(*) AS _copies"))
-    single = copies.where("_copies = 1").withColumn("_copy", F.col("_copies"))
-    lots = single.unionByName(repeat_rows(copies.where("_copies > 1"), "_copies", "_copy")).selectExpr(
+    copies = count_copies(digested.select("_digest"))
+    single = copies.where("_copies = 1").withColumnRenamed("_copies", "_copy")
+    lots = single.unionByName(deal_copies(copies.where("_copies > 1"))).selectExpr(
         "_digest", f"shiftrightunsigned(xxhash64({seed}, _digest, _copy), 1) AS _lot"
     )
     # Only about twice as many lots as needed reach the final top-k. The odds of too few are below 1e-50.
@@ -107,5 +158,9 @@ def bounded_sample(rows: DataFrame, limit: int = SAMPLE_ROWS, seed: int = SEED)
     return drawn.withColumn("_copy", F.expr("explode(sequence(1L, _wins))")).select(*rows.columns)
 
 
-def _by_class(values: dict[int, object], default: object = 0) -> str:
-    return f"IF({LABEL} = 1, {values.get(1, default)}, {values.get(0, default)})"
+def _lot(seed: int) -> str:
+    return f"xxhash64({seed}, {ID})"
+
+
+def _by_class(values: dict[int, object], default: object = 0, label: str = LABEL) -> str:
+    return f"IF({label} = 1, {values.get(1, default)}, {values.get(0, default)})"

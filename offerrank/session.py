@@ -34,6 +34,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle may use. Unlike ``task_slots``, this holds while executors are still being added."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow keeps them in the JVM, with no Python workers to start."""
     if isinstance(schema, str):

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from offerrank.errors import ColumnContractError
+from offerrank.errors import ColumnContractError, MissingInputError
 from offerrank.functions.values import nan_as_null
 from offerrank.schema import DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN, ddl
 from offerrank.session import run_together, session_setting
@@ -61,6 +61,8 @@ def read_raw_tables(spark: SparkSession, paths: dict[str, str]) -> list[DataFram
 def _stage_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     delivered = {DELIVERED_NAMES[column]: data_type for column, data_type in TABLE_TYPES[name].items()}
     rows = spark.read.schema(ddl(delivered)).options(**_STRICT_READ).csv(path)
+    if not rows.inputFiles():
+        raise MissingInputError(f"The raw data of {name} is absent: no files in {path}")
     try:
         return materialize(nan_as_null(rows.toDF(*TABLE_TYPES[name])))
     except (Py4JJavaError, PySparkException) as error:

@@ -1,6 +1,8 @@
 """Small documents and folder listings, through the file system that Spark itself uses for a path."""
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -25,10 +27,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} is absent: nothing at {path}")
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Names of the folders directly under ``parent`` that hold a file called ``file_name``."""
-    file_system, pattern = locate(spark, f"{parent}/*/{file_name}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths numbered 0, 1, 2, ... exist, given that they have no gaps. Takes no folder listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond - 1)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not exists(spark, path_of(number)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerrank.session import task_slots
 from offerrank.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread_if_narrow(rows: DataFrame) -> DataFrame:
+    """Before many passes over a table with too few splits to occupy the cluster, store it again in more files.
+
+    A table with few splits is small, so large tables are never copied.
+    """
+    slots = task_slots(rows.sparkSession)
+    return rows if 2 * rows.rdd.getNumPartitions() > slots else materialize(rows.repartition(slots))
+
+
 @contextmanager
 def temporary_scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that this process made during it. Write all results inside the block."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offerrank.operators.joins import SizedTable
 from offerrank.operators.uploads import accepted_lines, file_verdicts, judge_lines, quarantined_lines
 from offerrank.schema import CUSTOMER_TYPES, ddl
-from offerrank.session import run_together
-from offerrank.sources.files import folders_holding, write_text
+from offerrank.session import local_table, run_together
+from offerrank.sources.files import count_numbered, write_text
 from offerrank.sources.scratch import materialize, write_parquet
 
 _UPLOAD = "upload_id bigint, uploaded_at timestamp_ltz"
@@ -17,7 +17,6 @@ _SCHEMAS = {
     "quarantine": f"{_UPLOAD}, file_name string, line_no bigint, status string, reason string, line string",
     "ledger": f"{_UPLOAD}, file_name string, refused boolean, accepted_lines bigint, rejected_lines bigint",
 }
-_MARKER = "_INGESTED"
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class UploadStore:
 
     def ingest(self, uploads: DataFrame) -> None:
         """Parse and store those of ``uploads`` that are not in the ledger yet."""
-        batch = len(self._batches())
+        batch = count_numbered(self.spark, self._marker)
         if batch:
             seen = self.ledger().select("upload_id").join(uploads.select("upload_id").distinct(), "upload_id")
             uploads = SizedTable.of(seen).join_to(uploads, "upload_id", "left_anti")
@@ -55,11 +54,14 @@ class UploadStore:
             lambda: write_parquet(quarantined_lines(judged), f"{self.path}/quarantine/batch={batch}"),
             lambda: write_parquet(file_verdicts(judged), f"{self.path}/ledger/batch={batch}"),
         )
-        write_text(self.spark, f"{self.path}/ledger/batch={batch}/{_MARKER}", "")
+        write_text(self.spark, self._marker(batch), "")
 
-    def _batches(self) -> list[str]:
-        return folders_holding(self.spark, f"{self.path}/ledger", _MARKER)
+    def _marker(self, batch: int) -> str:
+        return f"{self.path}/ledger/batch={batch}/_COMMITTED"
 
     def _read(self, table: str) -> DataFrame:
-        folders = [f"{self.path}/{table}/{batch}" for batch in self._batches()]
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*folders)
+        batches = count_numbered(self.spark, self._marker)
+        if batches == 0:
+            return local_table(self.spark, [], _SCHEMAS[table])
+        stored = self.spark.read.schema(f"{_SCHEMAS[table]}, batch bigint").parquet(f"{self.path}/{table}")
+        return stored.where(f"batch < {batches}").drop("batch")

@@ -1,21 +1,19 @@
 """A Parquet table that takes upserts by key without being rewritten each time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.sources.files import folders_holding, write_text
-
-_SNAPSHOT_MARKER = "_SNAPSHOT"
-_CHANGES_MARKER = "_CHANGES"
+from offerrank.sources.files import count_numbered, exists, write_text
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Numbered folders under ``path``: full snapshots, and the changed rows written since the last one.
 
-    A folder counts only once its marker file is written, so a stopped job leaves the table as it was. An upsert costs
+    A folder counts only once it is marked as committed, so a stopped job leaves the table as it was. An upsert costs
     as much as its own rows; after ``max_change_sets`` of them, they are folded into a new snapshot. Superseded folders
     stay in place for readers that are still on them. One job writes at a time.
     """
@@ -27,7 +25,7 @@ class UpsertTable:
     max_change_sets: int = 16
 
     def exists(self) -> bool:
-        return self._next_version() > 0
+        return self._version_count() > 0
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -41,40 +39,45 @@ class UpsertTable:
             values = [name for name in stored.columns if name not in self.keys]
             newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("newest"))
             newest = newest.select(*self.keys, "newest.*")
+        if not snapshot:
+            return newest.select(*stored.columns)
         # Both sides are plain scans, which lets adaptive execution split a key that the snapshot repeats heavily.
         untouched = stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
         return untouched.unionByName(newest).select(*stored.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may repeat keys."""
-        self._commit(rows, _SNAPSHOT_MARKER)
+        self._commit(rows, is_snapshot=True)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Let each of ``rows``, one per non-null key, replace all stored rows with its key. Returns them as stored."""
-        written = self._commit(rows, _CHANGES_MARKER)
+        written = self._commit(rows, is_snapshot=False)
         if len(self._current_versions()[1]) >= self.max_change_sets:
             self.replace(self.read())
         return written
 
-    def _commit(self, rows: DataFrame, marker: str) -> DataFrame:
-        folder = f"{self.path}/version={self._next_version()}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _version_count(self) -> int:
+        return count_numbered(self.spark, lambda version: f"{self._folder(version)}/_COMMITTED")
+
+    def _commit(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
+        folder = self._folder(self._version_count())
         rows.write.mode("overwrite").parquet(folder)
-        write_text(self.spark, f"{folder}/{marker}", "")
+        if is_snapshot:
+            write_text(self.spark, f"{folder}/_SNAPSHOT", "")
+        write_text(self.spark, f"{folder}/_COMMITTED", "")
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _versions(self, marker: str) -> list[int]:
-        return sorted(int(name.removeprefix("version=")) for name in folders_holding(self.spark, self.path, marker))
-
-    def _current_versions(self) -> tuple[list[int], list[int]]:
+    def _current_versions(self) -> tuple[Sequence[int], Sequence[int]]:
         """The latest snapshot, if any, and the change sets after it."""
-        snapshot = self._versions(_SNAPSHOT_MARKER)[-1:]
-        return snapshot, [version for version in self._versions(_CHANGES_MARKER) if version > max(snapshot, default=-1)]
-
-    def _next_version(self) -> int:
-        snapshot, change_sets = self._current_versions()
-        return max(snapshot + change_sets, default=-1) + 1
+        versions = range(self._version_count())
+        for version in reversed(versions):
+            if exists(self.spark, f"{self._folder(version)}/_SNAPSHOT"):
+                return [version], versions[version + 1 :]
+        return [], versions
 
-    def _read_versions(self, versions: list[int]) -> DataFrame:
-        folders = [f"{self.path}/version={version}" for version in versions]
+    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        return (reader.option("basePath", self.path) if versions else reader).parquet(*map(self._folder, versions))

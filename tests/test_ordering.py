@@ -15,7 +15,7 @@ from offerrank.operators.joins import hot_keys, salted_join
 from offerrank.operators.quantiles import column_quantiles, exact_quantiles, outlier_review
 from offerrank.session import session_setting
 from tests import brute_force
-from tests.support import as_tuples, assert_same_rows, spread_table
+from tests.support import as_tuples, assert_same_rows, plan_text, spread_table
 
 SCHEMA = "batch string, id bigint, propensity_score double"
 
@@ -57,10 +57,16 @@ def test_deciles_without_a_full_sort(spark, rows, large, request):
     assert_same_rows(with_deciles(spread_table(spark, rows, SCHEMA), groups=["batch"]), expected)
 
 
-def test_no_task_ranks_all_copies_of_a_row(spark):
+def test_deciles_are_a_projection_unless_a_cut_splits_copies(spark):
+    scored = spark.range(1_234).selectExpr("id", "id % 7 / 7 AS propensity_score")
+    assert "Exchange" not in plan_text(with_deciles(scored))
+
+
+@pytest.mark.parametrize("ranking", [with_score_ranks, with_deciles])
+def test_no_task_ranks_all_copies_of_a_row(spark, ranking):
     copies = "IF(id % 3 = 0, 0, id)"
     scored = spark.range(300_000).selectExpr(f"{copies} AS id", f"{copies} % 1000 / 1000 AS propensity_score")
-    per_task = with_score_ranks(scored).where("id = 0").groupBy(F.spark_partition_id()).count()
+    per_task = ranking(scored).where("id = 0").groupBy(F.spark_partition_id()).count()
     counts = [count for _, count in as_tuples(per_task)]
     assert sum(counts) == 100_000
     assert max(counts) <= 50_000 or spark.sparkContext.defaultParallelism < 4
@@ -108,7 +114,7 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, nothing_
     rows = spark.range(0, 9_000, numPartitions=6).selectExpr("IF(id % 3 = 0, -1, id) AS id")
     details = spark.range(-2, 4_000).selectExpr("id", "explode(array('a', 'b')) AS detail")
     hot = hot_keys(rows, "id")
-    assert -1 in hot
+    assert hot == [-1]
     joined = salted_join(rows, details, "id", hot, how)
     assert_same_rows(joined, as_tuples(rows.join(details, "id", how)))
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):

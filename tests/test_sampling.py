@@ -6,10 +6,12 @@ from fractions import Fraction
 import pytest
 
 from offerrank.operators import sampling
+from offerrank.operators.sampling import StratifiedSplit
 from offerrank.plans import features
 from offerrank.schema import TRAIN
+from offerrank.session import local_table
 from offerrank.sources.tables import read_labelled, read_table
-from tests.support import as_pandas, as_tuples, assert_same_rows, run_sql, spread_table
+from tests.support import as_pandas, as_tuples, assert_same_rows, plan_text, run_sql, spread_table
 
 CUSTOMERS = "SELECT id, max(response) AS response FROM train_customers WHERE response IN (0, 1) GROUP BY id"
 
@@ -47,13 +49,23 @@ def test_folds_are_balanced_overall_and_per_class(spark, odd_dir):
 
 def test_assignment_does_not_depend_on_row_order_or_partitions(spark, small_dir):
     labelled = read_labelled(spark, small_dir)
-    assigned = as_tuples(sampling.assign_customers(labelled))
-    assert_same_rows(sampling.assign_customers(labelled.repartition(7).sortWithinPartitions("age")), assigned)
-    assert set(as_tuples(sampling.assign_customers(labelled, seed=1))) != set(assigned)
+    assigned = as_tuples(StratifiedSplit.fit(labelled).assignment())
+    assert_same_rows(StratifiedSplit.fit(labelled.repartition(7).sortWithinPartitions("age")).assignment(), assigned)
+    assert set(as_tuples(StratifiedSplit.fit(labelled, seed=1).assignment())) != set(assigned)
     fit_folds = Counter(fold for _, _, side, fold in assigned if side == "fit")
     assert max(fit_folds.values()) - min(fit_folds.values()) <= 1
 
 
+def test_ids_with_both_responses_stay_together_without_a_shuffle(spark):
+    rows = [(number, 0) for number in range(600)] + [(number, 1) for number in range(0, 600, 3)]
+    labelled = local_table(spark, rows, "id bigint, response bigint")
+    split = StratifiedSplit.fit(labelled)
+    placed = split.transform(labelled)
+    assert "hashpartitioning" not in plan_text(placed)
+    assert_same_rows(placed.drop("response").distinct(), as_tuples(split.assignment().drop("response")))
+    assert_same_rows(placed.select("id", "response"), rows)
+
+
 def test_empty_tables_give_empty_splits_and_samples(spark, empty_dir):
     for job in (features.stratified_split, features.prepare_validation_frames, features.bounded_sample):
         assert job(spark, empty_dir).isEmpty()

@@ -37,8 +37,8 @@ def test_raw_bundle_reads_back_with_empty_text_and_nan_as_null(spark, odd_dir, t
     assert before == {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
 
 
-def test_a_single_file_with_windows_line_ends_is_read(spark, tmp_path):
-    (tmp_path / "test.csv").write_bytes(f"{HEADER}\r\n{line(1)}\r\n{line(2)}".encode())
+def test_a_single_file_with_byte_order_mark_and_windows_line_ends_is_read(spark, tmp_path):
+    (tmp_path / "test.csv").write_bytes(f"{HEADER}\r\n{line(1)}\r\n{line(2)}".encode("utf-8-sig"))
     (rows,) = csv_files.read_raw_tables(spark, {TEST: str(tmp_path / "test.csv")})
     assert_same_rows(rows.select("id", "vintage"), [(1, 100), (2, 100)])
 
@@ -54,6 +54,8 @@ def test_one_file_with_another_header_stops_the_read(spark, tmp_path, header):
 def test_an_absent_raw_file_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="train.csv"):
         csv_files.read_raw_bundle(spark, str(tmp_path))
+    with pytest.raises(MissingInputError, match="no files"):
+        csv_files.read_raw_tables(spark, {TEST: str(tmp_path)})
 
 
 @pytest.mark.parametrize("gap", [None, float("nan")])

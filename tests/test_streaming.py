@@ -51,10 +51,10 @@ def test_a_stream_resumes_after_a_stop_and_a_failed_batch(
         add_file(tmp_path, table, rows)
     commits = count(1)
 
-    def fail_last_commit_of_a_batch(*arguments):
-        if next(commits) == commits_per_batch:
+    def fail_last_commit_of_a_batch(session, path, text):
+        if path.endswith("_COMMITTED") and next(commits) == commits_per_batch:
             raise InterruptedError
-        write_text(*arguments)
+        write_text(session, path, text)
 
     monkeypatch.setattr(upsert_table, "write_text", fail_last_commit_of_a_batch)
     with pytest.raises(StreamingQueryException):
