@@ -130,11 +130,12 @@ class Boosting:
         """Train a length that usually reaches the stall, and start again with three times as many trees if not.
 
         MLlib can neither continue a model nor wait out more than one poor tree, so the stall is checked afterwards.
+        A trial is made only if it could save at least half of the trees.
         """
         withheld = examples.rows.where(_WITHHELD)
         if self.patience is not None and not withheld.isEmpty():
             length = self._first_length(examples.count)
-            while length < self.rounds:
+            while 2 * length <= self.rounds:
                 model = self._train(examples.rows.where(f"NOT {_WITHHELD}"), length)
                 if self.has_stalled(log_loss_by_tree(model, withheld)):
                     return model

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.errors import NotFittedError
@@ -11,6 +11,8 @@ from offerrank.functions.values import sql_double, sql_text
 from offerrank.operators.joins import SizedTable
 from offerrank.schema import CODE_COLUMNS, FOLD, LABEL
 from offerrank.session import run_together
+from offerrank.sources.files import read_json, write_json
+from offerrank.sources.scratch import write_parquet
 
 SMOOTHING = 20.0
 _NO_FOLD = -1
@@ -80,6 +82,17 @@ class TargetEncoder:
         """Encode the fitted rows from the other folds, and rows with a null ``fold`` as ``transform`` does."""
         return self._encode(customers, f"coalesce({FOLD}, {_NO_FOLD}L)")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_parquet(self._fitted_counts().rows.hint("rebalance"), f"{folder}/encoding_counts")
+        settings = {"columns": self.columns, "smoothing": self.smoothing, "prior": self.prior}
+        write_json(spark, f"{folder}/target_encoder.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TargetEncoder":
+        saved = read_json(spark, f"{folder}/target_encoder.json")
+        counts = SizedTable.of(spark.read.parquet(f"{folder}/encoding_counts"))
+        return cls(tuple(saved["columns"]), saved["smoothing"], saved["prior"], counts)
+
     def _fitted_counts(self) -> SizedTable:
         if self.counts is None:
             raise NotFittedError("Fit the target encoder before encoding")

@@ -1,8 +1,8 @@
 """Derive codes, bands, flags and segments from raw customer rows."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.errors import NotFittedError
@@ -11,6 +11,7 @@ from offerrank.functions.segments import DAMAGED, segment_columns
 from offerrank.functions.values import code_text, finite, sql_double, sql_text
 from offerrank.operators.quantiles import column_quantiles
 from offerrank.schema import ATTRIBUTES, CODE_COLUMNS, OPPORTUNITY_SEGMENT, PREMIUM, RISK_SEGMENT, require_columns
+from offerrank.sources.files import read_json, write_json
 
 # Vehicle ages from newest to oldest; the position is the encoded value.
 VEHICLE_AGES = ("< 1 Year", "1-2 Year", "> 2 Years")
@@ -55,3 +56,10 @@ class FeatureBuilder:
         return with_clean_numbers(customers).withColumns(
             {**band_columns(), **{name: F.expr(flag) for name, flag in flags.items()}, **segment_columns()}
         )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/feature_builder.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureBuilder":
+        return cls(**read_json(spark, f"{folder}/feature_builder.json"))

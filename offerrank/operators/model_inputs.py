@@ -1,7 +1,8 @@
 """The fitted path from raw customer rows to the 21 numbers that every model reads."""
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from offerrank.errors import ColumnContractError
 from offerrank.operators.encoding import TargetEncoder, encoded_name
 from offerrank.operators.features import PROFILE_COLUMNS, FeatureBuilder, with_clean_numbers, with_profile
 from offerrank.operators.joins import SizedTable
-from offerrank.operators.preprocessing import CategoryCoder, NumericScaler, Scaling
+from offerrank.operators.preprocessing import CategoryCoder, NumericScaler
 from offerrank.schema import CODE_COLUMNS, ID, LABEL
 from offerrank.session import run_together
-from offerrank.sources.files import read_json, write_json
 
 # The model inputs, in vector order.
 PLAIN_NUMERIC_INPUTS = (
@@ -119,33 +119,12 @@ class InputStages:
         commonest = {name: float(codes.gap_code) for name, codes in self.coder.codes.items()}
         return dict.fromkeys(self.scaler.features, 0.0) | commonest
 
-    def save(self, path: str) -> None:
-        """Write all fitted values into a new folder."""
-        encoder, spark = self.features.encoder, self.coder.levels.sparkSession
-        run_together(
-            spark,
-            lambda: encoder.counts.rows.hint("rebalance").write.parquet(f"{path}/encoding_counts"),
-            lambda: self.coder.levels.hint("rebalance").write.parquet(f"{path}/category_levels"),
-        )
-        settings = {
-            "builder": asdict(self.features.builder),
-            "encoder": {"columns": encoder.columns, "smoothing": encoder.smoothing, "prior": encoder.prior},
-            "scalings": [asdict(scaling) for scaling in self.scaler.scalings],
-            "categorical_inputs": self.coder.features,
-        }
-        write_json(spark, f"{path}/stages.json", settings)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        stages = (self.features.builder, self.features.encoder, self.scaler, self.coder)
+        run_together(spark, *(partial(stage.save, spark, folder) for stage in stages))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "InputStages":
-        saved = read_json(spark, f"{path}/stages.json")
-        unfitted_coder = CategoryCoder(tuple(saved["categorical_inputs"]))
-        counts, coder = run_together(
-            spark,
-            lambda: SizedTable.of(spark.read.parquet(f"{path}/encoding_counts")),
-            lambda: unfitted_coder.with_levels(spark.read.parquet(f"{path}/category_levels")),
-        )
-        encoding = saved["encoder"]
-        encoder = TargetEncoder(tuple(encoding["columns"]), encoding["smoothing"], encoding["prior"], counts)
-        scalings = tuple(Scaling(**scaling) for scaling in saved["scalings"])
-        scaler = NumericScaler(tuple(scaling.feature for scaling in scalings), scalings)
-        return cls(FeatureStages(FeatureBuilder(**saved["builder"]), encoder), scaler, coder)
+    def load(cls, spark: SparkSession, folder: str) -> "InputStages":
+        kinds = (FeatureBuilder, TargetEncoder, NumericScaler, CategoryCoder)
+        builder, encoder, scaler, coder = run_together(spark, *(partial(kind.load, spark, folder) for kind in kinds))
+        return cls(FeatureStages(builder, encoder), scaler, coder)

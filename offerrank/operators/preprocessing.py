@@ -5,7 +5,7 @@ scaler zeroes a column whose quartiles are equal, and ``StringIndexer`` gathers
 """
 
 import math
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from offerrank.operators.ordering import rank_sized
 from offerrank.operators.quantiles import value_counts
 from offerrank.operators.selection import order_statistics
 from offerrank.session import cached, local_table
+from offerrank.sources.files import read_json, write_json
+from offerrank.sources.scratch import write_parquet
 
 COMMON_LEVELS = 32
 
@@ -79,6 +81,14 @@ class NumericScaler:
             "feature string, filled_rows bigint, median double, q1 double, q3 double, divisor double",
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/numeric_scaler.json", {"scalings": list(map(asdict, self._fitted_scalings()))})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NumericScaler":
+        scalings = tuple(Scaling(**saved) for saved in read_json(spark, f"{folder}/numeric_scaler.json")["scalings"])
+        return cls(tuple(scaling.feature for scaling in scalings), scalings)
+
     def _fitted_scalings(self) -> tuple[Scaling, ...]:
         if self.scalings is None:
             raise NotFittedError("Fit the numeric scaler before scaling")
@@ -122,9 +132,9 @@ class CategoryCoder:
         stacked = customers.unpivot([], list(self.features), "feature", "level").where("level IS NOT NULL")
         counts = SizedTable.of(stacked.groupBy("feature", "level").agg(F.expr("count(*) AS customers")))
         ranked = rank_sized(counts, ["level"], ["feature"], "position")
-        return self.with_levels(ranked.selectExpr("feature", "level", "customers", "position - 1 AS ordinal_code"))
+        return self._with_levels(ranked.selectExpr("feature", "level", "customers", "position - 1 AS ordinal_code"))
 
-    def with_levels(self, levels: DataFrame) -> "CategoryCoder":
+    def _with_levels(self, levels: DataFrame) -> "CategoryCoder":
         """A coder for fitted ``feature, level, customers, ordinal_code`` rows. Free text can make them very many."""
         table = SizedTable.of(levels)
         by_size = "row_number() OVER (PARTITION BY feature ORDER BY customers DESC, ordinal_code) AS place"
@@ -158,6 +168,15 @@ class CategoryCoder:
         gap_codes = " ".join(f"WHEN {sql_text(name)} THEN {one.gap_code}" for name, one in self._fitted_codes().items())
         return self.levels.withColumn("fills_gaps", F.expr(f"ordinal_code = CASE feature {gap_codes} END"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_parquet(self.table().hint("rebalance"), f"{folder}/category_codes")
+        write_json(spark, f"{folder}/category_coder.json", {"features": self.features})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryCoder":
+        features = read_json(spark, f"{folder}/category_coder.json")["features"]
+        return cls(tuple(features))._with_levels(spark.read.parquet(f"{folder}/category_codes"))
+
     def _fitted_codes(self) -> dict[str, LevelCodes]:
         if self.codes is None:
             raise NotFittedError("Fit the category coder before coding")

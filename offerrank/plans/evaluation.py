@@ -112,17 +112,18 @@ def publish_validation_reports(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def publish_evaluation(evaluation: Evaluation, reports: ReportStore) -> None:
-    """Write the three CSV reports, and the nested metrics as JSON Lines with one document per model."""
+    """Write the three CSV reports, and each model's nested metrics as a JSON document in its own folder."""
     tables = {
         DECILE_REPORT: evaluation.deciles,
         THRESHOLD_REPORT: evaluation.sweep,
         CAMPAIGN_REPORT: lift.campaign_reach(evaluation.deciles, [MODEL]),
     }
-    documents = evaluation.documents().hint("rebalance").write.mode("overwrite").option("ignoreNullFields", False)
+    documents = evaluation.documents().withColumn("model", F.col(MODEL)).write.partitionBy("model")
+    writer = documents.mode("overwrite").options(partitionOverwriteMode="static", ignoreNullFields=False)
     run_together(
         reports.spark,
         lambda: reports.write_all(tables),
-        lambda: documents.json(f"{reports.output_dir}/reports/model_metrics"),
+        lambda: writer.json(f"{reports.output_dir}/reports/model_metrics"),
     )
 
 

@@ -105,14 +105,18 @@ def upsert_uploaded_customers(spark: SparkSession, data_dir: str, output_dir: st
 def rescore_changed_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, candidate: Candidate = LOGISTIC
 ) -> DataFrame:
-    """Keep the score table current: score only new and changed customers, merge them in and cut the deciles again."""
+    """Keep the score table current: score only new and changed customers, merge them in and cut the deciles again.
+
+    Each version of the scorer has its own table, so scores of different models are never ranked together.
+    """
     output_dir = output_folder(spark, output_dir)
     scorer, lines = run_together(
         spark,
         lambda: saved_scorer(spark, data_dir, output_dir, candidate),
         lambda: _ingested_lines(spark, data_dir, output_dir),
     )
-    table = UpsertTable(spark, f"{output_dir}/customer_scores", ddl(_STORED_TYPES | {SCORE: "double"}), (ID,))
+    schema = ddl(_STORED_TYPES | {SCORE: "double"})
+    table = UpsertTable(spark, f"{output_dir}/customer_scores/{scorer.version}", schema, (ID,))
     _merge(table, read_table(spark, data_dir, TEST), lines, scorer.with_score)
     current = table.read().select(ID, "change_type", opportunity_segment().alias(OPPORTUNITY_SEGMENT), SCORE)
     return write_parquet(with_deciles(materialize(current)), f"{output_dir}/customer_deciles")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offerrank.schema import TABLE_TYPES
 from offerrank.session import get_session, local_table
 
+Rows = DataFrame | pa.Table | Sequence[tuple]
+
 
 def start_test_session() -> SparkSession:
     spark = get_session(
@@ -88,7 +90,7 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_same_rows(found: DataFrame | pa.Table | Sequence[tuple], expected: pa.Table | Sequence[tuple]) -> None:
+def assert_same_rows(found: Rows, expected: Rows) -> None:
     """Compare two bags of rows, whatever their order."""
     found, expected = (rows if isinstance(rows, Sequence) else as_tuples(rows) for rows in (found, expected))
     assert len(found) == len(expected)

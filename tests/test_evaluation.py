@@ -120,8 +120,8 @@ def test_a_rerun_replaces_the_validation_reports(spark, small_dir, odd_dir, tmp_
     assert_matches_sql(reports.read(DECILE_REPORT), small_dir, evaluation_sql.DECILE_TABLE)
     assert len(read_export(reports.path(THRESHOLD_REPORT))) == 19 * len(summary)
     assert {row["propensity_decile"] for row in read_export(reports.path(CAMPAIGN_REPORT))} == {"1", "2", "3"}
-    files = (tmp_path / "reports" / "model_metrics").glob("*.json")
-    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    files = (tmp_path / "reports" / "model_metrics").glob("model=*/*.json")
+    documents = [json.loads(file.read_text()) for file in files]
     assert sorted(document["model_name"] for document in documents) == sorted(summary)
     for document in documents:
         row = summary[document["model_name"]]

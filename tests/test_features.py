@@ -19,8 +19,9 @@ from offerrank.operators.model_inputs import (
 )
 from offerrank.operators.preprocessing import CategoryCoder, NumericScaler
 from offerrank.plans import features, features_sql
-from offerrank.schema import ATTRIBUTES, CODE_COLUMNS, CUSTOMER_TYPES, ddl
+from offerrank.schema import ATTRIBUTES, CODE_COLUMNS, CUSTOMER_TYPES, TEST, ddl
 from offerrank.session import local_table
+from offerrank.sources.tables import read_table
 from tests.odd_tables import USUAL_CUSTOMER
 from tests.support import as_pandas, as_tuples, assert_same_rows, read_export, run_sql, spread_table
 
@@ -151,6 +152,17 @@ def test_common_and_rare_levels_are_coded_in_text_order(spark, large, request):
     assert_same_rows(coder.transform(new.select(F.col("code").alias("given"), "code")), expected)
 
 
+def test_fitted_stages_are_kept_for_later_batches(spark, small_dir, tmp_path):
+    def run(job):
+        return as_tuples(job(spark, small_dir, str(tmp_path)))
+
+    folder, later = features.fitted_folder(spark, str(tmp_path)), read_table(spark, small_dir, TEST)
+    assert_same_rows(run(features.build_features), FeatureBuilder.load(spark, folder).transform(later))
+    assert_same_rows(run(features.target_encoding_map), TargetEncoder.load(spark, folder).mapping())
+    assert_same_rows(run(features.fit_numeric_scaling), NumericScaler.load(spark, folder).table(spark))
+    assert_same_rows(run(features.fit_category_codes), CategoryCoder.load(spark, folder).table())
+
+
 def test_model_input_matrix_applies_the_fitted_tables(spark, odd_dir):
     matrix = as_pandas(features.model_input_matrix(spark, odd_dir))
     assert list(matrix) == ["id", *MODEL_INPUTS] and np.isfinite(matrix).all(axis=None)
