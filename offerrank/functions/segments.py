@@ -29,7 +29,7 @@ def risk_segment() -> Column:
 
 
 def opportunity_segment() -> Column:
-    """How promising an offer to the customer is, judged without a model."""
+    """How promising an offer to the customer is, by rule of thumb and without a model."""
     return first_match(OPPORTUNITY_RULES, "Low")
 
 

@@ -62,7 +62,9 @@ def balanced_examples(matrix: DataFrame, sizes: dict[int, int]) -> Iterator[Exam
     to_fill_cluster = min(task_slots(matrix.sparkSession), 1 + math.ceil(count / MIN_ROWS_PER_TASK))
     tasks = max(to_fill_cluster, math.ceil(count / MAX_ROWS_PER_TASK))
     withheld = F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD)
-    placed = matrix.select(*_ROW_ORDER).repartition(tasks).sortWithinPartitions(*_ROW_ORDER)
+    # The input partition keeps the copies of a hot id apart, without the sort that a round-robin shuffle needs.
+    spread = matrix.selectExpr(*_ROW_ORDER, "spark_partition_id() AS _origin").repartition(tasks, ID, "_origin")
+    placed = spread.sortWithinPartitions(*_ROW_ORDER)
     rows = placed.select(input_vector(MODEL_INPUTS), LABEL, balanced_weight(sizes).alias(WEIGHT), withheld)
     with cached(rows):
         yield Examples(rows, count)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from offerrank.errors import ColumnContractError
 from offerrank.operators.encoding import TargetEncoder, encoded_name
 from offerrank.operators.features import PROFILE_COLUMNS, FeatureBuilder, with_clean_numbers, with_profile
-from offerrank.operators.joins import SizedTable
 from offerrank.operators.preprocessing import CategoryCoder, NumericScaler
 from offerrank.schema import CODE_COLUMNS, ID, LABEL
 from offerrank.session import run_together

@@ -37,7 +37,7 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(uploads: DataFrame) -> DataFrame:
+def parse_lines(uploads: DataFrame) -> DataFrame:
     """One row for line 1 and for every other non-empty line of each distinct upload.
 
     ``status`` is ``REFUSED`` on all lines of a file whose header does not name each required column exactly once.
@@ -63,8 +63,8 @@ def judge_lines(uploads: DataFrame) -> DataFrame:
                       {not_numbers} END AS reason"""
     status = f"""CASE WHEN refusal IS NOT NULL THEN '{REFUSED}' WHEN line_no = 1 THEN '{HEADER}'
                       WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END AS status"""
-    judged = split.selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", reason)
-    return judged.selectExpr(
+    parsed = split.selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", reason)
+    return parsed.selectExpr(
         "upload_id",
         "uploaded_at",
         "file_name",
@@ -77,7 +77,7 @@ def judge_lines(uploads: DataFrame) -> DataFrame:
 
 
 def _line_blocks(uploads: DataFrame) -> DataFrame:
-    """Judge each header, then cut the file into blocks of lines that carry the verdict and the column positions.
+    """Check each header, then cut the file into blocks of lines that carry any refusal and the column positions.
 
     One shuffle by block both drops repeated deliveries and spreads a very large file over many tasks.
     """
@@ -87,7 +87,7 @@ def _line_blocks(uploads: DataFrame) -> DataFrame:
     refusal = """CASE WHEN names IS NULL THEN 'the header is absent or malformed'
                       WHEN size(not_once) > 0 THEN concat('the header must name once: ', array_join(not_once, ', '))
                  END AS refusal"""
-    judged = named.selectExpr("*", not_once).selectExpr(
+    checked = named.selectExpr("*", not_once).selectExpr(
         "* EXCEPT (header, names, not_once)",
         refusal,
         "size(names) AS width",
@@ -95,32 +95,32 @@ def _line_blocks(uploads: DataFrame) -> DataFrame:
     )
     blocks = f"""inline(transform(sequence(1, size(lines), {LINES_PER_BLOCK}),
         start -> struct(BIGINT(start) AS first_line_no, slice(lines, start, {LINES_PER_BLOCK}) AS block)))"""
-    return judged.selectExpr("* EXCEPT (lines)", blocks).dropDuplicates(["upload_id", "first_line_no"])
+    return checked.selectExpr("* EXCEPT (lines)", blocks).dropDuplicates(["upload_id", "first_line_no"])
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
+def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed customer rows, with the upload and line that each came from."""
-    return judged.where(f"status = '{ACCEPTED}'").select("upload_id", "uploaded_at", "line_no", *CUSTOMER_COLUMNS)
+    return parsed.where(f"status = '{ACCEPTED}'").select("upload_id", "uploaded_at", "line_no", *CUSTOMER_COLUMNS)
 
 
-def quarantined_lines(judged: DataFrame) -> DataFrame:
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Rejected lines and the lines of refused files, as they were sent and with the reason."""
-    set_aside = judged.where(f"status IN ('{REJECTED}', '{REFUSED}')")
+    set_aside = parsed.where(f"status IN ('{REJECTED}', '{REFUSED}')")
     return set_aside.select("upload_id", "uploaded_at", "file_name", "line_no", "status", "reason", "line")
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
+def file_summaries(parsed: DataFrame) -> DataFrame:
     """One row per upload: whether it was refused, and how many lines were accepted and rejected."""
-    return judged.groupBy("upload_id", "uploaded_at", "file_name").agg(
+    return parsed.groupBy("upload_id", "uploaded_at", "file_name").agg(
         F.expr(f"bool_or(status = '{REFUSED}') AS refused"),
         F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_lines"),
         F.expr(f"count_if(status = '{REJECTED}') AS rejected_lines"),
     )
 
 
-def daily_quality(verdicts: DataFrame) -> DataFrame:
-    """Add up ``file_verdicts`` per UTC day of upload."""
-    return verdicts.groupBy(utc_date("uploaded_at").alias("upload_day")).agg(
+def daily_quality(summaries: DataFrame) -> DataFrame:
+    """Add up ``file_summaries`` per UTC day of upload."""
+    return summaries.groupBy(utc_date("uploaded_at").alias("upload_day")).agg(
         F.expr("count(*) AS files"),
         F.expr("count_if(refused) AS refused_files"),
         F.expr("sum(accepted_lines) AS accepted_lines"),

@@ -17,6 +17,7 @@ from offerrank.operators.evaluation import (
 from offerrank.schema import MODEL, TRAIN
 from offerrank.session import run_together
 from offerrank.sources.csv_files import write_csv
+from offerrank.sources.files import replacing_writer
 from offerrank.sources.reports import CAMPAIGN_REPORT, DECILE_REPORT, THRESHOLD_REPORT, ReportStore
 from offerrank.sources.scratch import materialize, output_folder
 from offerrank.sources.tables import read_holdout_scores, read_table
@@ -118,12 +119,10 @@ def publish_evaluation(evaluation: Evaluation, reports: ReportStore) -> None:
         THRESHOLD_REPORT: evaluation.sweep,
         CAMPAIGN_REPORT: lift.campaign_reach(evaluation.deciles, [MODEL]),
     }
-    documents = evaluation.documents().withColumn("model", F.col(MODEL)).write.partitionBy("model")
-    writer = documents.mode("overwrite").options(partitionOverwriteMode="static", ignoreNullFields=False)
+    documents = evaluation.documents().withColumn("model", F.col(MODEL))
+    writer = replacing_writer(documents, f"{reports.output_dir}/reports/model_metrics").partitionBy("model")
     run_together(
-        reports.spark,
-        lambda: reports.write_all(tables),
-        lambda: writer.json(f"{reports.output_dir}/reports/model_metrics"),
+        reports.spark, lambda: reports.write_all(tables), lambda: writer.save(format="json", ignoreNullFields=False)
     )
 
 

@@ -60,15 +60,15 @@ def null_export_gate(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export an upload's accepted lines only if they hold no missing value at all, and report each refused upload."""
     output_dir = output_folder(spark, output_dir)
     lines = ingest_uploads(spark, data_dir, output_dir)
-    verdicts = SizedTable.of(completeness_by_batch(lines, "upload_id", CUSTOMER_COLUMNS))
-    passing = verdicts.narrow(lambda table: table.where("exported")).join_to(lines, "upload_id", "left_semi")
-    refused = verdicts.rows.where("NOT exported").hint("rebalance")
+    batches = SizedTable.of(completeness_by_batch(lines, "upload_id", CUSTOMER_COLUMNS))
+    passing = batches.narrow(lambda table: table.where("exported")).join_to(lines, "upload_id", "left_semi")
+    refused = batches.rows.where("NOT exported").hint("rebalance")
     run_together(
         spark,
         lambda: write_csv(passing, f"{output_dir}/complete_uploads"),
         lambda: write_csv(refused, f"{output_dir}/reports/incomplete_uploads"),
     )
-    return verdicts.rows
+    return batches.rows
 
 
 def score_uploads(
@@ -83,7 +83,7 @@ def score_uploads(
     )
     ranked = with_score_ranks(materialize(scorer.with_score(lines)), ties=["line_no"], groups=["upload_id"])
     described = with_profile(with_recommendation(ranked)).select(*_SCORED_LINE_TYPES)
-    filed = described.selectExpr("*", f"pmod(upload_id, {UPLOAD_FOLDERS}) AS folder").hint("rebalance", "folder")
+    filed = described.selectExpr("*", f"pmod(upload_id, {UPLOAD_FOLDERS}) AS folder")
     write_csv(filed, f"{output_dir}/predictions/upload_scores", partition_by=["folder"])
     return described.select(*_LINE_TYPES, ID, SCORE, *PROFILE_COLUMNS, DECILE, RECOMMENDATION)
 

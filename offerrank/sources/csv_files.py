@@ -11,7 +11,7 @@ from offerrank.errors import ColumnContractError, MissingInputError
 from offerrank.functions.values import nan_as_null
 from offerrank.schema import DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN, ddl
 from offerrank.session import run_together, session_setting
-from offerrank.sources.files import require_path
+from offerrank.sources.files import replacing_writer, require_path
 from offerrank.sources.scratch import materialize
 from offerrank.sources.tables import RawBundle
 
@@ -27,8 +27,7 @@ _HEADER_ERRORS = ("CSV header does not conform", "Number of column in CSV header
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files, each with a header, in place of the previous export."""
-    writer = rows.write.mode("overwrite").options(header=True, partitionOverwriteMode="static", **_DIALECT)
-    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
+    replacing_writer(rows, path).save(format="csv", partitionBy=list(partition_by) or None, header=True, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Small documents and folder listings, through the file system that Spark itself uses for a path."""
+"""Small documents and checks on paths, through the file system that Spark itself uses for a path."""
 
 import json
+import posixpath
 from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from offerrank.errors import MissingInputError
 
@@ -35,6 +36,20 @@ def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not exists(spark, path_of(number)))
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for the table at ``path`` that replaces an earlier version, but only one that this library wrote.
+
+    A hidden file beside the table records that it is ours. It is made first, so a stopped write can be run again.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    claim = posixpath.join(parent, f".{name}.offerrank")
+    if not exists(rows.sparkSession, claim):
+        if exists(rows.sparkSession, path):
+            raise FileExistsError(f"{path} was not written by offerrank and is left alone; choose another folder")
+        write_text(rows.sparkSession, claim, "")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:

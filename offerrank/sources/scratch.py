@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.session import task_slots
-from offerrank.sources.files import locate
+from offerrank.sources.files import locate, replacing_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +41,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

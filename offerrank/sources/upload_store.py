@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.operators.joins import SizedTable
-from offerrank.operators.uploads import accepted_lines, file_verdicts, judge_lines, quarantined_lines
+from offerrank.operators.uploads import accepted_lines, file_summaries, parse_lines, quarantined_lines
 from offerrank.schema import CUSTOMER_TYPES, ddl
 from offerrank.session import local_table, run_together
 from offerrank.sources.files import count_numbered, write_text
@@ -47,12 +47,12 @@ class UploadStore:
             uploads = SizedTable.of(seen).join_to(uploads, "upload_id", "left_anti")
             if uploads.isEmpty():
                 return
-        judged = materialize(judge_lines(uploads))
+        parsed = materialize(parse_lines(uploads))
         run_together(
             self.spark,
-            lambda: write_parquet(accepted_lines(judged), f"{self.path}/accepted/batch={batch}"),
-            lambda: write_parquet(quarantined_lines(judged), f"{self.path}/quarantine/batch={batch}"),
-            lambda: write_parquet(file_verdicts(judged), f"{self.path}/ledger/batch={batch}"),
+            lambda: write_parquet(accepted_lines(parsed), f"{self.path}/accepted/batch={batch}"),
+            lambda: write_parquet(quarantined_lines(parsed), f"{self.path}/quarantine/batch={batch}"),
+            lambda: write_parquet(file_summaries(parsed), f"{self.path}/ledger/batch={batch}"),
         )
         write_text(self.spark, self._marker(batch), "")
 

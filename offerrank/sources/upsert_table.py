@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.sources.files import count_numbered, exists, write_text
+from offerrank.sources.files import count_numbered, exists, replacing_writer, write_text
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class UpsertTable:
 
     def _commit(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
         folder = self._folder(self._version_count())
-        rows.write.mode("overwrite").parquet(folder)
+        replacing_writer(rows, folder).save(format="parquet")
         if is_snapshot:
             write_text(self.spark, f"{folder}/_SNAPSHOT", "")
         write_text(self.spark, f"{folder}/_COMMITTED", "")

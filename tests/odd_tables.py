@@ -1,4 +1,4 @@
-"""Harder variants of the smallest data set. All rows added here are made up for the tests, the broken ones on purpose."""
+"""Harder variants of the smallest data set. The added rows, also the broken ones, are made up for the tests."""
 
 import math
 import random
@@ -103,7 +103,7 @@ def _odd_rows() -> dict[str, list[dict]]:
         ],
         UPLOADS: [
             upload(9001, HEADER, line(HOT_ID), line(HOT_ID, age=41), "", line(7, gender='"a,""b"""')),
-            upload(9002, HEADER, line(2**63), line(8, age="4.0"), line(9, annual_premium="1e3"), line(10, gender='a"b')),
+            upload(9002, HEADER, line(2**63), line(8, age="4.0"), line(9, region_code="1e3"), line(10, gender='a"b')),
             upload(9003, HEADER + "\r"),
             upload(9004, "", HEADER, line()),
             upload(9005, f'{HEADER},"a|b",,', line() + ",,,", line(vintage='""') + ",x,y,z", hours=-1),

@@ -60,7 +60,7 @@ def test_lift_of_a_known_decile_table(spark):
 
 
 def test_models_are_ranked_by_three_metrics_and_then_by_name(spark):
-    rows = [("e", None, None, None), ("d", 0.3, 0.9, 1.0), ("c", 0.4, 0.7, 1.0), ("b", 0.4, 0.7, 1.0), ("f", 0.4, 0.7, 2.0)]
+    rows = [("e", None, None, None), ("d", 0.3, 0.9, 1), ("c", 0.4, 0.7, 1), ("b", 0.4, 0.7, 1), ("f", 0.4, 0.7, 2)]
     table = local_table(spark, rows, "model_name string, pr_auc double, roc_auc double, top_decile_lift double")
     assert "".join(as_pandas(with_model_rank(table)).sort_values("model_rank").model_name) == "fbcde"
 
@@ -98,9 +98,11 @@ def test_approximate_outliers_count_exactly(spark, medium_dir, empty_dir):
         premiums = run_sql(medium_dir, finite).to_pandas().annual_premium
         for quartile, share in ((found.premium_q1, 0.25), (found.premium_median, 0.5), (found.premium_q3, 0.75)):
             assert_near_quantile(premiums, quartile, share)
-        assert (found.value_count, found.premium_min, found.premium_max) == (len(premiums), min(premiums), max(premiums))
+        assert found.value_count == len(premiums)
+        assert (found.premium_min, found.premium_max) == (min(premiums), max(premiums))
         assert found.outlier_count == (~premiums.between(found.lower_fence, found.upper_fence)).sum()
-    assert [row[1:] for row in as_tuples(quality.approx_premium_outliers(spark, empty_dir))] == [(0, *[None] * 7, 0)] * 2
+    without_values = quality.approx_premium_outliers(spark, empty_dir).drop("table_name")
+    assert as_tuples(without_values) == [(0, *[None] * 7, 0)] * 2
 
 
 def test_approximate_deciles_keep_ties_together(spark, odd_dir):
@@ -115,7 +117,8 @@ def test_approximate_deciles_keep_ties_together(spark, odd_dir):
 
 def test_a_rerun_replaces_the_validation_reports(spark, small_dir, odd_dir, tmp_path):
     evaluation.publish_validation_reports(spark, odd_dir, str(tmp_path))
-    summary = {row.model_name: row for row in evaluation.publish_validation_reports(spark, small_dir, str(tmp_path)).collect()}
+    rerun = evaluation.publish_validation_reports(spark, small_dir, str(tmp_path))
+    summary = {row.model_name: row for row in rerun.collect()}
     reports = ReportStore(spark, str(tmp_path))
     assert_matches_sql(reports.read(DECILE_REPORT), small_dir, evaluation_sql.DECILE_TABLE)
     assert len(read_export(reports.path(THRESHOLD_REPORT))) == 19 * len(summary)

@@ -129,7 +129,7 @@ def test_processed_exports_hold_exactly_the_complete_rows(spark, small_dir, odd_
 
 def test_scaling_takes_quartiles_after_filling_gaps(spark):
     draw = np.random.default_rng(2)
-    columns = {f"gaps_{share}": np.where(draw.random(102) < share / 10, np.nan, draw.normal(size=102)) for share in range(10)}
+    columns = {f"gaps_{n}": np.where(draw.random(102) < n / 10, np.nan, draw.normal(size=102)) for n in range(10)}
     columns |= {"rare_flag": np.arange(102) // 100, "absent": np.full(102, np.nan)}
     schema = ddl(dict.fromkeys(columns, "double"))
     scaler = NumericScaler(tuple(columns)).fit(spread_table(spark, np.column_stack(list(columns.values())), schema))

@@ -128,7 +128,7 @@ def test_a_faulty_campaign_list_is_refused(spark, row, expected_rows):
 def test_command_line_scores_a_delivered_file_of_one_customer(spark, small_dir, whole_run, tmp_path):
     write_csv(with_delivered_names(read_table(spark, small_dir, TEST).limit(1)), f"{tmp_path}/in")
     scorer = scoring.scorer_path(str(whole_run[0]))
-    cli.main(["score", "--scorer", scorer, "--customers", f"{tmp_path}/in", "--format", "csv", "--output", str(tmp_path)])
+    cli.main(["score", f"--scorer={scorer}", f"--customers={tmp_path}/in", "--format=csv", f"--output={tmp_path}"])
     assert [row["propensity_decile"] for row in read_export(tmp_path / reports.RANKED_CUSTOMERS.place)] == ["1"]
 
 

@@ -16,7 +16,7 @@ from tests.odd_tables import HEADER, line
 from tests.support import as_tuples, assert_same_rows, read_export, spread_table
 
 # Made-up text with everything that a CSV writer or reader could get wrong.
-AWKWARD_TEXT = [" both ends ", '"', 'a,"b"', "back\\slash\\", '\\"', "two\nlines\n", "cr\rlf\r\n", "#x", "傷🚗", "\t", "NaN"]
+AWKWARD_TEXT = [" ends ", '"', 'a,"b"', "a\\b\\", '\\"', "two\nlines\n", "cr\rlf\r\n", "#x", "傷🚗", "\t", "NaN"]
 
 
 def test_exports_read_back_exactly(spark, tmp_path):
@@ -25,6 +25,14 @@ def test_exports_read_back_exactly(spark, tmp_path):
     assert set(as_tuples(csv_files.read_csv(spark, str(tmp_path / "rows"), "text string, share double"))) == set(rows)
 
 
+def test_an_export_never_replaces_a_folder_of_somebody_else(spark, tmp_path):
+    (tmp_path / "submission").mkdir()
+    (tmp_path / "submission" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="submission"):
+        csv_files.write_csv(spark.range(1), str(tmp_path / "submission"))
+    assert (tmp_path / "submission" / "notes.txt").read_text() == "keep"
+
+
 def test_raw_bundle_reads_back_with_empty_text_and_nan_as_null(spark, odd_dir, tmp_path):
     tables = read_bundle(spark, odd_dir).by_name()
     for name, rows in tables.items():
@@ -82,7 +90,7 @@ def test_upserts_replace_repeated_keys_and_survive_compaction(spark, tmp_path):
 def test_an_unfinished_upsert_is_invisible_and_is_written_over(spark, tmp_path):
     schema = "id bigint, note string"
     table = UpsertTable(spark, str(tmp_path), schema, ("id",))
-    local_table(spark, [(9, "half written")], schema).write.parquet(f"{tmp_path}/version=0")
+    scratch.write_parquet(local_table(spark, [(9, "half written")], schema), f"{tmp_path}/version=0")
     assert table.read().isEmpty()
     table.upsert(local_table(spark, [(1, "a")], schema))
     assert as_tuples(table.read()) == [(1, "a")]

@@ -3,7 +3,7 @@
 import pytest
 
 from offerrank.operators.scorer import Scorer
-from offerrank.operators.uploads import judge_lines
+from offerrank.operators.uploads import parse_lines
 from offerrank.plans import scoring, uploads, uploads_sql
 from offerrank.schema import SCORE, TABLE_TYPES, TEST, UPLOADS, ddl
 from offerrank.session import local_table
@@ -42,10 +42,10 @@ def test_each_line_gets_its_reason(spark):
         line() + ",": "12 fields instead of 11",
         " ": "1 fields instead of 11",
     }
-    judged = as_pandas(judge_lines(table_of(spark, upload(1, HEADER, *reasons)))).set_index("line_no").sort_index()
-    assert list(judged.reason) == [None, *reasons.values()]
-    assert (judged.age[2], judged.annual_premium[2], judged.gender[3]) == (7, -0.5, 'Fe,"male"')
-    assert judged.vehicle_damage[4] == 'x"' * 50_000
+    parsed = as_pandas(parse_lines(table_of(spark, upload(1, HEADER, *reasons)))).set_index("line_no").sort_index()
+    assert list(parsed.reason) == [None, *reasons.values()]
+    assert (parsed.age[2], parsed.annual_premium[2], parsed.gender[3]) == (7, -0.5, 'Fe,"male"')
+    assert parsed.vehicle_damage[4] == 'x"' * 50_000
 
 
 def test_a_refused_file_is_quarantined_whole_and_stops_no_other(spark, tmp_path):
@@ -82,8 +82,8 @@ def test_reruns_and_stopped_runs_add_no_row_twice(spark, tmp_path, monkeypatch):
 
 
 def test_gate_exports_whole_batches_or_nothing(spark, small_dir, tmp_path):
-    verdicts = as_pandas(uploads.null_export_gate(spark, small_dir, str(tmp_path)))
-    passed, refused = verdicts[verdicts.exported], verdicts[~verdicts.exported]
+    batches = as_pandas(uploads.null_export_gate(spark, small_dir, str(tmp_path)))
+    passed, refused = batches[batches.exported], batches[~batches.exported]
     written = read_export(tmp_path / "complete_uploads")
     assert sorted(int(row["upload_id"]) for row in written) == sorted(passed.upload_id.repeat(passed.row_count))
     assert all(all(row.values()) for row in written)
