@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so they run in generated JVM code."""
+"""Column expressions. All are built from Spark's own functions, so they run in the JVM.
+
+They take column names. Most return a ``Column``; those that are parts of larger expressions return SQL text, which
+reaches the JVM in one call where the same tree of ``Column`` operators would take hundreds.
+"""

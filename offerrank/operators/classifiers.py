@@ -124,7 +124,7 @@ class Boosting:
     depth: int = 5
     rows_per_leaf: int = 20
     subsample: float = 1.0
-    bins: int = 64
+    bins: int = 255
     patience: int | None = 10
     tolerance: float = 1e-3
 
@@ -180,7 +180,7 @@ CANDIDATES = (LOGISTIC, FOREST, BOOSTING)
 
 # Longer boosting configurations that can be tried besides the three candidates.
 BOOSTING_PRESETS = (
-    Boosting("depth_5", rounds=450, learning_rate=0.035, depth=5, subsample=0.85),
+    Boosting("depth_5", rounds=450, learning_rate=0.035, depth=5, rows_per_leaf=5, subsample=0.85),
     Boosting("leaves_31", rounds=500, learning_rate=0.035, depth=5, subsample=0.85),
     Boosting("depth_6", rounds=500, learning_rate=0.04, depth=6),
 )

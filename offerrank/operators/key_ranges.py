@@ -1,7 +1,7 @@
 """Cut a sort order into many key ranges of about equal size, so that no window ever spans a whole group.
 
 Each range gets its own window, and a small table of range totals says how much lies before it. The cuts affect only the
-balance of the work, never a result. An ``order`` is a list of SQL expressions, all ascending.
+balance of the work, never a result. An ``order`` is a list of numeric or text SQL expressions, all ascending.
 """
 
 import math

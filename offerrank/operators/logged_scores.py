@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.segments import opportunity_segment
-from offerrank.functions.values import code_text, nan_as_null
+from offerrank.functions.values import code_text, nan_as_null, row_digest
 from offerrank.operators.curves import ranking_metrics
 from offerrank.operators.deciles import with_recommendation, with_score_ranks
 from offerrank.operators.joins import hot_keys, salted_join
@@ -13,10 +13,11 @@ from offerrank.schema import ATTRIBUTES, DECILE, ID, LABEL, MODEL, OPPORTUNITY_S
 
 def agreed_attributes(customers: DataFrame) -> DataFrame:
     """One row of attributes for each id whose rows all agree on them. NaN counts as null."""
-    attributes = f"struct({', '.join(ATTRIBUTES)})"
-    per_id = nan_as_null(customers).groupBy(ID)
-    extremes = per_id.agg(F.expr(f"min({attributes}) AS lowest"), F.expr(f"max({attributes}) AS highest"))
-    return extremes.where("lowest = highest").select(ID, "lowest.*")
+    per_id = nan_as_null(customers).withColumn("digest", row_digest(ATTRIBUTES)).groupBy(ID)
+    checked = per_id.agg(
+        F.expr("min(digest) = max(digest) AS agreed"), F.expr(f"any_value(struct({', '.join(ATTRIBUTES)})) AS one")
+    )
+    return checked.where("agreed").select(ID, "one.*")
 
 
 def ranked_with_attributes(scores: DataFrame, customers: DataFrame) -> DataFrame:

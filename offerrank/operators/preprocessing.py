@@ -52,13 +52,9 @@ class NumericScaler:
         Filling gaps only inserts copies of the median into the sorted values. So the value at a position afterwards is
         the median, clamped between the observed values at that position and at the one ``gaps`` places earlier.
         """
-        total = customers.count()
-        quartile_places = {side(share * (total - 1)) for share in (0.25, 0.75) for side in (math.floor, math.ceil)}
-        positions = ["(value_count - 1) DIV 2", "value_count DIV 2"]
-        for place in sorted(quartile_places):
-            positions += [f"{place}L", f"{place}L - ({total}L - value_count)"]
         with cached(value_counts(customers, self.features)) as counts:
-            found = order_statistics(counts, "value", positions, ["column_name"], "customers").collect()
+            total = counts.selectExpr(f"coalesce(sum(customers), 0) DIV {len(self.features)}").first()[0]
+            found = order_statistics(counts, "value", _needed_positions(total), ["column_name"], "customers").collect()
         learned = {row.column_name: _scaling(row.column_name, total, row.value_count, row.value_at) for row in found}
         return replace(self, scalings=tuple(learned.get(name, Scaling(name, total)) for name in self.features))
 
@@ -95,6 +91,13 @@ class NumericScaler:
         return self.scalings
 
 
+def _needed_positions(total: int) -> list[str]:
+    """The positions among a feature's observed values from which ``_scaling`` works."""
+    places = {side(share * (total - 1)) for share in (0.25, 0.75) for side in (math.floor, math.ceil)}
+    before_filling = [f"{place}L - {gaps}" for place in sorted(places) for gaps in (0, f"({total}L - value_count)")]
+    return ["(value_count - 1) DIV 2", "value_count DIV 2", *before_filling]
+
+
 def _scaling(feature: str, total: int, observed: int, value_at: dict[int, float]) -> Scaling:
     gaps = total - observed
     low, high = value_at[(observed - 1) // 2], value_at[observed // 2]

@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.errors import ColumnContractError, MissingInputError
-from offerrank.functions.values import nan_as_null
 from offerrank.schema import DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN, ddl
 from offerrank.session import run_together, session_setting
 from offerrank.sources.files import replacing_writer, require_path
@@ -22,6 +21,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _STRICT_READ = {**_DIALECT, "header": True, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 # With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
 _UNUSED_NULL_MARKER = "\0null\0"
+_GAP_SPELLINGS = ("nan", "na", "n/a", "null")
 _HEADER_ERRORS = ("CSV header does not conform", "Number of column in CSV header")
 
 
@@ -58,13 +58,28 @@ def read_raw_tables(spark: SparkSession, paths: dict[str, str]) -> list[DataFram
 
 
 def _stage_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    delivered = {DELIVERED_NAMES[column]: data_type for column, data_type in TABLE_TYPES[name].items()}
-    rows = spark.read.schema(ddl(delivered)).options(**_STRICT_READ).csv(path)
-    if not rows.inputFiles():
+    header = [DELIVERED_NAMES[column] for column in TABLE_TYPES[name]]
+    texts = spark.read.schema(ddl(dict.fromkeys(header, "string"))).options(**_STRICT_READ).csv(path)
+    if not texts.inputFiles():
         raise MissingInputError(f"The raw data of {name} is absent: no files in {path}")
+    typed = texts.selectExpr(*(_as_declared(column, data_type) for column, data_type in TABLE_TYPES[name].items()))
     try:
-        return materialize(nan_as_null(rows.toDF(*TABLE_TYPES[name])))
+        return materialize(typed)
     except (Py4JJavaError, PySparkException) as error:
         if any(message in str(error) for message in _HEADER_ERRORS):
-            raise ColumnContractError(f"Every file of {path} must have the header {list(delivered)}") from error
+            raise ColumnContractError(f"Every file of {path} must have the header {header}") from error
         raise
+
+
+def _as_declared(column: str, data_type: str) -> str:
+    """SQL for a delivered field in its declared type. Any text that is neither a number nor a gap fails the read.
+
+    Exporting tools spell gaps in several ways, and write whole numbers as 35.0 once their column has a gap.
+    """
+    text = DELIVERED_NAMES[column]
+    if data_type == "string":
+        return f"{text} AS {column}"
+    whole = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    failure = f"raise_error(concat('{text} must be a {data_type}, not: ', {text}))"
+    number = f"coalesce(try_cast({whole if data_type == 'bigint' else text} AS {data_type}), {failure})"
+    return f"IF(lower({text}) NOT IN {_GAP_SPELLINGS}, {number}, NULL) AS {column}"

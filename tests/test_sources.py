@@ -59,6 +59,19 @@ def test_one_file_with_another_header_stops_the_read(spark, tmp_path, header):
         csv_files.read_raw_tables(spark, {TEMPLATE: str(tmp_path)})
 
 
+def test_gaps_and_whole_numbers_are_read_in_their_usual_spellings(spark, tmp_path):
+    lines = [HEADER, line(2**63 - 1, age="35.0", annual_premium="nan"), line(2, age="NA", annual_premium="inf")]
+    (tmp_path / "test.csv").write_text("\n".join(lines))
+    (rows,) = csv_files.read_raw_tables(spark, {TEST: str(tmp_path)})
+    assert_same_rows(rows.select("id", "age", "annual_premium"), [(2**63 - 1, 35, None), (2, None, float("inf"))])
+
+
+def test_other_text_in_a_numeric_column_stops_the_read(spark, tmp_path):
+    (tmp_path / "test.csv").write_text("\n".join([HEADER, line(age="35.5")]))
+    with pytest.raises(Exception, match="Age must be a bigint, not: 35.5"):
+        csv_files.read_raw_tables(spark, {TEST: str(tmp_path)})
+
+
 def test_an_absent_raw_file_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="train.csv"):
         csv_files.read_raw_bundle(spark, str(tmp_path))
