@@ -1,10 +1,13 @@
 """The class-balanced candidate models, trained by MLlib, and their probabilities."""
 
 import math
+import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     ClassificationModel,
     GBTClassificationModel,
@@ -23,16 +26,17 @@ from offerrank.functions.values import sql_double
 from offerrank.operators.model_inputs import ENCODED_INPUTS, MODEL_INPUTS
 from offerrank.operators.sampling import balanced_weight
 from offerrank.schema import ID, LABEL, OPPORTUNITY_SEGMENT, RISK_SEGMENT, SCORE, SEED
-from offerrank.session import cached, task_slots
+from offerrank.session import cached, run_together, task_slots
 
 FEATURES = "_features"
 WEIGHT = "_weight"
 _WITHHELD = "_withheld"
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
+_CHECKPOINT_INTERVAL = 25
 
 # Training passes over its rows hundreds of times, so tasks should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 1_000_000
 # With the coarse inputs first, neighbouring rows fall into the same tree nodes, which makes tree training about a
 # quarter faster. As the order is total, the seeded samples also do not depend on how the rows arrived.
 _COARSE_INPUTS = (OPPORTUNITY_SEGMENT, RISK_SEGMENT, "vehicle_age_encoded", "age_group", *reversed(ENCODED_INPUTS))
@@ -53,14 +57,17 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
+def _training_tasks(rows: int, slots: int) -> int:
+    return max(2, min(slots, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 @contextmanager
 def balanced_examples(matrix: DataFrame, sizes: dict[int, int]) -> Iterator[Examples]:
     """Cache the labelled model inputs, whose classes have the given ``sizes``, for the length of a block."""
     count = sum(sizes.values())
     if count == 0:
         raise ValueError("There are no labelled rows to train on")
-    to_fill_cluster = min(task_slots(matrix.sparkSession), 1 + math.ceil(count / MIN_ROWS_PER_TASK))
-    tasks = max(to_fill_cluster, math.ceil(count / MAX_ROWS_PER_TASK))
+    tasks = _training_tasks(count, task_slots(matrix.sparkSession))
     withheld = F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD)
     # The input partition keeps the copies of a hot id apart, without the sort that a round-robin shuffle needs.
     spread = matrix.selectExpr(*_ROW_ORDER, "spark_partition_id() AS _origin").repartition(tasks, ID, "_origin")
@@ -89,6 +96,13 @@ class Logistic:
         ).fit(examples.rows)
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """One forest, held as several MLlib forests whose trees all have the same vote."""
+
+    parts: tuple[RandomForestClassificationModel, ...]
+
+
 @dataclass(frozen=True)
 class Forest:
     """Bootstrapped trees that each try the square root of the number of inputs at a split."""
@@ -97,18 +111,32 @@ class Forest:
     trees: int = 140
     depth: int = 12
     rows_per_leaf: int = 60
+    trees_per_part: int = 20
 
-    def fit(self, examples: Examples) -> RandomForestClassificationModel:
+    def fit(self, examples: Examples) -> ForestModel:
+        """Grow the trees in independently seeded parts, side by side.
+
+        Every task sends a histogram for every node that it helps to grow. Sharing the cluster among the parts, rather
+        than spreading all trees over all tasks, leaves fewer tasks per tree and so far fewer histograms to shuffle.
+        """
+        spark = examples.rows.sparkSession
+        sizes = [min(self.trees_per_part, self.trees - first) for first in range(0, self.trees, self.trees_per_part)]
+        rows = examples.rows.coalesce(_training_tasks(examples.count, math.ceil(task_slots(spark) / len(sizes))))
+        parts = [partial(self._train, rows, size, SEED + number) for number, size in enumerate(sizes)]
+        return ForestModel(tuple(run_together(spark, *parts)))
+
+    def _train(self, rows: DataFrame, trees: int, seed: int) -> RandomForestClassificationModel:
+        # MLlib adds the partition number to the seed, so neighbouring seeds are first moved far apart.
         return RandomForestClassifier(
             **_COLUMNS,
-            numTrees=self.trees,
+            numTrees=trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.rows_per_leaf,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
-            checkpointInterval=25,
-            seed=SEED,
-        ).fit(examples.rows)
+            checkpointInterval=_CHECKPOINT_INTERVAL,
+            seed=random.Random(seed).getrandbits(31),
+        ).fit(rows)
 
 
 @dataclass(frozen=True)
@@ -166,12 +194,13 @@ class Boosting:
             subsamplingRate=self.subsample,
             featureSubsetStrategy="all" if self.subsample == 1 else str(self.subsample),
             maxBins=self.bins,
-            checkpointInterval=10,
+            checkpointInterval=_CHECKPOINT_INTERVAL,
             seed=SEED,
         ).fit(rows)
 
 
 Candidate = Logistic | Forest | Boosting
+Model = ClassificationModel | ForestModel
 
 LOGISTIC = Logistic()
 FOREST = Forest()
@@ -186,6 +215,16 @@ BOOSTING_PRESETS = (
 )
 
 
+def save_model(model: Model, path: str) -> None:
+    """Write a model into a new folder, in MLlib's own format."""
+    PipelineModel(list(model.parts) if isinstance(model, ForestModel) else [model]).save(path)
+
+
+def load_model(path: str) -> Model:
+    saved = PipelineModel.load(path).stages
+    return ForestModel(tuple(saved)) if isinstance(saved[0], RandomForestClassificationModel) else saved[0]
+
+
 def log_loss_by_tree(model: GBTClassificationModel, examples: DataFrame) -> list[float]:
     """Weighted mean log loss of the first 1, 2, ... trees. MLlib reports twice that, as its labels are -1 and 1."""
     return [loss / 2 for loss in model.evaluateEachIteration(examples)]
@@ -198,7 +237,7 @@ def linear_terms(model: LogisticRegressionModel, inputs: Sequence[str]) -> list[
 
 
 def with_probability(
-    model: ClassificationModel, matrix: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, name: str = SCORE
+    model: Model, matrix: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, name: str = SCORE
 ) -> DataFrame:
     """Add the probability of response 1, or the sigmoid of the margin for a model without probabilities.
 
@@ -207,6 +246,12 @@ def with_probability(
     if isinstance(model, LogisticRegressionModel):
         margin = " + ".join([sql_double(model.intercept), *linear_terms(model, inputs)])
         return matrix.withColumn(name, F.expr(f"1 / (1 + exp(-({margin})))"))
+    if isinstance(model, ForestModel):
+        trees = {f"_vote{number}": part.getNumTrees for number, part in enumerate(model.parts)}
+        for vote, part in zip(trees, model.parts, strict=True):
+            matrix = with_probability(part, matrix, inputs, vote)
+        votes = " + ".join(f"{count} * {vote}" for vote, count in trees.items())
+        return matrix.withColumn(name, F.expr(f"({votes}) / {sum(trees.values())}")).drop(*trees)
     predicted = model.transform(matrix.select("*", input_vector(inputs)))
     if isinstance(model, ProbabilisticClassificationModel):
         probability = vector_to_array(F.col(model.getProbabilityCol()))[1]

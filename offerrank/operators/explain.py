@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import ClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash, sql_double, sql_text
-from offerrank.operators.classifiers import linear_terms, with_probability
+from offerrank.operators.classifiers import Model, linear_terms, with_probability
 from offerrank.operators.curves import ranking_metrics
 from offerrank.operators.joins import computed_once
 from offerrank.operators.model_inputs import MODEL_INPUTS
@@ -112,7 +112,7 @@ def _linear_parts(model: LogisticRegressionModel, matrix: DataFrame, baseline: S
     )
 
 
-def _stepwise_parts(model: ClassificationModel, matrix: DataFrame, baseline: Sequence[str]) -> DataFrame:
+def _stepwise_parts(model: Model, matrix: DataFrame, baseline: Sequence[str]) -> DataFrame:
     """Turn the typical customer into this one input by input, first to last and last to first, and average the steps.
 
     Using an order and its reverse splits every interaction of two inputs evenly between them, as Shapley values do.

@@ -14,9 +14,12 @@ from offerrank.operators.classifiers import (
     BOOSTING_PRESETS,
     CANDIDATES,
     FEATURES,
+    FOREST,
     LOGISTIC,
     Boosting,
     input_vector,
+    load_model,
+    save_model,
     with_probability,
 )
 from offerrank.operators.model_inputs import MODEL_INPUTS
@@ -73,6 +76,18 @@ def test_cross_validation_scores_every_row_without_its_own_label(spark, small_di
     assert 0.70 < brute_force.roc_auc(rows.response, rows.propensity_score) < 0.90
 
 
+def test_a_forest_grown_in_parts_gives_every_tree_one_vote_and_survives_saving(prepared, tmp_path):
+    (trained,) = prepared.train([replace(FOREST, trees=5, trees_per_part=3, depth=3)])
+    save_model(trained.model, f"{tmp_path}/model")
+    trees = [tree for part in trained.model.parts for tree in part.trees]
+    scored = with_probability(load_model(f"{tmp_path}/model"), prepared.matrix(HOLDOUT))
+    for number, tree in enumerate(trees):
+        scored = with_probability(tree.setFeaturesCol(FEATURES), scored, name=f"tree{number}")
+    rows = as_pandas(scored)
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 5
+    np.testing.assert_allclose(rows.propensity_score, rows.filter(like="tree").mean(axis=1))
+
+
 def test_boosting_stops_only_after_ten_stalled_trees():
     boosting = Boosting(tolerance=0.01)
     assert not boosting.has_stalled([0.5] * 10)
