@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -157,7 +158,7 @@ class Boosting:
     tolerance: float = 1e-3
 
     def fit(self, examples: Examples) -> GBTClassificationModel:
-        """Train a length that usually reaches the stall, and start again with three times as many trees if not.
+        """Train a length that usually reaches the stall, and start again with twice as many trees if not.
 
         MLlib can neither continue a model nor wait out more than one poor tree, so the stall is checked afterwards.
         A trial is made only if it could save at least half of the trees.
@@ -169,12 +170,13 @@ class Boosting:
                 model = self._train(examples.rows.where(f"NOT {_WITHHELD}"), length)
                 if self.has_stalled(log_loss_by_tree(model, withheld)):
                     return model
-                length *= 3
+                length *= 2
         return self._train(examples.rows, self.rounds)
 
     def has_stalled(self, losses: Sequence[float]) -> bool:
-        earlier, latest = losses[: -self.patience], losses[-self.patience :]
-        return bool(earlier) and min(earlier) - min(latest) < self.tolerance
+        """Whether the loss after each tree stalls at any point."""
+        best = list(accumulate(losses, min))
+        return any(before - after < self.tolerance for before, after in zip(best, best[self.patience :], strict=False))
 
     def with_length(self, rounds: int) -> "Boosting":
         """The same model with exactly ``rounds`` trees, trained on all rows."""

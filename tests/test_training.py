@@ -94,6 +94,7 @@ def test_boosting_stops_only_after_ten_stalled_trees():
     assert boosting.has_stalled([0.6, 0.5] + [0.495] * 10)
     assert not boosting.has_stalled([0.6, 0.5] + [0.5] * 9)
     assert not boosting.has_stalled([0.5] * 10 + [0.48])
+    assert boosting.has_stalled([0.5] * 11 + [0.48])
 
 
 def test_presets_are_compared_on_one_split(spark, small_dir):
