@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, NullType, StringType, StructType
 
 from offerrank.schema import SEED
-from offerrank.session import shuffle_width
+from offerrank.session import cached, shuffle_width
 from offerrank.sources.scratch import materialize
 
 SMALL_TABLE_ROWS = 50_000
@@ -21,7 +22,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class SizedTable:
-    """A table that is usually small, computed once and measured.
+    """A table that is usually small, computed once and measured on the executors before any row is fetched.
 
     Within the limits above it is held as a local relation and joined by broadcast. Beyond them it is a table in the
     checkpoint folder, joined by a shuffle whose skewed partitions adaptive execution splits.
@@ -32,10 +33,11 @@ class SizedTable:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SizedTable":
-        head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-        if head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES:
-            return cls(rows.sparkSession.createDataFrame(head, rows.schema), small=True)
-        return cls(materialize(rows), small=False)
+        with cached(rows):
+            count, size = rows.selectExpr("count(*)", f"coalesce(sum({_row_bytes(rows.schema)}), 0)").first()
+            if count <= SMALL_TABLE_ROWS and size <= SMALL_TABLE_BYTES:
+                return cls(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema), small=True)
+            return cls(materialize(rows), small=False)
 
     def narrow(self, step: Callable[[DataFrame], DataFrame]) -> "SizedTable":
         """Apply a filter or projection, which keeps the size bound."""
@@ -46,6 +48,17 @@ class SizedTable:
         return rows.join(F.broadcast(self.rows) if self.small else self.rows, on, how)
 
 
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about the size of a row: eight bytes a column, and the length of its text and nested values."""
+    sizes = [f"{8 * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType | NullType):
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return " + ".join(sizes)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """An aggregate that several steps read, without scanning its input again for each."""
     return SizedTable.of(rows).rows

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
+import logging
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from offerrank.session import task_slots
 from offerrank.sources.files import locate, replacing_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_VARIABLE = "OFFERRANK_LOCAL_CHECKPOINT_DIR"
+
+log = logging.getLogger(__name__)
 
 _tables_made: list[str] = []
 
@@ -18,14 +22,16 @@ _tables_made: list[str] = []
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, executors could not see each other's files.
+    Only a local session may leave the setting out. It then uses the folder that ``LOCAL_CHECKPOINT_VARIABLE`` names in
+    the environment, or one in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="offerrank-"))
+        folder = folder or os.environ.get(LOCAL_CHECKPOINT_VARIABLE)
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -35,8 +41,11 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the caller's folder, or a fresh one in the checkpoint folder."""
-    return output_dir or new_scratch_path(spark, "output")
+    """Where a job writes: the caller's folder, or a fresh one in the checkpoint folder, which is logged."""
+    if not output_dir:
+        output_dir = new_scratch_path(spark, "output")
+        log.warning("No output folder was given, so this job writes to %s", output_dir)
+    return output_dir
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
