@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
@@ -36,6 +37,12 @@ def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not exists(spark, path_of(number)))
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob ``pattern``."""
+    file_system, location = locate(spark, re.sub(r"([][{}*?\\])", r"\\\1", folder) + f"/{pattern}")
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer for the table at ``path`` that replaces an earlier version, but only one that this library wrote.
 
