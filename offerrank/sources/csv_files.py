@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerrank.errors import ColumnContractError, MissingInputError
-from offerrank.schema import DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN, ddl
-from offerrank.session import run_together, session_setting
+from offerrank.errors import ColumnContractError
+from offerrank.schema import CUSTOMER_TYPES, DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN
+from offerrank.session import run_together
+from offerrank.sources.csv_records import CsvRecords
 from offerrank.sources.files import replacing_writer, require_path
 from offerrank.sources.scratch import materialize
 from offerrank.sources.tables import RawBundle
@@ -21,8 +21,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _STRICT_READ = {**_DIALECT, "header": True, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 # With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
 _UNUSED_NULL_MARKER = "\0null\0"
-_GAP_SPELLINGS = ("nan", "na", "n/a", "null")
-_HEADER_ERRORS = ("CSV header does not conform", "Number of column in CSV header")
+_GAP_SPELLINGS = ("", "nan", "na", "n/a", "null")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -31,7 +30,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back an export of ``write_csv`` with every value unchanged."""
+    """Read back an export of ``write_csv`` with every value unchanged. Each file is as large as one task wrote it."""
     return spark.read.schema(schema).options(nullValue=_UNUSED_NULL_MARKER, **_STRICT_READ).csv(path)
 
 
@@ -48,38 +47,43 @@ def read_raw_bundle(spark: SparkSession, raw_dir: str) -> RawBundle:
 def read_raw_tables(spark: SparkSession, paths: dict[str, str]) -> list[DataFrame]:
     """Read delivered CSV data, given by table name, under the tables' own column names and types.
 
-    Each data set is parsed once, into a columnar copy that all later passes read. The tasks of that pass check every
-    file's own header, so a wrong one stops the job here. Empty text and NaN become null.
+    Each data set is parsed once, into a columnar copy that all later passes read. Every file's own header is checked,
+    so a wrong one stops the job here. Empty text and NaN become null.
     """
     for name, path in paths.items():
         require_path(spark, path, f"The raw data of {name}")
-    with session_setting(spark, "spark.sql.caseSensitive", "true"):
-        return run_together(spark, *(partial(_stage_raw_table, spark, name, path) for name, path in paths.items()))
+    return run_together(spark, *(partial(_stage_raw_table, spark, name, path) for name, path in paths.items()))
+
+
+def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read customers to be scored, finding their columns by name, in any order and case. Others are kept as text."""
+    require_path(spark, path, "The customer file")
+    records = CsvRecords.read(spark, path)
+    names = [name.lower() for name in records.header]
+    if not set(names) >= set(CUSTOMER_TYPES) or len(set(names)) < len(names):
+        raise ColumnContractError(f"The header of {path} must name {list(CUSTOMER_TYPES)}, and no column twice")
+    known = [_as_declared(names.index(column), column, data_type) for column, data_type in CUSTOMER_TYPES.items()]
+    extra = [(place, name or "unnamed") for place, name in enumerate(records.header) if names[place] not in CUSTOMER_TYPES]
+    return materialize(records.rows.select(*known, *(_as_declared(place, name, "string") for place, name in extra)))
 
 
 def _stage_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    header = [DELIVERED_NAMES[column] for column in TABLE_TYPES[name]]
-    texts = spark.read.schema(ddl(dict.fromkeys(header, "string"))).options(**_STRICT_READ).csv(path)
-    if not texts.inputFiles():
-        raise MissingInputError(f"The raw data of {name} is absent: no files in {path}")
-    typed = texts.selectExpr(*(_as_declared(column, data_type) for column, data_type in TABLE_TYPES[name].items()))
-    try:
-        return materialize(typed)
-    except (Py4JJavaError, PySparkException) as error:
-        if any(message in str(error) for message in _HEADER_ERRORS):
-            raise ColumnContractError(f"Every file of {path} must have the header {header}") from error
-        raise
-
-
-def _as_declared(column: str, data_type: str) -> str:
-    """SQL for a delivered field in its declared type. Any text that is neither a number nor a gap fails the read.
+    header, records = [DELIVERED_NAMES[column] for column in TABLE_TYPES[name]], CsvRecords.read(spark, path)
+    if records.header != header:
+        raise ColumnContractError(f"Every file of {path} must have the header {header}, not {records.header}")
+    columns = (_as_declared(place, *declared) for place, declared in enumerate(TABLE_TYPES[name].items()))
+    return materialize(records.rows.select(*columns))
+
+
+def _as_declared(place: int, column: str, data_type: str) -> Column:
+    """A delivered field in its declared type. Any text that is neither a number nor a gap fails the read.
 
     Exporting tools spell gaps in several ways, and write whole numbers as 35.0 once their column has a gap.
     """
-    text = DELIVERED_NAMES[column]
+    text = f"fields[{place}]"
     if data_type == "string":
-        return f"{text} AS {column}"
+        return F.expr(f"nullif({text}, '')").alias(column)
     whole = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    failure = f"raise_error(concat('{text} must be a {data_type}, not: ', {text}))"
+    failure = f"raise_error(concat('{DELIVERED_NAMES[column]} must be a {data_type}, not: ', {text}))"
     number = f"coalesce(try_cast({whole if data_type == 'bigint' else text} AS {data_type}), {failure})"
-    return f"IF(lower({text}) NOT IN {_GAP_SPELLINGS}, {number}, NULL) AS {column}"
+    return F.expr(f"IF(lower({text}) NOT IN {_GAP_SPELLINGS}, {number}, NULL)").alias(column)
