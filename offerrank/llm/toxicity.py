@@ -7,6 +7,7 @@ A sentence without cues has probability 0, so length alone never makes a documen
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,18 @@ class ToxicityTraining:
     """How a model is fitted. At most about ``bytes_per_label`` of text is sampled for each label.
 
     Cues are the ``max_cues`` features whose excess in toxic documents is clearest: at least ``min_lift`` times as
-    common there, with a G statistic of ``min_evidence``. ``sparsity`` is the L1 penalty on their weights.
+    common there, with a G statistic of ``min_evidence``. A weight ``w`` costs ``penalty * (w + w * w / 2)`` divided by
+    its cue's evidence, so that a cue which may be chance yields to a clear one. The sentences' ``bias`` is fixed, as
+    a learned one would take over what the weights should say.
     """
 
     bytes_per_label: int = 64 * 2**20
     max_cues: int = 20_000
     min_lift: float = 4.0
-    min_evidence: float = 10.0
-    sparsity: float = 0.3
-    steps: int = 600
+    min_evidence: float = 7.0
+    penalty: float = 0.5
+    bias: float = -6.0
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,10 @@ class ToxicityModel:
         """
         sample, shares = _training_sample(labelled_texts(docs, labels, "toxic"), training.bytes_per_label)
         sizes = np.array(sample.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).first())
-        cues = _select_cues(sample, sizes, training) if sizes.all() else []
-        weights, bias, leak = _fit_noisy_or(_cue_hits(sample, cues), len(cues), sizes, 1 / shares, training)
-        return cls([cue for cue, weight in zip(cues, weights, strict=True) if weight], weights[weights > 0].tolist(), bias, leak)
+        evidence = _select_cues(sample, sizes, training) if sizes.all() else {}
+        costs = training.penalty / np.array(list(evidence.values()))
+        weights, leak = _fit_noisy_or(_cue_hits(sample, list(evidence)), costs, sizes, 1 / shares, training)
+        return cls(list(compress(evidence, weights)), weights[weights > 0].tolist(), training.bias, leak)
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.5) -> DataFrame:
         """For every row: ``doc_id``, ``score`` in [0, 1] and the ``offending`` sentences. Only the text is looked at.
@@ -144,7 +149,9 @@ def _training_sample(labelled: DataFrame, bytes_per_label: int) -> tuple[DataFra
     return store(taken.selectExpr("text", "label", "xxhash64(text, label) AS bag").dropDuplicates(["bag"])), shares
 
 
-def _select_cues(sample: DataFrame, sizes: np.ndarray, training: ToxicityTraining) -> list[str]:
+def _select_cues(sample: DataFrame, sizes: np.ndarray, training: ToxicityTraining) -> dict[str, float]:
+    """The cues with their G statistics, from the numbers of clean and toxic documents that hold each feature."""
+
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sentences = _Sentences(batch["text"])
@@ -169,7 +176,7 @@ def _select_cues(sample: DataFrame, sizes: np.ndarray, training: ToxicityTrainin
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
     )
-    return [row.feature for row in chosen.head(training.max_cues)]
+    return {row.feature: row.evidence for row in chosen.head(training.max_cues)}
 
 
 def _cue_hits(sample: DataFrame, cues: list[str]) -> pa.Table:
@@ -188,9 +195,9 @@ def _cue_hits(sample: DataFrame, cues: list[str]) -> pa.Table:
 
 
 def _fit_noisy_or(
-    hits: pa.Table, n_cues: int, sizes: np.ndarray, label_weights: np.ndarray, training: ToxicityTraining
-) -> tuple[np.ndarray, float, float]:
-    """Maximise the likelihood of the document labels by Adam steps, keeping weights at or above 0."""
+    hits: pa.Table, costs: np.ndarray, sizes: np.ndarray, label_weights: np.ndarray, training: ToxicityTraining
+) -> tuple[np.ndarray, float]:
+    """The weights, none below 0, and the leak that best explain the document labels, found by Adam steps."""
     bags, labels, sentences, cue = (column.to_numpy() for column in hits.columns)
     sentence_bounds, bag_bounds = run_bounds(bags, sentences), run_bounds(bags)
     sentence, bag = owners(sentence_bounds), owners(bag_bounds)[sentence_bounds[:-1]]
@@ -200,20 +207,19 @@ def _fit_noisy_or(
     toxic = np.append(labels, [0, 1]) == 1
     counts = np.append(label_weights[labels], label_weights * uncued) / label_weights.min()
 
-    def gradient(weights: np.ndarray, bias: float, leak_logit: float) -> np.ndarray:
-        logits = bias + np.bincount(sentence, weights[cue], len(bag))
+    def gradient(weights: np.ndarray, leak_logit: float) -> np.ndarray:
+        logits = training.bias + np.bincount(sentence, weights[cue], len(bag))
         hazard = np.logaddexp(0, leak_logit) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
         by_bag = counts * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_sentence = by_bag[bag] * _sigmoid(logits)
-        by_cue = np.bincount(cue, by_sentence[sentence], n_cues) + training.sparsity
-        return np.append(by_cue, [by_sentence.sum(), by_bag.sum() * _sigmoid(leak_logit)])
+        by_cue = np.bincount(cue, (by_bag[bag] * _sigmoid(logits))[sentence], len(costs)) + costs * (1 + weights)
+        return np.append(by_cue, by_bag.sum() * _sigmoid(leak_logit))
 
-    values = np.append(np.ones(n_cues), [-4.0, -4.0])
+    values = np.append(np.full(len(costs), -training.bias / 2), -4.0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        slope = gradient(values[:-2], *values[-2:])
+        slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        values -= 0.2 * (1 - step / training.steps) * direction
-        values[:-2] = np.maximum(values[:-2], 0)
-    return values[:-2], float(values[-2]), float(_sigmoid(values[-1]))
+        values -= 0.3 * (1 - step / training.steps) * direction
+        values[:-1] = np.maximum(values[:-1], 0)
+    return values[:-1], float(_sigmoid(values[-1]))
