@@ -34,15 +34,16 @@ class FluencyFilter:
         order: int = 3,
         vocabulary_size: int = 4_096,
         held_out: float = 0.1,
-        quantile: float = 0.99,
-        allowance: float = 1.25,
+        quantile: float = 0.9,
+        allowance: float = 2.0,
         min_documents: int = 100,
     ) -> "FluencyFilter":
         """Fit on rows of ``text`` and ``lang``: one model for all languages, and limits from a ``held_out`` share.
 
-        A limit is ``allowance`` times the ``quantile`` of the perplexities of held-out texts, so it depends neither on
-        how much junk a corpus holds nor on what the model has seen. A language with fewer than ``min_documents`` of
-        them gets the limit of all languages together. Null is a language of its own. Copies of a text count once.
+        A limit is ``allowance`` times the ``quantile`` of the perplexities of held-out texts. It depends neither on how
+        much junk a corpus holds nor on what the model has seen, and a few wrongly trusted texts cannot raise it. A
+        language with fewer than ``min_documents`` held out gets the limit of all languages together. Null is a
+        language of its own, and the copies of a text count once towards a limit.
         """
         is_held_out = f"{uniform_draw(TEXT)} < {sql_double(held_out)}"
         model = KneserNey.fit(trusted.where(f"NOT {is_held_out}"), order, vocabulary_size)
