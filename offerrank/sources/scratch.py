@@ -62,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        folders = {file.split("/")[-2] for file in table.inputFiles()}
+        for path in (path for path in _tables_made if path.rpartition("/")[2] in folders):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Before many passes over a table with too few splits to occupy the cluster, store it again in more files.
 
