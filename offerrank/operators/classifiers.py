@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -20,23 +19,25 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.functions.values import sql_double
+from offerrank.functions.values import content_hash, sql_double
 from offerrank.operators.model_inputs import ENCODED_INPUTS, MODEL_INPUTS
+from offerrank.operators.ordering import copies_of_blocks, copy_blocks, count_copies
 from offerrank.operators.sampling import balanced_weight
 from offerrank.schema import ID, LABEL, OPPORTUNITY_SEGMENT, RISK_SEGMENT, SCORE, SEED
-from offerrank.session import cached, run_together, task_slots
+from offerrank.session import cached, run_together
 
 FEATURES = "_features"
 WEIGHT = "_weight"
 _WITHHELD = "_withheld"
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 _CHECKPOINT_INTERVAL = 25
+_PLACE = "_place"
 
 # Training passes over its rows hundreds of times, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 20_000
+ROWS_PER_SQUARED_TASK = 2_700
 MAX_ROWS_PER_TASK = 1_000_000
 # With the coarse inputs first, neighbouring rows fall into the same tree nodes, which makes tree training about a
 # quarter faster. As the order is total, the seeded samples also do not depend on how the rows arrived.
@@ -58,22 +59,30 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
-def _training_tasks(rows: int, slots: int) -> int:
-    return max(2, min(slots, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+def _training_tasks(rows: int, fits: int = 1) -> int:
+    """The tasks for each of several simultaneous ``fits``. MLlib samples per task, so the cluster must have no say."""
+    return max(2, math.ceil(math.sqrt(rows / ROWS_PER_SQUARED_TASK) / fits), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 @contextmanager
 def balanced_examples(matrix: DataFrame, sizes: dict[int, int]) -> Iterator[Examples]:
-    """Cache the labelled model inputs, whose classes have the given ``sizes``, for the length of a block."""
+    """Cache the labelled model inputs, whose classes have the given ``sizes``, for the length of a block.
+
+    A row's task and place follow from its content alone, so seeded models do not depend on how the rows were stored.
+    The copies of a row are placed in blocks, which keeps a great many of them apart.
+    """
     count = sum(sizes.values())
     if count == 0:
         raise ValueError("There are no labelled rows to train on")
-    tasks = _training_tasks(count, task_slots(matrix.sparkSession))
-    withheld = F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD)
-    # The input partition keeps the copies of a hot id apart, without the sort that a round-robin shuffle needs.
-    spread = matrix.selectExpr(*_ROW_ORDER, "spark_partition_id() AS _origin").repartition(tasks, ID, "_origin")
-    placed = spread.sortWithinPartitions(*_ROW_ORDER)
-    rows = placed.select(input_vector(MODEL_INPUTS), LABEL, balanced_weight(sizes).alias(WEIGHT), withheld)
+    blocks = copy_blocks(count_copies(matrix.select(*_ROW_ORDER)))
+    spread = blocks.repartition(_training_tasks(count), F.expr(content_hash(blocks.columns)))
+    rows = copies_of_blocks(spread.sortWithinPartitions(*blocks.columns)).select(
+        input_vector(MODEL_INPUTS),
+        LABEL,
+        balanced_weight(sizes).alias(WEIGHT),
+        F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD),
+        F.monotonically_increasing_id().alias(_PLACE),
+    )
     with cached(rows):
         yield Examples(rows, count)
 
@@ -119,12 +128,16 @@ class Forest:
 
         Every task sends a histogram for every node that it helps to grow. Sharing the cluster among the parts, rather
         than spreading all trees over all tasks, leaves fewer tasks per tree and so far fewer histograms to shuffle.
+        Once tasks are as large as they may be, that saves nothing. The same parts are then grown one after the other,
+        so that only one binned copy of the rows is cached at a time.
         """
-        spark = examples.rows.sparkSession
         sizes = [min(self.trees_per_part, self.trees - first) for first in range(0, self.trees, self.trees_per_part)]
-        rows = examples.rows.coalesce(_training_tasks(examples.count, math.ceil(task_slots(spark) / len(sizes))))
-        parts = [partial(self._train, rows, size, SEED + number) for number, size in enumerate(sizes)]
-        return ForestModel(tuple(run_together(spark, *parts)))
+        parts = [partial(self._train, trees=size, seed=SEED + number) for number, size in enumerate(sizes)]
+        tasks = _training_tasks(examples.count, len(parts))
+        if examples.count > MAX_ROWS_PER_TASK and tasks == _training_tasks(examples.count):
+            return ForestModel(tuple(grow(examples.rows) for grow in parts))
+        with cached(examples.rows.repartition(tasks, _PLACE).sortWithinPartitions(_PLACE)) as rows:
+            return ForestModel(tuple(run_together(rows.sparkSession, *(partial(grow, rows) for grow in parts))))
 
     def _train(self, rows: DataFrame, trees: int, seed: int) -> RandomForestClassificationModel:
         # MLlib adds the partition number to the seed, so neighbouring seeds are first moved far apart.
@@ -142,9 +155,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees that stop short of ``rounds`` once the loss on a withheld tenth stalls.
+    """Gradient-boosted trees. Without ``patience``, all ``rounds`` are trained on all rows in one fit.
 
-    The loss has stalled when ``patience`` trees in a row lower its best value by less than ``tolerance``.
+    With it, a tenth of the customers is withheld, and the model ends at the first tree that makes ``patience`` in a row
+    without a new lowest loss on them.
     """
 
     name: str = "Hist Gradient Boosting"
@@ -154,38 +168,37 @@ class Boosting:
     rows_per_leaf: int = 20
     subsample: float = 1.0
     bins: int = 255
-    patience: int | None = 10
-    tolerance: float = 1e-3
+    patience: int | None = None
+    trial_rounds: int = 120
 
     def fit(self, examples: Examples) -> GBTClassificationModel:
-        """Train a length that usually reaches the stall, and start again with twice as many trees if not.
+        """MLlib can neither continue a model nor wait out a poor tree, so a stall is looked for after training.
 
-        MLlib can neither continue a model nor wait out more than one poor tree, so the stall is checked afterwards.
-        A trial is made only if it could save at least half of the trees.
+        The first ``trial_rounds`` are tried before the full length. That changes the time taken, never the model.
         """
         withheld = examples.rows.where(_WITHHELD)
-        if self.patience is not None and not withheld.isEmpty():
-            length = self._first_length(examples.count)
-            while 2 * length <= self.rounds:
-                model = self._train(examples.rows.where(f"NOT {_WITHHELD}"), length)
-                if self.has_stalled(log_loss_by_tree(model, withheld)):
-                    return model
-                length *= 2
-        return self._train(examples.rows, self.rounds)
-
-    def has_stalled(self, losses: Sequence[float]) -> bool:
-        """Whether the loss after each tree stalls at any point."""
-        best = list(accumulate(losses, min))
-        return any(before - after < self.tolerance for before, after in zip(best, best[self.patience :], strict=False))
+        if self.patience is None or withheld.isEmpty():
+            return self._train(examples.rows, self.rounds)
+        for length in sorted({min(self.trial_rounds, self.rounds), self.rounds}):
+            model = self._train(examples.rows.where(f"NOT {_WITHHELD}"), length)
+            if stall := self.stalls_at(log_loss_by_tree(model, withheld)):
+                return _first_trees(model, stall)
+        return model
+
+    def stalls_at(self, losses: Sequence[float]) -> int | None:
+        """The number of trees at which the loss after each tree has first stalled, if it ever does."""
+        best = 0
+        for tree, loss in enumerate(losses):
+            if loss < losses[best]:
+                best = tree
+            elif tree - best == self.patience:
+                return tree + 1
+        return None
 
     def with_length(self, rounds: int) -> "Boosting":
         """The same model with exactly ``rounds`` trees, trained on all rows."""
         return replace(self, rounds=rounds, patience=None)
 
-    def _first_length(self, rows: int) -> int:
-        """More rows support more trees, and a lower learning rate needs more."""
-        return max(2 * self.patience, math.ceil(1.3 * (math.log10(rows) - 2) / self.learning_rate))
-
     def _train(self, rows: DataFrame, length: int) -> GBTClassificationModel:
         return GBTClassifier(
             **_COLUMNS,
@@ -201,6 +214,14 @@ class Boosting:
         ).fit(rows)
 
 
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model cut after ``count`` trees, through the constructor that MLlib offers only on the JVM."""
+    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    whole = model._java_obj
+    shorter = construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures)
+    return model._copyValues(GBTClassificationModel(shorter)).copy()
+
+
 Candidate = Logistic | Forest | Boosting
 Model = ClassificationModel | ForestModel
 
@@ -211,9 +232,9 @@ CANDIDATES = (LOGISTIC, FOREST, BOOSTING)
 
 # Longer boosting configurations that can be tried besides the three candidates.
 BOOSTING_PRESETS = (
-    Boosting("depth_5", rounds=450, learning_rate=0.035, depth=5, rows_per_leaf=5, subsample=0.85),
-    Boosting("leaves_31", rounds=500, learning_rate=0.035, depth=5, subsample=0.85),
-    Boosting("depth_6", rounds=500, learning_rate=0.04, depth=6),
+    Boosting("depth_5", rounds=450, learning_rate=0.035, depth=5, rows_per_leaf=5, subsample=0.85, patience=10),
+    Boosting("leaves_31", rounds=500, learning_rate=0.035, depth=5, subsample=0.85, patience=10),
+    Boosting("depth_6", rounds=500, learning_rate=0.04, depth=6, patience=10),
 )
 
 

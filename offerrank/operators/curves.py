@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerrank.functions.values import sql_double
 from offerrank.operators.deciles import BEST_FIRST
 from offerrank.operators.joins import SizedTable
+from offerrank.operators.key_ranges import RANGE, RangeEdges, partition_by
 from offerrank.operators.ordering import running_totals
 from offerrank.schema import LABEL, SCORE
 from offerrank.sources.scratch import materialize
@@ -21,6 +23,10 @@ MAX_LOG_ODDS = 20
 ROC_AUC_ERROR = 0.002
 PR_AUC_ERROR = 0.005
 
+# The columns of each curve: their SQL over ``curve_points``, and their values at point 0.
+ROC_RATES = {"fpr": ("try_divide(neg_running, neg_total)", 0), "tpr": ("try_divide(pos_running, pos_total)", 0)}
+PR_RATES = {"precision": ("pos_running / (pos_running + neg_running)", 1), "recall": ROC_RATES["tpr"]}
+
 
 def score_counts(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Responders (``pos``) and others (``neg``) per group and distinct score, stored for the passes that follow."""
@@ -33,7 +39,12 @@ def _class_counts() -> list[Column]:
 
 def ranking_metrics(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Exact ``roc_auc`` (ties count half; null if a class is absent) and ``pr_auc`` (null without responders)."""
-    running = running_totals(score_counts(scores, groups), [BEST_FIRST], ["pos", "neg"], groups)
+    return areas_of_counts(score_counts(scores, groups), groups)
+
+
+def areas_of_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``ranking_metrics`` from ``score_counts``."""
+    running = running_totals(counts, [BEST_FIRST], ["pos", "neg"], groups)
     return running.groupBy(*groups).agg(
         F.expr("sum(pos + neg) AS customers"),
         F.expr("sum(pos) AS responders"),
@@ -43,25 +54,61 @@ def ranking_metrics(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def average_precisions(scores: DataFrame, groups: Sequence[str], typical: DataFrame) -> DataFrame:
+    """Exact ``pr_auc`` of many groups whose scores are spread much like the ``typical`` ones, from a single shuffle.
+
+    All groups are cut into the same ranges. A very common score is a span of its own, which stays spread over tasks
+    because its totals are all that is needed of it.
+    """
+    edges = RangeEdges.of(typical, [BEST_FIRST])
+    common = sorted({sql_double(edges.edges[number]["_key0"]) for number in edges.crowded})
+    is_common = f"{BEST_FIRST} IN ({', '.join(common)})" if common else "false"
+    spans = edges.with_range(scores.select(*groups, LABEL, SCORE)).selectExpr(
+        LABEL,
+        SCORE,
+        f"struct({', '.join(groups)}, {RANGE}, {is_common} AS is_common) AS span",
+        f"IF({is_common}, spark_partition_id(), 0) AS salt",
+    )
+    counts = spans.repartition("span", "salt").groupBy("span", "salt", SCORE).agg(*_class_counts())
+    so_far = f"OVER (PARTITION BY span, salt ORDER BY {SCORE} DESC)"
+    points = counts.selectExpr("*", f"sum(pos) {so_far} AS hits_so_far", f"sum(pos + neg) {so_far} AS rows_so_far")
+    hits, rows = (f"({name}_before + IF(span.is_common, {name}, {name}_so_far))" for name in ("hits", "rows"))
+    placed = points.join(_span_totals(counts, groups), ["span", "salt"], "left")
+    area = F.expr(f"try_divide(sum(pos * ({hits} / {rows})), sum(pos)) AS pr_auc")
+    return placed.groupBy(*(f"span.{group}" for group in groups)).agg(area)
+
+
+def _span_totals(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each span and salt, the ``hits`` and ``rows`` of the whole span and of the group's higher spans."""
+    parts = counts.groupBy("span", "salt").agg(
+        F.expr("sum(pos) AS own_hits"), F.expr("sum(pos + neg) AS own_rows"), F.expr(f"max({SCORE}) AS top")
+    )
+    frame = f"{partition_by([f'span.{group}' for group in groups])} ORDER BY top DESC RANGE"
+    columns = ["span", "salt"]
+    for name in ("hits", "rows"):
+        inside, through = (f"sum(own_{name}) OVER ({frame} {end})" for end in ("CURRENT ROW", "UNBOUNDED PRECEDING"))
+        columns += [f"{inside} AS {name}", f"{through} - {inside} AS {name}_before"]
+    return parts.selectExpr(*columns)
+
+
+def curve_points(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``score_counts`` with running totals of ``pos``, ``neg`` and ``point``, from the highest score down."""
+    counts = score_counts(scores, groups).selectExpr("*", "1L AS point")
+    return running_totals(counts, [BEST_FIRST], ["pos", "neg", "point"], groups)
+
+
 def roc_curve(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``point_no, threshold, fpr, tpr`` for every distinct score from the highest down, after the origin."""
-    rates = {"fpr": ("try_divide(neg_running, neg_total)", 0), "tpr": ("try_divide(pos_running, pos_total)", 0)}
-    return _curve(scores, groups, rates)
+    return as_curve(curve_points(scores, groups), groups, ROC_RATES)
 
 
 def pr_curve(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``point_no, threshold, precision, recall`` for every distinct score, after precision 1 at recall 0."""
-    rates = {
-        "precision": ("pos_running / (pos_running + neg_running)", 1),
-        "recall": ("try_divide(pos_running, pos_total)", 0),
-    }
-    return _curve(scores, groups, rates)
+    return as_curve(curve_points(scores, groups), groups, PR_RATES)
 
 
-def _curve(scores: DataFrame, groups: Sequence[str], rates: dict[str, tuple[str, int]]) -> DataFrame:
-    """``rates`` gives each column's SQL and its value at point 0, which the highest score emits beside its own."""
-    counts = score_counts(scores, groups).selectExpr("*", "1L AS point")
-    running = running_totals(counts, [BEST_FIRST], ["pos", "neg", "point"], groups)
+def as_curve(running: DataFrame, groups: Sequence[str], rates: dict[str, tuple[str, int]]) -> DataFrame:
+    """The ``rates`` at each of the ``curve_points``, and at point 0, which the highest score emits beside its own."""
     own_rates = ", ".join(f"{rate} AS {name}" for name, (rate, _) in rates.items())
     start_rates = ", ".join(f"{start}D AS {name}" for name, (_, start) in rates.items())
     point = f"struct(point_running AS point_no, {SCORE} AS threshold, {own_rates})"

@@ -10,11 +10,12 @@ from offerrank.errors import NotFittedError
 from offerrank.functions.values import sql_double, sql_text
 from offerrank.operators.joins import SizedTable
 from offerrank.schema import CODE_COLUMNS, FOLD, LABEL
-from offerrank.session import run_together
 from offerrank.sources.files import read_json, write_json
 from offerrank.sources.scratch import write_parquet
 
 SMOOTHING = 20.0
+# A column with one category for everybody, whose counts give the prior.
+EVERYBODY = "everybody"
 _NO_FOLD = -1
 
 
@@ -23,9 +24,10 @@ def encoded_name(column: str) -> str:
 
 
 def category_counts(labelled: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Customers and responders per column and non-null category, from one pass. Works on streams too."""
-    stacked = labelled.unpivot([*by, LABEL], list(columns), "column_name", "category").where("category IS NOT NULL")
-    return stacked.groupBy("column_name", "category", *by).agg(
+    """Customers and responders per column and non-null category, and of ``EVERYBODY``. Works on streams too."""
+    everybody = labelled.withColumn(EVERYBODY, F.lit(""))
+    stacked = everybody.unpivot([*by, LABEL], [*columns, EVERYBODY], "column_name", "category")
+    return stacked.where("category IS NOT NULL").groupBy("column_name", "category", *by).agg(
         F.expr("count(*) AS customers"), F.expr(f"sum({LABEL}) AS responders")
     )
 
@@ -52,23 +54,28 @@ class TargetEncoder:
     """Adds ``<column>_response_rate_te`` for each of ``columns``.
 
     ``counts`` has, per category and fold, the counts of all *other* folds, and under fold -1 those of all rows.
-    Subtracting each fold from its category's totals equals refitting once per fold, but takes a single pass.
+    Subtracting each fold from its category's totals equals refitting once per fold, but takes a single pass. The
+    same pass gives the prior and the ``class_sizes``, which are not saved.
     """
 
     columns: tuple[str, ...] = CODE_COLUMNS
     smoothing: float = SMOOTHING
     prior: float | None = None
     counts: SizedTable | None = None
+    class_sizes: dict[int, int] | None = None
 
     def fit(self, labelled: DataFrame) -> "TargetEncoder":
         """Learn from labelled rows. If they have a ``fold``, they can be encoded out of fold afterwards."""
         counts = self._fold_counts(labelled) if FOLD in labelled.columns else self._whole_counts(labelled)
-        table, prior = run_together(
-            labelled.sparkSession,
-            lambda: SizedTable.of(counts),
-            lambda: labelled.selectExpr(f"avg({LABEL})").first()[0],
+        table, is_total = SizedTable.of(counts), F.col("column_name") == EVERYBODY
+        total = table.rows.where(is_total).where(f"{FOLD} = {_NO_FOLD}").first()
+        sizes = {0: total.customers - total.responders, 1: total.responders} if total else {}
+        return replace(
+            self,
+            prior=total.responders / total.customers if total else None,
+            counts=table.narrow(lambda rows: rows.where(~is_total)),
+            class_sizes={label: size for label, size in sizes.items() if size},
         )
-        return replace(self, prior=prior, counts=table)
 
     def mapping(self) -> DataFrame:
         """The rates learned from all rows, one row per column and category."""

@@ -1,14 +1,16 @@
 """All hold-out measures of several models at once, and the choice among the models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.operators.curves import ranking_metrics
-from offerrank.operators.joins import computed_once
+from offerrank.operators.curves import areas_of_counts, ranking_metrics, score_counts
+from offerrank.operators.joins import computed_once, union_all
 from offerrank.operators.lift import LIFT_METRICS, decile_table, lift_summary
 from offerrank.operators.thresholds import (
+    DEFAULT_THRESHOLD,
     OUTCOMES,
     POINT_METRICS,
     best_threshold,
@@ -71,17 +73,36 @@ class Evaluation:
     sweep: DataFrame
 
     @classmethod
-    def of(cls, scores: DataFrame) -> "Evaluation":
-        """Measure ``model_name, id, response, propensity_score`` rows."""
-        ranking, confusion, sweep = run_together(
-            scores.sparkSession,
-            lambda: RankingQuality.of(scores),
-            lambda: computed_once(with_point_metrics(confusion_matrix(scores, [MODEL]))),
-            lambda: computed_once(threshold_sweep(scores, [MODEL])),
+    def of(cls, scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> "Evaluation":
+        """Measure ``model_name, id, response, propensity_score`` rows, with the point metrics at ``threshold``.
+
+        Only the deciles need the rows themselves. Everything else comes from their counts per score.
+        """
+        spark = scores.sparkSession
+
+        def measure_counts() -> list[DataFrame]:
+            counts = score_counts(scores, [MODEL])
+            areas, sweep = run_together(
+                spark,
+                lambda: computed_once(areas_of_counts(counts, [MODEL]).select(MODEL, "roc_auc", "pr_auc")),
+                lambda: computed_once(threshold_sweep(counts, [MODEL])),
+            )
+            best = best_threshold(sweep, [MODEL]).select(
+                MODEL, F.struct("threshold", *POINT_METRICS).alias("best_step")
+            )
+            confusion = with_point_metrics(confusion_matrix(counts, [MODEL], threshold))
+            return [computed_once(confusion.join(areas, MODEL).join(best, MODEL)), sweep]
+
+        (metrics, sweep), deciles = run_together(
+            spark, measure_counts, lambda: computed_once(decile_table(scores, [MODEL]))
         )
-        best = best_threshold(sweep, [MODEL]).select(MODEL, F.struct("threshold", *POINT_METRICS).alias("best_step"))
-        metrics = confusion.join(ranking.metrics(), MODEL).join(best, MODEL)
-        return cls(computed_once(metrics), ranking.deciles, sweep)
+        metrics = metrics.join(lift_summary(deciles, [MODEL]), MODEL).withColumn("threshold", F.lit(float(threshold)))
+        return cls(computed_once(metrics), deciles, sweep)
+
+    @classmethod
+    def combined(cls, parts: Sequence["Evaluation"]) -> "Evaluation":
+        """The results of models that were measured one by one."""
+        return cls(*map(union_all, zip(*((part.metrics, part.deciles, part.sweep) for part in parts), strict=True)))
 
     def only(self, model_name: str | None) -> "Evaluation":
         """The results of one model."""
@@ -103,6 +124,7 @@ class Evaluation:
         )
         return self.metrics.join(reports, MODEL).selectExpr(
             MODEL,
+            "threshold",
             *HEADLINE_METRICS,
             "accuracy",
             "array(array(tn, fp), array(fn, tp)) AS confusion_matrix",

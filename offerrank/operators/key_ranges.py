@@ -7,6 +7,7 @@ balance of the work, never a result. An ``order`` is a list of numeric or text S
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,33 +37,53 @@ def key_fields(expressions: Sequence[str]) -> list[str]:
 
 
 @dataclass(frozen=True)
-class KeyRanges:
-    """Rows with their ``RANGE`` and ``SPAN``. ``crowded`` lists the ranges that one repeated key overfills."""
+class RangeEdges:
+    """The ``2 ** bits - 1`` ascending keys that cut an ``order`` into ranges. A range ends with its edge."""
 
-    rows: DataFrame
     order: Sequence[str]
-    groups: Sequence[str]
-    crowded: Sequence[int]
+    bits: int
+    edges: list[dict | None]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> "KeyRanges":
-        """Cut at quantiles of a bounded sample of ``(groups, order)``, so that large groups get many ranges."""
-        fields = key_fields([*groups, *order])
-        keys = rows.selectExpr(*fields)
-        bits, edges = _sample_edges(keys)
-        # A binary search over the edges, one projection per step so that it runs in generated code.
-        steps = [edges[2 ** (bits - step - 1) - 1 :: 2 ** (bits - step)] for step in range(bits)]
+    def of(cls, rows: DataFrame, order: Sequence[str]) -> "RangeEdges":
+        """Cut at quantiles of a bounded sample."""
+        return cls(order, *_sample_edges(rows.selectExpr(*key_fields(order))))
+
+    @property
+    def crowded(self) -> list[int]:
+        """The ranges that their last key overfills."""
+        return [number for number, (edge, following) in enumerate(pairwise(self.edges)) if edge == following]
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add ``RANGE`` by a binary search over the edges, one projection per step to stay in generated code."""
+        fields, bits = key_fields(self.order), self.bits
+        steps = [self.edges[2 ** (bits - step - 1) - 1 :: 2 ** (bits - step)] for step in range(bits)]
         search = [f"struct({', '.join(fields)}) AS _sought", "0 AS _node0"] + [
             f"2 * _node{step} + IF(_sought > _steps[{step}][_node{step}], 1, 0) AS _node{step + 1}"
             for step in range(bits)
         ]
-        searched = rows.withColumn("_steps", constant(steps, f"array<array<{keys.schema.simpleString()}>>"))
+        key_type = rows.selectExpr(*fields).schema.simpleString()
+        searched = rows.withColumn("_steps", constant(steps, f"array<array<{key_type}>>"))
         # The one-element explode stops the optimizer from inlining the whole search into filters on its result.
-        tagged = searched.selectExpr("*", *search).selectExpr(
+        return searched.selectExpr("*", *search).selectExpr(
             *(f"`{name}`" for name in rows.columns), f"explode(array(_node{bits})) AS {RANGE}"
         )
-        crowded = [number for number in range(len(edges) - 1) if edges[number] == edges[number + 1]]
-        return cls(_with_span(tagged, groups), order, groups, crowded)
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Rows with their ``RANGE`` and ``SPAN``. ``crowded`` lists the ranges that one repeated key overfills."""
+
+    rows: DataFrame
+    order: Sequence[str]
+    groups: Sequence[str]
+    crowded: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> "KeyRanges":
+        """Cut at quantiles of a bounded sample of ``(groups, order)``, so that large groups get many ranges."""
+        edges = RangeEdges.of(rows, [*groups, *order])
+        return cls(_with_span(edges.with_range(rows), groups), order, groups, edges.crowded)
 
     def window(self, *ties: str) -> str:
         """The SQL window from the start of a row's span to the row."""

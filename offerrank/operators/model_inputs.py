@@ -39,9 +39,9 @@ def require_no_leaking_inputs(inputs: Iterable[str] = MODEL_INPUTS) -> None:
         raise ColumnContractError(f"{leaking} must not be model inputs")
 
 
-def select_inputs(customers: DataFrame) -> DataFrame:
-    """Those model inputs that ``customers`` has, in vector order; never the id or the label."""
-    return customers.select(*(name for name in MODEL_INPUTS if name in customers.columns))
+def select_inputs(customers: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns, then those model inputs that ``customers`` has, in vector order."""
+    return customers.select(*carried, *(name for name in MODEL_INPUTS if name in customers.columns))
 
 
 def _in_own_generated_code(projection: DataFrame) -> DataFrame:
@@ -102,6 +102,11 @@ class InputStages:
         (features, scaler), coder = run_together(folded.sparkSession, fit_numbers, fit_categories)
         return cls(features, scaler, coder)
 
+    @property
+    def class_sizes(self) -> dict[int, int]:
+        """Rows per class among those that the stages were just fitted on."""
+        return self.features.encoder.class_sizes
+
     def transform(self, customers: DataFrame) -> DataFrame:
         return self.preprocess(self.features.transform(customers))
 

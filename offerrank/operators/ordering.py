@@ -21,13 +21,23 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.expr("count(*) AS _copies"))
 
 
+def copy_blocks(counted: DataFrame) -> DataFrame:
+    """One row for each ``_block`` of at most ``COPIES_PER_BLOCK`` of a counted row's copies."""
+    return counted.withColumn("_block", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_BLOCK}L))"))
+
+
+def copies_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows that ``copy_blocks`` stand for, with each row's copies numbered from 1 in ``_copy``."""
+    copies = F.expr(f"explode(sequence(_block, least(_block + {COPIES_PER_BLOCK - 1}, _copies)))")
+    return blocks.withColumn("_copy", copies).drop("_block", "_copies")
+
+
 def deal_copies(counted: DataFrame) -> DataFrame:
     """Undo ``count_copies`` and number each row's copies from 1 in ``_copy``, in blocks that are spread over tasks."""
-    blocks = counted.withColumn("_block", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_BLOCK}L))"))
+    blocks = copy_blocks(counted)
     # A fixed partition count, because the few bytes of a block say nothing about the rows that it becomes.
     spread = blocks.repartition(shuffle_width(counted.sparkSession), F.expr(content_hash(blocks.columns)))
-    copies = F.expr(f"explode(sequence(_block, least(_block + {COPIES_PER_BLOCK - 1}, _copies)))")
-    return spread.withColumn("_copy", copies).drop("_block", "_copies")
+    return copies_of_blocks(spread)
 
 
 def rank_rows(

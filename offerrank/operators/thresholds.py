@@ -1,6 +1,7 @@
 """Classification quality at decision thresholds. A score of at least the threshold predicts response 1.
 
-Scores are rows with ``response`` and ``propensity_score``; all of their ``groups`` are measured in one pass.
+Scores are rows with ``propensity_score`` and either a ``response`` or, as in ``curves.score_counts``, the numbers
+``pos`` and ``neg`` of both responses. All of their ``groups`` are measured in one pass.
 """
 
 from collections.abc import Sequence
@@ -20,14 +21,15 @@ OUTCOMES = ("tn", "fp", "fn", "tp")
 POINT_METRICS = ("precision", "recall", "f1", "balanced_accuracy")
 
 
+def _as_counts(scores: DataFrame) -> DataFrame:
+    if LABEL not in scores.columns:
+        return scores
+    return scores.withColumns({"pos": F.expr(f"INT({LABEL} = 1)"), "neg": F.expr(f"INT({LABEL} = 0)")})
+
+
 def _outcome_counts(cut: float) -> list[str]:
-    hits = [f"count_if({LABEL} = {label} AND {SCORE} >= {sql_double(cut)})" for label in (0, 1)]
-    return [
-        f"count_if({LABEL} = 0) - {hits[0]} AS tn",
-        f"{hits[0]} AS fp",
-        f"count_if({LABEL} = 1) - {hits[1]} AS fn",
-        f"{hits[1]} AS tp",
-    ]
+    fp, tp = (f"coalesce(sum(IF({SCORE} >= {sql_double(cut)}, {side}, 0)), 0)" for side in ("neg", "pos"))
+    return [f"coalesce(sum(neg), 0) - {fp} AS tn", f"{fp} AS fp", f"coalesce(sum(pos), 0) - {tp} AS fn", f"{tp} AS tp"]
 
 
 def _class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
@@ -40,7 +42,7 @@ def _class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, Colum
 
 def confusion_matrix(scores: DataFrame, groups: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """True and false negatives and positives: ``tn, fp, fn, tp``."""
-    return scores.groupBy(*groups).agg(*map(F.expr, _outcome_counts(threshold)))
+    return _as_counts(scores).groupBy(*groups).agg(*map(F.expr, _outcome_counts(threshold)))
 
 
 def with_point_metrics(confusion: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def threshold_sweep(scores: DataFrame, groups: Sequence[str] = (), cuts: Sequenc
         f"struct({step}L AS step_no, {sql_double(round(cut, 2))} AS threshold, {', '.join(_outcome_counts(cut))})"
         for step, cut in enumerate(cuts)
     )
-    counted = scores.groupBy(*groups).agg(F.expr(f"array({steps}) AS steps"))
+    counted = _as_counts(scores).groupBy(*groups).agg(F.expr(f"array({steps}) AS steps"))
     return with_point_metrics(counted.selectExpr(*groups, "inline(steps)"))
 
 

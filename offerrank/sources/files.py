@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from offerrank.errors import MissingInputError
 
+_folders_made: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as its object."""
@@ -57,6 +59,20 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
+def note_new_folder(spark: SparkSession, path: str) -> None:
+    """Call before writing to ``path``. If nothing is there yet, ``retire`` may remove what this process puts there."""
+    if not exists(spark, path):
+        _folders_made.add(path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Remove a superseded folder, but only one that this very process made."""
+    if path in _folders_made:
+        _folders_made.remove(path)
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerrank.operators.encoding import category_counts, encoding_map
+from offerrank.operators.encoding import EVERYBODY, category_counts, encoding_map
 from offerrank.operators.features import PROFILE_COLUMNS, with_clean_numbers, with_profile
 from offerrank.operators.uploads import daily_quality
 from offerrank.plans.scoring import saved_scorer
@@ -17,8 +17,6 @@ _CATEGORY_KEY = ("column_name", "category")
 _CATEGORY_COUNTS = "column_name string, category string, customers bigint, responders bigint"
 _ENCODING_MAP = f"{_CATEGORY_COUNTS}, prior double, encoded_value double"
 _DAILY_QUALITY = "upload_day date, files bigint, refused_files bigint, accepted_lines bigint, rejected_lines bigint"
-# A column with one category for everybody, whose counts give the prior.
-_EVERYBODY = "everybody"
 
 
 def stream_score_customers(
@@ -43,13 +41,13 @@ def stream_encoding_refresh(
     published = UpsertTable(spark, f"{output_dir}/encoding_map", _ENCODING_MAP, _CATEGORY_KEY)
 
     def refresh(changed: DataFrame) -> None:
-        everybody = counts.upsert(changed).where(f"column_name = '{_EVERYBODY}'").first()
+        everybody = counts.upsert(changed).where(f"column_name = '{EVERYBODY}'").first()
         if everybody:
-            categories = counts.read().where(f"column_name <> '{_EVERYBODY}'")
+            categories = counts.read().where(f"column_name <> '{EVERYBODY}'")
             published.replace(encoding_map(categories, everybody.responders / everybody.customers))
 
     labelled = with_clean_numbers(stream_table(spark, data_dir, TRAIN, files_per_batch).where(IS_LABELLED))
-    running = category_counts(labelled.selectExpr("*", f"'' AS {_EVERYBODY}"), [*CODE_COLUMNS, _EVERYBODY])
+    running = category_counts(labelled, CODE_COLUMNS)
     for_each_batch(running, refresh, f"{output_dir}/checkpoints/encoding_map")
     return published.read()
 
