@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash, sql_double, sql_text
 from offerrank.operators.classifiers import Model, linear_terms, with_probability
-from offerrank.operators.curves import ranking_metrics
+from offerrank.operators.curves import average_precisions
 from offerrank.operators.joins import computed_once
 from offerrank.operators.model_inputs import MODEL_INPUTS
-from offerrank.operators.ordering import rank_rows
+from offerrank.operators.ordering import count_copies, rank_rows
 from offerrank.operators.scorer import Scorer
-from offerrank.schema import ID, LABEL, SCORE, SEED
+from offerrank.schema import CUSTOMER_COLUMNS, ID, LABEL, SCORE, SEED
 from offerrank.session import task_slots
 from offerrank.sources.scratch import materialize
 
 REPEATS = 5
 PAIRS_PER_TASK = 200_000
 _PROBABILITY_FLOOR = 1e-12
+_ROW_COLUMNS = (ID, "row_key", "copies")
 
 # Adds the score to rows, given the SQL expressions of their inputs.
 ScoreFunction = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -47,7 +48,8 @@ def permutation_importance(
     # The first repeat also carries variant -1, the unshuffled baseline.
     variants = pairs.withColumn("variant", F.expr(f"explode(sequence(IF(repeat = 1, -1, 0), {len(inputs) - 1}))"))
     swapped = [f"IF(variant = {place}, donor[{place}], own[{place}])" for place in range(len(inputs))]
-    measured = computed_once(ranking_metrics(score(variants, swapped), ["variant", "repeat"]))
+    unshuffled = score(stored, [f"own[{place}]" for place in range(len(inputs))])
+    measured = computed_once(average_precisions(score(variants, swapped), ["variant", "repeat"], unshuffled))
     return _rank_drops(measured, inputs)
 
 
@@ -74,14 +76,17 @@ def top_features(importance: DataFrame, count: int = 10) -> DataFrame:
 
 
 def score_contributions(scorer: Scorer, customers: DataFrame) -> DataFrame:
-    """One row per customer row and model input, with that input's ``contribution`` to the log-odds of the score.
+    """One row per distinct customer row and model input, with that input's ``contribution`` to the score's log-odds.
 
+    ``row_key``, a digest of id and attributes, tells the versions of an id apart; ``copies`` counts a row's repeats.
     Contributions are measured against a typical customer, who has every median and every commonest level. They add up
     to the customer's log-odds minus ``baseline_log_odds``; ``contribution_rank`` 1 raises the score most. For a
-    logistic model they are the exact Shapley values. Everything happens within the row, so nothing is shuffled.
+    logistic model they are the exact Shapley values.
     """
+    versions = count_copies(customers.select(*CUSTOMER_COLUMNS))
+    keyed = versions.selectExpr(*CUSTOMER_COLUMNS, f"{content_hash(CUSTOMER_COLUMNS)} AS row_key", "_copies AS copies")
     readable = f"array({', '.join(f'STRING({name})' for name in MODEL_INPUTS)}) AS _readable"
-    matrix = scorer.stages.preprocess(scorer.stages.features.transform(customers).selectExpr("*", readable))
+    matrix = scorer.stages.preprocess(scorer.stages.features.transform(keyed).selectExpr("*", readable))
     typical = scorer.stages.typical_inputs()
     baseline = [sql_double(typical[name]) for name in MODEL_INPUTS]
     attribute = _linear_parts if isinstance(scorer.model, LogisticRegressionModel) else _stepwise_parts
@@ -89,11 +94,11 @@ def score_contributions(scorer: Scorer, customers: DataFrame) -> DataFrame:
         f"struct(_parts[{place}] AS contribution, {sql_text(name)} AS feature, _readable[{place}] AS feature_value)"
         for place, name in enumerate(MODEL_INPUTS)
     )
-    listed = attribute(scorer.model, with_probability(scorer.model, matrix), baseline).selectExpr(
-        ID, SCORE, "baseline_log_odds", f"posexplode(sort_array(array({parts}), false)) AS (place, part)"
+    listed = attribute(scorer.model, matrix, baseline).selectExpr(
+        *_ROW_COLUMNS, SCORE, "baseline_log_odds", f"posexplode(sort_array(array({parts}), false)) AS (place, part)"
     )
     return listed.selectExpr(
-        ID,
+        *_ROW_COLUMNS,
         SCORE,
         "baseline_log_odds",
         "part.feature",
@@ -105,7 +110,7 @@ def score_contributions(scorer: Scorer, customers: DataFrame) -> DataFrame:
 
 def _linear_parts(model: LogisticRegressionModel, matrix: DataFrame, baseline: Sequence[str]) -> DataFrame:
     distances = [f"{name} - {typical}" for name, typical in zip(MODEL_INPUTS, baseline, strict=True)]
-    return matrix.selectExpr(
+    return with_probability(model, matrix).selectExpr(
         "*",
         f"{' + '.join([sql_double(model.intercept), *linear_terms(model, baseline)])} AS baseline_log_odds",
         f"array({', '.join(linear_terms(model, distances))}) AS _parts",
@@ -116,14 +121,26 @@ def _stepwise_parts(model: Model, matrix: DataFrame, baseline: Sequence[str]) ->
     """Turn the typical customer into this one input by input, first to last and last to first, and average the steps.
 
     Using an order and its reverse splits every interaction of two inputs evenly between them, as Shapley values do.
+    All stations of both paths are rows of one table, which the model scores in one pass.
     """
-    cuts = range(len(MODEL_INPUTS) + 1)
-    for cut in cuts:
-        matrix = with_probability(model, matrix, [*MODEL_INPUTS[:cut], *baseline[cut:]], f"_head{cut}")
-        matrix = with_probability(model, matrix, [*baseline[:cut], *MODEL_INPUTS[cut:]], f"_tail{cut}")
-    paths = [f"array({', '.join(_log_odds(f'{path}{cut}') for cut in cuts)}) AS {path}" for path in ("_head", "_tail")]
-    steps = ", ".join(f"(_head[{cut}] - _head[{cut - 1}] + _tail[{cut - 1}] - _tail[{cut}]) / 2" for cut in cuts[1:])
-    return matrix.selectExpr("*", *paths).selectExpr("*", "_head[0] AS baseline_log_odds", f"array({steps}) AS _parts")
+    last = len(MODEL_INPUTS)
+    # Up to station ``last`` the customer's inputs replace the typical ones; from there on they are taken back again.
+    stations = matrix.withColumn("_station", F.expr(f"explode(sequence(0, {2 * last - 1}))"))
+    mixed = [
+        f"IF(_station > {place} AND _station <= {last + place}, {name}, {baseline[place]})"
+        for place, name in enumerate(MODEL_INPUTS)
+    ]
+    scored = with_probability(model, stations, mixed).selectExpr("*", f"{_log_odds(SCORE)} AS _log_odds")
+    paths = scored.groupBy(*_ROW_COLUMNS).agg(
+        F.expr("sort_array(collect_list(struct(_station, _log_odds)))._log_odds AS _path"),
+        F.expr(f"max({SCORE}) FILTER (WHERE _station = {last}) AS {SCORE}"),
+        F.expr("first(_readable) AS _readable"),
+    )
+    steps = ", ".join(
+        f"(_path[{place + 1}] - _path[{place}] + _path[{last + place}] - _path[{(last + place + 1) % (2 * last)}]) / 2"
+        for place in range(last)
+    )
+    return paths.selectExpr("*", "_path[0] AS baseline_log_odds", f"array({steps}) AS _parts")
 
 
 def _log_odds(probability: str) -> str:

@@ -13,6 +13,7 @@ from offerrank.functions.values import constant, content_hash
 from offerrank.operators.joins import SizedTable
 from offerrank.operators.key_ranges import SPAN, KeyRanges, key_fields, partition_by
 from offerrank.operators.ordering import count_copies, deal_copies
+from offerrank.session import cached
 
 
 def order_statistics(
@@ -22,7 +23,7 @@ def order_statistics(
 
     A row counts ``weight`` times. Positions outside the group are left out of the map.
     """
-    found = _keys_at(rows.where(f"{value} IS NOT NULL"), [value], positions, groups, weight)
+    found = _keys_at(rows.where(f"{value} IS NOT NULL"), [value], positions, groups, weight).rows
     return found.selectExpr(*groups, "value_count", "transform_values(_found, (_, cut) -> cut.key._key0) AS value_at")
 
 
@@ -35,7 +36,7 @@ def cut_at(
     sides of a cut are they numbered; they should be copies of each other, or the order should end with a content hash.
     """
     listed = f"array({', '.join(f'_found[{position}]' for position in positions)}) AS _cuts"
-    cuts = SizedTable.of(_keys_at(rows, order, positions, groups).selectExpr(*groups, listed))
+    cuts = _keys_at(rows, order, positions, groups).narrow(lambda found: found.selectExpr(*groups, listed))
     columns = [f"`{column}`" for column in rows.columns]
     each_cut = [f"_cuts[{number}]" for number in range(len(positions))]
     keyed = _with_cuts(rows.selectExpr("*", f"struct({', '.join(key_fields(order))}) AS _key"), cuts, groups)
@@ -57,13 +58,19 @@ def cut_at(
 
 def _keys_at(
     rows: DataFrame, order: Sequence[str], positions: Sequence[str], groups: Sequence[str], weight: str = "1"
-) -> DataFrame:
+) -> SizedTable:
     """Per group, ``value_count`` and the map ``_found`` from position to ``(key, ties_within, splits_ties)``.
 
     ``ties_within`` counts the key's rows up to and including the position, and ``splits_ties`` says that more follow.
+    The input is read once; the passes of the search run over a cached copy of its keys alone.
     """
     keys = [f"_key{number}" for number in range(len(order))]
-    ranges = KeyRanges.of(rows.selectExpr(*groups, *key_fields(order), f"{weight} AS _weight"), keys, groups)
+    with cached(rows.selectExpr(*groups, *key_fields(order), f"{weight} AS _weight")) as keyed:
+        return SizedTable.of(_search(KeyRanges.of(keyed, keys, groups), positions))
+
+
+def _search(ranges: KeyRanges, positions: Sequence[str]) -> DataFrame:
+    keys, groups = ranges.order, ranges.groups
     inside = "position -> position >= _rows_before AND position < _rows_before + _rows_inside"
     wanted = f"filter(array_distinct(array({', '.join(positions)})), {inside}) AS _wanted"
     totals = ranges.span_totals({"_rows": "_weight"}).withColumnRenamed("_rows_total", "value_count")

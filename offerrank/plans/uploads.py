@@ -82,7 +82,7 @@ def score_uploads(
         lambda: ingest_uploads(spark, data_dir, output_dir),
     )
     ranked = with_score_ranks(materialize(scorer.with_score(lines)), ties=["line_no"], groups=["upload_id"])
-    described = with_profile(with_recommendation(ranked)).select(*_SCORED_LINE_TYPES)
+    described = materialize(with_profile(with_recommendation(ranked)).select(*_SCORED_LINE_TYPES))
     filed = described.selectExpr("*", f"pmod(upload_id, {UPLOAD_FOLDERS}) AS folder")
     write_csv(filed, f"{output_dir}/predictions/upload_scores", partition_by=["folder"])
     return described.select(*_LINE_TYPES, ID, SCORE, *PROFILE_COLUMNS, DECILE, RECOMMENDATION)
