@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.sources.files import count_numbered, exists, replacing_writer, write_text
+from offerrank.sources.files import matching_paths, note_new_folder, replacing_writer, retire, write_text
 
 
 @dataclass(frozen=True)
@@ -14,8 +14,9 @@ class UpsertTable:
     """Numbered folders under ``path``: full snapshots, and the changed rows written since the last one.
 
     A folder counts only once it is marked as committed, so a stopped job leaves the table as it was. An upsert costs
-    as much as its own rows; after ``max_change_sets`` of them, they are folded into a new snapshot. Superseded folders
-    stay in place for readers that are still on them. One job writes at a time.
+    as much as its own rows; after ``max_change_sets`` of them, they are folded into a new snapshot. One job writes at a
+    time. For readers that are still on them, the last ``kept_snapshots`` stay with their change sets. A job retires
+    the older folders that it wrote itself, so a long stream needs bounded space; ``expired_folders`` lists the others.
     """
 
     spark: SparkSession
@@ -23,9 +24,10 @@ class UpsertTable:
     schema: str
     keys: tuple[str, ...]
     max_change_sets: int = 16
+    kept_snapshots: int = 3
 
     def exists(self) -> bool:
-        return self._version_count() > 0
+        return bool(self._marked("_COMMITTED"))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -56,27 +58,40 @@ class UpsertTable:
             self.replace(self.read())
         return written
 
+    def expired_folders(self) -> list[str]:
+        """The folders from before the oldest snapshot that is kept."""
+        versions, snapshots = self._versions()
+        if len(snapshots) < self.kept_snapshots:
+            return []
+        return [self._folder(version) for version in versions if version < snapshots[-self.kept_snapshots]]
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _version_count(self) -> int:
-        return count_numbered(self.spark, lambda version: f"{self._folder(version)}/_COMMITTED")
+    def _marked(self, marker: str) -> set[int]:
+        paths = matching_paths(self.spark, self.path, f"version=*/{marker}")
+        return {int(path.removesuffix(f"/{marker}").rpartition("=")[2]) for path in paths}
+
+    def _versions(self) -> tuple[list[int], list[int]]:
+        """All committed versions, and those of them that are snapshots, in ascending order."""
+        committed = self._marked("_COMMITTED")
+        return sorted(committed), sorted(committed & self._marked("_SNAPSHOT"))
 
     def _commit(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
-        folder = self._folder(self._version_count())
+        folder = self._folder(max(self._marked("_COMMITTED"), default=-1) + 1)
+        note_new_folder(self.spark, folder)
         replacing_writer(rows, folder).save(format="parquet")
         if is_snapshot:
             write_text(self.spark, f"{folder}/_SNAPSHOT", "")
         write_text(self.spark, f"{folder}/_COMMITTED", "")
+        for expired in self.expired_folders() if is_snapshot else []:
+            retire(self.spark, expired)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _current_versions(self) -> tuple[Sequence[int], Sequence[int]]:
         """The latest snapshot, if any, and the change sets after it."""
-        versions = range(self._version_count())
-        for version in reversed(versions):
-            if exists(self.spark, f"{self._folder(version)}/_SNAPSHOT"):
-                return [version], versions[version + 1 :]
-        return [], versions
+        versions, snapshots = self._versions()
+        return snapshots[-1:], [version for version in versions if version > max(snapshots, default=-1)]
 
     def _read_versions(self, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
