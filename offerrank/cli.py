@@ -1,14 +1,16 @@
-"""The command line: the whole run, scoring a file with a saved scorer, and any single job."""
+"""The command line: the whole run, what follows from its output folder, and any single job."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.operators.classifiers import BOOSTING, BOOSTING_PRESETS, FOREST, LOGISTIC
-from offerrank.operators.scorer import Scorer
+from offerrank.operators.thresholds import DEFAULT_THRESHOLD
 from offerrank.plans import (
+    after_run,
     campaign,
     evaluation,
     features,
@@ -16,20 +18,20 @@ from offerrank.plans import (
     monitoring,
     profiles,
     quality,
+    retraining,
     scoring,
     training,
     uploads,
 )
-from offerrank.schema import TEST
 from offerrank.session import get_session
-from offerrank.sources.csv_files import read_raw_bundle, read_raw_tables
-from offerrank.sources.reports import ReportStore
+from offerrank.sources.csv_files import read_customer_file, read_raw_bundle
 from offerrank.sources.scratch import temporary_scratch_tables, write_parquet
 from offerrank.sources.tables import read_bundle
 from offerrank.streaming import customers, outcomes
 
-_BATCH_MODULES = (full_run, quality, profiles, features, training, evaluation, scoring, campaign, monitoring, uploads)
-_STREAM_MODULES = (customers, outcomes)
+_MODEL_MODULES = (full_run, quality, profiles, features, training, evaluation, scoring, after_run, retraining)
+_CAMPAIGN_MODULES = (campaign, monitoring, uploads, customers, outcomes)
+_FILTER_LISTS = {"genders": str, "vehicle_damages": str, "deciles": int, "age_groups": str}
 _CANDIDATES = {"logistic": LOGISTIC, "forest": FOREST, "boosting": BOOSTING}
 _MODELS = _CANDIDATES | {preset.name: preset for preset in BOOSTING_PRESETS}
 
@@ -38,7 +40,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that turns a session and a data folder into a DataFrame, by name."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in (*_MODEL_MODULES, *_CAMPAIGN_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -56,18 +58,36 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    scorer = Scorer.load(spark, options.scorer)
-    if options.format == "csv":
-        (rows,) = read_raw_tables(spark, {TEST: options.customers})
-    else:
-        rows = spark.read.parquet(options.customers)
-    scoring.publish_campaign_list(scorer.score(rows), rows, ReportStore(spark, options.output))
+    is_csv = options.format == "csv"
+    rows = read_customer_file(spark, options.customers) if is_csv else spark.read.parquet(options.customers)
+    scoring.score_customers(options.scorer, rows, options.output)
+
+
+def _campaign(spark: SparkSession, options: argparse.Namespace) -> None:
+    ticked = {name: values for name in _FILTER_LISTS if (values := getattr(options, name)) is not None}
+    after_run.export_call_lists(spark, options.run, options.audiences, **ticked).groupBy("audience_name").count().show()
+
+
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
+    after_run.diagnose_run(spark, options.run, options.threshold)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.name]
     writes = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    write_parquet(job(spark, options.data, **writes), f"{options.output}/results/{options.name}").show()
+    result = job(spark, options.data, **writes, **dict(options.set))
+    write_parquet(result, f"{options.output}/results/{options.name}").show()
+
+
+def _job_parameter(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is the name of a model, JSON, or else plain text."""
+    name, value = text.split("=", 1)
+    if name == "candidate" and value in _MODELS:
+        return name, _MODELS[value]
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,14 +104,31 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--customers", required=True, help="file or folder of the customers")
     score.set_defaults(command=_score)
 
+    lists = commands.add_parser("campaign", help="export ranked call lists from a run's folder")
+    lists.add_argument("--audiences", help="folder of the saved audience_filters; else the lists below describe one")
+    for name, kind in _FILTER_LISTS.items():
+        lists.add_argument(f"--{name.replace('_', '-')}", nargs="*", type=kind, help="the values to allow")
+    lists.set_defaults(command=_campaign)
+
+    diagnose = commands.add_parser("diagnose", help="publish curves and threshold metrics from a run's folder")
+    diagnose.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="score that predicts a response")
+    diagnose.set_defaults(command=_diagnose)
+
     listing = "\n".join(f"  {name:<29}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     job = commands.add_parser(
         "job", help="run one job", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     job.add_argument("name", choices=jobs(), metavar="name", help="one of the jobs below")
-    job.add_argument("--data", required=True, help="folder of the Parquet tables")
+    job.add_argument(
+        "--data", required=True, help="folder of the Parquet tables, or of a run for reports on its scores"
+    )
+    job.add_argument(
+        "--set", nargs="+", type=_job_parameter, default=[], metavar="NAME=VALUE", help="the job's other parameters"
+    )
     job.set_defaults(command=_job)
 
+    for command in (lists, diagnose):
+        command.add_argument("--run", required=True, help="output folder of a finished run")
     for command in (run, score):
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the input")
     for command in (run, score, job):

@@ -6,13 +6,15 @@ never matches.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.campaign import PRIORITY_DECILES
 from offerrank.functions.values import equal_width_bin, nan_as_null, ratio_or_zero
 from offerrank.operators.joins import SizedTable, union_all
-from offerrank.schema import DECILE, OPPORTUNITY_SEGMENT, PREMIUM, SCORE
+from offerrank.operators.ordering import rank_rows
+from offerrank.schema import AUDIENCES, DECILE, OPPORTUNITY_SEGMENT, PREMIUM, SCORE, TABLE_TYPES, ddl
+from offerrank.session import local_table
 
 AUDIENCE = "audience_name"
 DEFAULT_DECILES = tuple(range(1, PRIORITY_DECILES + 1))
@@ -35,6 +37,19 @@ def in_audience(
     return condition
 
 
+def one_filter(spark: SparkSession, name: str, **ticked: Sequence | None) -> DataFrame:
+    """The arguments of ``in_audience`` as a table of one saved filter."""
+    columns = TABLE_TYPES[AUDIENCES]
+    if unknown := ticked.keys() - columns.keys():
+        raise ValueError(f"There are no filters named {sorted(unknown)}")
+    return local_table(spark, [[({AUDIENCE: name} | ticked).get(column) for column in columns]], ddl(columns))
+
+
+def call_lists(ranked: DataFrame, filters: DataFrame) -> DataFrame:
+    """``audience_members`` of a stored table, numbered within each audience by ``score_rank`` as ``list_position``."""
+    return rank_rows(audience_members(ranked, filters), ["score_rank"], [AUDIENCE], "list_position")
+
+
 def audience_members(ranked: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per saved filter and matching row. Filters are listed by decile, so that this is an equi-join."""
     deciles = f"explode(array_distinct(coalesce(deciles, sequence(1L, {PRIORITY_DECILES}L)))) AS _decile"

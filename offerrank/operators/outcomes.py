@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.values import utc_date
 from offerrank.operators.drift import score_bin
 from offerrank.operators.joins import union_all
-from offerrank.schema import DECILE, ID, IS_LABELLED, LABEL, SCORE
+from offerrank.schema import CUSTOMER_COLUMNS, DECILE, ID, IS_LABELLED, LABEL, SCORE
 
 # Time and response packed into one integer, whose maximum needs only a fixed-width aggregation buffer.
 _LATEST_RESPONSE = f"pmod(max(2 * unix_micros(received_at) + {LABEL}), 2)"
@@ -33,6 +33,19 @@ def latest_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def scores_with_answers(scored: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per scored id, with its highest score and its latest answer, if any. Other ids are ignored."""
+    both = union_all([scored.select(ID, SCORE), responses.where(IS_LABELLED).select(ID, "received_at", LABEL)])
+    customers = both.groupBy(ID).agg(F.max(SCORE).alias(SCORE), F.expr(f"{_LATEST_RESPONSE} AS {LABEL}"))
+    return customers.where(f"{SCORE} IS NOT NULL")
+
+
+def answered_customers(customers: DataFrame, responses: DataFrame) -> DataFrame:
+    """One labelled row per customer who answered. The rows of an id in ``customers`` must be copies of each other."""
+    answers = responses.where(IS_LABELLED).groupBy(ID).agg(F.expr(f"{_LATEST_RESPONSE} AS {LABEL}"))
+    return customers.select(*CUSTOMER_COLUMNS).dropDuplicates([ID]).join(answers, ID)
+
+
 def customer_deciles(ranked: DataFrame) -> DataFrame:
     """One decile per id: the best that any of its rows has."""
     return ranked.groupBy(ID).agg(F.min(DECILE).alias(DECILE))

@@ -1,6 +1,7 @@
 """Jobs on a campaign's scored customers: deciles, audiences and the figures of a dashboard.
 
 They use the rows with a score in [0, 1], repeats included. Deciles are always cut before any filter is applied.
+``data_dir`` can also be the output folder of a run; ``filters_dir`` then names the folder with the saved audiences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from offerrank.operators.features import with_profile
 from offerrank.operators.joins import computed_once
 from offerrank.schema import AUDIENCES, DECILE, ID, MODEL, OPPORTUNITY_SEGMENT, PREMIUM, RECOMMENDATION, SCORE
 from offerrank.session import run_together
-from offerrank.sources.csv_files import write_csv
+from offerrank.sources.csv_files import write_csv_per_group
 from offerrank.sources.reports import BEST_MODEL_METRICS, DECILE_REPORT, MODEL_COMPARISON, RANKED_CUSTOMERS, ReportStore
-from offerrank.sources.scratch import output_folder
-from offerrank.sources.tables import read_holdout_scores, read_scored_customers, read_table
+from offerrank.sources.scores import read_holdout_scores, read_scored_customers
+from offerrank.sources.scratch import materialize, output_folder
+from offerrank.sources.tables import read_table
 
 _FILTERED = ("gender", "vehicle_damage", "age_group")
 _CALL_DETAILS = (OPPORTUNITY_SEGMENT, "gender", "age", "vehicle_age", "vehicle_damage", PREMIUM)
@@ -79,29 +81,32 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.segment_summary(ranked.where(audiences.in_audience()))
 
 
-def audience_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_kpis(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Size, mean score and priority share of every saved audience."""
-    filters = read_table(spark, data_dir, AUDIENCES)
+    filters = read_table(spark, filters_dir or data_dir, AUDIENCES)
     return audiences.audience_kpis(ranked_customers(spark, data_dir, *_FILTERED), filters)
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """How each saved audience's scores are distributed, in 40 bins split by decile."""
-    filters = read_table(spark, data_dir, AUDIENCES)
+    filters = read_table(spark, filters_dir or data_dir, AUDIENCES)
     return audiences.score_histogram(ranked_customers(spark, data_dir, *_FILTERED), filters)
 
 
-def segment_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_hierarchy(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Each saved audience as a tree of deciles and opportunity segments."""
     ranked = ranked_customers(spark, data_dir, *_FILTERED, OPPORTUNITY_SEGMENT, PREMIUM)
-    return audiences.segment_hierarchy(ranked, read_table(spark, data_dir, AUDIENCES))
+    return audiences.segment_hierarchy(ranked, read_table(spark, filters_dir or data_dir, AUDIENCES))
 
 
-def export_audiences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the campaign list of every saved audience, each into its own folder of CSV files."""
-    members = audiences.audience_members(campaign_list(spark, data_dir), read_table(spark, data_dir, AUDIENCES))
-    lists = members.select(audiences.AUDIENCE, *RANKED_CUSTOMERS.columns)
-    write_csv(lists, f"{output_folder(spark, output_dir)}/audiences", partition_by=[audiences.AUDIENCE])
+def export_audiences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, filters_dir: str | None = None
+) -> DataFrame:
+    """Export every saved audience's campaign list to its own folder of CSV files; an empty one gets its header."""
+    filters = read_table(spark, filters_dir or data_dir, AUDIENCES)
+    members = audiences.audience_members(campaign_list(spark, data_dir), filters)
+    lists = materialize(members.select(audiences.AUDIENCE, *RANKED_CUSTOMERS.columns))
+    write_csv_per_group(lists, f"{output_folder(spark, output_dir)}/audiences", filters.select(audiences.AUDIENCE))
     return lists
 
 

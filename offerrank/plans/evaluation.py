@@ -1,6 +1,7 @@
 """Jobs that measure models from their logged hold-out scores.
 
 They use the rows with response 0 or 1 and a score in [0, 1], repeats included, and measure all models at once.
+``data_dir`` can also be the output folder of a run, whose own hold-out scores are then measured.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from offerrank.session import run_together
 from offerrank.sources.csv_files import write_csv
 from offerrank.sources.files import replacing_writer
 from offerrank.sources.reports import CAMPAIGN_REPORT, DECILE_REPORT, THRESHOLD_REPORT, ReportStore
+from offerrank.sources.scores import read_holdout_scores
 from offerrank.sources.scratch import materialize, output_folder
-from offerrank.sources.tables import read_holdout_scores, read_table
+from offerrank.sources.tables import read_table
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = thresholds.DEFAULT_THRESHOLD) -> DataFrame:
@@ -29,9 +31,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = thre
     return thresholds.with_point_metrics(thresholds.confusion_matrix(scores, [MODEL], threshold))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per class, with averages and accuracy, for each model at threshold 0.5."""
-    confusion = thresholds.confusion_matrix(read_holdout_scores(spark, data_dir), [MODEL])
+def classification_report(
+    spark: SparkSession, data_dir: str, threshold: float = thresholds.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Precision, recall, F1 and support per class, with averages and accuracy, for each model at one threshold."""
+    confusion = thresholds.confusion_matrix(read_holdout_scores(spark, data_dir), [MODEL], threshold)
     return thresholds.classification_report(confusion, [MODEL])
 
 
@@ -105,9 +109,11 @@ def campaign_targeting(spark: SparkSession, data_dir: str, output_dir: str | Non
     return reach
 
 
-def publish_validation_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_validation_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = thresholds.DEFAULT_THRESHOLD
+) -> DataFrame:
     """Publish each model's metrics document and its decile, threshold and campaign reports; return its key figures."""
-    evaluation = Evaluation.of(read_holdout_scores(spark, data_dir))
+    evaluation = Evaluation.of(read_holdout_scores(spark, data_dir), threshold)
     publish_evaluation(evaluation, ReportStore(spark, output_folder(spark, output_dir)))
     return evaluation.summary()
 
@@ -130,7 +136,7 @@ def export_validation_scores(spark: SparkSession, data_dir: str, output_dir: str
     """Export each model's hold-out customers with attributes, label, score, decile and recommended action."""
     scores, customers = read_holdout_scores(spark, data_dir), read_table(spark, data_dir, TRAIN)
     ranked = materialize(logged_scores.ranked_with_attributes(scores, customers))
-    write_csv(ranked, f"{output_folder(spark, output_dir)}/predictions/validation_scores")
+    write_csv(ranked, f"{output_folder(spark, output_dir)}/predictions/logged_validation_scores")
     return ranked
 
 

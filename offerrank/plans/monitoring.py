@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerrank.operators import drift, outcomes
+from offerrank.operators import calibration, drift, outcomes
 from offerrank.plans.campaign import ranked_customers
 from offerrank.schema import HAS_VALID_SCORE, HOLDOUT_SCORES, RESPONSES, TEST, TRAIN
-from offerrank.sources.tables import read_scored_customers, read_table
+from offerrank.sources.scores import read_scored_customers
+from offerrank.sources.scratch import materialize
+from offerrank.sources.tables import read_table
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +29,9 @@ def campaign_response_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether customers with a given score still respond at the same rate."""
     return outcomes.calibration_by_month(read_scored_customers(spark, data_dir), read_table(spark, data_dir, RESPONSES))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn ranking scores into response probabilities learned from the campaign, also for customers not contacted."""
+    scored, responses = read_scored_customers(spark, data_dir), read_table(spark, data_dir, RESPONSES)
+    return calibration.with_calibrated_probability(materialize(outcomes.scores_with_answers(scored, responses)))

@@ -10,7 +10,7 @@ from offerrank.errors import ColumnContractError
 from offerrank.schema import CUSTOMER_TYPES, DELIVERED_NAMES, TABLE_TYPES, TEMPLATE, TEST, TRAIN
 from offerrank.session import run_together
 from offerrank.sources.csv_records import CsvRecords
-from offerrank.sources.files import replacing_writer, require_path
+from offerrank.sources.files import exists, replacing_writer, require_path, write_text
 from offerrank.sources.scratch import materialize
 from offerrank.sources.tables import RawBundle
 
@@ -29,6 +29,19 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     replacing_writer(rows, path).save(format="csv", partitionBy=list(partition_by) or None, header=True, **_DIALECT)
 
 
+def write_csv_per_group(rows: DataFrame, path: str, groups: DataFrame) -> None:
+    """Write a folder for each value of the one column of ``groups``. A group without rows gets just the header."""
+    spark, (column,) = rows.sparkSession, groups.columns
+    write_csv(rows, path, partition_by=[column])
+    header = ",".join(name for name in rows.columns if name != column)
+    folder_name = getattr(
+        spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+    ).getPartitionPathString
+    for (value,) in groups.distinct().toLocalIterator():
+        if not exists(spark, folder := f"{path}/{folder_name(column, value)}"):
+            write_text(spark, f"{folder}/part-00000.csv", f"{header}\n")
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back an export of ``write_csv`` with every value unchanged. Each file is as large as one task wrote it."""
     return spark.read.schema(schema).options(nullValue=_UNUSED_NULL_MARKER, **_STRICT_READ).csv(path)
@@ -63,7 +76,9 @@ def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
     if not set(names) >= set(CUSTOMER_TYPES) or len(set(names)) < len(names):
         raise ColumnContractError(f"The header of {path} must name {list(CUSTOMER_TYPES)}, and no column twice")
     known = [_as_declared(names.index(column), column, data_type) for column, data_type in CUSTOMER_TYPES.items()]
-    extra = [(place, name or "unnamed") for place, name in enumerate(records.header) if names[place] not in CUSTOMER_TYPES]
+    extra = [
+        (place, name or "unnamed") for place, name in enumerate(records.header) if names[place] not in CUSTOMER_TYPES
+    ]
     return materialize(records.rows.select(*known, *(_as_declared(place, name, "string") for place, name in extra)))
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.errors import MissingInputError
-from offerrank.schema import SCORED, TABLE_TYPES, ddl
+from offerrank.schema import SCORED, TABLE_TYPES, TRAIN, ddl
 from offerrank.session import run_together
 from offerrank.sources.csv_files import read_csv, write_csv
-from offerrank.sources.files import exists, write_json, write_text
+from offerrank.sources.files import exists, read_json, write_json, write_text
+
+RUN_MANIFEST = "run_manifest.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,6 +78,25 @@ RANKED_CUSTOMERS = Report(
     | _all("string", "customer_risk_segment", "cross_sell_opportunity_segment")
     | {"propensity_decile": "bigint", "targeting_recommendation": "string"},
 )
+VALIDATION_SCORES = Report(
+    "predictions/validation_scores",
+    _MODEL
+    | TABLE_TYPES[TRAIN]
+    | {"propensity_score": "double", "propensity_decile": "bigint", "targeting_recommendation": "string"},
+)
+_CURVE_POINT = _MODEL | {"point_no": "bigint", "threshold": "double"}
+ROC_CURVE = Report("reports/roc_curve", _CURVE_POINT | _all("double", "fpr", "tpr"), ("model_name", "point_no"))
+PR_CURVE = Report("reports/pr_curve", _CURVE_POINT | _all("double", "precision", "recall"), ("model_name", "point_no"))
+CALIBRATION_CURVE = Report(
+    "reports/calibration_curve",
+    _MODEL | _all("bigint", "bin_no", "customers") | _all("double", "avg_score", "observed_rate"),
+    ("model_name", "bin_no"),
+)
+BEST_CONFUSION = Report(
+    "reports/best_threshold_confusion",
+    _MODEL | {"threshold": "double"} | _all("bigint", "tn", "fp", "fn", "tp") | _POINT_METRICS,
+    ("model_name",),
+)
 BEST_MODEL_METRICS = Report(
     "reports/metrics.json",
     _MODEL
@@ -116,7 +137,10 @@ class ReportStore:
         write_text(self.spark, f"{self.output_dir}/reports/{name}.md", text)
 
     def require(self, *reports: Report) -> None:
-        """Raise unless all of ``reports`` have been published."""
+        """Raise unless all of ``reports`` have been published, and no run stopped halfway through replacing them."""
+        manifest = f"{self.output_dir}/{RUN_MANIFEST}"
+        if exists(self.spark, manifest) and read_json(self.spark, manifest)["status"] != "complete":
+            raise MissingInputError(f"The run in {self.output_dir} did not finish; run it again")
         absent = [report.place for report in reports if not exists(self.spark, self.path(report))]
         if absent:
             raise MissingInputError(f"{self.output_dir} lacks the reports {absent}; publish them first")

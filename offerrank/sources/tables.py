@@ -4,18 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerrank.schema import (
-    HAS_VALID_SCORE,
-    HOLDOUT_SCORES,
-    IS_LABELLED,
-    SCORED,
-    TABLE_TYPES,
-    TEMPLATE,
-    TEST,
-    TRAIN,
-    ddl,
-    require_exact_columns,
-)
+from offerrank.schema import IS_LABELLED, TABLE_TYPES, TEMPLATE, TEST, TRAIN, ddl, require_exact_columns
 from offerrank.sources.files import require_path
 
 
@@ -50,16 +39,6 @@ def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRAIN).where(IS_LABELLED)
 
 
-def read_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged hold-out rows that can be evaluated: a label of 0 or 1 and a score in [0, 1]."""
-    return read_table(spark, data_dir, HOLDOUT_SCORES).where(f"{IS_LABELLED} AND {HAS_VALID_SCORE}")
-
-
-def read_scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign customers that can be ranked: those with a score in [0, 1]."""
-    return read_table(spark, data_dir, SCORED).where(HAS_VALID_SCORE)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream under its declared schema."""
     require_path(spark, f"{data_dir}/{name}.parquet", f"The table {name}")
