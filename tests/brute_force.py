@@ -42,3 +42,12 @@ def logistic_optimum(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         curvature = design.T * (weights * probabilities * (1 - probabilities)) @ design + penalty
         solution -= np.linalg.solve(curvature, gradient)
     return solution
+
+
+def isotonic_fit(sums: np.ndarray, counts: np.ndarray) -> list[float]:
+    """At each place, the highest over earlier starts of the lowest mean over later ends."""
+    fitted = np.zeros(len(sums))
+    for start in range(len(sums)):
+        means = np.cumsum(sums[start:]) / np.cumsum(counts[start:])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return list(fitted)

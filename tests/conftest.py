@@ -1,6 +1,10 @@
+from dataclasses import replace
+
 import pytest
 
 from offerrank.operators import joins
+from offerrank.operators.classifiers import BOOSTING, FOREST
+from offerrank.plans import full_run
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import data_folder, start_test_session
 
@@ -34,6 +38,13 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def whole_run(spark, odd_dir, tmp_path_factory):
+    """The output folder and the result of a quick run on the odd tables, whose template does not match."""
+    output, candidates = tmp_path_factory.mktemp("run"), (replace(FOREST, trees=10, depth=4), BOOSTING.with_length(3))
+    return output, full_run.train_and_score(spark, odd_dir, str(output), candidates)
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Send every size-checked table down its path for large data."""

@@ -5,8 +5,8 @@ import io
 import math
 import os
 import tempfile
-from collections.abc import Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +51,22 @@ def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block ends, the operator tree of every query that ran in it."""
+
+    def finished() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverse()
+
+    spark.range(1).count()
+    last, plans = finished().head().executionId(), []
+    yield plans
+    newest_first = finished().iterator()
+    while (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription().partition("\n\n")[0])
+
+
 def as_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 

@@ -11,8 +11,16 @@ from offerrank.operators.evaluation import with_model_rank
 from offerrank.plans import campaign, evaluation, evaluation_sql, profiles, quality
 from offerrank.plans.shared_sql import VALID_SCORE
 from offerrank.session import local_table
-from offerrank.sources.reports import CAMPAIGN_REPORT, DECILE_REPORT, RESPONSE_HIGHLIGHTS, THRESHOLD_REPORT, ReportStore
+from offerrank.sources.reports import (
+    CAMPAIGN_REPORT,
+    DECILE_REPORT,
+    RANKED_CUSTOMERS,
+    RESPONSE_HIGHLIGHTS,
+    THRESHOLD_REPORT,
+    ReportStore,
+)
 from tests import brute_force
+from tests.odd_tables import given_rows
 from tests.support import as_pandas, as_tuples, assert_matches_sql, read_export, run_sql, spread_table
 
 SCORES = "model_name string, id bigint, response bigint, propensity_score double"
@@ -144,7 +152,13 @@ def test_each_audience_is_exported_to_its_own_folder(spark, small_dir, odd_dir,
     campaign.export_audiences(spark, odd_dir, str(tmp_path))
     sizes = as_pandas(campaign.export_audiences(spark, small_dir, str(tmp_path))).audience_name.value_counts()
     folders = (tmp_path / "audiences").glob("audience_name=*")
-    assert {folder.name.partition("=")[2]: len(read_export(folder)) for folder in folders} == sizes.to_dict()
+    found = {folder.name.partition("=")[2]: folder for folder in folders}
+    saved = [row["audience_name"] for row in given_rows("audience_filters")]
+    assert {name: len(read_export(folder)) for name, folder in found.items()} == {
+        name: sizes.get(name, 0) for name in saved
+    }
+    headers = [next(folder.glob("part-*.csv")).read_text().partition("\n")[0] for folder in found.values()]
+    assert len(sizes) < len(saved) and set(headers) == {",".join(RANKED_CUSTOMERS.columns)}
 
 
 def test_an_unsaved_filter_with_an_empty_list_matches_nobody(spark, small_dir):

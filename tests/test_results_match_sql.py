@@ -20,7 +20,7 @@ from offerrank.plans import (
 )
 from offerrank.session import session_setting
 from offerrank.streaming import customers, outcomes, results_sql
-from tests.support import assert_matches_sql, assert_same_rows, plan_text
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, plan_text
 
 SQL_OF_JOB = {
     quality.data_quality_report: quality_sql.AUDIT_FIGURES,
@@ -100,11 +100,9 @@ def job_name(job):
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=job_name)
 def test_odd_tables(spark, odd_dir, job):
     # A time zone far from UTC shows any date that depends on the session.
-    with session_setting(spark, "spark.sql.session.timeZone", "Pacific/Auckland"):
-        result = job(spark, odd_dir)
-        plan = plan_text(result)
-        assert_matches_sql(result, odd_dir, SQL_OF_JOB[job])
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    with session_setting(spark, "spark.sql.session.timeZone", "Pacific/Auckland"), executed_plans(spark) as plans:
+        assert_matches_sql(job(spark, odd_dir), odd_dir, SQL_OF_JOB[job])
+    assert plans and not [operator for operator in UNWANTED_OPERATORS if operator in "".join(plans)]
 
 
 @pytest.mark.parametrize("job", [job for job in SQL_OF_JOB if job is not profiles.customer_profile], ids=job_name)

@@ -8,7 +8,6 @@ import pytest
 
 from offerrank import cli
 from offerrank.errors import ColumnContractError, MissingInputError, OutputCheckError
-from offerrank.operators.classifiers import BOOSTING, FOREST
 from offerrank.operators.quality import require_valid_campaign_list
 from offerrank.operators.scorer import Scorer
 from offerrank.plans import campaign, full_run, scoring
@@ -20,15 +19,6 @@ from offerrank.sources.tables import read_bundle, read_table
 from tests import brute_force
 from tests.support import as_pandas, as_tuples, assert_same_rows, plan_text, read_export
 
-QUICK_CANDIDATES = (replace(FOREST, trees=10, depth=4), BOOSTING.with_length(3))
-
-
-@pytest.fixture(scope="module")
-def whole_run(spark, odd_dir, tmp_path_factory):
-    """The output folder and the result of a run on the odd tables, whose template does not match."""
-    output = tmp_path_factory.mktemp("run")
-    return output, full_run.train_and_score(spark, odd_dir, str(output), QUICK_CANDIDATES)
-
 
 def assert_is_campaign_list(rows):
     ordered = rows.sort_values([SCORE, "id", "propensity_decile"], ascending=[False, True, True])
@@ -62,6 +52,15 @@ def test_submission_takes_the_highest_score_and_ignores_repeats_in_the_template(
         assert (tmp_path / "submission").exists() is matches
 
 
+def test_a_mismatch_leaves_the_earlier_submission_and_marks_it_stale(spark, tmp_path):
+    submission = local_table(spark, [(1, 0.9)], "id bigint, response double")
+    for template, written in ((spark.range(1, 2), True), (spark.range(2, 3), False), (spark.range(1, 2), True)):
+        scoring.publish_submission(submission, template, str(tmp_path))
+        status = json.loads((tmp_path / scoring.SUBMISSION_STATUS).read_text())
+        assert (status["written_by_latest_run"], status["stale_files"]) == (written, not written)
+        assert read_export(tmp_path / "submission") == [{"id": "1", "Response": "0.9"}]
+
+
 def test_whole_run_scores_every_row_and_leaves_it_unchanged(spark, odd_dir, whole_run):
     _, result = whole_run
     assert_same_rows(result.select(*CUSTOMER_COLUMNS), as_tuples(read_table(spark, odd_dir, TEST)))
@@ -107,6 +106,15 @@ def test_generated_scoring_code_is_small_enough_for_the_jit(spark, small_dir, wh
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
 
 
+def test_saving_keeps_only_the_last_few_scorers(spark, whole_run, tmp_path):
+    scorer = Scorer.load(spark, scoring.scorer_path(str(whole_run[0])))
+    for _ in range(4):
+        scorer.save(spark, str(tmp_path))
+    manifest = json.loads((tmp_path / "scorer.json").read_text())
+    kept = {folder.name for folder in tmp_path.glob("fit-*")}
+    assert len(kept) == 3 and kept == {manifest["version"], *manifest["earlier_versions"]}
+
+
 def test_an_absent_scorer_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="saved scorer"):
         Scorer.load(spark, str(tmp_path))

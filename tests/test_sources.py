@@ -1,5 +1,8 @@
 """CSV round trips, header checks, stored tables and the checkpoint folder."""
 
+import csv
+import io
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +10,13 @@ import pytest
 
 from offerrank.errors import ColumnContractError, MissingInputError
 from offerrank.operators.quality import refusing_gaps
-from offerrank.schema import TEMPLATE, TEST
-from offerrank.session import local_table
-from offerrank.sources import csv_files, scratch
+from offerrank.plans.quality import data_quality_report
+from offerrank.schema import CUSTOMER_COLUMNS, TEMPLATE, TEST, TRAIN
+from offerrank.session import local_table, session_setting
+from offerrank.sources import csv_files, csv_records, scratch
 from offerrank.sources.tables import read_bundle
 from offerrank.sources.upsert_table import UpsertTable
-from tests.odd_tables import HEADER, line
+from tests.odd_tables import HEADER, USUAL_CUSTOMER, add_file, line, write_empty_tables
 from tests.support import as_tuples, assert_same_rows, read_export, spread_table
 
 # Made-up text with everything that a CSV writer or reader could get wrong.
@@ -45,6 +49,53 @@ def test_raw_bundle_reads_back_with_empty_text_and_nan_as_null(spark, odd_dir, t
     assert before == {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_parsed_by_several_tasks_although_quoted_line_breaks_cross_their_borders(spark, tmp_path, line_end):
+    notes = [*AWKWARD_TEXT, 'a "long"\n\nnote,\n' * 300, f"{HEADER}\n{line(7)}\n" * 20] * 4
+    rows = [tuple(({"id": n} | USUAL_CUSTOMER | {"vehicle_damage": note}).values()) for n, note in enumerate(notes)]
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([HEADER.split(","), *rows])
+    (tmp_path / "test.csv").write_bytes(content.getvalue().encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        lines = csv_records._numbered_lines(spark, str(tmp_path))
+        (found,) = csv_files.read_raw_tables(spark, {TEST: str(tmp_path / "test.csv")})
+    assert lines.selectExpr("count(DISTINCT shiftright(place, 33))").first()[0] > 10
+    assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize(
+    ("lines", "message"),
+    [(['1,"0', "2,0"], "never closed"), (['1,0"', '2,0"'], "Not a CSV record"), (["1,0,0"], "Not a CSV record of 2")],
+)
+def test_malformed_records_stop_the_read(spark, tmp_path, lines, message):
+    (tmp_path / "a.csv").write_text("\n".join(["id,Response", *lines]))
+    with pytest.raises(Exception, match=message):
+        csv_files.read_raw_tables(spark, {TEMPLATE: str(tmp_path)})
+
+
+def test_a_customer_file_is_bound_by_name_and_keeps_extra_columns(spark, tmp_path):
+    header, values = (",".join(reversed(text.split(","))) for text in (HEADER.upper(), line(5)))
+    (tmp_path / "a.csv").write_text(f"Sales rep.,{header}\nKim,{values}\n")
+    rows = csv_files.read_customer_file(spark, str(tmp_path))
+    assert rows.columns == [*CUSTOMER_COLUMNS, "Sales rep."]
+    assert as_tuples(rows) == [(5, *USUAL_CUSTOMER.values(), "Kim")]
+    (tmp_path / "a.csv").write_text("id,Gender\n1,Male\n")
+    with pytest.raises(ColumnContractError, match="vintage"):
+        csv_files.read_customer_file(spark, str(tmp_path))
+
+
+def test_the_audit_document_lists_every_level(spark, tmp_path, nothing_is_small):
+    write_empty_tables(tmp_path)
+    notes = {TRAIN: [f"note {number}" for number in range(150)] * 2, TEST: ["note 7", *AWKWARD_TEXT]}
+    for name, levels in notes.items():
+        add_file(tmp_path, name, [{"id": number, "vehicle_damage": level} for number, level in enumerate(levels)])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        data_quality_report(spark, str(tmp_path), str(tmp_path))
+    listed = json.loads((tmp_path / "reports" / "data_quality_report.json").read_text())["levels"]
+    assert [entry["level"] for entry in listed] == sorted({*notes[TRAIN], *notes[TEST]})
+    assert [(entry["level"], entry["train_rows"]) for entry in listed if entry["found_in"] == "both"] == [("note 7", 2)]
+
+
 def test_a_single_file_with_byte_order_mark_and_windows_line_ends_is_read(spark, tmp_path):
     (tmp_path / "test.csv").write_bytes(f"{HEADER}\r\n{line(1)}\r\n{line(2)}".encode("utf-8-sig"))
     (rows,) = csv_files.read_raw_tables(spark, {TEST: str(tmp_path / "test.csv")})
@@ -100,6 +151,18 @@ def test_upserts_replace_repeated_keys_and_survive_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*/_SNAPSHOT"))) == 2
 
 
+def test_a_job_retires_its_own_old_snapshots_and_only_lists_those_of_others(spark, tmp_path):
+    earlier = tmp_path / "version=0"
+    spark.range(1).write.parquet(str(earlier))
+    for marker in ("_SNAPSHOT", "_COMMITTED"):
+        (earlier / marker).touch()
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ("id",), kept_snapshots=2)
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert sorted(folder.name for folder in tmp_path.glob("version=*")) == ["version=0", "version=3", "version=4"]
+    assert table.read().count() == 5 and table.expired_folders() == [str(earlier)]
+
+
 def test_an_unfinished_upsert_is_invisible_and_is_written_over(spark, tmp_path):
     schema = "id bigint, note string"
     table = UpsertTable(spark, str(tmp_path), schema, ("id",))
@@ -119,6 +182,12 @@ def test_only_scratch_tables_of_the_block_are_removed(spark):
     assert set(folder.glob("table-*")) == before and kept.count() == 3
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    given, made = scratch.write_parquet(spark.range(3), f"{tmp_path}/given"), scratch.materialize(spark.range(3))
+    scratch.discard(given, made)
+    assert given.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in made.inputFiles())
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

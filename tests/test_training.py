@@ -1,13 +1,16 @@
 """Training, comparison and explanation: held-out accuracy, leakage and brute-force versions."""
 
+import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
-from offerrank.operators import explain
+from offerrank.functions.values import content_hash
+from offerrank.operators import explain, validation
 from offerrank.operators.baseline import LogisticBaseline
 from offerrank.operators.classifiers import (
     BOOSTING,
@@ -17,23 +20,27 @@ from offerrank.operators.classifiers import (
     FOREST,
     LOGISTIC,
     Boosting,
+    balanced_examples,
     input_vector,
     load_model,
+    log_loss_by_tree,
     save_model,
     with_probability,
 )
 from offerrank.operators.model_inputs import MODEL_INPUTS
-from offerrank.operators.sampling import HOLDOUT
+from offerrank.operators.sampling import FIT, HOLDOUT, with_folds
 from offerrank.operators.scorer import Scorer
 from offerrank.operators.validation import Validation
-from offerrank.plans import training
-from offerrank.schema import TEST
-from offerrank.sources.reports import FEATURE_IMPORTANCE, MODEL_COMPARISON
+from offerrank.plans import scoring, training
+from offerrank.schema import CUSTOMER_COLUMNS, SCORE, TEST
+from offerrank.sources.reports import FEATURE_IMPORTANCE, MODEL_COMPARISON, RANKED_CUSTOMERS, ReportStore
+from offerrank.sources.scratch import materialize
 from offerrank.sources.tables import read_labelled, read_table
 from tests import brute_force
 from tests.support import as_pandas, as_tuples, assert_same_rows, read_export, spread_table
 
 SHORT_BOOSTING = BOOSTING.with_length(4)
+SMALL_FOREST = replace(FOREST, trees=5, trees_per_part=3, depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -70,14 +77,49 @@ def test_holdout_rows_change_nothing_that_is_fitted(prepared):
     assert_same_rows(altered.matrix("fit"), as_tuples(prepared.matrix("fit")))
 
 
-def test_cross_validation_scores_every_row_without_its_own_label(spark, small_dir):
+def test_cross_validation_scores_every_row(spark, small_dir):
     rows = as_pandas(training.cross_validated_scores(spark, small_dir))
     assert len(rows) == read_labelled(spark, small_dir).count() and rows.propensity_score.between(0, 1).all()
     assert 0.70 < brute_force.roc_auc(rows.response, rows.propensity_score) < 0.90
 
 
+def test_a_folds_own_labels_change_only_the_scores_of_other_folds(spark, small_dir):
+    folded = materialize(with_folds(read_labelled(spark, small_dir), folds=3))
+    flipped = folded.withColumn("response", F.expr("IF(fold = 0, 1 - response, response)"))
+    before, after = (
+        as_pandas(validation.cross_validated_scores(rows, folds=3)).sort_values(
+            ["fold", "id", SCORE], ignore_index=True
+        )
+        for rows in (folded, flipped)
+    )
+    moved = (before[SCORE] - after[SCORE]).abs().groupby(before.fold).max()
+    assert moved[0] < 1e-4 and moved[1] > 0.1 and moved[2] > 0.1
+
+
+def test_seeded_trees_do_not_depend_on_how_the_rows_are_stored(spark, small_dir):
+    candidates = [SMALL_FOREST, replace(SHORT_BOOSTING, subsample=0.5, depth=3)]
+
+    def scores(files):
+        stored = Validation.prepare(materialize(read_labelled(spark, small_dir).repartition(files)))
+        scored = (with_probability(one.model, stored.matrix(HOLDOUT)) for one in stored.train(candidates))
+        return [as_pandas(rows).sort_values(["id", SCORE])[SCORE] for rows in scored]
+
+    np.testing.assert_allclose(scores(2), scores(5), atol=1e-9)
+
+
+def test_a_slow_candidate_does_not_add_to_the_time_of_another(prepared):
+    def fit_slowly(examples):
+        time.sleep(1)
+        return LOGISTIC.fit(examples)
+
+    started = time.perf_counter()
+    table = as_pandas(prepared.compare([SimpleNamespace(name="slow", fit=fit_slowly), LOGISTIC]).table)
+    assert (table.fit_seconds < table.training_seconds).all()
+    assert table.training_seconds.sum() < time.perf_counter() - started
+
+
 def test_a_forest_grown_in_parts_gives_every_tree_one_vote_and_survives_saving(prepared, tmp_path):
-    (trained,) = prepared.train([replace(FOREST, trees=5, trees_per_part=3, depth=3)])
+    (trained,) = prepared.train([SMALL_FOREST])
     save_model(trained.model, f"{tmp_path}/model")
     trees = [tree for part in trained.model.parts for tree in part.trees]
     scored = with_probability(load_model(f"{tmp_path}/model"), prepared.matrix(HOLDOUT))
@@ -88,13 +130,30 @@ def test_a_forest_grown_in_parts_gives_every_tree_one_vote_and_survives_saving(p
     np.testing.assert_allclose(rows.propensity_score, rows.filter(like="tree").mean(axis=1))
 
 
-def test_boosting_stops_only_after_ten_stalled_trees():
-    boosting = Boosting(tolerance=0.01)
-    assert not boosting.has_stalled([0.5] * 10)
-    assert boosting.has_stalled([0.6, 0.5] + [0.495] * 10)
-    assert not boosting.has_stalled([0.6, 0.5] + [0.5] * 9)
-    assert not boosting.has_stalled([0.5] * 10 + [0.48])
-    assert boosting.has_stalled([0.5] * 11 + [0.48])
+def test_a_stall_is_ten_trees_without_a_new_lowest_loss():
+    stalls_at = Boosting(patience=10).stalls_at
+    assert stalls_at([0.5] * 10) is None
+    assert stalls_at([0.6, 0.5] + [0.5] * 9) is None
+    assert stalls_at([0.5] * 10 + [0.48]) is None
+    assert stalls_at([0.5 - 1e-12 * tree for tree in range(50)]) is None
+    assert stalls_at([0.6, 0.5] + [0.51] * 20) == 12
+    assert stalls_at([0.5] * 11 + [0.48]) == 11
+
+
+def test_boosting_never_stops_while_the_withheld_loss_still_falls(prepared):
+    falling = Boosting(rounds=9, learning_rate=0.001, depth=2, patience=2, trial_rounds=4)
+    assert prepared.train([falling])[0].model.getNumTrees == 9
+    assert (BOOSTING.rounds, BOOSTING.patience) == (220, None)
+
+
+def test_boosting_ends_exactly_where_the_withheld_loss_stalls(prepared, tmp_path):
+    overfitting = Boosting(rounds=14, learning_rate=0.9, rows_per_leaf=1, patience=3, trial_rounds=2)
+    with balanced_examples(prepared.matrix(FIT), prepared.stages.class_sizes) as examples:
+        save_model(overfitting.fit(examples), f"{tmp_path}/model")
+        model = load_model(f"{tmp_path}/model")
+        losses = log_loss_by_tree(model, examples.rows.where("_withheld"))
+    assert len(losses) == np.argmin(losses) + 1 + 3 < 14
+    assert as_pandas(with_probability(model, prepared.matrix(HOLDOUT)))[SCORE].between(0, 1).all()
 
 
 def test_presets_are_compared_on_one_split(spark, small_dir):
@@ -167,15 +226,20 @@ def test_importance_is_published_highest_first(spark, small_dir, tmp_path):
     assert [f"| {feature} |" in summary for feature in table.feature] == [True] * 10 + [False] * 11
 
 
-@pytest.mark.parametrize("candidate", [LOGISTIC, SHORT_BOOSTING], ids=["logistic", "trees"])
-def test_contributions_add_up_to_the_log_odds_of_the_score(spark, odd_dir, prepared, candidate):
+@pytest.mark.parametrize("candidate", [LOGISTIC, SHORT_BOOSTING, SMALL_FOREST], ids=["logistic", "boosting", "forest"])
+def test_contributions_add_up_to_the_published_score_of_each_row(spark, odd_dir, prepared, candidate, tmp_path):
     (trained,) = prepared.train([candidate])
+    reports = ReportStore(spark, str(tmp_path))
     scorer = Scorer(prepared.stages, trained.model, candidate.name)
-    customers = read_table(spark, odd_dir, TEST).distinct().withColumn("id", F.expr("xxhash64(to_json(struct(*)))"))
-    parts = as_pandas(explain.score_contributions(scorer, customers)).sort_values(["id", "contribution_rank"])
-    per_customer = parts.groupby("id")
-    assert (per_customer.feature.nunique() == 21).all() and per_customer.contribution.is_monotonic_decreasing.all()
-    scores = as_pandas(scorer.with_score(customers)).sort_values("id").propensity_score
-    rebuilt = brute_force.sigmoid(per_customer.baseline_log_odds.first() + per_customer.contribution.sum())
-    np.testing.assert_allclose(rebuilt, scores, rtol=1e-9)
+    scoring.deploy_scorer(scorer, read_table(spark, odd_dir, TEST), reports)
+    keyed = reports.read(RANKED_CUSTOMERS).selectExpr(f"{content_hash(CUSTOMER_COLUMNS)} AS row_key", SCORE)
+    published = as_pandas(keyed).groupby("row_key")[SCORE]
+
+    parts = as_pandas(training.explain_customer_scores(spark, odd_dir, str(tmp_path)))
+    per_row = parts.sort_values("contribution_rank").groupby("row_key")
+    assert parts.id.nunique() < per_row.ngroups and per_row.copies.first().equals(published.size())
+    assert (per_row.size() == 21).all() and (per_row.feature.nunique() == 21).all()
+    assert per_row.contribution.is_monotonic_decreasing.all()
+    rebuilt = brute_force.sigmoid(per_row.baseline_log_odds.first() + per_row.contribution.sum())
+    np.testing.assert_allclose([rebuilt, per_row[SCORE].first()], [published.first()] * 2, rtol=1e-9)
     assert (parts[parts.feature_value.isna()].contribution == 0).all()
