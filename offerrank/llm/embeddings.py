@@ -45,7 +45,9 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. A repeated row links with its copies, and all copies of the smallest id are kept.
     """
-    keyed = vectors.selectExpr("BIGINT(vec_id) AS vec_id", "embedding", f"IF({_IS_USABLE}, xxhash64(embedding), NULL) AS key")
+    keyed = vectors.selectExpr(
+        "BIGINT(vec_id) AS vec_id", "embedding", f"IF({_IS_USABLE}, xxhash64(embedding), NULL) AS key"
+    )
     rows = store(keyed.drop("embedding"))
     merged = keyed.groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     distinct = store(merged.where("key IS NOT NULL"))
@@ -53,7 +55,9 @@ def near_duplicate_vectors(
     placed = store(_with_cells(distinct, _fit_cells(distinct, threshold, sample_values), probes))
     found = store(_compare_within_cells(placed, threshold, block_vectors))
     own_copies = distinct.where("copies > 1").selectExpr("key", "copies - 1 AS n_links")
-    counts = store(found.select("key", "n_links").union(own_copies).groupBy("key").agg(F.sum("n_links").alias("n_links")))
+    counts = store(
+        found.select("key", "n_links").union(own_copies).groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    )
 
     counted = store(lookup_join(rows.where("key IS NOT NULL"), counts, "key", "left"))
     clustered = with_cluster(counted, "key", found.selectExpr("key AS node", "root AS other"))
@@ -104,7 +108,8 @@ def _with_cells(distinct: DataFrame, centres: dict[int, np.ndarray], probes: int
                 cells = _nearest(_unit_rows(part["embedding"]).astype(np.float32), own, probes) + (length << 32)
                 yield part.append_column("cells", as_lists(np.arange(len(part) + 1) * cells.shape[1], cells.ravel()))
 
-    return distinct.mapInArrow(place, distinct.withColumn("cells", F.lit(None).cast("array<bigint>")).schema.toNullable())
+    embedding = distinct.schema["embedding"].dataType.simpleString()
+    return distinct.mapInArrow(place, f"key bigint, embedding {embedding}, copies bigint, cells array<bigint>")
 
 
 def _compare_within_cells(placed: DataFrame, threshold: float, block_vectors: int) -> DataFrame:

@@ -66,7 +66,7 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *more: str) -> DataFrame:
-    """``texts_of`` the documents that ``labels`` marks 0 or 1, with that ``label``. Ids marked both ways are left out."""
+    """``texts_of`` the documents that ``labels`` marks 0 or 1, with that ``label``. Contradicted ids are left out."""
     marks = labels.selectExpr("BIGINT(doc_id) AS doc_id", f"INT({label}) AS label")
     agreed = (
         marks.where("doc_id IS NOT NULL AND label IN (0, 1)")

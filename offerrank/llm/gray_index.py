@@ -49,7 +49,8 @@ class GrayIndex:
         set_in_all, set_in_any, span = self.codes, self.codes, 1
         while len(set_in_all) > 1:
             firsts = np.arange(0, len(set_in_all), FANOUT)
-            above_all, above_any = np.bitwise_and.reduceat(set_in_all, firsts), np.bitwise_or.reduceat(set_in_any, firsts)
+            above_all = np.bitwise_and.reduceat(set_in_all, firsts)
+            above_any = np.bitwise_or.reduceat(set_in_any, firsts)
             open_above = np.repeat(above_all ^ above_any, FANOUT)[: len(set_in_all)]
             self._add_level(~(set_in_all ^ set_in_any) & open_above, set_in_all, span)
             set_in_all, set_in_any, span = above_all, above_any, span * FANOUT

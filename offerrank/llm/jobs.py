@@ -36,7 +36,9 @@ def mixture_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds, and which ones hold them."""
     cut = remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
-    return cut.selectExpr("*", "n_removed_words > 0 AS has_repeat", "sort_array(array_distinct(removed.kept_in)) AS kept_in")
+    return cut.selectExpr(
+        "*", "n_removed_words > 0 AS has_repeat", "sort_array(array_distinct(removed.kept_in)) AS kept_in"
+    )
 
 
 def scanned_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def token_store_round_trip(
 
 
 def fluency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of the documents labelled as good, and whether its language allows it."""
+    """Every document's perplexity under a model of those labelled as good, and whether its language allows it."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     fluency = FluencyFilter.fit(trusted_documents(docs, read_table(spark, data_dir, LABELS)))
     return fluency.verdicts(docs).drop("doc_key")

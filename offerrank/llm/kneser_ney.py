@@ -191,7 +191,7 @@ def _packed_shards(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
 
 
 def _lane_bounds(texts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """Give each shard as many tasks, its lanes, as its share of a sample's n-grams asks for. Results do not depend on it."""
+    """Give each shard as many tasks, its lanes, as its share of a sample's n-grams asks for. This only balances."""
 
     def load_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -217,7 +217,9 @@ def _requests(texts: DataFrame, smoothing: Smoothing, lanes: np.ndarray) -> Data
             grams, text, shards = grams[order], text[order], shards[order]
             by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
             asked, lists = shards[by_shard[:-1]], np.searchsorted(by_text, by_shard)
-            parts = [smoothing.vocabulary.pack(grams[first:stop], smoothing.order) for first, stop in pairwise(by_shard)]
+            parts = [
+                smoothing.vocabulary.pack(grams[first:stop], smoothing.order) for first, stop in pairwise(by_shard)
+            ]
             yield pa.record_batch(
                 {
                     "lane": (lanes[asked] + np.bitwise_xor.reduce(keys) % np.diff(lanes)[asked]).astype(np.int32),

@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 
 def vocabulary_topic(topics: int = 8, min_length: int = 6) -> str:
-    """SQL for a stand-in topic where a corpus has no labels: the MinHash of a text's longer words, in ``topics`` classes.
+    """SQL for a stand-in where a corpus has no topics: the MinHash of a text's longer words, in ``topics`` classes.
 
     The more vocabulary two texts share, the likelier they get the same topic. A text without such words has none.
     """
@@ -134,7 +134,9 @@ class Mixture:
         cells = named.drop(*self._names).withColumn("probability", F.lit(float(self.token_share)))
         for margin in self.margins:
             levels = store(named.groupBy(margin.key, margin.name).agg(F.sum("tokens").alias("tokens")))
-            targets = self._with_targets(levels, margin).selectExpr(margin.key, f"target_tokens AS {margin.name}_target")
+            targets = self._with_targets(levels, margin).selectExpr(
+                margin.key, f"target_tokens AS {margin.name}_target"
+            )
             cells = lookup_join(cells, targets, margin.key)
         cells = store(cells)
         for _ in range(self.max_sweeps):

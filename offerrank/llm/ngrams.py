@@ -85,7 +85,7 @@ def word_shapes(words: pa.StringArray) -> pa.StringArray:
 
 
 def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """At most ``size`` ids: the commonest words of all ``texts`` for three quarters, the others' shapes for the rest."""
+    """At most ``size`` ids: three quarters for the commonest words, the rest for the shapes of the others."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -55,7 +55,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """
     carried = ("doc_id", "doc_key", "lang", "source")
     split = texts_of(docs, f"{DOC_KEY} AS doc_key", "STRING(lang) AS lang", "STRING(source) AS source").selectExpr(
-        "*", f"{words_of('text')} AS words", r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]') AS lines"
+        "*",
+        f"{words_of('text')} AS words",
+        r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]') AS lines",
     )
     starts = f"IF(size(words) < {REPEAT_WINDOW}, array(), sequence(1, size(words) - {REPEAT_WINDOW - 1}))"
     hashed = split.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes", f"{starts} AS starts")
@@ -149,7 +151,7 @@ def drop_rule_breakers(
 
 
 def _words_in_repeats(ordered: str) -> str:
-    """SQL for the words covered by repeated windows, given (window, start) pairs in which equal windows are adjacent."""
+    """SQL for the words covered by repeated windows, given (window, start) pairs sorted by window."""
     has_twin = f"pair.windows IN (get({ordered}, at - 1).windows, get({ordered}, at + 1).windows)"
     return f"""aggregate(
         sort_array(filter({ordered}, (pair, at) -> {has_twin}).starts),

@@ -41,7 +41,7 @@ _CONTEXT = "concat(c.before, ' ', c.after)"
 # What a candidate's surroundings and wording give away, as (where to look, pattern).
 _CLUES = {
     "key_prefix": ("c.value", f"^(?:{KEY_PREFIXES})"),
-    "placeholder": ("c.value", r"(?i)example|your|change_?me|dummy|redacted|secret|password|xxxx|\*\*\*\*|^[$<{%\[]|\("),
+    "placeholder": ("c.value", r"(?i)example|your|change_?me|dummy|redacted|secret|password|xxxx|\*{4}|^[$<{%\[]|\("),
     "hexadecimal": ("c.value", "^[0-9a-fA-F-]+$"),
     "named_credential": ("c.before", rf"""(?i)(?:(?:{CREDENTIAL_NAMES})["']? *[=:]|bearer|://[^\s:/@]+:) *["']?$"""),
     "named_identifier": ("c.before", r"(?i)(?:commit|sha\d*|md5|checksum|digest|hash|etag|uuid|[\W_]id|version)\W*$"),
@@ -80,7 +80,12 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, dictionary: Sequence[str], trees: int = 20, depth: int = 8, max_findings: int = 200_000
+        cls,
+        findings: DataFrame,
+        dictionary: Sequence[str],
+        trees: int = 20,
+        depth: int = 8,
+        max_findings: int = 200_000,
     ) -> "SecretScanner":
         """Learn from findings: a ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``.
 
@@ -90,12 +95,14 @@ class SecretScanner:
         usable = findings.where("value != '' AND is_secret IS NOT NULL")
         if not (count := usable.count()):
             raise ValueError("A secret scanner needs labelled findings to learn from")
-        sample = usable.where(f"{uniform_draw('value', 'before', 'after', 'path')} < {sql_double(max_findings / count)}")
+        sample = usable.where(
+            f"{uniform_draw('value', 'before', 'after', 'path')} < {sql_double(max_findings / count)}"
+        )
         forest = fit_forest(store(finding_features(sample, dictionary)), FEATURES, trees, depth)
         return cls(list(dictionary), probability_sql(findings.sparkSession, forest, [f"f.{name}" for name in FEATURES]))
 
     def scan(self, docs: DataFrame, path: str = "source") -> DataFrame:
-        """For every row: ``doc_id``, ``n_candidates``, the ``secrets`` and the ``text`` with ``REDACTION`` in their place.
+        """For every row: ``doc_id``, ``n_candidates``, the ``secrets`` and the ``text`` with ``REDACTION`` for each.
 
         Each secret is a span of the original text in code points with its score, which is ``threshold`` or more. Its
         value is never returned. ``path`` is SQL for where a document came from. A null text stays null.
@@ -127,10 +134,11 @@ class SecretScanner:
             "sizes": "transform(values, (value, at) -> length(gaps[at]) + length(value))",
             "block_sums": f"transform(sequence(0, size(sizes), {_SUM_BLOCK}), at -> {_sum('sizes', 'at', _SUM_BLOCK)})",
         }
-        rows = packed(docs, text=F.expr(TEXT), path=F.expr(f"coalesce(STRING({path}), '')")).withColumns(
-            {"values": F.regexp_extract_all("text", F.lit(CANDIDATE), 0)}
+        rows = (
+            packed(docs, text=F.expr(TEXT), path=F.expr(f"coalesce(STRING({path}), '')"))
+            .withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
+            .withColumn("gaps", F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text")))
         )
-        rows = rows.withColumn("gaps", F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text")))
         for name, sql in steps.items():
             # The one-element explode keeps the optimizer from moving an array into a lambda that would rebuild it.
             rows = rows.withColumn(name, F.expr(f"explode(array({sql}))"))
@@ -175,7 +183,8 @@ def _covered_letters(dictionary: Sequence[str]) -> str:
     """SQL for how many letters of a candidate lie in dictionary words, from the longest word at each position."""
     words = ", ".join(map(sql_text, dictionary or ["-"]))
     onward = f"regexp_extract_all(lower(c.value), '(?s)(?=([a-z]{{0,{LONGEST_WORD}}})).', 1)"
-    lengths = f"filter(sequence({SHORTEST_WORD}, {LONGEST_WORD}), n -> n <= length(rest) AND left(rest, n) IN ({words}))"
+    is_word = f"n <= length(rest) AND left(rest, n) IN ({words})"
+    lengths = f"filter(sequence({SHORTEST_WORD}, {LONGEST_WORD}), n -> {is_word})"
     return f"""aggregate(
         transform({onward}, rest -> array_max({lengths})),
         struct(0 AS covered, 0 AS ahead),

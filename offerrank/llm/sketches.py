@@ -39,5 +39,7 @@ def quantiles(sketches: DataFrame, groups: Sequence[str], **levels: float) -> Da
         f"sum(n) OVER ({within} ORDER BY bucket NULLS FIRST) AS reached",
         f"sum(n) OVER ({within}) AS total",
     )
-    found = (F.expr(f"min(middle) FILTER (WHERE reached >= {level}D * total) AS {name}") for name, level in levels.items())
+    found = (
+        F.expr(f"min(middle) FILTER (WHERE reached >= {level}D * total) AS {name}") for name, level in levels.items()
+    )
     return ranked.groupBy(*groups).agg(F.max("total").alias("n_values"), *found)

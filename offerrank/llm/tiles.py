@@ -7,7 +7,7 @@ from offerrank.llm.frames import lookup_join, store
 
 
 def in_blocks(members: DataFrame, group: str, item: str, load: str, settled: str = "false") -> DataFrame:
-    """Add ``block``, of the ``all_blocks`` of the row's group. ``load`` is SQL for the share of a block that a row fills.
+    """Add ``block``, of the ``all_blocks`` of the row's group. ``load`` is SQL for a row's share of a block.
 
     Rows that are ``settled`` need no comparing with each other. They get the blocks from ``open_blocks`` upwards.
     """

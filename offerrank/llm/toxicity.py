@@ -55,7 +55,9 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+    ) -> "ToxicityModel":
         """Learn from the documents that ``labels.toxic`` marks 0 or 1. Copies of a text count once per label.
 
         Null and contradicting labels are ignored. Without both labels there are no cues, and every score is the leak.
