@@ -19,9 +19,10 @@ TRAINING_PARTITIONS = 4
 def fit_forest(rows: DataFrame, features: Sequence[str], trees: int, depth: int) -> RandomForestClassificationModel:
     """Fit on numeric ``features`` and a 0/1 ``label``. Rows are placed by content, so their layout does not matter."""
     placed = rows.repartition(TRAINING_PARTITIONS, *features).sortWithinPartitions(*features, "label")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=SEED)
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(placed)
-    return forest.setFeatureSubsetStrategy("0.5").fit(assembled.coalesce(TRAINING_PARTITIONS))
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=SEED
+    )
+    return forest.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(placed))
 
 
 def probability_sql(spark: SparkSession, forest: RandomForestClassificationModel, inputs: Sequence[str]) -> str:

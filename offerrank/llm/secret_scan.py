@@ -125,7 +125,9 @@ class SecretScanner:
     def _scanned(self, docs: DataFrame, path: str) -> DataFrame:
         """Each text is taken apart into candidate ``values`` and the ``gaps`` around them, and put together again."""
         is_secret = f"get(scores, at) >= {sql_double(self.threshold)}"
-        before, after = f"right(gaps[at], {CONTEXT_CHARS})", f"left(gaps[at + 1], {CONTEXT_CHARS})"
+        # A long name is a candidate itself, so the context of its value has to reach across it.
+        before = f"right(concat_ws('', get(gaps, at - 1), get(values, at - 1), gaps[at]), {CONTEXT_CHARS})"
+        after = f"left(gaps[at + 1], {CONTEXT_CHARS})"
         candidates = f"transform(values, (value, at) -> struct(value, {before} AS before, {after} AS after, path))"
         shown = f"IF({is_secret}, {sql_text(REDACTION)}, get(values, at))"
         span = f"struct({_prefix_sum('at + 1')} AS stop, length(value) AS size, scores[at] AS score)"
