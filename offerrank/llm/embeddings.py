@@ -1,13 +1,11 @@
 """Near-duplicate vectors: spherical k-means cells, and blocked cosine products within each cell.
 
 Identical vectors collapse first. Every distinct vector then joins its few nearest cells, so that a close pair on a
-border still shares one. A link is never below the threshold, but a pair that shares no cell is missed. A crowded cell
-is compared in tiles, and tasks return counts and spanning links in place of pairs.
+border still shares one. A link is never below the threshold, but a pair that shares no cell is missed. Cells are
+compared in tiles, and tasks return counts and spanning links in place of pairs. A tight group of near copies forms a
+core (see ``vector_cells``), whose links are counted without any product, so its cost grows only with its size.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,50 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import is_finite, sql_double
-from offerrank.llm.arrays import as_lists
 from offerrank.llm.components import joined_roots, with_cluster, with_first
-from offerrank.llm.frames import lookup_join, store, uniform_draw
-from offerrank.llm.tiles import in_blocks, in_tiles
+from offerrank.llm.frames import lookup_join, store
+from offerrank.llm.tiles import in_blocks, in_tiles, with_settled
+from offerrank.llm.vector_cells import CellPlan, unit_rows, with_cells
 
-SAMPLE_VALUES = 2**23
-BLOCK_VECTORS = 1_024
-KMEANS_PASSES = 6
-SAMPLES_PER_CELL = 8
+BLOCK_VECTORS = 2_048
 
-_PRODUCTS_PER_STEP = 2**22
 _IS_USABLE = f"coalesce(forall(embedding, x -> {is_finite('x')}) AND exists(embedding, x -> x != 0), false)"
+_KEY = f"IF({_IS_USABLE}, xxhash64(embedding), NULL)"
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame,
-    threshold: float = 0.95,
-    probes: int = 4,
-    sample_values: int = SAMPLE_VALUES,
-    block_vectors: int = BLOCK_VECTORS,
+    vectors: DataFrame, threshold: float = 0.95, plan: CellPlan = CellPlan(), block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
     """Group rows of ``vec_id`` and ``embedding`` by links of cosine ``threshold`` or more, in double precision.
 
     Gives for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
-    links reach) and ``kept`` (it has that id). The cells are fitted on a sample of about ``sample_values`` components
-    at most; all rows are then placed, each in ``probes`` cells.
+    links reach) and ``kept`` (it has that id). Cells are fitted on samples that ``plan`` bounds; all rows are placed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. A repeated row links with its copies, and all copies of the smallest id are kept.
     """
-    keyed = vectors.selectExpr(
-        "BIGINT(vec_id) AS vec_id", "embedding", f"IF({_IS_USABLE}, xxhash64(embedding), NULL) AS key"
-    )
+    keyed = vectors.selectExpr("BIGINT(vec_id) AS vec_id", "embedding", f"{_KEY} AS key")
     rows = store(keyed.drop("embedding"))
     merged = keyed.groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
-    distinct = store(merged.where("key IS NOT NULL"))
-
-    placed = store(_with_cells(distinct, _fit_cells(distinct, threshold, sample_values), probes))
-    found = store(_compare_within_cells(placed, threshold, block_vectors))
-    own_copies = distinct.where("copies > 1").selectExpr("key", "copies - 1 AS n_links")
-    counts = store(
-        found.select("key", "n_links").union(own_copies).groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    )
+    placed = with_cells(store(merged.where("key IS NOT NULL")), threshold, plan)
 
+    found = store(_compare_within_cells(placed, threshold, block_vectors).union(_certain_links(placed)))
+    counts = store(found.groupBy("key").agg(F.sum("n_links").alias("n_links")))
     counted = store(lookup_join(rows.where("key IS NOT NULL"), counts, "key", "left"))
     clustered = with_cluster(counted, "key", found.selectExpr("key AS node", "root AS other"))
     usable = with_first(clustered, "cluster", "vec_id", "component_id")
@@ -69,106 +52,41 @@ def near_duplicate_vectors(
     )
 
 
-def spherical_kmeans(points: np.ndarray, cells: int, max_cosine: float) -> np.ndarray:
-    """At most ``cells`` unit centres for unit ``points`` that are in random order.
-
-    Centres closer than ``max_cosine`` are merged, so that a large group of near copies is not torn over many cells.
-    """
-    centres = _thinned(points[:cells], max_cosine)
-    for _ in range(KMEANS_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
-        if (used := sums.any(axis=1)).any():
-            centres = _thinned(sums[used] / np.linalg.norm(sums[used], axis=1, keepdims=True), max_cosine)
-    return centres
-
-
-def _fit_cells(distinct: DataFrame, threshold: float, sample_values: int) -> dict[int, np.ndarray]:
-    """Centres for each vector length. About 2 sqrt(n) cells balance the cost of placing against that of comparing."""
-    values = distinct.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    share = min(1.0, sample_values / values)
-    sample = distinct.where(f"{uniform_draw('key')} < {sql_double(share)}").toArrow().sort_by("key")
-    centres = {}
-    for batch in sample.combine_chunks().to_batches():
-        for length, part in _by_length(batch):
-            cells = min(2 * math.sqrt(len(part) / share), len(part) / SAMPLES_PER_CELL)
-            points = _unit_rows(part["embedding"]).astype(np.float32)
-            centres[length] = spherical_kmeans(points, math.ceil(cells), threshold)
-    return centres
-
-
-def _with_cells(distinct: DataFrame, centres: dict[int, np.ndarray], probes: int) -> DataFrame:
-    """Add the list of each vector's ``cells``. A length too rare for the sample has one cell."""
-    shared = distinct.sparkSession.sparkContext.broadcast(centres)
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, part in _by_length(batch):
-                own = shared.value.get(length, np.zeros((1, length), np.float32))
-                cells = _nearest(_unit_rows(part["embedding"]).astype(np.float32), own, probes) + (length << 32)
-                yield part.append_column("cells", as_lists(np.arange(len(part) + 1) * cells.shape[1], cells.ravel()))
-
-    embedding = distinct.schema["embedding"].dataType.simpleString()
-    return distinct.mapInArrow(place, f"key bigint, embedding {embedding}, copies bigint, cells array<bigint>")
+def _certain_links(placed: DataFrame) -> DataFrame:
+    """``key``, ``n_links`` and ``root`` for the links of each vector with its copies and the rest of its core."""
+    members = placed.select("key", "copies", "core").where("core IS NOT NULL")
+    cores = store(members.groupBy("core").agg(F.sum("copies").alias("size"), F.min("key").alias("root")))
+    in_cores = lookup_join(members, cores, "core").selectExpr("key", "size - 1 AS n_links", "root")
+    return in_cores.union(placed.where("core IS NULL AND copies > 1").selectExpr("key", "copies - 1", "key"))
 
 
 def _compare_within_cells(placed: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
-    """Per tile and linked vector: ``key``, its ``n_links`` there, and the ``root`` that it reaches there."""
+    """Per tile and linked vector: ``key``, its ``n_links`` there outside its core, and the ``root`` that they reach."""
 
     def compare(tile: pa.Table) -> pa.Table:
         keys, copies, blocks = (tile[name].to_numpy() for name in ("key", "copies", "block"))
         cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-        points = _unit_rows(tile["embedding"])
-        cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
+        points, cores = unit_rows(tile["embedding"]), pc.coalesce(tile["core"], tile["key"]).to_numpy()
         rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        close = points[rows] @ points[columns].T >= threshold
+        close = (points[rows] @ points[columns].T >= threshold) & (cores[rows, None] != cores[columns])
         pairs = np.nonzero(np.triu(close, 1) if low == high else close)
-        left, right = rows[pairs[0]], columns[pairs[1]]
-        # A pair counts only in the lowest cell that it shares.
-        for own in cells.T:
-            for other in cells.T:
-                here = (own[left] != other[right]) | (own[left] >= cell)
-                left, right = left[here], right[here]
+        left, right = _first_met_in(cell, tile["cells"].combine_chunks(), rows[pairs[0]], columns[pairs[1]])
         n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         roots = joined_roots(np.arange(len(tile)), left, right)
         return pa.table({"key": keys, "n_links": n_links.astype(np.int64), "root": keys[roots]}).filter(n_links > 0)
 
-    members = placed.withColumn("cell", F.explode("cells"))
-    tiles = in_tiles(in_blocks(members, "cell", "key", sql_double(1 / block_vectors)))
+    members = with_settled(placed.withColumn("cell", F.explode("cells")), "cell", "core")
+    tiles = in_tiles(in_blocks(members, "cell", "key", sql_double(1 / block_vectors), "settled"))
     return tiles.groupBy("cell", "low", "high").applyInArrow(compare, "key bigint, n_links bigint, root bigint")
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    lengths = pc.list_value_length(batch["embedding"])
-    for length in pc.unique(lengths).to_pylist():
-        yield length, batch.filter(pc.equal(lengths, length))
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as unit rows of doubles. Scaling by the largest component first avoids overflow."""
-    rows = np.array(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows
-
-
-def _products(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The cosines between points and centres in blocks of rows, each with its first row's number."""
-    step = max(1, _PRODUCTS_PER_STEP // len(centres))
-    for first in range(0, len(points), step):
-        yield first, points[first : first + step] @ centres.T
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    found = np.empty((len(points), min(count, len(centres))), np.int64)
-    for first, cosines in _products(points, centres):
-        for choice in found[first : first + len(cosines)].T:
-            choice[:] = cosines.argmax(axis=1)
-            cosines[np.arange(len(cosines)), choice] = -np.inf
-    return found
-
-
-def _thinned(centres: np.ndarray, max_cosine: float) -> np.ndarray:
-    """The centres that are not within ``max_cosine`` of an earlier one."""
-    crowded = [np.tril(cosines >= max_cosine, first - 1).any(axis=1) for first, cosines in _products(centres, centres)]
-    return centres[~np.concatenate(crowded)]
+def _first_met_in(cell: int, cells: pa.ListArray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no lower cell, so that each is counted in just one."""
+    others, holders = cells.flatten().to_numpy(), pc.list_parent_indices(cells).to_numpy()
+    lower = (others < cell) & np.isin(holders, np.concatenate([left, right]), kind="table")
+    others, holders = others[lower], holders[lower]
+    for other in np.unique(others):
+        holds = np.bincount(holders[others == other], minlength=len(cells)) > 0
+        apart = ~(holds[left] & holds[right])
+        left, right = left[apart], right[apart]
+    return left, right

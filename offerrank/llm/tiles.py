@@ -6,21 +6,31 @@ from pyspark.sql import functions as F
 from offerrank.llm.frames import lookup_join, store
 
 
+def with_settled(members: DataFrame, group: str, kind: str) -> DataFrame:
+    """Add ``settled``: whether a row is of its group's commonest non-null ``kind``, which needs no comparing within."""
+    sizes = members.where(f"{kind} IS NOT NULL").groupBy(group, kind).count().where("count > 1")
+    commonest = store(sizes.groupBy(group).agg(F.expr(f"max(struct(count, {kind})).{kind} AS commonest")))
+    marked = lookup_join(members, commonest, group, "left")
+    return marked.selectExpr(*members.columns, f"coalesce({kind} = commonest, false) AS settled")
+
+
 def in_blocks(members: DataFrame, group: str, item: str, load: str, settled: str = "false") -> DataFrame:
     """Add ``block``, of the ``all_blocks`` of the row's group. ``load`` is SQL for a row's share of a block.
 
-    Rows that are ``settled`` need no comparing with each other. They get the blocks from ``open_blocks`` upwards.
+    Rows that are ``settled`` need no comparing with each other. If the group needs more than one block, they get
+    those from ``open_blocks`` upwards.
     """
     sizes = members.groupBy(group).agg(
+        F.expr(f"sum({load}) > 1 AS is_crowded"),
         F.expr(f"INT(ceil(sum(IF({settled}, 0D, {load})))) AS open_blocks"),
         F.expr(f"INT(ceil(sum(IF({settled}, {load}, 0D)))) AS settled_blocks"),
     )
-    divided = store(sizes.where("open_blocks != 1 OR settled_blocks != 0"))
-    sized = lookup_join(members, divided, group, "left").fillna({"open_blocks": 1, "settled_blocks": 0})
+    whole = {"is_crowded": False, "open_blocks": 1, "settled_blocks": 0}
+    sized = lookup_join(members, store(sizes.where("is_crowded")), group, "left").fillna(whole)
     lot = f"xxhash64({group}, {item})"
     return sized.selectExpr(
         *members.columns,
-        f"IF({settled}, open_blocks + pmod({lot}, settled_blocks), pmod({lot}, open_blocks)) AS block",
+        f"IF(is_crowded AND {settled}, open_blocks + pmod({lot}, settled_blocks), pmod({lot}, open_blocks)) AS block",
         "open_blocks",
         "open_blocks + settled_blocks AS all_blocks",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm import jobs
 from offerrank.llm.embeddings import near_duplicate_vectors
+from offerrank.llm.vector_cells import CellPlan, with_cells
 from tests.llm.corpus import groups_of
 from tests.support import as_pandas, assert_same_rows, spread_table
 
@@ -29,12 +30,17 @@ def found_and_expected(spark, vectors, **options):
     return as_pandas(near_duplicate_vectors(table, **options)).sort_values("vec_id"), close
 
 
+def placed_vectors(spark, vectors, plan):
+    table = spread_table(spark, list(enumerate(vectors.tolist())), "key bigint, embedding array<double>")
+    return as_pandas(with_cells(table.selectExpr("*", "1L AS copies"), 0.95, plan)).sort_values("key")
+
+
 @pytest.mark.parametrize("sample_values", [2**23, 64 * 1_000], ids=["whole", "sampled"])
 def test_recall_at_the_threshold_and_no_link_below_it(spark, sample_values):
     draw = np.random.default_rng(3)
     base = unit(draw.normal(size=(3_000, 64)))
     vectors = np.vstack([base, turned(draw, base[:2_000], 0.950001), 7 * turned(draw, base[2_000:], 0.949999)])
-    found, close = found_and_expected(spark, vectors, sample_values=sample_values)
+    found, close = found_and_expected(spark, vectors, plan=CellPlan(sample_values=sample_values))
     assert (found.n_links <= close.sum(axis=1)).all() and found.n_links.sum() / close.sum() > 0.98
 
 
@@ -48,6 +54,28 @@ def test_a_group_of_a_third_of_the_rows_is_counted_exactly_in_tiles(spark, witho
     assert found.kept.equals(found.vec_id == found.component_id)
 
 
+def test_a_tight_group_forms_one_core_and_keeps_its_links_with_the_vectors_around_it(spark):
+    draw = np.random.default_rng(5)
+    base = unit(draw.normal(size=(600, 32)))
+    tight, around = (
+        turned(draw, np.repeat(base[:1], size, axis=0), near) for size, near in ((400, 0.995), (30, 0.955))
+    )
+    vectors = np.vstack([base, tight, around, tight[:5]])
+    found, close = found_and_expected(spark, vectors, plan=CellPlan(max_vectors=300), block_vectors=100)
+    assert list(found.n_links) == list(close.sum(axis=1))
+    assert list(found.component_id) == groups_of(len(close), zip(*np.nonzero(close)))
+    assert placed_vectors(spark, vectors, CellPlan()).core[600:1_000].value_counts().max() == 400
+
+
+def test_crowded_cells_are_divided_with_little_loss(spark):
+    draw = np.random.default_rng(6)
+    base = unit(draw.normal(size=(4_000, 16)))
+    vectors, plan = np.vstack([base, turned(draw, base[:1_000], 0.96)]), CellPlan(3, 400, sample_values=16 * 200)
+    found, close = found_and_expected(spark, vectors, plan=plan)
+    assert (found.n_links <= close.sum(axis=1)).all() and found.n_links.sum() / close.sum() > 0.97
+    assert placed_vectors(spark, vectors, plan).cells.explode().value_counts().median() < 150
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [
