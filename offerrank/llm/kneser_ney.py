@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
 from offerrank.llm.frames import TEXT, store
-from offerrank.llm.ngrams import BEGIN, Vocabulary, fit_vocabulary
+from offerrank.llm.ngrams import BEGIN, UNKNOWN, Vocabulary, fit_vocabulary
 from offerrank.schema import SEED
 from offerrank.session import shuffle_width
 
@@ -78,7 +78,10 @@ class KneserNey:
         return cls(smoothing, store(_packed_shards(counts, smoothing)))
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
-        """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included."""
+        """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included.
+
+        ``UNKNOWN`` stands for many shapes, so its probability is shared among as many as the vocabulary has ids.
+        """
         smoothing = self.smoothing
         texts = docs.selectExpr(f"{TEXT} AS text").withColumn("text_key", F.xxhash64("text"))
         lanes = _lane_bounds(texts, smoothing)
@@ -134,11 +137,12 @@ class _Shard:
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         distinct, place = np.unique(grams, return_inverse=True)
-        found = self._unigrams[self._ending(distinct, 1)]
+        words = self._ending(distinct, 1)
+        found = self._unigrams[words]
         for length, kept, passed_down in self._levels:
             ending = self._ending(distinct, length)
             found = kept[ending] + passed_down[ending >> self._bits] * found
-        return found[place]
+        return np.where(words == UNKNOWN, found / len(self._unigrams), found)[place]
 
     def _ending(self, grams: np.ndarray, length: int) -> np.ndarray:
         return grams & 2 ** (length * self._bits) - 1

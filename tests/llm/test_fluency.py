@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerrank.llm import jobs
 from offerrank.llm.fluency import FluencyFilter
 from offerrank.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate_discounts
-from offerrank.llm.ngrams import BEGIN, END, word_shapes
+from offerrank.llm.ngrams import BEGIN, END, UNKNOWN, word_shapes
 from offerrank.session import session_setting
 from offerrank.sources.tables import read_table
 from tests.llm.corpus import document, documents, numbered, odd_rows, prose, with_extras, words_in
@@ -42,7 +42,8 @@ class TextbookModel:
 
     def perplexity(self, text):
         grams = self.grams(text)
-        return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
+        shares = (self.probability(gram) / (self.vocabulary.size if gram[-1] == UNKNOWN else 1) for gram in grams)
+        return math.exp(-sum(map(math.log, shares)) / len(grams))
 
 
 def test_discounts_follow_the_counts_of_counts():
