@@ -21,6 +21,8 @@ from offerrank.llm.frames import labelled_texts, store, texts_of, uniform_draw
 from offerrank.sources.files import read_json, write_json
 
 PREFIX_LENGTHS = (4, 5, 6, 7)
+# Repeats within a document add to the evidence for a cue only up to here, so that no single text decides it.
+COUNTED_PER_DOCUMENT = 3
 
 _IN_WORD = byte_class(byte for byte in range(256) if byte > 0x7F or chr(byte).isalnum())
 _ENDS_SENTENCE = byte_class(b".!?")
@@ -39,7 +41,7 @@ class ToxicityTraining:
     bytes_per_label: int = 64 * 2**20
     max_cues: int = 20_000
     min_lift: float = 4.0
-    min_evidence: float = 7.0
+    min_evidence: float = 10.8
     penalty: float = 0.5
     bias: float = -6.0
     steps: int = 300
@@ -62,7 +64,7 @@ class ToxicityModel:
 
         Null and contradicting labels are ignored. Without both labels there are no cues, and every score is the leak.
         """
-        sample, shares = _training_sample(labelled_texts(docs, labels, "toxic"), training.bytes_per_label)
+        sample, shares = _training_sample(docs, labels, training.bytes_per_label)
         sizes = np.array(sample.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).first())
         evidence = _select_cues(sample, sizes, training) if sizes.all() else {}
         costs = training.penalty / np.array(list(evidence.values()))
@@ -109,7 +111,8 @@ class _Sentences:
         self._utf8 = utf8 = Utf8.of(texts)
         self.words = utf8.runs(_word_bytes(utf8.data))
         lowered = pc.binary_join_element_wise(pc.utf8_lower(self.words.distinct), "", " ")
-        self.features = [lowered, *(pc.utf8_slice_codeunits(lowered, 0, length) for length in PREFIX_LENGTHS)]
+        prefixes = (pc.utf8_slice_codeunits(lowered, 0, length) for length in PREFIX_LENGTHS)
+        self.features = [lowered, *(pc.if_else(pc.equal(prefix, lowered), "", prefix) for prefix in prefixes)]
         ends = (utf8.data[1:] == ord("\n")) | _ENDS_SENTENCE[utf8.data[:-1]] & IS_SPACE[utf8.data[1:]]
         self._edges = np.union1d(np.flatnonzero(ends) + 1, utf8.bounds)
         self.text = np.searchsorted(utf8.bounds, self._edges[:-1], side="right") - 1
@@ -143,38 +146,38 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _training_sample(labelled: DataFrame, bytes_per_label: int) -> tuple[DataFrame, np.ndarray]:
+def _training_sample(docs: DataFrame, labels: DataFrame, bytes_per_label: int) -> tuple[DataFrame, np.ndarray]:
     """The sampled ``text``, ``label`` and ``bag`` digest, and the share of each label that was taken."""
-    sizes = labelled.agg(*(F.expr(f"sum(IF(label = {label}, octet_length(text), 0))") for label in (0, 1))).first()
+    labelled = labelled_texts(docs, labels, "toxic", "octet_length(text) AS n_bytes")
+    sizes = labelled.agg(*(F.expr(f"sum(IF(label = {label}, n_bytes, 0))") for label in (0, 1))).first()
     shares = np.array([min(1.0, bytes_per_label / (size or 1)) for size in sizes])
     taken = labelled.where(f"{uniform_draw('text')} < IF(label = 0, {sql_double(shares[0])}, {sql_double(shares[1])})")
     return store(taken.selectExpr("text", "label", "xxhash64(text, label) AS bag").dropDuplicates(["bag"])), shares
 
 
 def _select_cues(sample: DataFrame, sizes: np.ndarray, training: ToxicityTraining) -> dict[str, float]:
-    """The cues with their G statistics, from the numbers of clean and toxic documents that hold each feature."""
+    """The cues with their G statistics, from how often each feature occurs in clean and in toxic documents."""
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sentences = _Sentences(batch["text"])
             coded = pa.concat_arrays(sentences.features).dictionary_encode()
             by_word = coded.indices.to_numpy().reshape(len(sentences.features), -1)
-            pairs = np.sort(owners(sentences.words.bounds) << 32 | by_word[:, sentences.words.index], axis=None)
-            text, feature = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
+            occurrences = owners(sentences.words.bounds) << 32 | by_word[:, sentences.words.index]
+            pairs, times = np.unique(occurrences, return_counts=True)
+            (text, feature), times = np.divmod(pairs, 2**32), np.minimum(times, COUNTED_PER_DOCUMENT)
             toxic = batch["label"].to_numpy()[text] == 1
-            counts = [np.bincount(feature[side], minlength=len(coded.dictionary)) for side in (~toxic, toxic)]
+            counts = [np.bincount(feature, times * side).astype(np.int64) for side in (~toxic, toxic)]
             yield pa.record_batch([coded.dictionary, *counts], ["feature", "clean", "toxic"])
 
-    n_clean, n_toxic = (f"{size}D" for size in sizes)
-    cells = [("toxic", n_toxic, "rate"), ("clean", n_clean, "rate")]
-    cells += [(f"({size} - {seen})", size, "(1 - rate)") for seen, size, _ in cells]
-    evidence = " + ".join(f"IF({seen} > 0, 2 * {seen} * ln({seen} / {size} / {rate}), 0)" for seen, size, rate in cells)
+    shares = dict(zip(("clean", "toxic"), map(sql_double, sizes / sizes.sum()), strict=True))
+    evidence = " + ".join(f"IF({n} > 0, 2 * {n} * ln({n} / (clean + toxic) / {shares[n]}), 0)" for n in shares)
     chosen = (
         sample.mapInArrow(count_batches, "feature string, clean bigint, toxic bigint")
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic / {n_toxic} >= {sql_double(training.min_lift)} * clean / {n_clean}")
-        .selectExpr("feature", f"(clean + toxic) / ({n_clean} + {n_toxic}) AS rate", f"{evidence} AS evidence")
+        .where(f"feature != '' AND toxic / {shares['toxic']} >= {training.min_lift} * clean / {shares['clean']}")
+        .selectExpr("feature", f"{evidence} AS evidence")
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
     )
