@@ -7,7 +7,7 @@ from offerrank.llm import jobs
 from offerrank.llm.frames import store
 from offerrank.llm.secret_scan import REDACTION
 from offerrank.sources.tables import read_table
-from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, documents, odd_rows
+from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, documents, numbered, odd_rows
 from tests.support import as_pandas, as_tuples, executed_plans, spread_table
 
 JVM_ONLY_STAGES = ("secret_scan", "source_mixing")
@@ -15,9 +15,10 @@ JVM_ONLY_STAGES = ("secret_scan", "source_mixing")
 
 @pytest.fixture(scope="module")
 def stages(spark, medium_dir):
-    """The input with odd rows added, each stage's result, and the plans that each stage ran."""
-    docs = documents(spark, as_tuples(read_table(spark, medium_dir, jobs.DOCUMENTS)) + odd_rows())
-    tables, plans = [docs], {}
+    """The input with odd rows and near copies added, each stage's result, and the plans that each stage ran."""
+    rows = as_tuples(read_table(spark, medium_dir, jobs.DOCUMENTS))
+    near_copies = numbered((f"{row[1]} the" for row in rows[:20]), 2_000)
+    tables, plans = [documents(spark, rows + odd_rows() + near_copies)], {}
     for name, stage in corpus_pipeline.STAGES:
         with executed_plans(spark) as plans[name]:
             tables.append(store(stage(spark, tables[-1], medium_dir)))
