@@ -57,34 +57,32 @@ def areas_of_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def average_precisions(scores: DataFrame, groups: Sequence[str], typical: DataFrame) -> DataFrame:
     """Exact ``pr_auc`` of many groups whose scores are spread much like the ``typical`` ones, from a single shuffle.
 
-    All groups are cut into the same ranges. A very common score is a span of its own, which stays spread over tasks
-    because its totals are all that is needed of it.
+    All groups are cut into the same ranges. A very common score gets salted spans of its own, because its totals are
+    all that is needed of it.
     """
     edges = RangeEdges.of(typical, [BEST_FIRST])
     common = sorted({sql_double(edges.edges[number]["_key0"]) for number in edges.crowded})
     is_common = f"{BEST_FIRST} IN ({', '.join(common)})" if common else "false"
+    salt = f"IF({is_common}, spark_partition_id(), 0) AS salt"
     spans = edges.with_range(scores.select(*groups, LABEL, SCORE)).selectExpr(
-        LABEL,
-        SCORE,
-        f"struct({', '.join(groups)}, {RANGE}, {is_common} AS is_common) AS span",
-        f"IF({is_common}, spark_partition_id(), 0) AS salt",
+        LABEL, SCORE, f"struct({', '.join(groups)}, {RANGE}, {is_common} AS is_common, {salt}) AS span"
     )
-    counts = spans.repartition("span", "salt").groupBy("span", "salt", SCORE).agg(*_class_counts())
-    so_far = f"OVER (PARTITION BY span, salt ORDER BY {SCORE} DESC)"
+    counts = spans.repartition("span").groupBy("span", SCORE).agg(*_class_counts())
+    so_far = f"OVER (PARTITION BY span ORDER BY {SCORE} DESC)"
     points = counts.selectExpr("*", f"sum(pos) {so_far} AS hits_so_far", f"sum(pos + neg) {so_far} AS rows_so_far")
     hits, rows = (f"({name}_before + IF(span.is_common, {name}, {name}_so_far))" for name in ("hits", "rows"))
-    placed = points.join(_span_totals(counts, groups), ["span", "salt"], "left")
+    placed = points.join(_span_totals(counts, groups), "span", "left")
     area = F.expr(f"try_divide(sum(pos * ({hits} / {rows})), sum(pos)) AS pr_auc")
     return placed.groupBy(*(f"span.{group}" for group in groups)).agg(area)
 
 
 def _span_totals(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """For each span and salt, the ``hits`` and ``rows`` of the whole span and of the group's higher spans."""
-    parts = counts.groupBy("span", "salt").agg(
+    """For each span, the ``hits`` and ``rows`` of its scores, under any salt, and of the group's higher scores."""
+    parts = counts.groupBy("span").agg(
         F.expr("sum(pos) AS own_hits"), F.expr("sum(pos + neg) AS own_rows"), F.expr(f"max({SCORE}) AS top")
     )
     frame = f"{partition_by([f'span.{group}' for group in groups])} ORDER BY top DESC RANGE"
-    columns = ["span", "salt"]
+    columns = ["span"]
     for name in ("hits", "rows"):
         inside, through = (f"sum(own_{name}) OVER ({frame} {end})" for end in ("CURRENT ROW", "UNBOUNDED PRECEDING"))
         columns += [f"{inside} AS {name}", f"{through} - {inside} AS {name}_before"]

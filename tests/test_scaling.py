@@ -83,9 +83,10 @@ def test_a_huge_upload_is_split_at_the_export_gate(spark, eager_skew_handling, t
     assert len(read_export(tmp_path / "complete_uploads")) == sum(sizes.values())
 
 
-def test_average_precisions_of_many_variants_take_one_shuffle_even_with_a_common_score(spark):
+@pytest.mark.parametrize("share_of_one_score", [0, 0.35])
+def test_average_precisions_of_many_variants_take_one_shuffle(spark, share_of_one_score):
     draw = np.random.default_rng(8)
-    scores = np.where(draw.random((3, 2_000)) < 0.35, 0.5, draw.random((3, 2_000)).round(3))
+    scores = np.where(draw.random((3, 2_000)) < share_of_one_score, 0.5, draw.random((3, 2_000)).round(3))
     labels = (draw.random((3, 2_000)) < scores).astype(int)
     rows = [(variant, label, score) for variant in range(3) for label, score in zip(labels[variant], scores[variant])]
     table = spread_table(spark, rows, f"variant int, response bigint, {SCORE} double")
