@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,9 +214,10 @@ def _requests(texts: DataFrame, smoothing: Smoothing, lanes: np.ndarray) -> Data
     """Per slice of texts and shard: a ``lane``, the packed ``grams``, and the ``counts`` of them by ``text_keys``."""
 
     def request_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The partition picks the lane, so a task that runs again sends the same n-grams there in any row order.
+        turn = TaskContext.get().partitionId()
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            keys, firsts = np.unique(batch["text_key"].to_numpy(), return_index=True)
-            grams, text = smoothing.vocabulary.grams(batch["text"].take(firsts), smoothing.order)
+            grams, text = smoothing.vocabulary.grams(batch["text"], smoothing.order)
             shards = smoothing.shards_of(grams)
             order = np.argsort(shards.astype(np.min_scalar_type(smoothing.n_shards)), kind="stable")
             grams, text, shards = grams[order], text[order], shards[order]
@@ -226,10 +228,10 @@ def _requests(texts: DataFrame, smoothing: Smoothing, lanes: np.ndarray) -> Data
             ]
             yield pa.record_batch(
                 {
-                    "lane": (lanes[asked] + np.bitwise_xor.reduce(keys) % np.diff(lanes)[asked]).astype(np.int32),
+                    "lane": (lanes[asked] + turn % np.diff(lanes)[asked]).astype(np.int32),
                     "grams": parts,
                     "counts": as_lists(lists, np.diff(by_text)),
-                    "text_keys": as_lists(lists, keys[text[by_text[:-1]]]),
+                    "text_keys": as_lists(lists, batch["text_key"].take(text[by_text[:-1]])),
                 }
             )
 
