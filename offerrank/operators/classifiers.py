@@ -83,8 +83,9 @@ def balanced_examples(matrix: DataFrame, sizes: dict[int, int]) -> Iterator[Exam
         F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD),
         F.monotonically_increasing_id().alias(_PLACE),
     )
-    with cached(rows):
-        yield Examples(rows, count)
+    # Without its lineage, each of training's thousands of tasks no longer carries the plan that made the rows.
+    with cached(rows.checkpoint()) as stored:
+        yield Examples(stored, count)
 
 
 @dataclass(frozen=True)
