@@ -219,9 +219,9 @@ def _write_index(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def _file_list(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
-    """Rows of (number, file, size), one per file, as a list by number."""
+    """Rows of (number, file, size), one per file, as a list by number of at least ``count`` entries."""
     found = {number: (name, size) for number, name, size in files.collect()}
-    return [found.get(number, (None, 0)) for number in range(count)]
+    return [found.get(number, (None, 0)) for number in range(max(count, max(found, default=0) + 1))]
 
 
 def _create(uri: str) -> pa.NativeFile:
