@@ -47,13 +47,6 @@ def with_cluster(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     return store(labelled.drop("component"))
 
 
-def with_first(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Add the smallest non-null value of the integer column ``order`` in each row's ``group`` as ``name``."""
-    firsts = rows.groupBy(group).agg(F.min(order).alias(name), F.count("*").alias("members"))
-    shared = store(firsts.where("members > 1").drop("members"))
-    return lookup_join(rows, shared, group, "left").withColumn(name, F.coalesce(name, order))
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return store(edges.groupBy("node").agg(F.min("other").alias("lowest")))
 

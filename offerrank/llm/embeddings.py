@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import is_finite, sql_double
-from offerrank.llm.components import joined_roots, with_cluster, with_first
-from offerrank.llm.frames import lookup_join, store
+from offerrank.llm.components import joined_roots, with_cluster
+from offerrank.llm.frames import lookup_join, store, with_group_values
 from offerrank.llm.tiles import in_blocks, in_tiles, with_settled
 from offerrank.llm.vector_cells import CellPlan, unit_rows, with_cells
 
@@ -44,7 +44,7 @@ def near_duplicate_vectors(
     counts = store(found.groupBy("key").agg(F.sum("n_links").alias("n_links")))
     counted = store(lookup_join(rows.where("key IS NOT NULL"), counts, "key", "left"))
     clustered = with_cluster(counted, "key", found.selectExpr("key AS node", "root AS other"))
-    usable = with_first(clustered, "cluster", "vec_id", "component_id")
+    usable = with_group_values(clustered, "cluster", component_id=F.min("vec_id"))
     return (
         usable.selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "component_id")
         .union(rows.where("key IS NULL").selectExpr("vec_id", "0L", "vec_id"))

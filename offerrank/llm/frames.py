@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share. None of them leaves the JVM."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash
@@ -50,6 +50,20 @@ def lookup_join(rows: DataFrame, details: DataFrame, key: str, how: str = "inner
     return salted_join(rows, details, key, hot_keys(rows, key), how)
 
 
+def with_group_values(rows: DataFrame, group: str, **aggregates: Column) -> DataFrame:
+    """Give each row fixed-width ``aggregates`` of its non-null integer ``group``, in one shuffle.
+
+    A window serves the groups of at most about one task's share. The few larger ones are aggregated and broadcast.
+    """
+    hot = hot_keys(rows, group)
+    is_hot, within = F.col(group).isin(hot), Window.partitionBy(group)
+    light = rows.where(~is_hot).withColumns({name: value.over(within) for name, value in aggregates.items()})
+    if not hot:
+        return light
+    values = store(rows.where(is_hot).groupBy(group).agg(*(value.alias(name) for name, value in aggregates.items())))
+    return light.unionByName(rows.join(F.broadcast(values), group))
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each input row as the struct ``ROW`` beside working ``columns``, whose names then cannot clash with its own."""
     return docs.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in columns.items()))

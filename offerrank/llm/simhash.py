@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from offerrank.llm.arrays import text_slices
-from offerrank.llm.components import LINKS, joined_roots, spanning_links, with_cluster, with_first
-from offerrank.llm.frames import DOC_KEY, ROW, lookup_join, packed, store, texts_of, unpacked, without_documents
+from offerrank.llm.components import LINKS, joined_roots, spanning_links, with_cluster
+from offerrank.llm.frames import (
+    DOC_KEY,
+    ROW,
+    lookup_join,
+    packed,
+    store,
+    texts_of,
+    unpacked,
+    with_group_values,
+    without_documents,
+)
 from offerrank.llm.gray_index import BITS, GrayIndex, with_bits_first
 from offerrank.operators.joins import union_all
 from offerrank.session import shuffle_width
@@ -80,7 +90,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     rows = store(fingerprints(docs, shingle_words))
     clustered = with_cluster(rows, "fingerprint", fingerprint_links(rows, max_distance))
-    return with_first(clustered, "cluster", "doc_id", "component_id")
+    return with_group_values(clustered, "cluster", component_id=F.min("doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already holds, by MinHash banding of paragraphs.
 
-1. One scan gives every passage its buckets (see ``passages``). Only passages that collide with another document's go on.
+1. One scan gives every passage its buckets (see ``passages``). Only those that collide across documents go on.
 2. Equal paragraphs collapse. Different ones in a bucket are verified by exact Jaccard similarity of their shingles.
 3. Verified links are clustered into components. Each cluster stays in its first document and goes from all others.
 4. Colliding stretches are verified window by window, which finds the exact ends of text pasted into other lines.
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import Utf8, as_binary, as_lists, bounds_of, ranges, run_bounds, text_slices
-from offerrank.llm.components import LINKS, joined_roots, spanning_links, with_cluster, with_first
-from offerrank.llm.frames import DOC_KEY, lookup_join, store, texts_of
+from offerrank.llm.components import LINKS, joined_roots, spanning_links, with_cluster
+from offerrank.llm.frames import DOC_KEY, lookup_join, store, texts_of, with_group_values
 from offerrank.llm.passages import PASSAGE_FIELDS, PassageRule
-from offerrank.llm.tiles import in_blocks, in_tiles
+from offerrank.llm.tiles import in_blocks, in_tiles, with_settled
 from offerrank.operators.joins import hot_keys, salted_join
+from offerrank.sources.scratch import discard
 
 BLOCK_PARAGRAPHS = 512
 BLOCK_SHINGLES = 400_000
@@ -39,13 +40,15 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     texts = texts_of(docs, f"{DOC_KEY} AS doc_key")
     buckets = store(_bucketed_passages(texts, rule))
-    hot = hot_keys(buckets, "doc_key")
-    suspects = store(_described(salted_join(texts, _colliding(buckets), "doc_key", hot), rule))
+    hot, colliding = hot_keys(buckets, "doc_key"), _colliding(buckets)
+    discard(buckets)
+    suspects = store(_described(salted_join(texts, colliding, "doc_key", hot), rule))
 
     links = paragraph_links(suspects.where("is_paragraph"), rule.similarity)
     clustered = with_cluster(suspects.drop("buckets", "hashes"), "digest", links)
-    whole = with_first(clustered, "cluster", "doc_id", "kept_in").where(_IS_LATER)
+    whole = _with_first_holder(clustered, "cluster").where(_IS_LATER)
     removals = whole.select("doc_key", "start", "stop", "kept_in").union(_repeated_windows(suspects))
+    discard(suspects)
     spans = store(removals.groupBy("doc_key").agg(F.collect_set(F.struct("start", "stop", "kept_in")).alias("spans")))
     return salted_join(texts, spans, "doc_key", hot, "left").mapInArrow(
         _cut_spans,
@@ -75,12 +78,8 @@ def paragraph_links(paragraphs: DataFrame, similarity: float) -> DataFrame:
     crowded = blocked.where("all_blocks > 1").select("bucket", "digest", "load")
     if crowded.isEmpty():
         return links
-    crowded = with_cluster(crowded, "digest", links)
-    sizes = crowded.groupBy("bucket", "cluster").count()
-    largest = store(sizes.groupBy("bucket").agg(F.expr("max(struct(count, cluster)).cluster AS largest")))
-    marked = store(lookup_join(crowded, largest, "bucket"))
-    tiles = in_tiles(in_blocks(marked, "bucket", "digest", "load", settled="cluster = largest"))
-    return links.union(verified(tiles, "low", "high"))
+    marked = store(with_settled(with_cluster(crowded, "digest", links), "bucket", "cluster"))
+    return links.union(verified(in_tiles(in_blocks(marked, "bucket", "digest", "load", "settled")), "low", "high"))
 
 
 def jaccard_matrix(sets: pa.ListArray) -> np.ndarray:
@@ -120,8 +119,7 @@ def _passage_numbers(passages: pa.RecordBatch) -> np.ndarray:
 def _colliding(passages: DataFrame) -> DataFrame:
     """Per ``doc_key``, the ``passages`` that share a bucket with another document."""
     entries = passages.selectExpr("doc_key", "passage", "explode(buckets) AS bucket")
-    holders = entries.groupBy("bucket").agg(F.expr("min(doc_key) != max(doc_key) AS several"))
-    hits = lookup_join(entries, store(holders.where("several").select("bucket")), "bucket", "left_semi")
+    hits = with_group_values(entries, "bucket", low=F.min("doc_key"), high=F.max("doc_key")).where("low != high")
     return store(hits.groupBy("doc_key").agg(F.collect_set("passage").alias("passages")))
 
 
@@ -148,13 +146,17 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     return store(lookup_join(entries, needed, "bucket", "left_semi"))
 
 
+def _with_first_holder(passages: DataFrame, group: str) -> DataFrame:
+    return with_group_values(passages, group, kept_in=F.min("doc_id"))
+
+
 def _repeated_windows(suspects: DataFrame) -> DataFrame:
     """The windows that an earlier document holds, among the stretches that are not themselves repeats."""
     stretches = suspects.where("NOT is_paragraph").drop("buckets")
-    originals = with_first(stretches, "digest", "doc_id", "kept_in").where(f"NOT ({_IS_LATER})")
+    originals = _with_first_holder(stretches, "digest").where(f"NOT ({_IS_LATER})")
     listed = store(originals.selectExpr("doc_id", "doc_key", "start", "stop - size(hashes) + 1 AS stop", "hashes"))
     windows = listed.selectExpr("doc_id", "doc_key", "start", "stop", "posexplode(hashes) AS (shift, window)")
-    repeated = with_first(windows, "window", "doc_id", "kept_in").where(_IS_LATER)
+    repeated = _with_first_holder(windows, "window").where(_IS_LATER)
     return repeated.selectExpr("doc_key", "start + shift", "stop + shift", "kept_in")
 
 

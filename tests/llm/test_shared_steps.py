@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm import sketches
 from offerrank.llm.components import LINKS, connected_components, joined_roots
-from offerrank.llm.frames import labelled_texts, lookup_join
+from offerrank.llm.frames import labelled_texts, lookup_join, with_group_values
 from offerrank.llm.tiles import in_blocks, in_tiles
 from offerrank.session import session_setting
 from tests.llm.corpus import LABEL_SCHEMA, documents, groups_of, numbered
@@ -37,6 +37,14 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, without_br
     assert loads.sum() == 30_000 and loads.max() < 5_000 and "Broadcast" not in plan_text(joined)
 
 
+def test_group_values_keep_a_third_of_the_rows_out_of_one_task(spark):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = as_pandas(with_group_values(rows, "key", lowest=F.min("id")).withColumn("task", F.spark_partition_id()))
+    assert len(found) == 30_000 and found.lowest.equals(found.groupby("key").id.transform("min"))
+    assert found.task.value_counts().max() < 5_000
+
+
 def test_only_agreed_labels_are_used(spark):
     marks = [(0, 1, 0), (0, 1, 0), (1, 1, 0), (1, 0, 0), (2, None, 0), (3, 7, 0), (None, 1, 0), (4, 0, None)]
     found = labelled_texts(documents(spark, numbered("abcde")), spread_table(spark, marks, LABEL_SCHEMA), "quality")
