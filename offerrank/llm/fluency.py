@@ -9,6 +9,7 @@ from offerrank.functions.values import content_hash, sql_double
 from offerrank.llm import sketches
 from offerrank.llm.frames import DOC_KEY, TEXT, labelled_texts, lookup_join, store, uniform_draw, without_documents
 from offerrank.llm.kneser_ney import KneserNey
+from offerrank.sources.scratch import discard
 
 _KEYS = (f"xxhash64({TEXT}) AS text_key", f"{content_hash(['lang'])} AS lang_key")
 _HAS_WORDS = rf"{TEXT} RLIKE r'[^\x20\x09-\x0D]'"
@@ -46,10 +47,12 @@ class FluencyFilter:
         language of its own, and the copies of a text count once towards a limit.
         """
         is_held_out = f"{uniform_draw(TEXT)} < {sql_double(held_out)}"
-        model = KneserNey.fit(trusted.where(f"NOT {is_held_out}"), order, vocabulary_size)
-        unseen = store(trusted.where(f"{is_held_out} AND {_HAS_WORDS}").selectExpr("text", *_KEYS))
+        texts = store(trusted.selectExpr("text", *_KEYS, f"{is_held_out} AS held_out"))
+        model = KneserNey.fit(texts.where("NOT held_out"), order, vocabulary_size)
+        unseen = texts.where(f"held_out AND {_HAS_WORDS}")
         scored = unseen.drop("text").distinct().join(model.perplexities(unseen), "text_key")
         sketched = store(sketches.sketch(scored, ["lang_key"], "perplexity"))
+        discard(texts)
         limit = f"level * {sql_double(allowance)} AS max_perplexity"
         by_language = sketches.quantiles(sketched, ["lang_key"], level=quantile).where(f"n_values >= {min_documents}")
         general = sketches.quantiles(sketches.merge(sketched, []), [], level=quantile).selectExpr(limit).first()[0]

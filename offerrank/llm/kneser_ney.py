@@ -21,6 +21,7 @@ from offerrank.llm.frames import TEXT, store
 from offerrank.llm.ngrams import BEGIN, UNKNOWN, Vocabulary, fit_vocabulary
 from offerrank.schema import SEED
 from offerrank.session import shuffle_width
+from offerrank.sources.scratch import discard
 
 MIN_SHARDS = 24
 GRAMS_PER_SHARD = 1_000_000
@@ -65,18 +66,18 @@ class KneserNey:
             raise ValueError("The order must be 2 or more, and that many ids must fit into 63 bits")
         texts = trusted.selectExpr(f"{TEXT} AS text")
         vocabulary = fit_vocabulary(texts, vocabulary_size)
-        counts = level = store(_gram_counts(texts, vocabulary, order))
-        discounts = {}
-        for length in range(order, 0, -1):
-            if length < order:
-                shorter = F.expr(f"gram & {2 ** (length * vocabulary.bits) - 1}L AS gram")
-                level = store(level.groupBy(shorter).agg(F.count("*").alias("n")))
-            frequencies = level.agg(*(F.expr(f"count_if(n = {count})") for count in (1, 2, 3, 4))).first()
-            discounts[length] = estimate_discounts(*frequencies)
-        n_shards = max(MIN_SHARDS, math.ceil(counts.count() / GRAMS_PER_SHARD))
-        unigrams = _unigram_probabilities(level.toArrow(), vocabulary.size, discounts[1])
+        counts = {order: store(_gram_counts(texts, vocabulary, order))}
+        for length in range(order - 1, 0, -1):
+            ending = F.expr(f"gram & {2 ** (length * vocabulary.bits) - 1}L AS gram")
+            counts[length] = store(counts[length + 1].groupBy(ending).agg(F.count("*").alias("n")))
+        frequencies = [f"count_if(n = {count})" for count in (1, 2, 3, 4)]
+        discounts = {length: estimate_discounts(*counts[length].selectExpr(frequencies).first()) for length in counts}
+        n_shards = max(MIN_SHARDS, math.ceil(counts[order].count() / GRAMS_PER_SHARD))
+        unigrams = _unigram_probabilities(counts[1].toArrow(), vocabulary.size, discounts[1])
         smoothing = Smoothing(vocabulary, order, discounts, unigrams, _balanced_shards(vocabulary.counts, n_shards))
-        return cls(smoothing, store(_packed_shards(counts, smoothing)))
+        shards = store(_packed_shards(counts[order], smoothing))
+        discard(*counts.values())
+        return cls(smoothing, shards)
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import Utf8, owners, text_slices
 from offerrank.llm.frames import store
+from offerrank.sources.scratch import discard
 
 BEGIN, END, UNKNOWN = range(3)
 RESERVED = 3
@@ -106,6 +107,7 @@ def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     words = store(summed(texts.select("text").mapInArrow(count_words, "entry string, n bigint")))
     common = commonest(words, (size - RESERVED) * 3 // 4)
     shapes = commonest(summed(words.mapInArrow(as_shapes, words.schema)), size - RESERVED - len(common))
+    discard(words)
     entries = pa.concat_tables([common, shapes]).sort_by([("n", "descending"), ("entry", "ascending")])
     counts = np.concatenate([np.ones(RESERVED, np.int64), entries["n"].to_numpy()])
     return Vocabulary(pa.array(entries["entry"].to_pylist(), pa.string()), counts)
