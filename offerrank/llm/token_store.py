@@ -20,7 +20,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from offerrank.llm.chunk_encoder import ChunkEncoder, prepared
 from offerrank.llm.frames import store, texts_of
 from offerrank.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from offerrank.session import task_slots
-from offerrank.sources.files import exists, read_json, write_json
+from offerrank.sources.files import locate, read_json, write_json
 
 SHARD_TEXT_BYTES = 64 * 2**20
 KEYS_PER_INDEX_PART = 500_000
@@ -47,7 +47,7 @@ _GAP_WORTH_READING = 64 * 2**10
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. ``shards`` lists (file, ids held) and ``index_parts`` (file, keys held); empty parts have none."""
+    """A written store. ``shards`` lists (file, ids held) and ``index_parts`` (file, keys held), by number."""
 
     folder: str
     id_type: str
@@ -89,14 +89,16 @@ def write_token_store(
     shard_text_bytes: int = SHARD_TEXT_BYTES,
     keys_per_part: int = KEYS_PER_INDEX_PART,
 ) -> TokenStore:
-    """Encode every row, append ``end_id`` to each and write a store to ``folder``, a new absolute path or URI.
+    """Encode every row, append ``end_id`` to each and write a store to ``folder``, which must be new.
 
     A null or empty text is stored as the end id alone. Rows that share an id are all stored, in the order of their
     texts' digests, as its copies 0, 1, ... Null ids come last and are a key like any other.
     """
     spark = docs.sparkSession
-    if exists(spark, folder):
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
         raise FileExistsError(f"{folder} exists and is left alone; choose a new folder")
+    folder = file_system.makeQualified(location).toString()
     tokenizer = Tokenizer.from_file(tokenizer_path)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
 
@@ -118,7 +120,8 @@ def write_token_store(
 
 
 def open_token_store(spark: SparkSession, folder: str) -> TokenStore:
-    return TokenStore(folder, **read_json(spark, f"{folder}/manifest.json"))
+    file_system, location = locate(spark, folder)
+    return TokenStore(file_system.makeQualified(location).toString(), **read_json(spark, f"{folder}/manifest.json"))
 
 
 def stored_keys(spark: SparkSession, tokens: TokenStore) -> DataFrame:
@@ -133,7 +136,7 @@ def fetch_documents(tokens: TokenStore, keys: DataFrame) -> DataFrame:
     """
     shared = keys.sparkSession.sparkContext.broadcast(asdict(tokens))
 
-    def locate(wanted: pa.Table) -> pa.Table:
+    def look_up_part(wanted: pa.Table) -> pa.Table:
         hashes = wanted["key_hash"].to_numpy(), wanted["fingerprint"].to_numpy()
         stored, records = TokenStore(**shared.value).look_up(wanted["part"][0].as_py(), *hashes)
         places = {name: records[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}
@@ -152,7 +155,9 @@ def fetch_documents(tokens: TokenStore, keys: DataFrame) -> DataFrame:
 
     wanted = keys.selectExpr("BIGINT(doc_id) AS doc_id", "BIGINT(copy) AS copy").distinct()
     parts = _with_key_hashes(wanted, len(tokens.index_parts)).groupBy("part")
-    located = parts.applyInArrow(locate, "doc_id bigint, copy bigint, shard bigint, offset bigint, n_tokens bigint")
+    located = parts.applyInArrow(
+        look_up_part, "doc_id bigint, copy bigint, shard bigint, offset bigint, n_tokens bigint"
+    )
     # One task per shard, because these narrow rows say nothing about the size of what they fetch.
     by_shard = located.repartitionById(len(tokens.shards), F.col("shard").cast("int"))
     return by_shard.sortWithinPartitions("offset").mapInArrow(
@@ -185,7 +190,8 @@ def _write_shards(texts: DataFrame, folder: str, tokenizer: Tokenizer, end_id: i
                 bounds = written + bounds_of(np.diff(ends) + 1)
                 written = bounds[-1]
                 place = {"shard": pa.repeat(shard, len(batch)), "file": pa.repeat(name, len(batch))}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "offset": bounds[:-1], "n_tokens": np.diff(bounds)} | place)
+                extent = {"offset": bounds[:-1], "n_tokens": np.diff(bounds)}
+                yield pa.record_batch({"doc_id": batch["doc_id"]} | extent | place)
 
     return texts.mapInArrow(write_shard, "doc_id bigint, offset bigint, n_tokens bigint, shard bigint, file string")
 
@@ -224,14 +230,21 @@ def _file_list(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
     return [found.get(number, (None, 0)) for number in range(max(count, max(found, default=0) + 1))]
 
 
+def _resolved(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Hadoop spells it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+
+
 def _create(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _resolved(uri)
     file_system.create_dir(path.rpartition("/")[0])
     return file_system.open_output_stream(path)
 
 
 def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _resolved(uri)
     return file_system.open_input_file(path)
 
 
