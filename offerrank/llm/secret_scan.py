@@ -40,7 +40,7 @@ CANDIDATE = "(?<![A-Za-z0-9_])(?:{})".format(
 _CONTEXT = "concat(c.before, ' ', c.after)"
 # What a candidate's surroundings and wording give away, as (where to look, pattern).
 _CLUES = {
-    "key_prefix": ("c.value", f"^(?:{KEY_PREFIXES})"),
+    "key_prefix": ("c.value", f"(?<![A-Za-z0-9])(?:{KEY_PREFIXES})"),
     "placeholder": ("c.value", r"(?i)example|your|change_?me|dummy|redacted|secret|password|xxxx|\*{4}|^[$<{%\[]|\("),
     "hexadecimal": ("c.value", "^[0-9a-fA-F-]+$"),
     "named_credential": ("c.before", rf"""(?i)(?:(?:{CREDENTIAL_NAMES})["']? *[=:]|bearer|://[^\s:/@]+:) *["']?$"""),
@@ -95,9 +95,7 @@ class SecretScanner:
         usable = findings.where("value != '' AND is_secret IS NOT NULL")
         if not (count := usable.count()):
             raise ValueError("A secret scanner needs labelled findings to learn from")
-        sample = usable.where(
-            f"{uniform_draw('value', 'before', 'after', 'path')} < {sql_double(max_findings / count)}"
-        )
+        sample = usable.where(F.expr(uniform_draw("value", "before", "after", "path")) < max_findings / count)
         forest = fit_forest(store(finding_features(sample, dictionary)), FEATURES, trees, depth)
         return cls(list(dictionary), probability_sql(findings.sparkSession, forest, [f"f.{name}" for name in FEATURES]))
 
