@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept and the da
 columns that they were given. The operators in ``offerrank.llm`` say what becomes of null, empty and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from offerrank.llm.jobs import BYTE_VOCABULARY, DOCUMENTS, LABELS
 from offerrank.llm.mixing import Mixture
 from offerrank.llm.simhash import drop_near_duplicates
 from offerrank.llm.starter_findings import starter_scanner
+from offerrank.session import get_session
+from offerrank.sources.scratch import discard, temporary_scratch_tables, write_parquet
 from offerrank.sources.tables import read_table
 
 
@@ -57,5 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the checkpoint folder and read by the next stage."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        given, docs = docs, store(stage(spark, docs, sf_dir))
+        discard(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the Parquet table of token ids")
+    options, spark = parser.parse_args(), get_session()
+    with temporary_scratch_tables(spark):
+        write_parquet(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
