@@ -34,11 +34,9 @@ def write_csv_per_group(rows: DataFrame, path: str, groups: DataFrame) -> None:
     spark, (column,) = rows.sparkSession, groups.columns
     write_csv(rows, path, partition_by=[column])
     header = ",".join(name for name in rows.columns if name != column)
-    folder_name = getattr(
-        spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
-    ).getPartitionPathString
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     for (value,) in groups.distinct().toLocalIterator():
-        if not exists(spark, folder := f"{path}/{folder_name(column, value)}"):
+        if not exists(spark, folder := f"{path}/{naming.getPartitionPathString(column, value)}"):
             write_text(spark, f"{folder}/part-00000.csv", f"{header}\n")
 
 

@@ -30,14 +30,11 @@ class CsvRecords:
         """Read a file or a folder of files by RFC 4180. Empty lines are skipped; a malformed record fails its task."""
         lines = _numbered_lines(spark, path)
         header = _shared_header(lines, path)
-        records = _joined_records(lines, path).where("record <> ''").selectExpr(
-            "record", f"{line_fields('record')} AS found"
-        )
+        records = _joined_records(lines, path).where("record <> ''").withColumn("found", F.expr(line_fields("record")))
         failure = f"raise_error(concat('Not a CSV record of {len(header)} fields: ', left(record, 200)))"
+        checked = f"IF(size(found) = {len(header)}, found, {failure})"
         # The explode makes every record pass the check once, whichever of its fields are used later.
-        return cls(
-            header, records.selectExpr(f"explode(array(IF(size(found) = {len(header)}, found, {failure}))) AS fields")
-        )
+        return cls(header, records.selectExpr(f"explode(array({checked})) AS fields"))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,17 +50,13 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
     so_far = "OVER (PARTITION BY file, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    return materialize(
-        lines.selectExpr(
-            "*", f"sum(odd) {so_far} - odd AS odd_before", f"split = 0 AND count(*) {so_far} = 1 AS is_header"
-        )
-    )
+    counted = lines.selectExpr("*", f"sum(odd) {so_far} - odd AS odd_before")
+    return materialize(counted.selectExpr("*", f"split = 0 AND count(*) {so_far} = 1 AS is_header"))
 
 
 def _shared_header(lines: DataFrame, path: str) -> list[str]:
-    texts = lines.where("is_header").selectExpr(
-        f"left({_without_return('line')}, {MAX_HEADER_CHARS}) AS text"
-    ).distinct()
+    text = f"left({_without_return('line')}, {MAX_HEADER_CHARS}) AS text"
+    texts = lines.where("is_header").selectExpr(text).distinct()
     headers = [row[0] for row in texts.selectExpr(line_fields("text")).head(2)]
     if len(headers) != 1 or headers[0] is None:
         raise ColumnContractError(f"The files of {path} must begin with one well-formed header, but have {headers}")
@@ -71,7 +64,7 @@ def _shared_header(lines: DataFrame, path: str) -> list[str]:
 
 
 def _joined_records(lines: DataFrame, path: str) -> DataFrame:
-    """Every ``record`` after the header. Only those of several lines are shuffled."""
+    """Every ``record`` after the header. Only those of several lines are shuffled again."""
     per_split = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
     splits = SizedTable.of(
         per_split.selectExpr(
@@ -83,15 +76,13 @@ def _joined_records(lines: DataFrame, path: str) -> DataFrame:
     )
     if not splits.rows.where("unclosed").isEmpty():
         raise ValueError(f"A file of {path} has a quote that is never closed")
-    body = splits.join_to(lines.where("NOT is_header"), ["file", "split"]).selectExpr(
-        "*", "odd_earlier + odd_before AS turns"
-    )
+    body = splits.join_to(lines.where("NOT is_header"), ["file", "split"])
+    body = body.withColumn("turns", F.expr("odd_earlier + odd_before"))
     is_whole = "odd = 0 AND turns % 2 = 0"
     in_order = F.expr(r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n') AS line")
     rejoined = body.where(f"NOT ({is_whole})").groupBy("file", F.expr("turns DIV 2")).agg(in_order)
-    return body.where(is_whole).select("line").union(rejoined.select("line")).selectExpr(
-        f"{_without_return('line')} AS record"
-    )
+    records = body.where(is_whole).select("line").union(rejoined.select("line"))
+    return records.selectExpr(f"{_without_return('line')} AS record")
 
 
 def _without_return(line: str) -> str:
