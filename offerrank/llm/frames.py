@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share. None of them leaves the JVM."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ ROW = "_row"
 BROADCAST_ROWS = 200_000
 
 _FIXED_WIDTH_TYPES = {"bigint", "int", "double", "boolean"}
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Once a table is written, the shuffle files that led to it are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text is held several times outside the JVM's heap, and tasks work on less than this at once anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def words_of(text: str) -> str:
@@ -35,8 +42,10 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder and free the shuffle files that led to them."""
-    with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    """Compute ``rows`` into a table in the shared checkpoint folder, sparing disk and memory on the way."""
+    with ExitStack() as settings:
+        for key, value in _WHILE_STORING.items():
+            settings.enter_context(session_setting(rows.sparkSession, key, value))
         return materialize(rows)
 
 
