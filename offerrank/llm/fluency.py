@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash, sql_double
 from offerrank.llm import sketches
 from offerrank.llm.frames import DOC_KEY, TEXT, labelled_texts, lookup_join, store, uniform_draw, without_documents
 from offerrank.llm.kneser_ney import KneserNey
-from offerrank.sources.scratch import discard
+from offerrank.sources.files import read_json, write_json
+from offerrank.sources.scratch import discard, write_parquet
 
 _KEYS = (f"xxhash64({TEXT}) AS text_key", f"{content_hash(['lang'])} AS lang_key")
 _HAS_WORDS = rf"{TEXT} RLIKE r'[^\x20\x09-\x0D]'"
@@ -78,3 +79,13 @@ class FluencyFilter:
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that ``verdicts`` keeps."""
         return without_documents(docs, self.verdicts(docs).where("NOT kept"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.save(spark, folder)
+        write_parquet(self.limits, f"{folder}/limits")
+        write_json(spark, f"{folder}/general_limit.json", {"max_perplexity": self.general_limit})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FluencyFilter":
+        general_limit = read_json(spark, f"{folder}/general_limit.json")["max_perplexity"]
+        return cls(KneserNey.load(spark, folder), spark.read.parquet(f"{folder}/limits"), general_limit)

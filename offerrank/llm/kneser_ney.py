@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
@@ -21,7 +21,8 @@ from offerrank.llm.frames import TEXT, store
 from offerrank.llm.ngrams import BEGIN, UNKNOWN, Vocabulary, fit_vocabulary
 from offerrank.schema import SEED
 from offerrank.session import shuffle_width
-from offerrank.sources.scratch import discard
+from offerrank.sources.files import read_json, write_json
+from offerrank.sources.scratch import discard, write_parquet
 
 MIN_SHARDS = 24
 GRAMS_PER_SHARD = 1_000_000
@@ -79,6 +80,26 @@ class KneserNey:
         discard(*counts.values())
         return cls(smoothing, shards)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        smoothing = self.smoothing
+        write_parquet(self.shards, f"{folder}/shards")
+        small_part = {
+            "entries": smoothing.vocabulary.entries.to_pylist(),
+            "counts": smoothing.vocabulary.counts.tolist(),
+            "discounts": [smoothing.discounts[length].tolist() for length in range(1, smoothing.order + 1)],
+            "unigrams": smoothing.unigrams.tolist(),
+            "shard_of_word": smoothing.shard_of_word.tolist(),
+        }
+        write_json(spark, f"{folder}/smoothing.json", small_part)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
+        saved = read_json(spark, f"{folder}/smoothing.json")
+        vocabulary = Vocabulary(pa.array(saved["entries"], pa.string()), np.array(saved["counts"]))
+        discounts = dict(enumerate(np.array(saved["discounts"]), 1))
+        tables = np.array(saved["unigrams"]), np.array(saved["shard_of_word"], np.int32)
+        return cls(Smoothing(vocabulary, len(discounts), discounts, *tables), spark.read.parquet(f"{folder}/shards"))
+
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included.
 

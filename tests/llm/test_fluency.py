@@ -76,12 +76,13 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, order):
     )
 
 
-def test_each_language_has_its_own_limit(spark):
+def test_each_language_has_its_own_limit_also_after_saving(spark, tmp_path):
     def chant(seed):
         return " ".join(random.Random(seed).choices(["la", "di", "da"], k=100))
 
     trusted = [document(n, prose(n), "en") for n in range(200)] + [document(n, chant(n), None) for n in range(200)]
-    fluency = FluencyFilter.fit(documents(spark, trusted), held_out=0.25, min_documents=20)
+    FluencyFilter.fit(documents(spark, trusted), held_out=0.25, min_documents=20).save(spark, str(tmp_path))
+    fluency = FluencyFilter.load(spark, str(tmp_path))
     kept = [document(1, prose("a"), "en"), document(2, chant("b"), None), *[document(None, prose("c"), "unseen")] * 2]
     rejected = [document(1, prose("d"), None), document(3, prose("e").upper()), document(4, " "), document(None, None)]
     assert_same_rows(fluency.drop_rejected(documents(spark, kept + rejected)), with_extras(kept))
