@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.schema import TABLE_TYPES
 from offerrank.session import get_session, local_table
+from offerrank.sources.scratch import LOCAL_CHECKPOINT_VARIABLE
 
 Rows = DataFrame | pa.Table | Sequence[tuple]
 
 
 def start_test_session() -> SparkSession:
+    os.environ.setdefault(LOCAL_CHECKPOINT_VARIABLE, str(Path(tempfile.gettempdir()) / "offerrank-tests"))
     spark = get_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="offerrank-tests-"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         },

@@ -192,3 +192,12 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("variable", "expected"), [("/own", "/own"), ("", "/warehouse/checkpoints")])
+def test_a_local_session_without_the_setting_uses_the_environment_or_its_warehouse(monkeypatch, variable, expected):
+    monkeypatch.setenv(scratch.LOCAL_CHECKPOINT_VARIABLE, variable)
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/warehouse"})
+    assert scratch.checkpoint_folder(session) == expected
