@@ -44,7 +44,7 @@ def prepared(tokenizer: Tokenizer) -> Tokenizer:
 
 
 class ChunkEncoder:
-    """Encodes texts as a ``prepared`` tokenizer would. The strings of special tokens are ordinary text.
+    """Encodes texts as a ``prepared`` tokenizer would, without adding special tokens.
 
     Texts are cut into chunks only at places where the tokenizer's own pattern splits them too, so the ids of the
     chunks, put end to end, are the ids of the text.
@@ -53,7 +53,6 @@ class ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
         self._known_chunks = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))

@@ -92,7 +92,8 @@ def write_token_store(
     """Encode every row, append ``end_id`` to each and write a store to ``folder``, which must be new.
 
     A null or empty text is stored as the end id alone. Rows that share an id are all stored, in the order of their
-    texts' digests, as its copies 0, 1, ... Null ids come last and are a key like any other.
+    texts' digests, as its copies 0, 1, ... Null ids come last and are a key like any other. A text that spells one of
+    the tokenizer's special tokens gets its id, as with the library's own ``encode``.
     """
     spark = docs.sparkSession
     file_system, location = locate(spark, folder)

@@ -26,7 +26,6 @@ TRICKY_TEXT = st.text(" \n\t\r\x1c\x85\xa0  　.,'sdAΣ1é́中🚗<|-", max
 
 def whole_text_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False)
 
 
