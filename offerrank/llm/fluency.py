@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash, sql_double
 from offerrank.llm import sketches
-from offerrank.llm.frames import DOC_KEY, TEXT, labelled_texts, lookup_join, store, uniform_draw, without_documents
+from offerrank.llm.frames import (
+    DOC_KEY,
+    TEXT,
+    WORD_COUNT,
+    labelled_texts,
+    lookup_join,
+    store,
+    uniform_draw,
+    without_documents,
+)
 from offerrank.llm.kneser_ney import KneserNey
 from offerrank.sources.files import read_json, write_json
 from offerrank.sources.scratch import discard, write_parquet
 
 _KEYS = (f"xxhash64({TEXT}) AS text_key", f"{content_hash(['lang'])} AS lang_key")
 _HAS_WORDS = rf"{TEXT} RLIKE r'[^\x20\x09-\x0D]'"
+# About the standard deviation of one word's log probability.
+WORD_SPREAD = 4.0
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,6 +46,7 @@ class FluencyFilter:
         trusted: DataFrame,
         order: int = 3,
         vocabulary_size: int = 4_096,
+        lexicon_size: int = 2**18,
         held_out: float = 0.1,
         quantile: float = 0.9,
         allowance: float = 2.0,
@@ -49,7 +61,7 @@ class FluencyFilter:
         """
         is_held_out = f"{uniform_draw(TEXT)} < {sql_double(held_out)}"
         texts = store(trusted.selectExpr("text", *_KEYS, f"{is_held_out} AS held_out"))
-        model = KneserNey.fit(texts.where("NOT held_out"), order, vocabulary_size)
+        model = KneserNey.fit(texts.where("NOT held_out"), order, vocabulary_size, lexicon_size)
         unseen = texts.where(f"held_out AND {_HAS_WORDS}")
         scored = unseen.drop("text").distinct().join(model.perplexities(unseen), "text_key")
         sketched = store(sketches.sketch(scored, ["lang_key"], "perplexity"))
@@ -62,17 +74,19 @@ class FluencyFilter:
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``doc_key``, ``lang``, ``perplexity``, ``max_perplexity`` and ``kept``.
 
-        A perplexity on the limit passes. A text without words has none and is rejected. If no trusted text was held
-        out there is no limit, and every text with words is kept.
+        A few rare words can make a short text perplexing by chance, so ``max_perplexity`` is the language's limit
+        widened by one standard error of a mean over that many words. A perplexity on it passes. A text without words
+        has neither and is rejected. If no trusted text was held out there is no limit, and all others are kept.
         """
-        keys = store(docs.selectExpr("doc_id", f"{DOC_KEY} AS doc_key", "lang", f"{_HAS_WORDS} AS has_words", *_KEYS))
+        keys = store(docs.selectExpr("doc_id", f"{DOC_KEY} AS doc_key", "lang", f"{WORD_COUNT} AS n_words", *_KEYS))
+        chance = f"exp(try_divide({sql_double(WORD_SPREAD)}, sqrt(n_words)))"
         limited = store(lookup_join(keys, self.limits, "lang_key", "left"))
         scored = lookup_join(limited, store(self.model.perplexities(docs)), "text_key").selectExpr(
             "doc_id",
             "doc_key",
             "lang",
-            "IF(has_words, perplexity, NULL) AS perplexity",
-            f"coalesce(max_perplexity, {sql_double(self.general_limit)}) AS max_perplexity",
+            "IF(n_words > 0, perplexity, NULL) AS perplexity",
+            f"coalesce(max_perplexity, {sql_double(self.general_limit)}) * {chance} AS max_perplexity",
         )
         return scored.withColumn("kept", F.expr("coalesce(perplexity <= max_perplexity, perplexity IS NOT NULL)"))
 

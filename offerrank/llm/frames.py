@@ -11,6 +11,8 @@ from offerrank.session import session_setting
 from offerrank.sources.scratch import materialize
 
 TEXT = "make_valid_utf8(coalesce(STRING(text), ''))"
+WORD = r"[^\x20\x09-\x0D]+"
+WORD_COUNT = f"regexp_count({TEXT}, r'{WORD}')"
 # Tells apart rows that share a doc_id or have none.
 DOC_KEY = content_hash(["doc_id", "text"])
 ROW = "_row"
@@ -28,7 +30,7 @@ _WHILE_STORING = {
 
 def words_of(text: str) -> str:
     """SQL for the runs of characters between ASCII white space."""
-    return rf"regexp_extract_all({text}, r'[^\x20\x09-\x0D]+', 0)"
+    return f"regexp_extract_all({text}, r'{WORD}', 0)"
 
 
 def uniform_draw(*values: str | int) -> str:

@@ -2,7 +2,7 @@
 
 Counts are sharded by the word before the predicted one. All that an n-gram needs above the unigram level then lies in
 one shard: its count, its context's total, and the continuation counts of every shorter form. Scoring is therefore a
-single join of the corpus's n-grams with the count shards. Only the vocabulary and the unigrams travel with the tasks.
+single join of the corpus's n-grams with the count shards. Only vocabulary, lexicon and unigrams travel with the tasks.
 """
 
 import math
@@ -16,9 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
+from offerrank.llm.arrays import SLICE_BYTES, Utf8, as_lists, bounds_of, run_bounds, text_slices
 from offerrank.llm.frames import TEXT, store
-from offerrank.llm.ngrams import BEGIN, UNKNOWN, Vocabulary, fit_vocabulary
+from offerrank.llm.ngrams import BEGIN, UNKNOWN, Lexicon, Vocabulary, fit_lexicon, fit_vocabulary, word_counts
 from offerrank.schema import SEED
 from offerrank.session import shuffle_width
 from offerrank.sources.files import read_json, write_json
@@ -32,7 +32,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added as integers, so that the order of adding cannot change a result.
 _UNITS_PER_NAT = 2**16
 _LOAD_SAMPLE = 0.02
-_REQUESTS = "lane int, grams binary, counts array<bigint>, text_keys array<bigint>"
+_REQUESTS = "lane int, grams binary, counts array<bigint>, text_keys array<bigint>, word_costs array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -58,15 +58,20 @@ class KneserNey:
     """A fitted model. ``shards`` is a stored table of ``shard``, its packed ``grams`` and their ``counts``."""
 
     smoothing: Smoothing
+    lexicon: Lexicon
     shards: DataFrame
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 4_096) -> "KneserNey":
-        """Count all n-grams of every ``text``. Without any text, all ids are equally likely."""
+    def fit(
+        cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 4_096, lexicon_size: int = 2**18
+    ) -> "KneserNey":
+        """Count all words and n-grams of every ``text``. Without any text, all ids are equally likely."""
         if order < 2 or order * (vocabulary_size - 1).bit_length() > 63:
             raise ValueError("The order must be 2 or more, and that many ids must fit into 63 bits")
         texts = trusted.selectExpr(f"{TEXT} AS text")
-        vocabulary = fit_vocabulary(texts, vocabulary_size)
+        words = store(word_counts(texts))
+        vocabulary, lexicon = fit_vocabulary(words, vocabulary_size), fit_lexicon(words, lexicon_size)
+        discard(words)
         counts = {order: store(_gram_counts(texts, vocabulary, order))}
         for length in range(order - 1, 0, -1):
             ending = F.expr(f"gram & {2 ** (length * vocabulary.bits) - 1}L AS gram")
@@ -78,7 +83,7 @@ class KneserNey:
         smoothing = Smoothing(vocabulary, order, discounts, unigrams, _balanced_shards(vocabulary.counts, n_shards))
         shards = store(_packed_shards(counts[order], smoothing))
         discard(*counts.values())
-        return cls(smoothing, shards)
+        return cls(smoothing, lexicon, shards)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         smoothing = self.smoothing
@@ -89,6 +94,8 @@ class KneserNey:
             "discounts": [smoothing.discounts[length].tolist() for length in range(1, smoothing.order + 1)],
             "unigrams": smoothing.unigrams.tolist(),
             "shard_of_word": smoothing.shard_of_word.tolist(),
+            "words": self.lexicon.words.to_pylist(),
+            "word_counts": self.lexicon.counts.tolist(),
         }
         write_json(spark, f"{folder}/smoothing.json", small_part)
 
@@ -98,12 +105,15 @@ class KneserNey:
         vocabulary = Vocabulary(pa.array(saved["entries"], pa.string()), np.array(saved["counts"]))
         discounts = dict(enumerate(np.array(saved["discounts"]), 1))
         tables = np.array(saved["unigrams"]), np.array(saved["shard_of_word"], np.int32)
-        return cls(Smoothing(vocabulary, len(discounts), discounts, *tables), spark.read.parquet(f"{folder}/shards"))
+        smoothing = Smoothing(vocabulary, len(discounts), discounts, *tables)
+        lexicon = Lexicon(pa.array(saved["words"], pa.string()), np.array(saved["word_counts"], np.int64))
+        return cls(smoothing, lexicon, spark.read.parquet(f"{folder}/shards"))
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included.
 
-        ``UNKNOWN`` stands for many shapes, so its probability is shared among as many as the vocabulary has ids.
+        A word outside the vocabulary gets its share of its shape's probability. ``UNKNOWN`` stands for many shapes,
+        so its probability is shared among as many as the vocabulary has ids.
         """
         smoothing = self.smoothing
         texts = docs.selectExpr(f"{TEXT} AS text").withColumn("text_key", F.xxhash64("text"))
@@ -113,7 +123,7 @@ class KneserNey:
         counts = self.shards.select(lane.alias("lane"), "grams", "counts")
         # Each task gets one shard's counts first and then a stream of the n-grams that ask for them.
         joined = (
-            counts.unionByName(_requests(texts, smoothing, lanes), allowMissingColumns=True)
+            counts.unionByName(_requests(texts, smoothing, self.lexicon, lanes), allowMissingColumns=True)
             .repartitionById(int(lanes[-1]), "lane")
             .sortWithinPartitions(F.col("text_keys").isNotNull())
         )
@@ -121,13 +131,13 @@ class KneserNey:
         def score_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = _Shard(smoothing, np.zeros(0, np.int64), np.zeros(0, np.int64))
             for batch in batches:
-                for data, counts, keys in zip(batch["grams"], batch["counts"], batch["text_keys"], strict=True):
+                for data, counts, keys, word_costs in zip(*batch.drop_columns("lane").columns, strict=True):
                     grams, counts = smoothing.vocabulary.unpack(data.as_py(), smoothing.order), counts.values.to_numpy()
                     if not keys.is_valid:
                         shard = _Shard(smoothing, grams, counts)
                         continue
-                    costs = np.rint(-np.log(shard.probabilities(grams)) * _UNITS_PER_NAT).astype(np.int64)
-                    sums = np.add.reduceat(costs, bounds_of(counts)[:-1])
+                    costs = _costs(shard.probabilities(grams))
+                    sums = np.add.reduceat(costs, bounds_of(counts)[:-1]) + word_costs.values.to_numpy()
                     yield pa.record_batch({"text_key": keys.values, "cost": sums, "tokens": counts})
 
         partial = joined.mapInArrow(score_lane, "text_key bigint, cost bigint, tokens bigint")
@@ -182,10 +192,14 @@ class _Table:
         return self._values[np.where(self._keys[places] == wanted, places, -1)]
 
 
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
+
+
 def _gram_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            grams, _ = vocabulary.grams(batch["text"], order)
+            grams, _ = vocabulary.grams(Utf8.of(batch["text"]).words(), order)
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 
     return texts.mapInArrow(count_batches, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -222,7 +236,7 @@ def _lane_bounds(texts: DataFrame, smoothing: Smoothing) -> np.ndarray:
 
     def load_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            grams, _ = smoothing.vocabulary.grams(batch["text"], smoothing.order)
+            grams, _ = smoothing.vocabulary.grams(Utf8.of(batch["text"]).words(), smoothing.order)
             yield pa.record_batch(list(np.unique(smoothing.shards_of(grams), return_counts=True)), ["shard", "n"])
 
     loads = np.ones(smoothing.n_shards)
@@ -232,28 +246,36 @@ def _lane_bounds(texts: DataFrame, smoothing: Smoothing) -> np.ndarray:
     return bounds_of(np.maximum(1, np.rint(loads / loads.sum() * shuffle_width(texts.sparkSession))).astype(np.int64))
 
 
-def _requests(texts: DataFrame, smoothing: Smoothing, lanes: np.ndarray) -> DataFrame:
-    """Per slice of texts and shard: a ``lane``, the packed ``grams``, and the ``counts`` of them by ``text_keys``."""
+def _requests(texts: DataFrame, smoothing: Smoothing, lexicon: Lexicon, lanes: np.ndarray) -> DataFrame:
+    """Per slice of texts and shard: a ``lane``, the packed ``grams``, and the ``counts`` of them by ``text_keys``.
+
+    What a text's words cost within their shapes needs no shard. It travels in ``word_costs``, with one of the requests.
+    """
+    vocabulary = smoothing.vocabulary
 
     def request_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The partition picks the lane, so a task that runs again sends the same n-grams there in any row order.
         turn = TaskContext.get().partitionId()
         for batch in text_slices(batches, 2 * SLICE_BYTES):
-            grams, text = smoothing.vocabulary.grams(batch["text"], smoothing.order)
+            words = Utf8.of(batch["text"]).words()
+            grams, text = vocabulary.grams(words, smoothing.order)
+            shares = lexicon.shares(words, vocabulary.counts[grams & 2**vocabulary.bits - 1])
+            text_costs = np.add.reduceat(_costs(shares), run_bounds(text)[:-1])
             shards = smoothing.shards_of(grams)
             order = np.argsort(shards.astype(np.min_scalar_type(smoothing.n_shards)), kind="stable")
             grams, text, shards = grams[order], text[order], shards[order]
             by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
             asked, lists = shards[by_shard[:-1]], np.searchsorted(by_text, by_shard)
-            parts = [
-                smoothing.vocabulary.pack(grams[first:stop], smoothing.order) for first, stop in pairwise(by_shard)
-            ]
+            parts = [vocabulary.pack(grams[first:stop], smoothing.order) for first, stop in pairwise(by_shard)]
+            askers, word_costs = text[by_text[:-1]], np.zeros(len(by_text) - 1, np.int64)
+            word_costs[np.unique(askers, return_index=True)[1]] = text_costs
             yield pa.record_batch(
                 {
                     "lane": (lanes[asked] + turn % np.diff(lanes)[asked]).astype(np.int32),
                     "grams": parts,
                     "counts": as_lists(lists, np.diff(by_text)),
-                    "text_keys": as_lists(lists, batch["text_key"].take(text[by_text[:-1]])),
+                    "text_keys": as_lists(lists, batch["text_key"].take(askers)),
+                    "word_costs": as_lists(lists, word_costs),
                 }
             )
 

@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import constant, content_hash, sql_double, sql_text
-from offerrank.llm.frames import DOC_KEY, ROW, TEXT, lookup_join, packed, store, uniform_draw, unpacked, words_of
+from offerrank.llm.frames import (
+    DOC_KEY,
+    ROW,
+    TEXT,
+    WORD_COUNT,
+    lookup_join,
+    packed,
+    store,
+    uniform_draw,
+    unpacked,
+    words_of,
+)
 from offerrank.operators.joins import union_all
 from offerrank.schema import SEED
 
-WORD_COUNT = f"size({words_of(TEXT)})"
-
 _log = logging.getLogger(__name__)
 
 

@@ -2,6 +2,7 @@
 
 A word outside the vocabulary is replaced by its shape, such as "capitalised, six letters, then a comma". A model over
 these classes knows how unusual a strange word looks, where one token for all unknown words would make junk likely.
+The ``Lexicon`` then says how likely the word is among those of its shape, as in a class model (Brown et al., 1992).
 """
 
 import zlib
@@ -14,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.llm.arrays import Utf8, owners, text_slices
-from offerrank.llm.frames import store
-from offerrank.sources.scratch import discard
+from offerrank.llm.arrays import Pieces, Utf8, owners, ranges, run_bounds, text_slices
 
 BEGIN, END, UNKNOWN = range(3)
 RESERVED = 3
 MIN_COUNT = 3
+# Longer words are known only by their shape, which bounds the bytes of a vocabulary and of a lexicon.
+LONGEST_WORD_BYTES = 64
+LONGEST_RUN = 2
 
 _SHAPE_STEPS = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 _SHAPE_SIGNS = 8
@@ -46,12 +48,11 @@ class Vocabulary:
         found = pc.coalesce(pc.index_in(words, self.entries), pc.index_in(word_shapes(words), self.entries))
         return found.fill_null(UNKNOWN - RESERVED).to_numpy().astype(np.int64) + RESERVED
 
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, words: Pieces, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends in each word and in each text's ``END``, and the number of its text.
 
         An n-gram has ``bits`` for each id, the last id lowest. ``BEGIN``, which is 0, fills up before a text's start.
         """
-        words = Utf8.of(texts).words()
         ids = np.insert(self.ids(words.distinct)[words.index], words.bounds[1:], END)
         text = owners(words.bounds + np.arange(len(words.bounds)))
         grams = ids.copy()
@@ -76,6 +77,27 @@ class Vocabulary:
         return [(place * bits + low, min(8, bits - low)) for place in range(order) for low in range(0, bits, 8)]
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The commonest ``words`` and their ``counts``. Any other word counts as seen once."""
+
+    words: pa.StringArray
+    counts: np.ndarray
+
+    def shares(self, words: Pieces, class_counts: np.ndarray) -> np.ndarray:
+        """The probability of each word and each text's ``END`` given its id, which was seen ``class_counts`` times.
+
+        Ids cannot tell one word said over and over from different words of one shape. So after ``LONGEST_RUN`` times
+        in a row, any word counts as seen once.
+        """
+        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
+        seen = np.append(self.counts, 1)[places][words.index]
+        runs = run_bounds(words.index, owners(words.bounds))
+        long = np.flatnonzero(np.diff(runs) > LONGEST_RUN)
+        seen[ranges(runs[long] + LONGEST_RUN, runs[long + 1])] = 1
+        return np.minimum(np.insert(seen, words.bounds[1:], 1) / class_counts, 1)
+
+
 def word_shapes(words: pa.StringArray) -> pa.StringArray:
     """Each word's runs of capitals, other letters and digits as A, a and 0, then a space and its length."""
     shapes = words
@@ -85,29 +107,46 @@ def word_shapes(words: pa.StringArray) -> pa.StringArray:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(shapes, 0, _SHAPE_SIGNS), lengths, " ")
 
 
-def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """At most ``size`` ids: three quarters for the commonest words, the rest for the shapes of the others."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Every word of the texts as ``entry``, with its count ``n``."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Utf8.of(batch["text"]).words()
             yield pa.record_batch({"entry": words.distinct, "n": np.bincount(words.index)})
 
+    return _summed(texts.select("text").mapInArrow(count_words, "entry string, n bigint"))
+
+
+def fit_vocabulary(words: DataFrame, size: int) -> Vocabulary:
+    """At most ``size`` ids from ``word_counts``: three quarters for the commonest words, the rest for other shapes."""
+
     def as_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = batch.filter(pc.invert(pc.is_in(batch["entry"], common["entry"])))
             yield pa.record_batch({"entry": word_shapes(rare["entry"]), "n": rare["n"]})
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("entry").agg(F.sum("n").alias("n"))
-
     def commonest(counts: DataFrame, limit: int) -> pa.Table:
-        return counts.where(f"n >= {MIN_COUNT}").orderBy(F.desc("n"), "entry").limit(limit).toArrow()
+        return _listable(counts).orderBy(F.desc("n"), "entry").limit(limit).toArrow()
 
-    words = store(summed(texts.select("text").mapInArrow(count_words, "entry string, n bigint")))
     common = commonest(words, (size - RESERVED) * 3 // 4)
-    shapes = commonest(summed(words.mapInArrow(as_shapes, words.schema)), size - RESERVED - len(common))
-    discard(words)
+    shapes = commonest(_summed(words.mapInArrow(as_shapes, words.schema)), size - RESERVED - len(common))
     entries = pa.concat_tables([common, shapes]).sort_by([("n", "descending"), ("entry", "ascending")])
     counts = np.concatenate([np.ones(RESERVED, np.int64), entries["n"].to_numpy()])
     return Vocabulary(pa.array(entries["entry"].to_pylist(), pa.string()), counts)
+
+
+def fit_lexicon(words: DataFrame, size: int) -> Lexicon:
+    """The ``word_counts`` from the lowest count on that leaves at most ``size`` words. No task sorts the words."""
+    tallies = _listable(words).groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
+    fitting = tallies["n"].to_numpy()[np.cumsum(tallies["count"].to_numpy()) <= size]
+    listed = _listable(words).where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()
+    return Lexicon(listed["entry"].combine_chunks(), listed["n"].to_numpy())
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entry").agg(F.sum("n").alias("n"))
+
+
+def _listable(counts: DataFrame) -> DataFrame:
+    return counts.where(f"n >= {MIN_COUNT} AND octet_length(entry) <= {LONGEST_WORD_BYTES}")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from offerrank.llm import jobs
 from offerrank.llm.fluency import FluencyFilter
 from offerrank.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate_discounts
-from offerrank.llm.ngrams import BEGIN, END, UNKNOWN, word_shapes
+from offerrank.llm.ngrams import BEGIN, END, MIN_COUNT, UNKNOWN, fit_lexicon, word_counts, word_shapes
 from offerrank.session import session_setting
 from offerrank.sources.tables import read_table
 from tests.llm.corpus import document, documents, numbered, odd_rows, prose, with_extras, words_in
@@ -21,6 +22,8 @@ from tests.support import as_pandas, assert_same_rows
 class TextbookModel:
     def __init__(self, texts, vocabulary, order):
         self.vocabulary, self.order, self.followers, self.discounts = vocabulary, order, defaultdict(dict), {}
+        self.words = Counter(word for text in texts for word in words_in(text))
+        self.ids = Counter(gram[-1] for text in texts for gram in self.grams(text))
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
             self.discounts[length] = estimate_discounts(*map(list(counts.values()).count, (1, 2, 3, 4)))
@@ -41,8 +44,12 @@ class TextbookModel:
         return (own + sum(taken.values()) * lower) / sum(seen.values()) if seen else lower
 
     def perplexity(self, text):
-        grams = self.grams(text)
-        shares = (self.probability(gram) / (self.vocabulary.size if gram[-1] == UNKNOWN else 1) for gram in grams)
+        grams, words = self.grams(text), words_in(text)
+        shares = [self.probability(gram) for gram in grams]
+        for at, (word, (*_, word_id)) in enumerate(zip(words, grams, strict=False)):
+            listed = self.words[word] >= MIN_COUNT and words[max(at - 2, 0) : at] != [word, word]
+            seen = self.words[word] if listed else 1
+            shares.append(1 / self.vocabulary.size if word_id == UNKNOWN else seen / self.ids[word_id])
         return math.exp(-sum(map(math.log, shares)) / len(grams))
 
 
@@ -76,6 +83,22 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, order):
     )
 
 
+@pytest.mark.parametrize(("size", "listed"), [(0, ""), (2, "a"), (3, "abc"), (99, "abc")])
+def test_a_lexicon_keeps_to_its_size_without_breaking_a_tie(spark, size, listed):
+    words = word_counts(documents(spark, numbered(["a a a a a b c d", "b c b c d", f"{'x' * 65} " * 9])))
+    assert sorted(fit_lexicon(words, size).words.to_pylist()) == list(listed)
+
+
+def test_junk_with_the_shapes_of_prose_is_rejected_and_short_prose_is_not(spark):
+    draw = random.Random(3)
+    clean = numbered(prose(f"new {number}", words) for number in range(40) for words in (10, 30, 300))
+    scrambled = "".join(draw.choice(string.ascii_lowercase) if sign.isalpha() else sign for sign in prose("a"))
+    repeating = " ".join(word for word in prose("b", 9).split() for _ in range(15))
+    fluency = FluencyFilter.fit(documents(spark, numbered(map(prose, range(400)))), vocabulary_size=64)
+    kept = fluency.drop_rejected(documents(spark, clean + numbered([scrambled, repeating], 500)))
+    assert_same_rows(kept, with_extras(clean))
+
+
 def test_each_language_has_its_own_limit_also_after_saving(spark, tmp_path):
     def chant(seed):
         return " ".join(random.Random(seed).choices(["la", "di", "da"], k=100))
