@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash
+from offerrank.llm.key_filter import MAX_KEYS, KeyFilter
 from offerrank.operators.joins import hot_keys, salted_join
 from offerrank.session import session_setting
 from offerrank.sources.scratch import materialize
@@ -61,6 +62,18 @@ def lookup_join(rows: DataFrame, details: DataFrame, key: str, how: str = "inner
     return salted_join(rows, details, key, hot_keys(rows, key), how)
 
 
+def sparse_join(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or ``left_anti`` ``lookup_join`` for wide ``rows``, such as texts, of which few have a match.
+
+    If the details are too many to broadcast, a Bloom filter of their keys is, and only rows that pass it are shuffled.
+    """
+    if not BROADCAST_ROWS < details.count() <= MAX_KEYS:
+        return lookup_join(rows, details, key, how)
+    possible, unmatched = KeyFilter.of(details, key).split(rows, key)
+    joined = lookup_join(possible, details, key, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
 def with_group_values(rows: DataFrame, group: str, **aggregates: Column) -> DataFrame:
     """Give each row fixed-width ``aggregates`` of its non-null integer ``group``, in one shuffle.
 
@@ -87,7 +100,7 @@ def unpacked(rows: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``DOC_KEY`` is not a ``doc_key`` of ``unwanted``."""
     keys = store(unwanted.select("doc_key").distinct())
-    return unpacked(lookup_join(packed(docs, doc_key=F.expr(DOC_KEY)), keys, "doc_key", "left_anti"))
+    return unpacked(sparse_join(packed(docs, doc_key=F.expr(DOC_KEY)), keys, "doc_key", "left_anti"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *more: str) -> DataFrame:
@@ -99,4 +112,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *more: str) -
         .agg(F.min("label").alias("lowest"), F.max("label").alias("label"))
         .where("lowest = label")
     )
-    return lookup_join(texts_of(docs, *more), store(agreed.drop("lowest")), "doc_id")
+    return sparse_join(texts_of(docs, *more), store(agreed.drop("lowest")), "doc_id")

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerrank.llm import sketches
+from offerrank.llm import frames, key_filter, sketches
 from offerrank.llm.components import LINKS, connected_components, joined_roots
-from offerrank.llm.frames import labelled_texts, lookup_join, with_group_values
+from offerrank.llm.frames import labelled_texts, lookup_join, sparse_join, with_group_values
+from offerrank.llm.key_filter import KeyFilter
 from offerrank.llm.tiles import in_blocks, in_tiles
 from offerrank.session import session_setting
 from tests.llm.corpus import LABEL_SCHEMA, documents, groups_of, numbered
@@ -37,6 +38,26 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, without_br
     assert loads.sum() == 30_000 and loads.max() < 5_000 and "Broadcast" not in plan_text(joined)
 
 
+def test_a_key_filter_passes_every_key_and_few_others_without_a_shuffle(spark):
+    keys = spark.range(-50_000, 50_000, 20)
+    possible, unmatched = KeyFilter.of(keys, "id").split(spark.range(-50_000, 50_000), "id")
+    assert keys.subtract(possible).isEmpty() and possible.count() < 5_000 + 0.01 * 95_000
+    assert possible.count() + unmatched.count() == 100_000
+    assert "hashpartitioning" not in plan_text(possible.union(unmatched))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+@pytest.mark.parametrize(("n_details", "max_keys"), [(0, 999), (40, 999), (900, 999), (900, 10)])
+def test_a_sparse_join_is_exact_with_an_empty_or_overfull_filter(
+    spark, without_broadcasts, monkeypatch, how, n_details, max_keys
+):
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", 16)
+    monkeypatch.setattr(frames, "MAX_KEYS", max_keys)
+    rows = spark.range(3_000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 1 THEN id END AS key", "id")
+    details = spark.range(n_details).selectExpr("id AS key", "-id AS detail")
+    assert_same_rows(sparse_join(rows, details, "key", how), rows.join(details, "key", how))
+
+
 def test_group_values_keep_a_third_of_the_rows_out_of_one_task(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS key")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
