@@ -14,7 +14,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from offerrank.schema import TABLE_TYPES
 from offerrank.session import get_session, local_table
 from offerrank.sources.scratch import LOCAL_CHECKPOINT_VARIABLE
 
@@ -89,10 +88,8 @@ def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of ``data_dir`` and any named ``results``."""
     with duckdb.connect() as connection:
-        for name in TABLE_TYPES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, table in results.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
