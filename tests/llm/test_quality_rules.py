@@ -7,7 +7,7 @@ from offerrank.llm.quality_rules import drop_rule_breakers, quality_verdicts
 from offerrank.llm.quality_rules_sql import RULE_VERDICTS
 from offerrank.sources.tables import read_table
 from tests.llm.corpus import document, documents, numbered, odd_rows, prose, with_extras, words_in
-from tests.support import as_pandas, as_tuples, assert_same_rows, run_sql
+from tests.support import as_pandas, as_tuples, assert_matches_sql, assert_same_rows
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -59,10 +59,7 @@ def test_tables_without_a_usable_text(spark):
 def test_the_verdicts_equal_those_that_sql_states(spark, medium_dir, tmp_path):
     docs = documents(spark, as_tuples(read_table(spark, medium_dir, jobs.DOCUMENTS)) + odd_rows())
     docs.write.parquet(f"{tmp_path}/{jobs.DOCUMENTS}.parquet")
-    expected = run_sql(medium_dir, RULE_VERDICTS, documents=docs.select("doc_id", "text", "lang", "source").toArrow())
-    verdicts = jobs.quality_rule_verdicts(spark, str(tmp_path))
-    assert verdicts.columns == expected.column_names
-    assert_same_rows(verdicts, expected)
+    assert_matches_sql(jobs.quality_rule_verdicts(spark, str(tmp_path)), str(tmp_path), RULE_VERDICTS)
 
 
 def test_the_stored_documents_are_counted_and_judged_as_labelled(spark, medium_dir):
