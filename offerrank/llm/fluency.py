@@ -45,8 +45,6 @@ class FluencyFilter:
         cls,
         trusted: DataFrame,
         order: int = 3,
-        vocabulary_size: int = 4_096,
-        lexicon_size: int = 2**18,
         held_out: float = 0.1,
         quantile: float = 0.9,
         allowance: float = 2.0,
@@ -60,12 +58,11 @@ class FluencyFilter:
         language of its own, and the copies of a text count once towards a limit.
         """
         is_held_out = f"{uniform_draw(TEXT)} < {sql_double(held_out)}"
-        texts = store(trusted.selectExpr("text", *_KEYS, f"{is_held_out} AS held_out"))
-        model = KneserNey.fit(texts.where("NOT held_out"), order, vocabulary_size, lexicon_size)
-        unseen = texts.where(f"held_out AND {_HAS_WORDS}")
+        model = KneserNey.fit(trusted.where(f"NOT ({is_held_out})"), order)
+        unseen = store(trusted.where(f"{is_held_out} AND {_HAS_WORDS}").selectExpr("text", *_KEYS))
         scored = unseen.drop("text").distinct().join(model.perplexities(unseen), "text_key")
         sketched = store(sketches.sketch(scored, ["lang_key"], "perplexity"))
-        discard(texts)
+        discard(unseen)
         limit = f"level * {sql_double(allowance)} AS max_perplexity"
         by_language = sketches.quantiles(sketched, ["lang_key"], level=quantile).where(f"n_values >= {min_documents}")
         general = sketches.quantiles(sketches.merge(sketched, []), [], level=quantile).selectExpr(limit).first()[0]
@@ -81,7 +78,7 @@ class FluencyFilter:
         keys = store(docs.selectExpr("doc_id", f"{DOC_KEY} AS doc_key", "lang", f"{WORD_COUNT} AS n_words", *_KEYS))
         chance = f"exp(try_divide({sql_double(WORD_SPREAD)}, sqrt(n_words)))"
         limited = store(lookup_join(keys, self.limits, "lang_key", "left"))
-        scored = lookup_join(limited, store(self.model.perplexities(docs)), "text_key").selectExpr(
+        scored = lookup_join(limited, self.model.perplexities(docs), "text_key").selectExpr(
             "doc_id",
             "doc_key",
             "lang",

@@ -1,14 +1,16 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) whose counts stay on the cluster.
 
 Counts are sharded by the word before the predicted one. All that an n-gram needs above the unigram level then lies in
-one shard: its count, its context's total, and the continuation counts of every shorter form. Scoring is therefore a
-single join of the corpus's n-grams with the count shards. Only vocabulary, lexicon and unigrams travel with the tasks.
+one shard: its count, its context's total, and the continuation counts of every shorter form. The lexicon, which has the
+counts of all single words, is sharded with them. Scoring is therefore a join of the corpus's n-grams with the
+shards. Only the discounts and two totals travel with the tasks.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,132 +18,143 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.llm.arrays import SLICE_BYTES, Utf8, as_lists, bounds_of, run_bounds, text_slices
-from offerrank.llm.frames import TEXT, store
-from offerrank.llm.ngrams import BEGIN, UNKNOWN, Lexicon, Vocabulary, fit_lexicon, fit_vocabulary, word_counts
+from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
+from offerrank.llm.frames import TEXT, WORD_COUNT, store
+from offerrank.llm.ngrams import GramCounts, Grams, pack, places_in, unpack
 from offerrank.schema import SEED
-from offerrank.session import shuffle_width
 from offerrank.sources.files import read_json, write_json
 from offerrank.sources.scratch import discard, write_parquet
 
 MIN_SHARDS = 24
 GRAMS_PER_SHARD = 1_000_000
+GRAMS_PER_LANE = 2_000_000
+# Many n-grams are shuffled in several passes, so that only a part of them lies on disk at a time. Each pass takes one
+# group of the shards and, when scoring, one group of the texts. Together the passes cover everything.
+GRAMS_PER_PASS = 16_000_000
+MAX_COUNTING_GROUPS, MAX_SHARD_GROUPS, MAX_TEXT_GROUPS = 3, 2, 4
 # Used for an order whose counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Log probabilities are added as integers, so that the order of adding cannot change a result.
 _UNITS_PER_NAT = 2**16
 _LOAD_SAMPLE = 0.02
-_REQUESTS = "lane int, grams binary, counts array<bigint>, text_keys array<bigint>, word_costs array<bigint>"
+_PACKED = "shard int, data array<binary>"
+_COUNTS, _LEXICON, _REQUEST = range(3)
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The small part of a model. ``discounts[n]`` are those of order ``n`` for counts of 0, 1, 2 and 3 or more."""
+    """The small part of a model. ``discounts[n - 1]`` are those of order ``n`` for counts of 0, 1, 2 and 3 or more.
 
-    vocabulary: Vocabulary
-    order: int
-    discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    shard_of_word: np.ndarray
+    ``even_share`` is what every word, seen or not, gets of the probability that is taken off the unigrams.
+    """
+
+    n_shards: int
+    discounts: list[list[float]]
+    n_bigrams: int
+    even_share: float
 
     @property
-    def n_shards(self) -> int:
-        return int(self.shard_of_word[-1]) + 1
+    def order(self) -> int:
+        return len(self.discounts)
+
+    def taken(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return np.take(self.discounts[length - 1], np.minimum(counts, 3))
 
-    def shards_of(self, grams: np.ndarray) -> np.ndarray:
-        return self.shard_of_word[grams >> self.vocabulary.bits & 2**self.vocabulary.bits - 1]
+    def unigrams(self, continuations: np.ndarray) -> np.ndarray:
+        return (continuations - self.taken(1, continuations)) / max(self.n_bigrams, 1) + self.even_share
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A fitted model. ``shards`` is a stored table of ``shard``, its packed ``grams`` and their ``counts``."""
+    """A fitted model. ``shards`` and ``lexicon`` are stored tables of each ``shard`` and its packed ``data``."""
 
     smoothing: Smoothing
-    lexicon: Lexicon
+    lexicon: DataFrame
     shards: DataFrame
 
     @classmethod
-    def fit(
-        cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 4_096, lexicon_size: int = 2**18
-    ) -> "KneserNey":
-        """Count all words and n-grams of every ``text``. Without any text, all ids are equally likely."""
-        if order < 2 or order * (vocabulary_size - 1).bit_length() > 63:
-            raise ValueError("The order must be 2 or more, and that many ids must fit into 63 bits")
-        texts = trusted.selectExpr(f"{TEXT} AS text")
-        words = store(word_counts(texts))
-        vocabulary, lexicon = fit_vocabulary(words, vocabulary_size), fit_lexicon(words, lexicon_size)
-        discard(words)
-        counts = {order: store(_gram_counts(texts, vocabulary, order))}
-        for length in range(order - 1, 0, -1):
-            ending = F.expr(f"gram & {2 ** (length * vocabulary.bits) - 1}L AS gram")
-            counts[length] = store(counts[length + 1].groupBy(ending).agg(F.count("*").alias("n")))
-        frequencies = [f"count_if(n = {count})" for count in (1, 2, 3, 4)]
-        discounts = {length: estimate_discounts(*counts[length].selectExpr(frequencies).first()) for length in counts}
-        n_shards = max(MIN_SHARDS, math.ceil(counts[order].count() / GRAMS_PER_SHARD))
-        unigrams = _unigram_probabilities(counts[1].toArrow(), vocabulary.size, discounts[1])
-        smoothing = Smoothing(vocabulary, order, discounts, unigrams, _balanced_shards(vocabulary.counts, n_shards))
-        shards = store(_packed_shards(counts[order], smoothing))
-        discard(*counts.values())
-        return cls(smoothing, lexicon, shards)
+    def fit(cls, trusted: DataFrame, order: int = 3) -> "KneserNey":
+        """Count all words and n-grams of every ``text``. Without any text, all words are equally likely."""
+        if order < 2:
+            raise ValueError("The order must be 2 or more")
+        texts = store(_keyed_texts(trusted))
+        n_grams = texts.selectExpr(f"sum({WORD_COUNT} + 1)").first()[0] or 0
+        n_shards = max(MIN_SHARDS, math.ceil(n_grams / GRAMS_PER_SHARD))
+        groups = _shard_groups(n_shards, _passes(n_grams, MAX_COUNTING_GROUPS))
+        shards = reduce(DataFrame.union, [store(_gram_counts(texts, order, group)) for group in groups])
+        discard(texts)
+        lexicon = store(_word_counts(shards))
+        return cls(_fit_smoothing(shards, lexicon, order, n_shards), lexicon, shards)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        smoothing = self.smoothing
         write_parquet(self.shards, f"{folder}/shards")
-        small_part = {
-            "entries": smoothing.vocabulary.entries.to_pylist(),
-            "counts": smoothing.vocabulary.counts.tolist(),
-            "discounts": [smoothing.discounts[length].tolist() for length in range(1, smoothing.order + 1)],
-            "unigrams": smoothing.unigrams.tolist(),
-            "shard_of_word": smoothing.shard_of_word.tolist(),
-            "words": self.lexicon.words.to_pylist(),
-            "word_counts": self.lexicon.counts.tolist(),
-        }
-        write_json(spark, f"{folder}/smoothing.json", small_part)
+        write_parquet(self.lexicon, f"{folder}/lexicon")
+        write_json(spark, f"{folder}/smoothing.json", asdict(self.smoothing))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
-        saved = read_json(spark, f"{folder}/smoothing.json")
-        vocabulary = Vocabulary(pa.array(saved["entries"], pa.string()), np.array(saved["counts"]))
-        discounts = dict(enumerate(np.array(saved["discounts"]), 1))
-        tables = np.array(saved["unigrams"]), np.array(saved["shard_of_word"], np.int32)
-        smoothing = Smoothing(vocabulary, len(discounts), discounts, *tables)
-        lexicon = Lexicon(pa.array(saved["words"], pa.string()), np.array(saved["word_counts"], np.int64))
-        return cls(smoothing, lexicon, spark.read.parquet(f"{folder}/shards"))
+        smoothing = Smoothing(**read_json(spark, f"{folder}/smoothing.json"))
+        return cls(smoothing, spark.read.parquet(f"{folder}/lexicon"), spark.read.parquet(f"{folder}/shards"))
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``text_key``, the xxhash64 of a distinct ``text``, and its ``perplexity`` per token, its end included.
 
-        A word outside the vocabulary gets its share of its shape's probability. ``UNKNOWN`` stands for many shapes,
-        so its probability is shared among as many as the vocabulary has ids.
+        Saying a common word over and over must not make a text likely. So after ``LONGEST_RUN`` times in a row, a
+        word counts as seen once: its probability is divided by its count. The result is already stored.
         """
-        smoothing = self.smoothing
-        texts = docs.selectExpr(f"{TEXT} AS text").withColumn("text_key", F.xxhash64("text"))
-        lanes = _lane_bounds(texts, smoothing)
-        bounds = F.lit(lanes.tolist())
-        lane = F.explode(F.sequence(bounds[F.col("shard")], bounds[F.col("shard") + 1] - 1))
-        counts = self.shards.select(lane.alias("lane"), "grams", "counts")
-        # Each task gets one shard's counts first and then a stream of the n-grams that ask for them.
-        joined = (
-            counts.unionByName(_requests(texts, smoothing, self.lexicon, lanes), allowMissingColumns=True)
-            .repartitionById(int(lanes[-1]), "lane")
-            .sortWithinPartitions(F.col("text_keys").isNotNull())
-        )
+        texts = _keyed_texts(docs)
+        loads = _shard_loads(texts, self.smoothing)
+        groups = _shard_groups(len(loads), _passes(self.smoothing.n_bigrams * self.smoothing.order, MAX_SHARD_GROUPS))
+        n_parts = _passes(loads.sum() / len(groups), MAX_TEXT_GROUPS)
+        lanes = np.ceil(loads / n_parts / GRAMS_PER_LANE).astype(np.int64)
+        parts = (texts.where(f"pmod(text_key, {n_parts}) = {number}") for number in range(n_parts))
+        costs = [store(self._text_costs(part, bounds_of(lanes * group))) for part, group in product(parts, groups)]
+        perplexity = F.expr(f"exp(sum(cost) / sum(tokens) / {_UNITS_PER_NAT}) AS perplexity")
+        found = store(reduce(DataFrame.union, costs).groupBy("text_key").agg(perplexity))
+        discard(*costs)
+        return found
+
+    def _text_costs(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
+        """Per ``text_key``, the ``cost`` and ``tokens`` in the shards ``s`` with tasks ``lanes[s]:lanes[s + 1]``."""
+        smoothing, bounds = self.smoothing, F.lit(lanes.tolist())
+
+        def request_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The partition picks the lane, so a task that runs again sends the same n-grams there in any row order.
+            turn = TaskContext.get().partitionId()
+            for batch in _sharded_grams(batches, smoothing.order, np.diff(lanes) > 0):
+                asked = batch["shard"].to_numpy()
+                yield batch.set_column(0, "lane", pa.array(lanes[asked] + turn % np.diff(lanes)[asked], pa.int32()))
 
         def score_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = _Shard(smoothing, np.zeros(0, np.int64), np.zeros(0, np.int64))
+            counts = shard = None
             for batch in batches:
-                for data, counts, keys, word_costs in zip(*batch.drop_columns("lane").columns, strict=True):
-                    grams, counts = smoothing.vocabulary.unpack(data.as_py(), smoothing.order), counts.values.to_numpy()
-                    if not keys.is_valid:
-                        shard = _Shard(smoothing, grams, counts)
-                        continue
-                    costs = _costs(shard.probabilities(grams))
-                    sums = np.add.reduceat(costs, bounds_of(counts)[:-1]) + word_costs.values.to_numpy()
-                    yield pa.record_batch({"text_key": keys.values, "cost": sums, "tokens": counts})
-
-        partial = joined.mapInArrow(score_lane, "text_key bigint, cost bigint, tokens bigint")
-        return partial.groupBy("text_key").agg(F.expr(f"exp(sum(cost) / sum(tokens) / {_UNITS_PER_NAT}) AS perplexity"))
+                for kind, data, keys, tokens in zip(*batch.columns, strict=True):
+                    if kind.as_py() == _COUNTS:
+                        counts = GramCounts.unpacked(data)
+                    elif kind.as_py() == _LEXICON:
+                        shard = _Shard(smoothing, counts, *unpack(data)[:3])
+                    else:
+                        grams, tokens = Grams.unpacked(data), tokens.values.to_numpy()
+                        factors = shard.factors(grams) if shard else np.full(tokens.sum(), smoothing.even_share)
+                        sums = np.add.reduceat(_costs(factors), bounds_of(tokens)[:-1])
+                        yield pa.record_batch({"text_key": keys.values, "cost": sums, "tokens": tokens})
+
+        requests = texts.mapInArrow(
+            request_batches, "lane int, data array<binary>, text_keys array<bigint>, tokens array<bigint>"
+        )
+        rows = requests.withColumn("kind", F.lit(_REQUEST))
+        first, stop = bounds[F.col("shard")], bounds[F.col("shard") + 1]
+        lane = F.explode(F.sequence(first, stop - 1)).alias("lane")
+        for kind, table in ((_COUNTS, self.shards), (_LEXICON, self.lexicon)):
+            served = table.where(first < stop).select(lane, "data", F.lit(kind).alias("kind"))
+            rows = rows.unionByName(served, allowMissingColumns=True)
+        # Each task gets one shard's counts first and then a stream of the n-grams that ask for them.
+        joined = rows.repartitionById(int(lanes[-1]), "lane").sortWithinPartitions("kind")
+        partial = joined.select("kind", "data", "text_keys", "tokens").mapInArrow(
+            score_lane, "text_key bigint, cost bigint, tokens bigint"
+        )
+        return partial.groupBy("text_key").agg(F.sum("cost").alias("cost"), F.sum("tokens").alias("tokens"))
 
 
 def estimate_discounts(*frequencies: int) -> np.ndarray:
@@ -155,128 +168,153 @@ def estimate_discounts(*frequencies: int) -> np.ndarray:
 
 
 class _Shard:
-    """The probabilities that follow from one shard's sorted n-grams and their counts."""
-
-    def __init__(self, smoothing: Smoothing, grams: np.ndarray, counts: np.ndarray):
-        self._bits, self._unigrams, self._levels = smoothing.vocabulary.bits, smoothing.unigrams, []
-        for length in range(smoothing.order, 1, -1):
-            bounds = run_bounds(grams >> self._bits)
-            firsts, discounts = bounds[:-1], smoothing.discounts[length][np.minimum(counts, 3)]
-            totals = np.add.reduceat(counts, firsts)
-            kept = _Table(grams, (counts - discounts) / np.repeat(totals, np.diff(bounds)), default=0)
-            passed_down = _Table(grams[firsts] >> self._bits, np.add.reduceat(discounts, firsts) / totals, default=1)
-            self._levels.insert(0, (length, kept, passed_down))
-            grams, counts = np.unique(self._ending(grams, length - 1), return_counts=True)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(grams, return_inverse=True)
-        words = self._ending(distinct, 1)
-        found = self._unigrams[words]
-        for length, kept, passed_down in self._levels:
-            ending = self._ending(distinct, length)
-            found = kept[ending] + passed_down[ending >> self._bits] * found
-        return np.where(words == UNKNOWN, found / len(self._unigrams), found)[place]
+    """The probabilities that follow from one shard's counts. The last entry of each array is for what it lacks."""
+
+    def __init__(
+        self, smoothing: Smoothing, counts: GramCounts, ids: np.ndarray, continuations: np.ndarray, seen: np.ndarray
+    ):
+        self._counts, self._levels = counts, []
+        self._unigrams, self._seen = (np.full(len(counts.words) + 1, value) for value in (smoothing.even_share, 1))
+        self._unigrams[ids], self._seen[ids] = smoothing.unigrams(continuations), seen
+        for length, (contexts, grams, n) in enumerate(counts.levels, 2):
+            context, taken = counts.divided(grams)[0], smoothing.taken(length, n)
+            totals = np.bincount(context, n)
+            kept, passed_down = (n - taken) / totals[context], np.bincount(context, taken) / totals
+            self._levels.append((contexts, grams, np.append(kept, 0), np.append(passed_down, 1)))
+
+    def factors(self, asked: Grams) -> np.ndarray:
+        """One factor for each n-gram. Over a whole text, they multiply to its probability.
+
+        A shard does not know the unigram probability of a word that never followed one of its own. But that is then a
+        plain factor of the n-gram's probability. So each n-gram leaves it to the next one, whose shard is the word's
+        own. The first n-gram of a text takes over that of the text's end.
+        """
+        counts = self._counts
+        ids = places_in(counts.words, asked.words)[asked.ids]
+        found, context = self._unigrams[ids[-1]], 0
+        for before, (contexts, grams, kept, passed_down) in zip(ids[-2::-1], self._levels, strict=True):
+            context = places_in(contexts, counts.extended(context, before))
+            found = kept[places_in(grams, counts.extended(context, ids[-1]))] + passed_down[context] * found
+        found *= self._unigrams[ids[-2]] / self._unigrams[ids[-1]]
+        return np.where(asked.repeats, found / self._seen[ids[-1]], found)
+
+
+def _costs(factors: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(factors) * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr(f"{TEXT} AS text").withColumn("text_key", F.xxhash64("text"))
+
+
+def _passes(n_grams: float, most: int) -> int:
+    return min(most, max(1, math.ceil(n_grams / GRAMS_PER_PASS)))
+
+
+def _shard_groups(n_shards: int, n_groups: int) -> list[np.ndarray]:
+    """For each group, which shards are in it."""
+    return [np.arange(n_shards) % n_groups == number for number in range(n_groups)]
+
+
+def _sharded_grams(batches: Iterable[pa.RecordBatch], order: int, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts and ``shard`` of the group: its n-grams as ``data``, and their ``tokens`` by ``text_keys``."""
+    for batch in text_slices(batches, 2 * SLICE_BYTES):
+        grams, text = Grams.of(batch["text"], order)
+        shards = grams.shards(len(group))
+        places = np.flatnonzero(group[shards])
+        if not len(places):
+            continue
+        places = places[np.argsort(shards[places], kind="stable")]
+        text, shards = text[places], shards[places]
+        by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
+        lists = np.searchsorted(by_text, by_shard)
+        yield pa.record_batch(
+            {
+                "shard": shards[by_shard[:-1]].astype(np.int32),
+                "data": [grams.take(places[first:stop]).packed() for first, stop in pairwise(by_shard)],
+                "text_keys": as_lists(lists, batch["text_key"].take(text[by_text[:-1]])),
+                "tokens": as_lists(lists, np.diff(by_text)),
+            }
+        )
 
-    def _ending(self, grams: np.ndarray, length: int) -> np.ndarray:
-        return grams & 2 ** (length * self._bits) - 1
 
+def _gram_counts(texts: DataFrame, order: int, group: np.ndarray) -> DataFrame:
+    def gram_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.select(["shard", "data"]) for batch in _sharded_grams(batches, order, group))
 
-class _Table:
-    """Values by sorted integer keys."""
+    def count_shard(rows: pa.Table) -> pa.Table:
+        counts = GramCounts.of([Grams.unpacked(data) for data in rows["data"]])
+        return pa.table({"shard": rows["shard"][:1], "data": [counts.packed()]})
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.append(values, default)
+    return texts.mapInArrow(gram_batches, _PACKED).groupBy("shard").applyInArrow(count_shard, _PACKED)
 
-    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, wanted)
-        return self._values[np.where(self._keys[places] == wanted, places, -1)]
 
+def _word_counts(shards: DataFrame) -> DataFrame:
+    """Per shard: ids of the words it owns or predicts, their continuations and counts overall, and which it owns."""
 
-def _costs(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, data in _shard_rows(batches):
+            counts = GramCounts.unpacked(data)
+            (own, bigrams, _), (_, grams, n), size = counts.levels[0], counts.levels[-1], len(counts.words)
+            continuations = np.bincount(counts.divided(bigrams)[1], minlength=size)
+            seen = np.bincount(counts.divided(grams)[1], n, size).astype(np.int64)
+            is_own = np.bincount(own, minlength=size).astype(np.int8)
+            ids = np.flatnonzero(continuations + is_own).astype(np.int32)
+            listed = {"word": counts.words[ids], "continuations": continuations[ids], "n": seen[ids]}
+            yield pa.record_batch({"shard": np.full_like(ids, shard), "id": ids, "is_own": is_own[ids], **listed})
 
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        data = pack(*(rows[name].to_numpy() for name in ("id", "continuations", "n", "is_own")))
+        return pa.table({"shard": rows["shard"][:1], "data": [data]})
 
-def _gram_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
-            grams, _ = vocabulary.grams(Utf8.of(batch["text"]).words(), order)
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
+    schema = "shard int, id int, is_own tinyint, word bigint, continuations bigint, n bigint"
+    totals = (f"sum({name}) OVER (PARTITION BY word) AS {name}" for name in ("continuations", "n"))
+    summed = shards.mapInArrow(list_words, schema).selectExpr("shard", "id", "is_own", *totals)
+    return summed.groupBy("shard").applyInArrow(pack_shard, _PACKED)
 
-    return texts.mapInArrow(count_batches, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def _fit_smoothing(shards: DataFrame, lexicon: DataFrame, order: int, n_shards: int) -> Smoothing:
+    """From how many n-grams of each length have a count of 1, 2, 3, 4 and more."""
 
-def _unigram_probabilities(continuations: pa.Table, size: int, discounts: np.ndarray) -> np.ndarray:
-    """Discounted continuation counts, with what is taken off spread evenly over all ids that can be predicted."""
-    counts = np.zeros(size, np.int64)
-    counts[continuations["gram"].to_numpy()] = continuations["n"].to_numpy()
-    kept = (counts - discounts[np.minimum(counts, 3)]) / max(counts.sum(), 1)
-    return np.where(np.arange(size) == BEGIN, 0, kept + (1 - kept.sum()) / (size - 1))
+    def tally(length: int, counts: np.ndarray) -> pa.RecordBatch:
+        grams = np.bincount(np.minimum(counts, 5), minlength=6)
+        return pa.record_batch({"length": np.full(6, length), "n": np.arange(6), "grams": grams})
 
+    def tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data in _shard_rows(batches):
+            _, continuations, _, is_own = unpack(data)
+            yield tally(1, continuations[is_own > 0])
 
-def _balanced_shards(counts: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each id: runs of ids with about equal counts, a very common word on its own."""
-    return np.unique(bounds_of(counts)[:-1] * n_shards // counts.sum(), return_inverse=True)[1].astype(np.int32)
+    def tally_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data in _shard_rows(batches):
+            yield from (tally(length, n) for length, (*_, n) in enumerate(GramCounts.unpacked(data).levels, 2))
 
+    schema, frequencies = "length bigint, n bigint, grams bigint", np.zeros((order, 6), np.int64)
+    tallies = lexicon.mapInArrow(tally_words, schema).union(shards.mapInArrow(tally_grams, schema))
+    for length, n, grams in tallies.groupBy("length", "n").sum("grams").collect():
+        frequencies[length - 1, n] = grams
+    discounts = [estimate_discounts(*row[1:5]).tolist() for row in frequencies]
+    n_words, n_bigrams = frequencies[:2].sum(axis=1).tolist()
+    taken = frequencies[0] @ np.take(discounts[0], np.arange(6), mode="clip") / n_bigrams if n_bigrams else 1
+    return Smoothing(n_shards, discounts, n_bigrams, float(taken / (n_words + 1)))
 
-def _packed_shards(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("gram")
-        grams = smoothing.vocabulary.pack(rows["gram"].to_numpy(), smoothing.order)
-        counts = as_lists(np.array([0, len(rows)]), rows["n"].combine_chunks())
-        return pa.table({"shard": rows["shard"][:1], "grams": [grams], "counts": counts})
 
-    bits = smoothing.vocabulary.bits
-    table = F.split(F.lit(",".join(map(str, smoothing.shard_of_word))), ",").cast("array<int>")
-    sharded = counts.withColumn("shard", table[F.expr(f"INT(shiftright(gram, {bits}) & {2**bits - 1})")])
-    return sharded.groupBy("shard").applyInArrow(pack_shard, "shard int, grams binary, counts array<bigint>")
+def _shard_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.ListScalar]]:
+    for batch in batches:
+        yield from zip(batch["shard"].to_pylist(), batch["data"], strict=True)
 
 
-def _lane_bounds(texts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """Give each shard as many tasks, its lanes, as its share of a sample's n-grams asks for. This only balances."""
+def _shard_loads(texts: DataFrame, smoothing: Smoothing) -> np.ndarray:
+    """About how many n-grams will ask for each shard, judging by a sample. This only balances."""
 
     def load_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            grams, _ = smoothing.vocabulary.grams(Utf8.of(batch["text"]).words(), smoothing.order)
-            yield pa.record_batch(list(np.unique(smoothing.shards_of(grams), return_counts=True)), ["shard", "n"])
+            loads = np.bincount(Grams.of(batch["text"], smoothing.order)[0].shards(smoothing.n_shards))
+            yield pa.record_batch({"shard": np.arange(len(loads)), "n": loads})
 
     loads = np.ones(smoothing.n_shards)
-    sampled = texts.sample(_LOAD_SAMPLE, SEED).mapInArrow(load_batches, "shard int, n bigint")
+    sampled = texts.sample(_LOAD_SAMPLE, SEED).mapInArrow(load_batches, "shard bigint, n bigint")
     for shard, load in sampled.groupBy("shard").sum("n").collect():
-        loads[shard] += load
-    return bounds_of(np.maximum(1, np.rint(loads / loads.sum() * shuffle_width(texts.sparkSession))).astype(np.int64))
-
-
-def _requests(texts: DataFrame, smoothing: Smoothing, lexicon: Lexicon, lanes: np.ndarray) -> DataFrame:
-    """Per slice of texts and shard: a ``lane``, the packed ``grams``, and the ``counts`` of them by ``text_keys``.
-
-    What a text's words cost within their shapes needs no shard. It travels in ``word_costs``, with one of the requests.
-    """
-    vocabulary = smoothing.vocabulary
-
-    def request_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The partition picks the lane, so a task that runs again sends the same n-grams there in any row order.
-        turn = TaskContext.get().partitionId()
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
-            words = Utf8.of(batch["text"]).words()
-            grams, text = vocabulary.grams(words, smoothing.order)
-            shares = lexicon.shares(words, vocabulary.counts[grams & 2**vocabulary.bits - 1])
-            text_costs = np.add.reduceat(_costs(shares), run_bounds(text)[:-1])
-            shards = smoothing.shards_of(grams)
-            order = np.argsort(shards.astype(np.min_scalar_type(smoothing.n_shards)), kind="stable")
-            grams, text, shards = grams[order], text[order], shards[order]
-            by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
-            asked, lists = shards[by_shard[:-1]], np.searchsorted(by_text, by_shard)
-            parts = [vocabulary.pack(grams[first:stop], smoothing.order) for first, stop in pairwise(by_shard)]
-            askers, word_costs = text[by_text[:-1]], np.zeros(len(by_text) - 1, np.int64)
-            word_costs[np.unique(askers, return_index=True)[1]] = text_costs
-            yield pa.record_batch(
-                {
-                    "lane": (lanes[asked] + turn % np.diff(lanes)[asked]).astype(np.int32),
-                    "grams": parts,
-                    "counts": as_lists(lists, np.diff(by_text)),
-                    "text_keys": as_lists(lists, batch["text_key"].take(askers)),
-                    "word_costs": as_lists(lists, word_costs),
-                }
-            )
-
-    return texts.mapInArrow(request_batches, _REQUESTS)
+        loads[shard] += load / _LOAD_SAMPLE
+    return loads

@@ -1,152 +1,136 @@
-"""Words as ids of a bounded vocabulary, and n-grams of them as integers.
+"""The n-grams of texts and their counts, as arrays. Every word, however rare, is known by its own 64-bit hash."""
 
-A word outside the vocabulary is replaced by its shape, such as "capitalised, six letters, then a comma". A model over
-these classes knows how unusual a strange word looks, where one token for all unknown words would make junk likely.
-The ``Lexicon`` then says how likely the word is among those of its shape, as in a class model (Brown et al., 1992).
-"""
-
-import zlib
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from offerrank.llm.arrays import Pieces, Utf8, owners, ranges, run_bounds, text_slices
+from offerrank.llm.arrays import Utf8, bounds_of, owners, ranges, run_bounds
 
-BEGIN, END, UNKNOWN = range(3)
-RESERVED = 3
-MIN_COUNT = 3
-# Longer words are known only by their shape, which bounds the bytes of a vocabulary and of a lexicon.
-LONGEST_WORD_BYTES = 64
+# The hash that fills up before a text's start, and that is predicted after its last word.
+BOUNDARY = 0
 LONGEST_RUN = 2
 
-_SHAPE_STEPS = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
-_SHAPE_SIGNS = 8
-_LONGEST_LENGTH = 16
+_HEADER = "<qB"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Words and shapes with ids from ``RESERVED``, commonest first, and how often each id was seen."""
-
-    entries: pa.StringArray
-    counts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return RESERVED + len(self.entries)
-
-    @property
-    def bits(self) -> int:
-        return (self.size - 1).bit_length()
-
-    def ids(self, words: pa.StringArray) -> np.ndarray:
-        found = pc.coalesce(pc.index_in(words, self.entries), pc.index_in(word_shapes(words), self.entries))
-        return found.fill_null(UNKNOWN - RESERVED).to_numpy().astype(np.int64) + RESERVED
-
-    def grams(self, words: Pieces, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends in each word and in each text's ``END``, and the number of its text.
-
-        An n-gram has ``bits`` for each id, the last id lowest. ``BEGIN``, which is 0, fills up before a text's start.
-        """
-        ids = np.insert(self.ids(words.distinct)[words.index], words.bounds[1:], END)
+class Grams:
+    """One n-gram in each column of ``ids``, the predicted word last. An id is a place in the hashes ``words``.
+
+    ``repeats`` is 1 where the predicted word has just been said ``LONGEST_RUN`` times in a row.
+    """
+
+    words: np.ndarray
+    ids: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, order: int) -> tuple["Grams", np.ndarray]:
+        """The n-gram that ends in each word and in each text's end, and the number of its text."""
+        words = Utf8.of(texts).words()
+        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+        last = np.insert(words.index + 1, words.bounds[1:], 0)
         text = owners(words.bounds + np.arange(len(words.bounds)))
-        grams = ids.copy()
+        ids = np.zeros((order, len(last)), np.int32)
+        ids[-1] = last
         for back in range(1, order):
-            grams[back:] |= np.where(text[back:] == text[:-back], ids[:-back], BEGIN) << back * self.bits
-        return grams, text
-
-    def pack(self, grams: np.ndarray, order: int) -> bytes:
-        """N-grams in little more than their entropy: each byte of each position gets a Huffman code of its own."""
-        coder, parts = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY), []
-        for shift, width in self._byte_fields(order):
-            parts += [coder.compress((grams >> shift & 2**width - 1).astype(np.uint8)), coder.flush(zlib.Z_BLOCK)]
-        return b"".join([*parts, coder.flush()])
-
-    def unpack(self, data: bytes, order: int) -> np.ndarray:
-        fields = self._byte_fields(order)
-        planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(len(fields), -1)
-        return sum(plane.astype(np.int64) << shift for plane, (shift, _) in zip(planes, fields, strict=True))
-
-    def _byte_fields(self, order: int) -> list[tuple[int, int]]:
-        bits = self.bits
-        return [(place * bits + low, min(8, bits - low)) for place in range(order) for low in range(0, bits, 8)]
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The commonest ``words`` and their ``counts``. Any other word counts as seen once."""
-
-    words: pa.StringArray
-    counts: np.ndarray
-
-    def shares(self, words: Pieces, class_counts: np.ndarray) -> np.ndarray:
-        """The probability of each word and each text's ``END`` given its id, which was seen ``class_counts`` times.
-
-        Ids cannot tell one word said over and over from different words of one shape. So after ``LONGEST_RUN`` times
-        in a row, any word counts as seen once.
-        """
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        seen = np.append(self.counts, 1)[places][words.index]
-        runs = run_bounds(words.index, owners(words.bounds))
+            ids[-1 - back, back:] = np.where(text[back:] == text[:-back], last[:-back], 0)
+        runs, repeats = run_bounds(last, text), np.zeros(len(last), np.int8)
         long = np.flatnonzero(np.diff(runs) > LONGEST_RUN)
-        seen[ranges(runs[long] + LONGEST_RUN, runs[long + 1])] = 1
-        return np.minimum(np.insert(seen, words.bounds[1:], 1) / class_counts, 1)
-
-
-def word_shapes(words: pa.StringArray) -> pa.StringArray:
-    """Each word's runs of capitals, other letters and digits as A, a and 0, then a space and its length."""
-    shapes = words
-    for pattern, sign in _SHAPE_STEPS:
-        shapes = pc.replace_substring_regex(shapes, pattern, sign)
-    lengths = pc.min_element_wise(pc.utf8_length(words), _LONGEST_LENGTH).cast(pa.string())
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(shapes, 0, _SHAPE_SIGNS), lengths, " ")
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Every word of the texts as ``entry``, with its count ``n``."""
-
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Utf8.of(batch["text"]).words()
-            yield pa.record_batch({"entry": words.distinct, "n": np.bincount(words.index)})
+        repeats[ranges(runs[long] + LONGEST_RUN, runs[long + 1])] = 1
+        return cls(np.insert(hashes, 0, BOUNDARY), ids, repeats), text
 
-    return _summed(texts.select("text").mapInArrow(count_words, "entry string, n bigint"))
+    def shards(self, n_shards: int) -> np.ndarray:
+        """The shard of each n-gram, which is that of the word before the predicted one."""
+        return (self.words % n_shards).astype(np.min_scalar_type(n_shards))[self.ids[-2]]
 
+    def take(self, places: np.ndarray) -> "Grams":
+        """Some of the n-grams, with only the words that they use."""
+        coded = pa.array(self.ids.take(places, axis=1).ravel()).dictionary_encode()
+        ids = coded.indices.to_numpy().reshape(len(self.ids), -1)
+        return Grams(self.words[coded.dictionary.to_numpy()], ids, self.repeats[places])
 
-def fit_vocabulary(words: DataFrame, size: int) -> Vocabulary:
-    """At most ``size`` ids from ``word_counts``: three quarters for the commonest words, the rest for other shapes."""
+    def packed(self) -> list[bytes]:
+        return pack(self.words, self.repeats, *self.ids)
 
-    def as_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = batch.filter(pc.invert(pc.is_in(batch["entry"], common["entry"])))
-            yield pa.record_batch({"entry": word_shapes(rare["entry"]), "n": rare["n"]})
+    @classmethod
+    def unpacked(cls, data: pa.ListScalar) -> "Grams":
+        words, repeats, *ids = unpack(data)
+        return cls(words, np.stack(ids), repeats)
 
-    def commonest(counts: DataFrame, limit: int) -> pa.Table:
-        return _listable(counts).orderBy(F.desc("n"), "entry").limit(limit).toArrow()
 
-    common = commonest(words, (size - RESERVED) * 3 // 4)
-    shapes = commonest(_summed(words.mapInArrow(as_shapes, words.schema)), size - RESERVED - len(common))
-    entries = pa.concat_tables([common, shapes]).sort_by([("n", "descending"), ("entry", "ascending")])
-    counts = np.concatenate([np.ones(RESERVED, np.int64), entries["n"].to_numpy()])
-    return Vocabulary(pa.array(entries["entry"].to_pylist(), pa.string()), counts)
-
-
-def fit_lexicon(words: DataFrame, size: int) -> Lexicon:
-    """The ``word_counts`` from the lowest count on that leaves at most ``size`` words. No task sorts the words."""
-    tallies = _listable(words).groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-    fitting = tallies["n"].to_numpy()[np.cumsum(tallies["count"].to_numpy()) <= size]
-    listed = _listable(words).where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()
-    return Lexicon(listed["entry"].combine_chunks(), listed["n"].to_numpy())
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("entry").agg(F.sum("n").alias("n"))
-
-
-def _listable(counts: DataFrame) -> DataFrame:
-    return counts.where(f"n >= {MIN_COUNT} AND octet_length(entry) <= {LONGEST_WORD_BYTES}")
+@dataclass(frozen=True)
+class GramCounts:
+    """Sorted hashes of ``words``, and for each length from 2 its sorted contexts, sorted n-grams and their counts.
+
+    A context is the place of the next shorter one, ``extended`` by the word before. An n-gram is the place of its
+    context, extended by the predicted word. Below the full length, a count is the number of different words before.
+    """
+
+    words: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, parts: Sequence[Grams]) -> "GramCounts":
+        words, places = np.unique(np.concatenate([part.words for part in parts]), return_inverse=True)
+        by_part = np.split(places.astype(np.int32), bounds_of([len(part.words) for part in parts])[1:-1])
+        ids = np.hstack([own[part.ids] for own, part in zip(by_part, parts, strict=True)])
+        counted, context, shorter = cls(words, []), np.zeros(ids.shape[1], np.int64), None
+        for before in ids[-2::-1]:
+            contexts, context = np.unique(counted.extended(context, before), return_inverse=True)
+            grams, gram = np.unique(counted.extended(context, ids[-1]), return_inverse=True)
+            if shorter is not None:
+                endings = np.empty(len(grams), np.int64)
+                endings[gram] = shorter
+                counted.levels[-1] = (*counted.levels[-1][:2], np.bincount(endings))
+            counted.levels.append((contexts, grams, np.bincount(gram)))
+            shorter = gram
+        return counted
+
+    def extended(self, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """One integer for each place and id. The id after the last word's stands for all other words."""
+        return places * (len(self.words) + 1) + ids
+
+    def divided(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and ids that were ``extended`` to these keys."""
+        return np.divmod(keys, len(self.words) + 1)
+
+    def packed(self) -> list[bytes]:
+        arrays = [self.words]
+        for contexts, grams, counts in self.levels:
+            arrays += [np.diff(contexts, prepend=0), np.diff(grams, prepend=0), counts]
+        return pack(*arrays)
+
+    @classmethod
+    def unpacked(cls, data: pa.ListScalar) -> "GramCounts":
+        words, *rest = unpack(data)
+        return cls(words, list(zip(map(np.cumsum, rest[::3]), map(np.cumsum, rest[1::3]), rest[2::3], strict=True)))
+
+
+def pack(*arrays: np.ndarray) -> list[bytes]:
+    """Arrays of signed integers, compressed. Bytes of equal significance go together, as they are most alike."""
+    return [
+        struct.pack(_HEADER, len(values), values.itemsize)
+        + pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.copy().ravel(), "zstd", asbytes=True)
+        for values in arrays
+    ]
+
+
+def unpack(data: pa.ListScalar) -> list[np.ndarray]:
+    arrays = []
+    for part in data.as_py():
+        size, width = struct.unpack_from(_HEADER, part)
+        planes = np.frombuffer(pa.decompress(part[struct.calcsize(_HEADER) :], size * width, "zstd"), np.uint8)
+        arrays.append(planes.reshape(width, size).T.copy().view(f"i{width}").ravel())
+    return arrays
+
+
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among the sorted, non-empty ``keys``; the place after the last if it is not."""
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, len(keys))

@@ -5,25 +5,25 @@ import random
 import string
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offerrank.llm import jobs
+from offerrank.llm import jobs, kneser_ney
 from offerrank.llm.fluency import FluencyFilter
 from offerrank.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate_discounts
-from offerrank.llm.ngrams import BEGIN, END, MIN_COUNT, UNKNOWN, fit_lexicon, word_counts, word_shapes
 from offerrank.session import session_setting
 from offerrank.sources.tables import read_table
 from tests.llm.corpus import document, documents, numbered, odd_rows, prose, with_extras, words_in
 from tests.support import as_pandas, assert_same_rows
 
+BEGIN, END, UNKNOWN = "<text begins>", "<text ends>", "<unseen word>"
+
 
 class TextbookModel:
-    def __init__(self, texts, vocabulary, order):
-        self.vocabulary, self.order, self.followers, self.discounts = vocabulary, order, defaultdict(dict), {}
+    def __init__(self, texts, order):
+        self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         self.words = Counter(word for text in texts for word in words_in(text))
-        self.ids = Counter(gram[-1] for text in texts for gram in self.grams(text))
+        self.vocabulary = [*self.words, END, UNKNOWN]
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
             self.discounts[length] = estimate_discounts(*map(list(counts.values()).count, (1, 2, 3, 4)))
@@ -32,12 +32,12 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        ids = [*[BEGIN] * (self.order - 1), *self.vocabulary.ids(pa.array(words_in(text), pa.string())), END]
+        ids = [*[BEGIN] * (self.order - 1), *words_in(text), END]
         return [tuple(ids[at : at + self.order]) for at in range(len(ids) - self.order + 1)]
 
     def probability(self, gram):
         if not gram:
-            return 1 / (self.vocabulary.size - 1)
+            return 1 / len(self.vocabulary)
         seen, lower = self.followers[gram[:-1]], self.probability(gram[1:])
         taken = {word: self.discounts[len(gram)][min(count, 3)] for word, count in seen.items()}
         own = seen.get(gram[-1], 0) - taken.get(gram[-1], 0)
@@ -46,47 +46,51 @@ class TextbookModel:
     def perplexity(self, text):
         grams, words = self.grams(text), words_in(text)
         shares = [self.probability(gram) for gram in grams]
-        for at, (word, (*_, word_id)) in enumerate(zip(words, grams, strict=False)):
-            listed = self.words[word] >= MIN_COUNT and words[max(at - 2, 0) : at] != [word, word]
-            seen = self.words[word] if listed else 1
-            shares.append(1 / self.vocabulary.size if word_id == UNKNOWN else seen / self.ids[word_id])
+        for at, word in enumerate(words):
+            if words[max(at - 2, 0) : at] == [word, word]:
+                shares.append(1 / max(self.words[word], 1))
         return math.exp(-sum(map(math.log, shares)) / len(grams))
 
 
+def perplexities_of(spark, model, texts):
+    docs = documents(spark, numbered(texts))
+    keys = docs.select("text", F.xxhash64("text").alias("text_key")).distinct()
+    return dict(model.perplexities(docs).join(keys, "text_key").select("text", "perplexity").collect())
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert list(estimate_discounts(100, 50, 30, 20)) == pytest.approx([0, 0.5, 1.1, 3 - 4 / 3])
     assert tuple(estimate_discounts(5, 0, 1, 1)[1:]) == tuple(estimate_discounts(9, 1, 9, 1)[1:]) == FALLBACK_DISCOUNTS
 
 
-def test_shapes_keep_case_signs_and_length():
-    assert word_shapes(pa.array(["Élan,", "WOW!!", "x86", "a" * 99])).to_pylist() == ["Aa, 5", "A!! 5", "a0 3", "a 16"]
-
-
 @pytest.mark.parametrize("order", [2, 3, 5])
 def test_sharded_perplexities_equal_the_textbook_recursion(spark, order):
     trusted = [prose(number, 100) for number in range(60)] + [None, "", prose(0, 100)]
     texts = [prose("new", 300), trusted[0], "", "one", "WOW!! ### 傷🚗 " * 9, "bababa " * 400]
     texts += [f"{number} bababa bababa bababa" for number in range(200)]
-    model = KneserNey.fit(documents(spark, numbered(trusted)), order, vocabulary_size=300)
-    textbook = TextbookModel(trusted, model.smoothing.vocabulary, order)
+    model = KneserNey.fit(documents(spark, numbered(trusted)), order)
+    textbook = TextbookModel(trusted, order)
     for gram in textbook.grams(texts[0])[:4]:
-        assert sum(
-            textbook.probability((*gram[:-1], word)) for word in range(1, textbook.vocabulary.size)
-        ) == pytest.approx(1)
-    docs = documents(spark, numbered(texts * 2))
+        assert sum(textbook.probability((*gram[:-1], word)) for word in textbook.vocabulary) == pytest.approx(1)
     with session_setting(spark, "spark.sql.shuffle.partitions", "16"):
-        found = model.perplexities(docs).join(
-            docs.select("text", F.xxhash64("text").alias("text_key")).distinct(), "text_key"
-        )
-    assert dict(found.select("text", "perplexity").collect()) == pytest.approx(
-        {t: textbook.perplexity(t) for t in texts}, rel=1e-5
-    )
+        found = perplexities_of(spark, model, texts * 2)
+    assert found == pytest.approx({t: textbook.perplexity(t) for t in texts}, rel=1e-5)
+
+
+def test_passes_lanes_and_shards_without_counts_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_PASS", 4)
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_LANE", 200)
+    trusted, texts = [prose(0, 12)], [prose(number, 12) for number in range(800)]
+    found = perplexities_of(spark, KneserNey.fit(documents(spark, numbered(trusted))), texts)
+    assert found == pytest.approx({t: TextbookModel(trusted, 3).perplexity(t) for t in texts}, rel=1e-5)
 
 
-@pytest.mark.parametrize(("size", "listed"), [(0, ""), (2, "a"), (3, "abc"), (99, "abc")])
-def test_a_lexicon_keeps_to_its_size_without_breaking_a_tie(spark, size, listed):
-    words = word_counts(documents(spark, numbered(["a a a a a b c d", "b c b c d", f"{'x' * 65} " * 9])))
-    assert sorted(fit_lexicon(words, size).words.to_pylist()) == list(listed)
+def test_the_order_of_rare_words_of_one_shape_matters(spark):
+    common = " ".join(f"a{number:04}" for number in range(5_000))
+    seen, swapped = "z0001 z0002 z0003", "z0003 z0002 z0001"
+    model = KneserNey.fit(documents(spark, numbered([common] * 4 + [seen] * 3)))
+    found = perplexities_of(spark, model, [seen, swapped])
+    assert found[swapped] > 100 * found[seen]
 
 
 def test_junk_with_the_shapes_of_prose_is_rejected_and_short_prose_is_not(spark):
@@ -94,7 +98,7 @@ def test_junk_with_the_shapes_of_prose_is_rejected_and_short_prose_is_not(spark)
     clean = numbered(prose(f"new {number}", words) for number in range(40) for words in (10, 30, 300))
     scrambled = "".join(draw.choice(string.ascii_lowercase) if sign.isalpha() else sign for sign in prose("a"))
     repeating = " ".join(word for word in prose("b", 9).split() for _ in range(15))
-    fluency = FluencyFilter.fit(documents(spark, numbered(map(prose, range(400)))), vocabulary_size=64)
+    fluency = FluencyFilter.fit(documents(spark, numbered(map(prose, range(400)))))
     kept = fluency.drop_rejected(documents(spark, clean + numbered([scrambled, repeating], 500)))
     assert_same_rows(kept, with_extras(clean))
 
