@@ -93,6 +93,16 @@ def test_the_order_of_rare_words_of_one_shape_matters(spark):
     assert found[swapped] > 100 * found[seen]
 
 
+def test_every_word_of_a_large_lexicon_keeps_its_own_count(spark):
+    words = [f"w{number:06}" for number in range(270_000)]
+    trusted = [" ".join(words)] * 3 + [f"{word} w800000" for word in words[:3]]
+    seen, never = "unseen w800000 unseen", "unseen w900000 unseen"
+    found = perplexities_of(spark, KneserNey.fit(documents(spark, numbered(trusted))), [seen, never])
+    assert found[seen] < found[never]
+    textbook = TextbookModel(trusted, 3)
+    assert found == pytest.approx({text: textbook.perplexity(text) for text in found}, rel=1e-5)
+
+
 def test_junk_with_the_shapes_of_prose_is_rejected_and_short_prose_is_not(spark):
     draw = random.Random(3)
     clean = numbered(prose(f"new {number}", words) for number in range(40) for words in (10, 30, 300))
