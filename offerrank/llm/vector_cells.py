@@ -1,7 +1,7 @@
-"""Place vectors in the cells of a spherical k-means, so that close ones share a cell and no cell is large.
+"""Place vectors in the cells of a spherical k-means, so that close ones share a cell.
 
-The first centres are fitted on a bounded sample and broadcast. A cell that is still crowded gets centres of its own,
-fitted in a task, so the number of cells keeps growing with the data.
+The centres are fitted on a bounded sample and broadcast. A crowded cell stays whole, as dividing it would part some
+close pairs; ``tiles`` spreads its comparisons over tasks.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import sql_double
 from offerrank.llm.arrays import as_lists
-from offerrank.llm.frames import lookup_join, store, uniform_draw
+from offerrank.llm.frames import store, uniform_draw
 
 KMEANS_PASSES = 6
 SAMPLES_PER_CELL = 8
@@ -28,13 +28,9 @@ _CORE_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class CellPlan:
-    """Each vector joins ``probes`` cells, and a cell of more than ``max_vectors`` is divided in the same way.
-
-    Every k-means is fitted on a sample of about ``sample_values`` vector components at most.
-    """
+    """Each vector joins ``probes`` cells, fitted on a sample of about ``sample_values`` vector components at most."""
 
     probes: int = 4
-    max_vectors: int = 16_384
     sample_values: int = 2**23
 
 
@@ -59,7 +55,7 @@ def with_cells(distinct: DataFrame, threshold: float, plan: CellPlan) -> DataFra
 
     embedding = distinct.schema["embedding"].dataType.simpleString()
     schema = f"key bigint, embedding {embedding}, copies bigint, core bigint, cells array<bigint>"
-    return _with_crowded_cells_divided(store(distinct.mapInArrow(place, schema)), threshold, plan)
+    return store(distinct.mapInArrow(place, schema))
 
 
 def spherical_kmeans(points: np.ndarray, cells: float, max_cosine: float) -> np.ndarray:
@@ -92,45 +88,6 @@ def _first_centres(distinct: DataFrame, threshold: float, sample_values: int) ->
     }
 
 
-def _with_crowded_cells_divided(placed: DataFrame, threshold: float, plan: CellPlan) -> DataFrame:
-    """Replace each crowded cell by finer ones, if that spares most of its pairs. It does not for one of near copies."""
-
-    def fit(sample: pa.Table) -> pa.Table:
-        points, size = unit_rows(sample.sort_by("key")["embedding"]), sample["size"][0].as_py()
-        centres = spherical_kmeans(points, 2 * math.sqrt(size), threshold)
-        pairs = np.square(np.bincount(_nearest(points, centres, plan.probes).ravel())).sum()
-        fitted = sample.select(["cell", "parts"]).slice(0, 1).append_column("centres", [[centres.tobytes()]])
-        return fitted.slice(0, int(2 * pairs < len(points) ** 2))
-
-    def divide(part: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(part):
-            return part.select(["key", "cell"]).append_column("finer", [pa.array([], pa.int64())])
-        points = unit_rows(part["embedding"])
-        finer = _nearest(points, np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, points.shape[1]), plan.probes)
-        return part.select(["key", "cell"]).take(np.indices(finer.shape)[0].ravel()).append_column(
-            "finer", [finer.ravel()]
-        )
-
-    members = placed.selectExpr("key", "embedding", "explode(cells) AS cell")
-    samples = f"sum(size(embedding)) / {plan.sample_values}"
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"), F.expr(f"ceil({samples}) AS parts"))
-    crowded = store(sizes.where(f"size > {plan.max_vectors}"))
-    if crowded.isEmpty():
-        return placed
-    in_parts = store(lookup_join(members, crowded, "cell").withColumn("part", F.expr("pmod(xxhash64(key), parts)")))
-    fitted = store(
-        in_parts.where("part = 0").groupBy("cell").applyInArrow(fit, "cell bigint, parts bigint, centres binary")
-    )
-    for_each_part = fitted.selectExpr("cell", "centres", "explode(sequence(0L, parts - 1)) AS part")
-    moving = lookup_join(in_parts, fitted.select("cell"), "cell").groupBy("cell", "part")
-    moved = moving.cogroup(for_each_part.groupBy("cell", "part")).applyInArrow(
-        divide, "key bigint, cell bigint, finer bigint"
-    )
-    staying = lookup_join(members.drop("embedding"), fitted.select("cell"), "cell", "left_anti")
-    cells = staying.unionByName(moved.selectExpr("key", "xxhash64(cell, finer) AS cell"))
-    return store(placed.drop("cells").join(cells.groupBy("key").agg(F.collect_list("cell").alias("cells")), "key"))
-
-
 def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     lengths = pc.list_value_length(rows["embedding"])
     for length in pc.unique(lengths).to_pylist():

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerrank.llm import jobs
+from offerrank.llm import jobs, vector_cells
 from offerrank.llm.embeddings import near_duplicate_vectors
 from offerrank.llm.vector_cells import CellPlan, with_cells
 from tests.llm.corpus import groups_of
@@ -61,19 +61,32 @@ def test_a_tight_group_forms_one_core_and_keeps_its_links_with_the_vectors_aroun
         turned(draw, np.repeat(base[:1], size, axis=0), near) for size, near in ((400, 0.995), (30, 0.955))
     )
     vectors = np.vstack([base, tight, around, tight[:5]])
-    found, close = found_and_expected(spark, vectors, plan=CellPlan(max_vectors=300), block_vectors=100)
+    found, close = found_and_expected(spark, vectors, block_vectors=100)
     assert list(found.n_links) == list(close.sum(axis=1))
     assert list(found.component_id) == groups_of(len(close), zip(*np.nonzero(close)))
     assert placed_vectors(spark, vectors, CellPlan()).core[600:1_000].value_counts().max() == 400
 
 
-def test_crowded_cells_are_divided_with_little_loss(spark):
+def test_every_close_pair_that_shares_a_cell_is_linked(spark):
     draw = np.random.default_rng(6)
     base = unit(draw.normal(size=(4_000, 16)))
-    vectors, plan = np.vstack([base, turned(draw, base[:1_000], 0.96)]), CellPlan(3, 400, sample_values=16 * 200)
+    vectors, plan = np.vstack([base, turned(draw, base[:1_000], 0.96)]), CellPlan(3, sample_values=16 * 200)
     found, close = found_and_expected(spark, vectors, plan=plan)
     assert (found.n_links <= close.sum(axis=1)).all() and found.n_links.sum() / close.sum() > 0.97
-    assert placed_vectors(spark, vectors, plan).cells.explode().value_counts().median() < 150
+    table = spread_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    placed = with_cells(table.selectExpr("xxhash64(embedding) AS key", "embedding", "1L AS copies"), 0.95, plan)
+    by_vector = {tuple(row.embedding): set(row.cells) for row in placed.collect()}
+    cells = [by_vector[tuple(vector)] for vector in vectors.tolist()]
+    sharing = [left for left, right in zip(*np.nonzero(close)) if cells[left] & cells[right]]
+    assert list(found.n_links) == list(np.bincount(sharing, minlength=len(vectors)))
+
+
+def test_no_link_is_lost_in_a_crowded_cell(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "_first_centres", lambda *_: {64: np.eye(1, 64)})
+    draw = np.random.default_rng(7)
+    base = unit(draw.normal(size=(8_500, 64)))
+    table = spread_table(spark, list(enumerate(np.vstack([base, turned(draw, base, 0.950001)]).tolist())), SCHEMA)
+    assert as_pandas(near_duplicate_vectors(table)).n_links.value_counts().to_dict() == {1: 17_000}
 
 
 def test_odd_vectors(spark):
