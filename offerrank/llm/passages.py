@@ -1,8 +1,9 @@
 """Cut texts into the passages that ``substrings`` compares, and give each its MinHash buckets.
 
-A *paragraph* is a line of at least ``min_words`` words. Its buckets are the bands of the MinHash signature of its
-shingles. Text that was pasted into the middle of a line matches no paragraph, so every window of ``min_words`` words
-also gets a one-value MinHash. Neighbouring windows mostly have the same one, and together they form a *stretch*.
+A *paragraph* is a line of at least ``min_words`` words, or consecutive shorter lines that have as many together; a
+blank line ends it. Its buckets are the bands of the MinHash signature of its shingles. Text that was pasted into the
+middle of a paragraph matches none, so every window of ``min_words`` words also gets a one-value MinHash. Neighbouring
+windows mostly have the same one, and together they form a *stretch*.
 """
 
 import math
@@ -77,9 +78,12 @@ class PassageRule:
         return pa.concat_batches([self._paragraphs(utf8, words, grams), self._stretches(words, grams)])
 
     def _paragraphs(self, utf8: Utf8, words: Pieces, grams: "_Grams") -> pa.RecordBatch:
-        lines = np.union1d(np.searchsorted(words.starts, np.flatnonzero(utf8.data == ord("\n"))), words.bounds)
-        long = np.diff(lines) >= self.min_words
-        starts, stops = lines[:-1][long], lines[1:][long]
+        breaks = np.searchsorted(words.starts, np.flatnonzero(utf8.data == ord("\n")))
+        lines, blank = np.union1d(breaks, words.bounds), breaks[1:][np.diff(breaks) == 0]
+        alone = np.diff(lines) >= self.min_words
+        edges = np.unique(np.concatenate([words.bounds, blank, lines[:-1][alone], lines[1:][alone]]))
+        long = np.diff(edges) >= self.min_words
+        starts, stops = edges[:-1][long], edges[1:][long]
         shingles = grams.of(self.shingle_words)[ranges(starts, stops - self.shingle_words + 1)]
         bounds = bounds_of(stops - starts - self.shingle_words + 1)
         return _passages(words, starts, stops, True, self.banding.buckets(shingles, bounds[:-1]), shingles, bounds)

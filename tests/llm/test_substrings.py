@@ -1,7 +1,7 @@
 """Removal of repeated passages against a version that compares everything with everything."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -13,6 +13,11 @@ from tests.llm.corpus import document, documents, edited, groups_of, numbered, o
 from tests.support import as_tuples, assert_same_rows
 
 
+def paragraphs_in(text, least):
+    for short, lines in groupby(map(words_in, (text or "").split("\n")), lambda line: 0 < len(line) < least):
+        yield from [[word for line in lines for word in line]] if short else lines
+
+
 def remaining_words(rows, least=50):
     """Per row, its id and the words that are in no earlier window and in no paragraph with an earlier near copy."""
     ranks = [float("inf") if row[0] is None else row[0] for row in rows]
@@ -21,7 +26,7 @@ def remaining_words(rows, least=50):
         for at in range(len(words[number]) - least + 1):
             spans[tuple(words[number][at : at + least])].append((number, range(at, at + least)))
         at = 0
-        for line in map(words_in, (row[1] or "").split("\n")):
+        for line in paragraphs_in(row[1], least):
             if len(line) >= least:
                 paragraphs.append((number, range(at, at + len(line)), set(zip(*(line[shift:] for shift in range(5))))))
             at += len(line)
@@ -74,6 +79,24 @@ def test_pasted_passages_and_near_copies_go_and_everything_else_stays(spark):
     assert [found[doc_id].n_removed_words for doc_id in range(6)] == [0, 50, 0, 90, 0, 0]
 
 
+def test_near_copies_go_however_their_lines_are_wrapped(spark):
+    def wrapped(text, width, end="\n"):
+        words = text.split()
+        return end.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    paragraph = prose("paragraph", 90)
+    texts = [
+        wrapped(paragraph, 30),
+        f"Title\n\n{wrapped(edited(paragraph, 45), 12)}\n \r\nEnd",
+        f"{prose(1, 60)}\n{wrapped(edited(paragraph, 44), 49)}\n{prose(2, 60)}",
+        edited(paragraph, 46),
+        wrapped(edited(paragraph, 43), 30, "\n\n"),
+    ]
+    found = sorted(remove_repeated_passages(documents(spark, numbered(texts))).collect())
+    assert [row.n_removed_words for row in found] == [0, 90, 90, 90, 0]
+    assert found[1].text == "Title\n\n\n \r\nEnd"
+
+
 def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     monkeypatch.setattr(substrings, "BLOCK_PARAGRAPHS", 12)
     base = prose("crowd", 70)
