@@ -2,6 +2,9 @@
 
 Every value is generated from a hash and opens nothing. Secrets take the public formats of real credentials. False
 alarms take the forms that trip pattern scanners: digests, ids, numbers, long words, paths and placeholders.
+
+A value in the form of a secret is a false alarm too if it lies among tests or documentation and the words beside it
+call it an example. One of these signs is not enough, as real keys leak into tests and stand next to such words.
 """
 
 from collections.abc import Sequence
@@ -20,7 +23,19 @@ _ASSIGNED = ("password=", "password: ", 'token = "', "API_KEY=", '"secret": "',
 _SENT = ("Authorization: Bearer ", "postgres://admin:")
 _IDENTIFIED = ("commit ", "sha256: ", "checksum=", 'etag: "', "request_id=", "uuid ", "md5 ")
 _PROSE = ("", "", "", '"', "(", "| ", "\n")
-_PATHS = ("", "web", "forum", "src/app.py", ".env", "deploy/config.yml", "docs/setup.md", "tests/fixtures.json")
+
+_PLAIN_PATHS = ("", "web", "forum", "src/app.py")
+_SETTINGS_PATHS = (".env", "deploy/config.yml")
+_EXAMPLE_PATHS = ("docs/setup.md", "tests/fixtures.json")
+_EXAMPLE_WORDS = ("example", "sample", "dummy", "fake", "placeholder")
+# (paths, whether a word nearby calls the value an example, whether a secret there is real)
+_SCENES = (
+    *[(_PLAIN_PATHS, False, True)] * 3,
+    (_SETTINGS_PATHS, False, True),
+    (_EXAMPLE_PATHS, False, True),
+    (_PLAIN_PATHS + _SETTINGS_PATHS, True, True),
+    *[(_EXAMPLE_PATHS, True, False)] * 2,
+)
 
 
 def _one_of(options: Sequence[str], salt: str) -> str:
@@ -93,15 +108,19 @@ def starter_findings(spark: SparkSession, words: Sequence[str], per_form: int =
         branches = " ".join(f"WHEN {number} THEN {choice}" for number, choice in enumerate(choices))
         return f"CASE id % {len(_FORMS)} {branches} END"
 
+    def by_scene(choices: Sequence[str]) -> str:
+        return f"array({', '.join(map(str, choices))})[INT(id DIV {len(_FORMS)} % {len(_SCENES)})]"
+
     values, leads, labels = zip(*_FORMS, strict=True)
+    paths, called_example, real = zip(*_SCENES, strict=True)
     lead = by_form([_one_of(options, "lead") for options in leads])
     return store(
         store(materials).selectExpr(
             f"{by_form(values)} AS value",
             f"right(concat(word4, ' ', {lead}), {CONTEXT_CHARS}) AS before",
-            "concat(' ', word5) AS after",
-            f"{_one_of(_PATHS, 'path')} AS path",
-            f"{by_form(labels)} AS is_secret",
+            f"concat(' ', IF({by_scene(called_example)}, {_one_of(_EXAMPLE_WORDS, 'remark')}, word5)) AS after",
+            f"{by_scene([_one_of(options, 'path') for options in paths])} AS path",
+            f"{by_form(labels)} AND {by_scene(real)} AS is_secret",
         )
     )
 
