@@ -5,6 +5,7 @@ import io
 import math
 import os
 import tempfile
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -14,12 +15,30 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from offerrank.operators.classifiers import LOGISTIC, Examples, Model
 from offerrank.session import get_session, local_table
 from offerrank.sources.scratch import LOCAL_CHECKPOINT_VARIABLE
 
 Rows = DataFrame | pa.Table | Sequence[tuple]
 
 
+class WatchedLogistic:
+    """A slow logistic candidate that notes how many of its fits were running as each one began."""
+
+    name = LOGISTIC.name
+
+    def __init__(self) -> None:
+        self.running, self.at_once = 0, []
+
+    def fit(self, examples: Examples) -> Model:
+        self.running += 1
+        self.at_once.append(self.running)
+        time.sleep(1)
+        model = LOGISTIC.fit(examples)
+        self.running -= 1
+        return model
+
+
 def start_test_session() -> SparkSession:
     os.environ.setdefault(LOCAL_CHECKPOINT_VARIABLE, str(Path(tempfile.gettempdir()) / "offerrank-tests"))
     spark = get_session(

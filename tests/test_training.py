@@ -37,7 +37,7 @@ from offerrank.sources.reports import FEATURE_IMPORTANCE, MODEL_COMPARISON, RANK
 from offerrank.sources.scratch import materialize
 from offerrank.sources.tables import read_labelled, read_table
 from tests import brute_force
-from tests.support import as_pandas, as_tuples, assert_same_rows, read_export, spread_table
+from tests.support import WatchedLogistic, as_pandas, as_tuples, assert_same_rows, read_export, spread_table
 
 SHORT_BOOSTING = BOOSTING.with_length(4)
 SMALL_FOREST = replace(FOREST, trees=5, trees_per_part=3, depth=3)
@@ -83,6 +83,12 @@ def test_cross_validation_scores_every_row(spark, small_dir):
     assert 0.70 < brute_force.roc_auc(rows.response, rows.propensity_score) < 0.90
 
 
+def test_the_models_of_the_folds_take_turns(spark, small_dir):
+    watched = WatchedLogistic()
+    validation.cross_validated_scores(read_labelled(spark, small_dir), watched, folds=2)
+    assert watched.at_once == [1, 1]
+
+
 def test_a_folds_own_labels_change_only_the_scores_of_other_folds(spark, small_dir):
     folded = materialize(with_folds(read_labelled(spark, small_dir), folds=3))
     flipped = folded.withColumn("response", F.expr("IF(fold = 0, 1 - response, response)"))
