@@ -1,12 +1,14 @@
-"""The class-balanced candidate models, trained by MLlib, and their probabilities."""
+"""The class-balanced candidate models, held as MLlib models, and their probabilities."""
 
 import math
-import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     ClassificationModel,
@@ -16,7 +18,6 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     ProbabilisticClassificationModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,16 +26,17 @@ from pyspark.sql import functions as F
 from offerrank.functions.values import content_hash, sql_double
 from offerrank.operators.model_inputs import ENCODED_INPUTS, MODEL_INPUTS
 from offerrank.operators.ordering import copies_of_blocks, copy_blocks, count_copies
-from offerrank.operators.sampling import balanced_weight
+from offerrank.operators.sampling import balanced_weight, class_weights
 from offerrank.schema import ID, LABEL, OPPORTUNITY_SEGMENT, RISK_SEGMENT, SCORE, SEED
 from offerrank.session import cached, run_together
+from offerrank.trees.bins import LOT, WEIGHT, BinnedRows
+from offerrank.trees.forest import forest_trees
+from offerrank.trees.models import as_mllib
 
 FEATURES = "_features"
-WEIGHT = "_weight"
 _WITHHELD = "_withheld"
-_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 _CHECKPOINT_INTERVAL = 25
-_PLACE = "_place"
+_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
 # Training passes over its rows hundreds of times, so tasks should be neither tiny nor too large to cache.
 ROWS_PER_SQUARED_TASK = 2_700
@@ -47,10 +49,14 @@ _ROW_ORDER = tuple(dict.fromkeys([*_COARSE_INPUTS, *MODEL_INPUTS, LABEL, ID]))
 
 @dataclass(frozen=True)
 class Examples:
-    """Weighted input vectors, partitioned for training, and how many they are."""
+    """Weighted model inputs, as columns and as a vector, how many rows they are, and the weights of classes 0 and 1."""
 
     rows: DataFrame
     count: int
+    weights: np.ndarray
+
+    def binned(self, bins: int, withheld: str = "false") -> BinnedRows:
+        return BinnedRows.of(self.rows, MODEL_INPUTS, self.count, bins, withheld)
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
@@ -77,15 +83,16 @@ def balanced_examples(matrix: DataFrame, sizes: dict[int, int]) -> Iterator[Exam
     blocks = copy_blocks(count_copies(matrix.select(*_ROW_ORDER)))
     spread = blocks.repartition(_training_tasks(count), F.expr(content_hash(blocks.columns)))
     rows = copies_of_blocks(spread.sortWithinPartitions(*blocks.columns)).select(
+        *MODEL_INPUTS,
         input_vector(MODEL_INPUTS),
         LABEL,
         balanced_weight(sizes).alias(WEIGHT),
         F.expr(f"pmod(xxhash64('withheld', {ID}), 10) = 0").alias(_WITHHELD),
-        F.monotonically_increasing_id().alias(_PLACE),
+        F.expr(content_hash([ID, LABEL, *MODEL_INPUTS], SEED)).alias(LOT),
     )
     # Without its lineage, each of training's thousands of tasks no longer carries the plan that made the rows.
     with cached(rows.checkpoint()) as stored:
-        yield Examples(stored, count)
+        yield Examples(stored, count, np.array([class_weights(sizes).get(label, 0.0) for label in (0, 1)]))
 
 
 @dataclass(frozen=True)
@@ -123,35 +130,23 @@ class Forest:
     depth: int = 12
     rows_per_leaf: int = 60
     trees_per_part: int = 20
+    bins: int = 32
 
     def fit(self, examples: Examples) -> ForestModel:
-        """Grow the trees in independently seeded parts, side by side.
+        """Grow the trees in parts, side by side on one cached copy of the binned rows. Parts bound a task's counts."""
+        spark, binned = examples.rows.sparkSession, examples.binned(self.bins)
 
-        Every task sends a histogram for every node that it helps to grow. Sharing the cluster among the parts, rather
-        than spreading all trees over all tasks, leaves fewer tasks per tree and so far fewer histograms to shuffle.
-        Once tasks are as large as they may be, that saves nothing. The same parts are then grown one after the other,
-        so that only one binned copy of the rows is cached at a time.
-        """
-        sizes = [min(self.trees_per_part, self.trees - first) for first in range(0, self.trees, self.trees_per_part)]
-        parts = [partial(self._train, trees=size, seed=SEED + number) for number, size in enumerate(sizes)]
-        tasks = _training_tasks(examples.count, len(parts))
-        if examples.count > MAX_ROWS_PER_TASK and tasks == _training_tasks(examples.count):
-            return ForestModel(tuple(grow(examples.rows) for grow in parts))
-        with cached(examples.rows.repartition(tasks, _PLACE).sortWithinPartitions(_PLACE)) as rows:
-            return ForestModel(tuple(run_together(rows.sparkSession, *(partial(grow, rows) for grow in parts))))
-
-    def _train(self, rows: DataFrame, trees: int, seed: int) -> RandomForestClassificationModel:
-        # MLlib adds the partition number to the seed, so neighbouring seeds are first moved far apart.
-        return RandomForestClassifier(
-            **_COLUMNS,
-            numTrees=trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.rows_per_leaf,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-            seed=random.Random(seed).getrandbits(31),
-        ).fit(rows)
+        def grow(seeds: Sequence[int]) -> RandomForestClassificationModel:
+            trees = forest_trees(binned.parts, binned.sizes, examples.weights, seeds, self.depth, self.rows_per_leaf)
+            params = _COLUMNS | _tree_params(self) | {"numTrees": len(trees)}
+            return as_mllib(spark, RandomForestClassificationModel, trees, [1.0] * len(trees), binned.edges, params)
+
+        try:
+            binned.parts.persist(StorageLevel.MEMORY_AND_DISK).count()
+            seeds = batched(range(SEED, SEED + self.trees), self.trees_per_part)
+            return ForestModel(tuple(run_together(spark, *(partial(grow, part) for part in seeds))))
+        finally:
+            binned.parts.unpersist()
 
 
 @dataclass(frozen=True)
@@ -223,6 +218,10 @@ def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassification
     return model._copyValues(GBTClassificationModel(shorter)).copy()
 
 
+def _tree_params(candidate: Forest | Boosting) -> dict[str, int]:
+    return {"maxDepth": candidate.depth, "minInstancesPerNode": candidate.rows_per_leaf, "maxBins": candidate.bins}
+
+
 Candidate = Logistic | Forest | Boosting
 Model = ClassificationModel | ForestModel
 

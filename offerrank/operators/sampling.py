@@ -33,10 +33,14 @@ def class_sizes(labelled: DataFrame) -> dict[int, int]:
     return {label: size for label, size in enumerate(counts) if size}
 
 
+def class_weights(sizes: dict[int, int]) -> dict[int, float]:
+    """The row weights that give every class the same total, while all weights add up to the number of rows."""
+    return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
+
+
 def balanced_weight(sizes: dict[int, int]) -> Column:
-    """The row weight that gives every class the same total, while all weights add up to the number of rows."""
-    total = sum(sizes.values())
-    weights = {label: sql_double(total / (len(sizes) * size)) for label, size in sizes.items()}
+    """Each row's weight among the ``class_weights``."""
+    weights = {label: sql_double(weight) for label, weight in class_weights(sizes).items()}
     return F.expr(_by_class(weights, sql_double(None)))
 
 

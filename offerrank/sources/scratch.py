@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from offerrank.session import task_slots
@@ -71,6 +72,24 @@ def discard(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+def discard_checkpoint(rows: RDD) -> None:
+    """Free the space of the checkpoint that this application wrote for ``rows``, if any. Nothing may read it again."""
+    if path := rows.getCheckpointFile():
+        file_system, location = locate(SparkSession.active(), path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the checkpoint folder, which is removed when the block ends."""
+    path = new_scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Before many passes over a table with too few splits to occupy the cluster, store it again in more files.
 
