@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 from pyspark import StorageLevel
@@ -13,14 +13,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     ClassificationModel,
     GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     ProbabilisticClassificationModel,
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import content_hash, sql_double
@@ -30,12 +29,12 @@ from offerrank.operators.sampling import balanced_weight, class_weights
 from offerrank.schema import ID, LABEL, OPPORTUNITY_SEGMENT, RISK_SEGMENT, SCORE, SEED
 from offerrank.session import cached, run_together
 from offerrank.trees.bins import LOT, WEIGHT, BinnedRows
+from offerrank.trees.boosting import boosted_trees
 from offerrank.trees.forest import forest_trees
 from offerrank.trees.models import as_mllib
 
 FEATURES = "_features"
 _WITHHELD = "_withheld"
-_CHECKPOINT_INTERVAL = 25
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
 # Training passes over its rows hundreds of times, so tasks should be neither tiny nor too large to cache.
@@ -165,21 +164,22 @@ class Boosting:
     subsample: float = 1.0
     bins: int = 255
     patience: int | None = None
-    trial_rounds: int = 120
+    trial_rounds: int = 5
 
     def fit(self, examples: Examples) -> GBTClassificationModel:
-        """MLlib can neither continue a model nor wait out a poor tree, so a stall is looked for after training.
-
-        The first ``trial_rounds`` are tried before the full length. That changes the time taken, never the model.
-        """
-        withheld = examples.rows.where(_WITHHELD)
-        if self.patience is None or withheld.isEmpty():
-            return self._train(examples.rows, self.rounds)
-        for length in sorted({min(self.trial_rounds, self.rounds), self.rounds}):
-            model = self._train(examples.rows.where(f"NOT {_WITHHELD}"), length)
-            if stall := self.stalls_at(log_loss_by_tree(model, withheld)):
-                return _first_trees(model, stall)
-        return model
+        """Every tree is grown once. A stall is looked for after each ``trial_rounds``, which changes no model."""
+        may_stop = self.patience is not None and examples.rows.select(_WITHHELD).distinct().count() == 2
+        binned = examples.binned(self.bins, _WITHHELD if may_stop else "false")
+        settings = (self.learning_rate, self.depth, self.rows_per_leaf, self.subsample)
+        grown, stall = [], None
+        with closing(boosted_trees(binned.parts, binned.sizes, examples.weights, examples.count, *settings)) as rounds:
+            for trial in batched(islice(rounds, self.rounds), self.trial_rounds):
+                grown += trial
+                if may_stop and (stall := self.stalls_at([loss for *_, loss in grown])):
+                    break
+        trees, weights, _ = zip(*grown[:stall], strict=True)
+        params = _COLUMNS | _tree_params(self) | {"maxIter": self.rounds, "stepSize": self.learning_rate}
+        return as_mllib(examples.rows.sparkSession, GBTClassificationModel, trees, weights, binned.edges, params)
 
     def stalls_at(self, losses: Sequence[float]) -> int | None:
         """The number of trees at which the loss after each tree has first stalled, if it ever does."""
@@ -195,28 +195,6 @@ class Boosting:
         """The same model with exactly ``rounds`` trees, trained on all rows."""
         return replace(self, rounds=rounds, patience=None)
 
-    def _train(self, rows: DataFrame, length: int) -> GBTClassificationModel:
-        return GBTClassifier(
-            **_COLUMNS,
-            maxIter=length,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.rows_per_leaf,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy="all" if self.subsample == 1 else str(self.subsample),
-            maxBins=self.bins,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-            seed=SEED,
-        ).fit(rows)
-
-
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model cut after ``count`` trees, through the constructor that MLlib offers only on the JVM."""
-    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    whole = model._java_obj
-    shorter = construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures)
-    return model._copyValues(GBTClassificationModel(shorter)).copy()
-
 
 def _tree_params(candidate: Forest | Boosting) -> dict[str, int]:
     return {"maxDepth": candidate.depth, "minInstancesPerNode": candidate.rows_per_leaf, "maxBins": candidate.bins}

@@ -49,7 +49,7 @@ def scores(model, matrix):
 
 
 def stages_by_job(spark, step):
-    """The number of stages of each Spark job that a step runs."""
+    """For each Spark job of a step, the number of its stages that ran and were not skipped."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -58,7 +58,8 @@ def stages_by_job(spark, step):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    return [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    jobs = [map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    return [sum(stage.numCompletedTasks > 0 for stage in stages if stage) for stages in jobs]
 
 
 def test_the_leaves_of_a_deep_tree_hold_exactly_its_bootstrap_sample(examples, monkeypatch):
@@ -82,3 +83,16 @@ def test_a_forest_scores_like_mllibs_but_for_its_draws(matrix, examples):
     ours = replace(FOREST, trees=100, trees_per_part=100, depth=7)
     expected, found = scores(theirs.fit(examples.rows), matrix), scores(ours.fit(examples), matrix)
     assert np.corrcoef(expected, found)[0, 1] > 0.97 and np.abs(expected - found).mean() < 0.04
+
+
+def test_boosting_gives_the_scores_of_mllibs_trainer(matrix, examples):
+    trainer = GBTClassifier(**COLUMNS, maxIter=6, stepSize=0.06, minInstancesPerNode=20, maxBins=255)
+    expected = scores(trainer.fit(examples.rows), matrix)
+    np.testing.assert_allclose(scores(BOOSTING.with_length(6).fit(examples), matrix), expected, atol=1e-9)
+
+
+def test_a_level_of_a_boosted_tree_takes_one_stage(spark, examples):
+    def stages(rounds):
+        return sum(stages_by_job(spark, lambda: Boosting(rounds=rounds, depth=3).fit(examples)))
+
+    assert stages(8) - stages(1) <= 7 * 3 + 2
