@@ -96,3 +96,9 @@ def test_a_level_of_a_boosted_tree_takes_one_stage(spark, examples):
         return sum(stages_by_job(spark, lambda: Boosting(rounds=rounds, depth=3).fit(examples)))
 
     assert stages(8) - stages(1) <= 7 * 3 + 2
+
+
+def test_waiting_for_a_stall_grows_no_tree_twice(spark, examples):
+    waiting = Boosting(rounds=9, learning_rate=0.001, depth=2, patience=9, trial_rounds=8)
+    plain = len(stages_by_job(spark, lambda: waiting.with_length(9).fit(examples)))
+    assert len(stages_by_job(spark, lambda: waiting.fit(examples))) < plain + 8
