@@ -102,3 +102,8 @@ def test_waiting_for_a_stall_grows_no_tree_twice(spark, examples):
     waiting = Boosting(rounds=9, learning_rate=0.001, depth=2, patience=9, trial_rounds=8)
     plain = len(stages_by_job(spark, lambda: waiting.with_length(9).fit(examples)))
     assert len(stages_by_job(spark, lambda: waiting.fit(examples))) < plain + 8
+
+
+def test_examples_take_no_room_in_the_cache(matrix):
+    with balanced_examples(matrix, class_sizes(matrix)) as stored:
+        assert stored.rows.count() == 4_000 and not stored.rows.is_cached
