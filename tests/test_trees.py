@@ -21,7 +21,8 @@ from offerrank.operators.classifiers import (
 from offerrank.operators.model_inputs import MODEL_INPUTS
 from offerrank.operators.sampling import class_sizes
 from offerrank.schema import SCORE
-from offerrank.trees import bins, forest, nodes
+from offerrank.session import run_together
+from offerrank.trees import bins, boosting, forest, nodes
 from tests import brute_force
 from tests.support import as_pandas, executed_plans
 
@@ -107,3 +108,11 @@ def test_waiting_for_a_stall_grows_no_tree_twice(spark, examples):
 def test_examples_take_no_room_in_the_cache(matrix):
     with balanced_examples(matrix, class_sizes(matrix)) as stored:
         assert stored.rows.count() == 4_000 and not stored.rows.is_cached
+
+
+def test_trees_depend_on_neither_task_counts_nor_fits_beside_them(spark, matrix, examples, monkeypatch):
+    small, short = replace(FOREST, trees=2, depth=3), Boosting(rounds=3, depth=2, subsample=0.85)
+    alone = [scores(candidate.fit(examples), matrix) for candidate in (small, short)]
+    monkeypatch.setattr(bins, "MIN_ROWS_PER_TASK", 800)
+    together = run_together(spark, lambda: small.fit(examples), lambda: short.fit(examples))
+    np.testing.assert_array_equal([scores(model, matrix) for model in together], alone)
