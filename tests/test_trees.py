@@ -116,3 +116,11 @@ def test_trees_depend_on_neither_task_counts_nor_fits_beside_them(spark, matrix,
     monkeypatch.setattr(bins, "MIN_ROWS_PER_TASK", 800)
     together = run_together(spark, lambda: small.fit(examples), lambda: short.fit(examples))
     np.testing.assert_array_equal([scores(model, matrix) for model in together], alone)
+
+
+def test_checkpoints_change_no_score_and_leave_nothing_cached(spark, matrix, examples, monkeypatch):
+    candidate, cached_ids = Boosting(rounds=5, depth=2), spark.sparkContext._jsc.getPersistentRDDs
+    expected, before = scores(candidate.fit(examples), matrix), set(cached_ids())
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    np.testing.assert_array_equal(scores(candidate.fit(examples), matrix), expected)
+    assert set(cached_ids()) <= before
