@@ -4,15 +4,17 @@ The exact measures read ``score_counts``, so tied scores are combined before any
 average precision; MLlib's ``areaUnderPR`` joins the points by straight lines and gives another number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.functions.values import sql_double
 from offerrank.operators.deciles import BEST_FIRST
 from offerrank.operators.joins import SizedTable
-from offerrank.operators.key_ranges import RANGE, RangeEdges, partition_by
+from offerrank.operators.key_ranges import RANGE, RangeEdges
 from offerrank.operators.ordering import running_totals
 from offerrank.schema import LABEL, SCORE
 from offerrank.sources.scratch import materialize
@@ -22,6 +24,8 @@ CELLS_PER_LOG_ODDS = 2048
 MAX_LOG_ODDS = 20
 ROC_AUC_ERROR = 0.002
 PR_AUC_ERROR = 0.005
+# How many scores a task of ``average_precisions`` sorts at a time.
+SCORES_PER_RUN = 1_000_000
 
 # The columns of each curve: their SQL over ``curve_points``, and their values at point 0.
 ROC_RATES = {"fpr": ("try_divide(neg_running, neg_total)", 0), "tpr": ("try_divide(pos_running, pos_total)", 0)}
@@ -57,36 +61,60 @@ def areas_of_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def average_precisions(scores: DataFrame, groups: Sequence[str], typical: DataFrame) -> DataFrame:
     """Exact ``pr_auc`` of many groups whose scores are spread much like the ``typical`` ones, from a single shuffle.
 
-    All groups are cut into the same ranges. A very common score gets salted spans of its own, because its totals are
-    all that is needed of it.
+    All groups are cut into the same ranges. Tasks sort their scores in runs and send, per group, class and range, one
+    row: the distinct scores, their counts, and how many of the run's scores are higher. So a range can be measured on
+    its own, and a very common score is combined before the shuffle.
     """
-    edges = RangeEdges.of(typical, [BEST_FIRST])
-    common = sorted({sql_double(edges.edges[number]["_key0"]) for number in edges.crowded})
-    is_common = f"{BEST_FIRST} IN ({', '.join(common)})" if common else "false"
-    salt = f"IF({is_common}, spark_partition_id(), 0) AS salt"
-    spans = edges.with_range(scores.select(*groups, LABEL, SCORE)).selectExpr(
-        LABEL, SCORE, f"struct({', '.join(groups)}, {RANGE}, {is_common} AS is_common, {salt}) AS span"
+    sampled = RangeEdges.of(typical, [BEST_FIRST]).edges
+    edges = np.unique(np.array([edge["_key0"] for edge in sampled if edge], np.float64))
+    keys, run_rows = [*groups, LABEL], SCORES_PER_RUN
+
+    def cut_run(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = pa.Table.from_batches(batches).group_by(keys, use_threads=False).aggregate([("_key", "list")])
+        for number, listed in enumerate(lists["_key_list"]):
+            values, counts = np.unique(listed.values.to_numpy(zero_copy_only=False), return_counts=True)
+            bounds = np.concatenate([[0], np.searchsorted(values, edges, "right"), [len(values)]]).astype(np.int32)
+            pieces = {
+                RANGE: np.arange(len(edges) + 1),
+                "_before": np.append(0, counts.cumsum())[bounds[:-1]],
+                "_keys": pa.ListArray.from_arrays(bounds, values),
+                "_counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+            }
+            owner = {name: lists[name].take(np.full(len(edges) + 1, number)) for name in keys}
+            yield from pa.table(owner | pieces).to_batches()
+
+    def cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size = [], 0
+        for batch in batches:
+            run.append(batch)
+            size += batch.num_rows
+            if size >= run_rows:
+                yield from cut_run(run)
+                run, size = [], 0
+        if run:
+            yield from cut_run(run)
+
+    def merged(pieces: pa.Table, label: int) -> tuple[np.ndarray, np.ndarray]:
+        """A class's sorted keys in one range, and its rows before the first key and through each."""
+        own = pieces.filter(pc.equal(pieces[LABEL], label))
+        values, counts = (pc.list_flatten(own[name]).to_numpy() for name in ("_keys", "_counts"))
+        order = values.argsort()
+        return values[order], np.append(own["_before"].to_numpy().sum(), counts[order]).cumsum()
+
+    def measure_range(pieces: pa.Table) -> pa.Table:
+        (responders, hits), (others, misses) = merged(pieces, 1), merged(pieces, 0)
+        found = hits[np.searchsorted(responders, responders, "right")]
+        precisions = found / (found + misses[np.searchsorted(others, responders, "right")])
+        sums = {"_area": [(np.diff(hits) * precisions).sum()], "_hits": [hits[-1] - hits[0]]}
+        return pa.table({name: pieces[name][:1] for name in groups} | sums)
+
+    keyed = scores.selectExpr(*groups, f"BIGINT({LABEL}) AS {LABEL}", f"DOUBLE({BEST_FIRST}) AS _key")
+    named = "".join(f"`{name}` {data_type}, " for name, data_type in keyed.dtypes[: len(groups)])
+    cut = keyed.mapInArrow(
+        cut_runs, f"{named}{LABEL} bigint, {RANGE} bigint, _before bigint, _keys array<double>, _counts array<int>"
     )
-    counts = spans.repartition("span").groupBy("span", SCORE).agg(*_class_counts())
-    so_far = f"OVER (PARTITION BY span ORDER BY {SCORE} DESC)"
-    points = counts.selectExpr("*", f"sum(pos) {so_far} AS hits_so_far", f"sum(pos + neg) {so_far} AS rows_so_far")
-    hits, rows = (f"({name}_before + IF(span.is_common, {name}, {name}_so_far))" for name in ("hits", "rows"))
-    placed = points.join(_span_totals(counts, groups), "span", "left")
-    area = F.expr(f"try_divide(sum(pos * ({hits} / {rows})), sum(pos)) AS pr_auc")
-    return placed.groupBy(*(f"span.{group}" for group in groups)).agg(area)
-
-
-def _span_totals(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """For each span, the ``hits`` and ``rows`` of its scores, under any salt, and of the group's higher scores."""
-    parts = counts.groupBy("span").agg(
-        F.expr("sum(pos) AS own_hits"), F.expr("sum(pos + neg) AS own_rows"), F.expr(f"max({SCORE}) AS top")
-    )
-    frame = f"{partition_by([f'span.{group}' for group in groups])} ORDER BY top DESC RANGE"
-    columns = ["span"]
-    for name in ("hits", "rows"):
-        inside, through = (f"sum(own_{name}) OVER ({frame} {end})" for end in ("CURRENT ROW", "UNBOUNDED PRECEDING"))
-        columns += [f"{inside} AS {name}", f"{through} - {inside} AS {name}_before"]
-    return parts.selectExpr(*columns)
+    measured = cut.groupBy(*groups, RANGE).applyInArrow(measure_range, f"{named}_area double, _hits bigint")
+    return measured.groupBy(*groups).agg(F.expr("try_divide(sum(_area), sum(_hits)) AS pr_auc"))
 
 
 def curve_points(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -14,13 +14,15 @@ from offerrank.operators.model_inputs import MODEL_INPUTS
 from offerrank.operators.ordering import count_copies, rank_rows
 from offerrank.operators.scorer import Scorer
 from offerrank.schema import CUSTOMER_COLUMNS, ID, LABEL, SCORE, SEED
-from offerrank.session import task_slots
+from offerrank.session import session_setting, task_slots
 from offerrank.sources.scratch import materialize
 
 REPEATS = 5
 PAIRS_PER_TASK = 200_000
 _PROBABILITY_FLOOR = 1e-12
 _ROW_COLUMNS = (ID, "row_key", "copies")
+# Batches of four numbers a row are bounded by their row limit. Weighing them after every row costs more than scoring.
+_UNWEIGHED_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 
 # Adds the score to rows, given the SQL expressions of their inputs.
 ScoreFunction = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -49,7 +51,8 @@ def permutation_importance(
     variants = pairs.withColumn("variant", F.expr(f"explode(sequence(IF(repeat = 1, -1, 0), {len(inputs) - 1}))"))
     swapped = [f"IF(variant = {place}, donor[{place}], own[{place}])" for place in range(len(inputs))]
     unshuffled = score(stored, [f"own[{place}]" for place in range(len(inputs))])
-    measured = computed_once(average_precisions(score(variants, swapped), ["variant", "repeat"], unshuffled))
+    with session_setting(matrix.sparkSession, *_UNWEIGHED_BATCHES):
+        measured = computed_once(average_precisions(score(variants, swapped), ["variant", "repeat"], unshuffled))
     return _rank_drops(measured, inputs)
 
 

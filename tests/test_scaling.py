@@ -95,3 +95,16 @@ def test_average_precisions_of_many_variants_take_one_shuffle(spark, share_of_on
         found = dict(as_tuples(measured))
     assert found == pytest.approx({one: brute_force.average_precision(labels[one], scores[one]) for one in range(3)})
     assert "".join(plans).partition("== Initial Plan ==")[0].count("LocalTableScan") == 1
+
+
+def test_average_precisions_are_merged_from_sorted_runs_without_a_window(spark, monkeypatch):
+    monkeypatch.setattr(curves, "SCORES_PER_RUN", 200)
+    draw = np.random.default_rng(9)
+    scores = draw.random(3_000).round(2)
+    labels = (draw.random(3_000) < scores).astype(int)
+    rows = [("mixed", *row) for row in zip(labels, scores)] + [("nobody", 0, 0.5), (None, 1, 2.0)]
+    table = spread_table(spark, rows, f"variant string, response bigint, {SCORE} double")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"), executed_plans(spark) as plans:
+        found = dict(as_tuples(curves.average_precisions(table, ["variant"], table)))
+    assert found == {"mixed": pytest.approx(brute_force.average_precision(labels, scores)), "nobody": None, None: 1}
+    assert "Window" not in "".join(plans)
