@@ -13,7 +13,6 @@ from offerrank.operators.sampling import FIT, HOLDOUT, with_split
 from offerrank.operators.scorer import MANIFEST, Scorer
 from offerrank.plans.scoring import scorer_path
 from offerrank.schema import FOLD, ID, LABEL, MODEL, RESPONSES, SCORE, SCORED, SPLIT
-from offerrank.session import run_together
 from offerrank.sources.files import exists
 from offerrank.sources.reports import ReportStore
 from offerrank.sources.scratch import materialize, output_folder
@@ -39,14 +38,13 @@ def retrain_with_outcomes(
     fit, holdout = (fresh.where(F.col(SPLIT) == side) for side in (FIT, HOLDOUT))
     history = materialize(salted_join(labelled, fresh.select(ID), ID, hot_keys(labelled, ID), "left_anti"))
 
-    def load_current() -> Scorer:
-        if not exists(spark, f"{path}/{MANIFEST}"):
-            Scorer.fit(history, candidate).save(spark, path)
-        return Scorer.load(spark, path)
-
-    current, retrained = run_together(
-        spark, load_current, lambda: Scorer.fit(union_all([history, fit.drop(SPLIT)]), candidate)
-    )
+    extended = union_all([history, fit.drop(SPLIT)])
+    if exists(spark, f"{path}/{MANIFEST}"):
+        retrained = Scorer.fit(extended, candidate)
+    else:
+        first, retrained = Scorer.fit_each([history, extended], candidate)
+        first.save(spark, path)
+    current = Scorer.load(spark, path)
     scored = materialize(retrained.with_score(current.with_score(holdout, CURRENT), RETRAINED))
     evaluation = Evaluation.of(scored.unpivot([ID, LABEL], [CURRENT, RETRAINED], MODEL, SCORE))
     promoted = selected_model(with_model_rank(evaluation.metrics)) == RETRAINED

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from offerrank.operators import curves, joins
 from offerrank.operators.encoding import TargetEncoder
 from offerrank.operators.joins import SizedTable
-from offerrank.plans import uploads
+from offerrank.plans import retraining, uploads
 from offerrank.schema import SCORE, UPLOADS
 from offerrank.session import session_setting
 from offerrank.sources.upsert_table import UpsertTable
 from tests import brute_force
 from tests.odd_tables import HEADER, add_file, line, upload
-from tests.support import as_tuples, executed_plans, read_export, spread_table
+from tests.support import WatchedLogistic, as_tuples, executed_plans, read_export, spread_table
 
 # Scaled down, so that a few thousand rows count as a skewed partition.
 SKEW_SETTINGS = {
@@ -108,3 +108,9 @@ def test_average_precisions_are_merged_from_sorted_runs_without_a_window(spark,
         found = dict(as_tuples(curves.average_precisions(table, ["variant"], table)))
     assert found == {"mixed": pytest.approx(brute_force.average_precision(labels, scores)), "nobody": None, None: 1}
     assert "Window" not in "".join(plans)
+
+
+def test_the_current_and_the_retrained_model_take_turns(spark, small_dir, tmp_path):
+    watched = WatchedLogistic()
+    retraining.retrain_with_outcomes(spark, small_dir, str(tmp_path), watched)
+    assert watched.at_once == [1, 1]
