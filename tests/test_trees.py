@@ -124,3 +124,10 @@ def test_checkpoints_change_no_score_and_leave_nothing_cached(spark, matrix, exa
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     np.testing.assert_array_equal(scores(candidate.fit(examples), matrix), expected)
     assert set(cached_ids()) <= before
+
+
+def test_a_logistic_fit_shuffles_no_rows(spark, examples):
+    sizes = class_sizes(examples.rows)
+    with executed_plans(spark) as plans, balanced_examples(examples.rows, sizes) as stored:
+        LOGISTIC.fit(stored)
+    assert plans and "Exchange" not in "".join(plans)
