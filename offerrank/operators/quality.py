@@ -4,6 +4,7 @@ NaN counts as null throughout. Tables are compared by stacking and grouping them
 repeated id is combined before the shuffle, and whole rows are compared by their digests.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from offerrank.errors import OutputCheckError
 from offerrank.functions.campaign import DECILES
 from offerrank.functions.values import nan_as_null, null_count, row_digest, sql_text
-from offerrank.operators.joins import union_all
+from offerrank.operators.joins import hot_keys, union_all
 from offerrank.schema import (
     ATTRIBUTES,
     DECILE,
@@ -26,8 +27,11 @@ from offerrank.schema import (
     TEXT_COLUMNS,
     TRAIN,
 )
+from offerrank.session import run_together, task_slots
 from offerrank.sources.tables import RawBundle
 
+DIGESTS_PER_TASK = 500_000
+
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, also for empty tables: row count, missing count and the table's missing total."""
@@ -46,29 +50,43 @@ def _missing_in(table_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and distinct row, with its id, its ``row_count`` and a ``versions`` of 1 to add up."""
-    digests = [
-        nan_as_null(rows).select(F.lit(name).alias("table_name"), ID, row_digest(rows.columns).alias("digest"))
-        for name, rows in tables.items()
-    ]
-    distinct = union_all(digests).groupBy("table_name", ID, "digest")
-    return distinct.agg(F.expr("count(*) AS row_count"), F.expr("1 AS versions"))
+def _totals_by_id(tables: Mapping[str, DataFrame], keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """SQL ``totals`` per ``keys``, which include the id, over each table's distinct rows.
+
+    A distinct row has ``table_name``, id, ``row_count`` and a ``versions`` of 1 to add up. Most ids occur once, so
+    combining them before the shuffle would only fill a task's memory. They are dealt to tasks of bounded size first.
+    Null and very frequent ids, which would crowd one such task, are combined where they are read.
+    """
+    digests = union_all(
+        [
+            nan_as_null(rows).select(F.lit(name).alias("table_name"), ID, row_digest(rows.columns).alias("digest"))
+            for name, rows in tables.items()
+        ]
+    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy("table_name", ID, "digest")
+        counted = distinct.agg(F.expr("count(*) AS row_count"), F.expr("1 AS versions"))
+        return counted.groupBy(*keys).agg(*map(F.expr, totals))
+
+    spark = digests.sparkSession
+    count, hot = run_together(spark, digests.count, lambda: hot_keys(digests, ID))
+    is_hot = F.col(ID).isNull() | F.col(ID).isin(hot)
+    dealt = digests.where(~is_hot).repartition(max(task_slots(spark), math.ceil(count / DIGESTS_PER_TASK)), ID)
+    return add_up(dealt).unionByName(add_up(digests.where(is_hot)))
 
 
 def repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that a table holds more than once, telling exact copies from conflicting versions."""
     return (
-        _distinct_rows(tables)
-        .groupBy("table_name", ID)
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(versions) AS versions"))
+        _totals_by_id(tables, ["table_name", ID], ["sum(row_count) AS row_count", "sum(versions) AS versions"])
         .where("row_count > 1")
         .selectExpr("*", "row_count - versions AS duplicate_rows", "versions > 1 AS conflicting")
     )
 
 
 def id_census(bundle: RawBundle) -> DataFrame:
-    """One row with all id findings on the raw tables, from one scan of each.
+    """One row with all id findings on the raw tables, from one grouping of their rows.
 
     ``tables`` lists each table's shape, its whole-row repeats after the first and whether its ids are unique. The other
     columns count the test ids that are also training ids, and the ids that test and template hold unequally often.
@@ -86,7 +104,7 @@ def id_census(bundle: RawBundle) -> DataFrame:
                    count_if({name}_row_count > 1) = 0 AS unique_id)"""
         for name, rows in tables.items()
     )
-    per_id = _distinct_rows(tables).groupBy(ID).agg(*map(F.expr, per_table))
+    per_id = _totals_by_id(tables, [ID], per_table)
     return per_id.selectExpr(
         f"array({summaries}) AS tables",
         f"count_if({TRAIN}_row_count > 0 AND {TEST}_row_count > 0) AS id_overlap",

@@ -1,12 +1,13 @@
 """What keeps jobs safe on large data: measured tables, split hot keys and a bounded number of passes."""
 
+import re
 from contextlib import ExitStack
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerrank.operators import curves, joins
+from offerrank.operators import curves, joins, quality
 from offerrank.operators.encoding import TargetEncoder
 from offerrank.operators.joins import SizedTable
 from offerrank.plans import retraining, uploads
@@ -15,7 +16,7 @@ from offerrank.session import session_setting
 from offerrank.sources.upsert_table import UpsertTable
 from tests import brute_force
 from tests.odd_tables import HEADER, add_file, line, upload
-from tests.support import WatchedLogistic, as_tuples, executed_plans, read_export, spread_table
+from tests.support import WatchedLogistic, as_tuples, executed_plans, plan_text, read_export, spread_table
 
 # Scaled down, so that a few thousand rows count as a skewed partition.
 SKEW_SETTINGS = {
@@ -114,3 +115,16 @@ def test_the_current_and_the_retrained_model_take_turns(spark, small_dir, tmp_pa
     watched = WatchedLogistic()
     retraining.retrain_with_outcomes(spark, small_dir, str(tmp_path), watched)
     assert watched.at_once == [1, 1]
+
+
+def tasks_by_id(plan):
+    """The task counts that a plan asks for when it deals rows by id."""
+    return set(map(int, re.findall(r"hashpartitioning\(id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)))
+
+
+def test_repeated_ids_are_counted_in_tasks_of_bounded_size(one_hot_key, monkeypatch):
+    monkeypatch.setattr(quality, "DIGESTS_PER_TASK", 300)
+    rows = one_hot_key.selectExpr("CASE WHEN key > 5 THEN key WHEN key > 2 THEN 4 END AS id", "key % 2 AS age")
+    found = quality.repeated_ids({"customers": rows})
+    assert tasks_by_id(plan_text(found)) == {100}
+    assert {row[1:4] for row in as_tuples(found)} == {(57, 10_000, 1), (4, 2, 2), (None, 2, 2)}
