@@ -13,6 +13,7 @@ from offerrank.operators.joins import SizedTable
 from offerrank.plans import retraining, uploads
 from offerrank.schema import SCORE, UPLOADS
 from offerrank.session import session_setting
+from offerrank.sources.tables import RawBundle
 from offerrank.sources.upsert_table import UpsertTable
 from tests import brute_force
 from tests.odd_tables import HEADER, add_file, line, upload
@@ -128,3 +129,11 @@ def test_repeated_ids_are_counted_in_tasks_of_bounded_size(one_hot_key, monkeypa
     found = quality.repeated_ids({"customers": rows})
     assert tasks_by_id(plan_text(found)) == {100}
     assert {row[1:4] for row in as_tuples(found)} == {(57, 10_000, 1), (4, 2, 2), (None, 2, 2)}
+
+
+def test_table_shapes_are_counted_in_tasks_of_bounded_size(one_hot_key, monkeypatch):
+    monkeypatch.setattr(quality, "DIGESTS_PER_TASK", 900)
+    rows = one_hot_key.selectExpr("key AS id")
+    shapes = quality.id_census(RawBundle(rows, rows, rows)).selectExpr("inline(tables)")
+    assert tasks_by_id(plan_text(shapes)) == {100}
+    assert [row[1:] for row in as_tuples(shapes)] == [(30_000, 1, 9_999, False)] * 3
