@@ -8,16 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerrank.operators import curves, joins, quality
+from offerrank.operators.audit import Audit
 from offerrank.operators.encoding import TargetEncoder
 from offerrank.operators.joins import SizedTable
 from offerrank.plans import retraining, uploads
 from offerrank.schema import SCORE, UPLOADS
 from offerrank.session import session_setting
-from offerrank.sources.tables import RawBundle
+from offerrank.sources.tables import RawBundle, read_bundle
 from offerrank.sources.upsert_table import UpsertTable
 from tests import brute_force
 from tests.odd_tables import HEADER, add_file, line, upload
-from tests.support import WatchedLogistic, as_tuples, executed_plans, plan_text, read_export, spread_table
+from tests.support import (
+    WatchedLogistic,
+    as_tuples,
+    assert_same_rows,
+    executed_plans,
+    plan_text,
+    read_export,
+    spread_table,
+)
 
 # Scaled down, so that a few thousand rows count as a skewed partition.
 SKEW_SETTINGS = {
@@ -137,3 +146,9 @@ def test_table_shapes_are_counted_in_tasks_of_bounded_size(one_hot_key, monkeypa
     shapes = quality.id_census(RawBundle(rows, rows, rows)).selectExpr("inline(tables)")
     assert tasks_by_id(plan_text(shapes)) == {100}
     assert [row[1:] for row in as_tuples(shapes)] == [(30_000, 1, 9_999, False)] * 3
+
+
+def test_the_audit_does_not_depend_on_the_size_of_its_tasks(spark, odd_dir, monkeypatch):
+    expected = as_tuples(Audit.of(read_bundle(spark, odd_dir)).metrics())
+    monkeypatch.setattr(quality, "DIGESTS_PER_TASK", 100)
+    assert_same_rows(Audit.of(read_bundle(spark, odd_dir)).metrics(), expected)
