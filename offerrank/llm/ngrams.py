@@ -131,6 +131,12 @@ def unpack(data: pa.ListScalar) -> list[np.ndarray]:
 
 
 def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value is among the sorted, non-empty ``keys``; the place after the last if it is not."""
-    places = np.searchsorted(keys, wanted)
-    return np.where(keys.take(places, mode="clip") == wanted, places, len(keys))
+    """Where each wanted value is among the sorted, non-empty ``keys``; the place after the last if it is not.
+
+    The values are sought in ascending order, so that each search finds most of its path in the processor's cache.
+    """
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+    ascending = wanted.take(order)
+    found = np.searchsorted(keys, ascending)
+    places[order] = np.where(keys.take(found, mode="clip") == ascending, found, len(keys))
+    return places
