@@ -114,7 +114,7 @@ class Utf8:
 
     def words(self) -> Pieces:
         """The runs of characters between ASCII white space."""
-        return self.runs(~IS_SPACE[self.data])
+        return self.runs((self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r"))))
 
     def character_spans(self, text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> dict[str, np.ndarray]:
         """Non-empty byte spans as code point spans within their ``text``, widened to whole characters."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
 from offerrank.llm.frames import TEXT, WORD_COUNT, store
-from offerrank.llm.ngrams import GramCounts, Grams, pack, places_in, unpack
+from offerrank.llm.ngrams import GramCounts, Grams, KeyIndex, pack, unpack
 from offerrank.schema import SEED
 from offerrank.sources.files import read_json, write_json
 from offerrank.sources.scratch import discard, write_parquet
@@ -133,7 +133,7 @@ class KneserNey:
                     if kind.as_py() == _COUNTS:
                         counts = GramCounts.unpacked(data)
                     elif kind.as_py() == _LEXICON:
-                        shard = _Shard(smoothing, counts, *unpack(data)[:3])
+                        counts, shard = None, _Shard(smoothing, counts, *unpack(data)[:3])
                     else:
                         grams, tokens = Grams.unpacked(data), tokens.values.to_numpy()
                         factors = shard.factors(grams) if shard else np.full(tokens.sum(), smoothing.even_share)
@@ -173,14 +173,14 @@ class _Shard:
     def __init__(
         self, smoothing: Smoothing, counts: GramCounts, ids: np.ndarray, continuations: np.ndarray, seen: np.ndarray
     ):
-        self._counts, self._levels = counts, []
+        self._counts, self._words, self._levels = GramCounts(counts.words, []), KeyIndex(counts.words), []
         self._unigrams, self._seen = (np.full(len(counts.words) + 1, value) for value in (smoothing.even_share, 1))
         self._unigrams[ids], self._seen[ids] = smoothing.unigrams(continuations), seen
         for length, (contexts, grams, n) in enumerate(counts.levels, 2):
             context, taken = counts.divided(grams)[0], smoothing.taken(length, n)
             totals = np.bincount(context, n)
             kept, passed_down = (n - taken) / totals[context], np.bincount(context, taken) / totals
-            self._levels.append((contexts, grams, np.append(kept, 0), np.append(passed_down, 1)))
+            self._levels.append((KeyIndex(contexts), KeyIndex(grams), np.append(kept, 0), np.append(passed_down, 1)))
 
     def factors(self, asked: Grams) -> np.ndarray:
         """One factor for each n-gram. Over a whole text, they multiply to its probability.
@@ -190,11 +190,11 @@ class _Shard:
         own. The first n-gram of a text takes over that of the text's end.
         """
         counts = self._counts
-        ids = places_in(counts.words, asked.words)[asked.ids]
+        ids = self._words.places(asked.words).take(asked.ids)
         found, context = self._unigrams[ids[-1]], 0
         for before, (contexts, grams, kept, passed_down) in zip(ids[-2::-1], self._levels, strict=True):
-            context = places_in(contexts, counts.extended(context, before))
-            found = kept[places_in(grams, counts.extended(context, ids[-1]))] + passed_down[context] * found
+            context = contexts.places(counts.extended(context, before))
+            found = kept[grams.places(counts.extended(context, ids[-1]))] + passed_down[context] * found
         found *= self._unigrams[ids[-2]] / self._unigrams[ids[-1]]
         return np.where(asked.repeats, found / self._seen[ids[-1]], found)
 

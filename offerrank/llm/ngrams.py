@@ -15,6 +15,7 @@ BOUNDARY = 0
 LONGEST_RUN = 2
 
 _HEADER = "<qB"
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,11 @@ class Grams:
 
     def take(self, places: np.ndarray) -> "Grams":
         """Some of the n-grams, with only the words that they use."""
-        coded = pa.array(self.ids.take(places, axis=1).ravel()).dictionary_encode()
-        ids = coded.indices.to_numpy().reshape(len(self.ids), -1)
-        return Grams(self.words[coded.dictionary.to_numpy()], ids, self.repeats[places])
+        ids, is_used = self.ids.take(places, axis=1).astype(np.intp), np.zeros(len(self.words), bool)
+        is_used[ids] = True
+        used, renumbered = np.flatnonzero(is_used), np.empty(len(self.words), np.int32)
+        renumbered[used] = np.arange(len(used))
+        return Grams(self.words[used], renumbered.take(ids), self.repeats[places])
 
     def packed(self) -> list[bytes]:
         return pack(self.words, self.repeats, *self.ids)
@@ -82,8 +85,8 @@ class GramCounts:
         ids = np.hstack([own[part.ids] for own, part in zip(by_part, parts, strict=True)])
         counted, context, shorter = cls(words, []), np.zeros(ids.shape[1], np.int64), None
         for before in ids[-2::-1]:
-            contexts, context = np.unique(counted.extended(context, before), return_inverse=True)
-            grams, gram = np.unique(counted.extended(context, ids[-1]), return_inverse=True)
+            contexts, context = numbered(counted.extended(context, before))
+            grams, gram = numbered(counted.extended(context, ids[-1]))
             if shorter is not None:
                 endings = np.empty(len(grams), np.int64)
                 endings[gram] = shorter
@@ -126,10 +129,59 @@ def unpack(data: pa.ListScalar) -> list[np.ndarray]:
     for part in data.as_py():
         size, width = struct.unpack_from(_HEADER, part)
         planes = np.frombuffer(pa.decompress(part[struct.calcsize(_HEADER) :], size * width, "zstd"), np.uint8)
-        arrays.append(planes.reshape(width, size).T.copy().view(f"i{width}").ravel())
+        arrays.append(np.stack(list(planes.reshape(width, size)), axis=1).ravel().view(f"i{width}"))
     return arrays
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative ``keys``, and the place of each key among them.
+
+    Where there is room, a key carries its position in its low bits, as sorting values is faster than sorting positions.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    keys = keys << bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    positions = (keys & (2**bits - 1)).astype(np.min_scalar_type(len(keys)))
+    keys >>= bits
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    distinct = keys[is_first]
+    keys[positions] = is_first.cumsum() - 1
+    return distinct, keys
+
+
+class KeyIndex:
+    """``places_in`` for many searches of the same ``keys``. A table by hash answers most of them in two reads.
+
+    A slot holds twice the place of one key, plus 1 if others fell into it too. Only those are found by bisection.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = keys, len(keys).bit_length() + 1
+        self._table = np.zeros(2**self._bits, np.min_scalar_type(2 * len(keys)))
+        slots, entries = self._slots(keys), np.arange(0, 2 * len(keys), 2, self._table.dtype)
+        self._table[slots] = entries
+        displaced = np.flatnonzero(self._table.take(slots) != entries)
+        self._table[slots[displaced]] |= 1
+        self._other_keys, self._other_places = keys[displaced], np.append(displaced, len(keys))
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        entries = self._table.take(self._slots(wanted))
+        places = (entries >> 1).astype(np.intp)
+        is_missed = self._keys.take(places) != wanted
+        np.maximum(places, is_missed * len(self._keys), out=places)
+        unsure = np.flatnonzero(is_missed & (entries & 1 > 0))
+        if len(unsure):
+            places[unsure] = self._other_places.take(places_in(self._other_keys, wanted.take(unsure)))
+        return places
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value is among the sorted, non-empty ``keys``; the place after the last if it is not.
 

@@ -1,8 +1,9 @@
 """Looking up words and n-grams among sorted keys."""
 
 import numpy as np
+import pytest
 
-from offerrank.llm.ngrams import places_in
+from offerrank.llm.ngrams import KeyIndex, numbered, places_in
 
 
 def test_values_are_sought_in_ascending_order_and_returned_in_their_own(monkeypatch):
@@ -11,3 +12,19 @@ def test_values_are_sought_in_ascending_order_and_returned_in_their_own(monkeypa
     places = places_in(np.array([-5, 2, 9]), np.array([9, 3, -5, 12, 2, 9, -7]))
     assert places.tolist() == [2, 3, 0, 3, 1, 2, 3]
     assert sought == [-7, -5, 2, 3, 9, 9, 12]
+
+
+@pytest.mark.parametrize("size", [1, 127, 128, 30_000])
+def test_an_index_finds_every_key_and_bisects_for_few(size, monkeypatch):
+    wanted = np.random.default_rng(size).integers(-(2**63), 2**63, 2 * size + 500)
+    keys = np.sort(wanted[:size])
+    expected, sought, search = places_in(keys, wanted), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda keys, values: sought.extend(values) or search(keys, values))
+    np.testing.assert_array_equal(KeyIndex(keys).places(wanted), expected)
+    assert len(sought) < len(wanted) / 4
+
+
+@pytest.mark.parametrize("step", [1, 2**46, 2**55])
+def test_keys_are_numbered_in_ascending_order_however_large(step):
+    keys = np.random.default_rng(1).integers(0, 128, 1_000) * step
+    np.testing.assert_equal(numbered(keys), np.unique(keys, return_inverse=True))
