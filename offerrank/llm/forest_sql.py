@@ -4,17 +4,20 @@ Unlike a model's ``transform``, an expression can score the elements of an array
 exploded, shuffled and gathered again.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from offerrank.schema import SEED
-from offerrank.sources.scratch import new_scratch_path
+from offerrank.sources.scratch import scratch_folder
 
 TRAINING_PARTITIONS = 4
 
+_TREES = "array<array<struct<input: int, value: double, low: int, high: int>>>"
+
 
 def fit_forest(rows: DataFrame, features: Sequence[str], trees: int, depth: int) -> RandomForestClassificationModel:
     """Fit on numeric ``features`` and a 0/1 ``label``. Rows are placed by content, so their layout does not matter."""
@@ -26,17 +29,28 @@ def fit_forest(rows: DataFrame, features: Sequence[str], trees: int, depth: int)
 
 
 def probability_sql(spark: SparkSession, forest: RandomForestClassificationModel, inputs: Sequence[str]) -> str:
-    """SQL for the forest's probability of label 1, given the SQL of its features in order."""
-    folder = new_scratch_path(spark, "forest")
-    forest.save(folder)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-
-    def branch(tree: int, number: int) -> str:
-        node = nodes[tree, number]
-        if node.leftChild < 0:
-            return f"{sum(node.impurityStats[1:]) / sum(node.impurityStats)!r}D"
-        test = f"{inputs[node.split.featureIndex]} <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        return f"CASE WHEN {test} THEN {branch(tree, node.leftChild)} ELSE {branch(tree, node.rightChild)} END"
-
-    trees = sorted({tree for tree, _ in nodes})
-    return f"({' + '.join(branch(tree, 0) for tree in trees)}) / {len(trees)}D"
+    """SQL for the forest's probability of label 1, given the SQL of its features in order.
+
+    The trees are one literal that a loop walks, so the expression to be parsed and planned does not grow with them.
+    """
+    with scratch_folder(spark, "forest") as folder:
+        forest.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").collect()
+    trees = [[] for _ in range(forest.getNumTrees)]
+    for row in sorted(saved, key=lambda row: row.nodeData.id):
+        trees[row.treeID].append(_step(row.nodeData))
+    leaf = f"""aggregate(
+        sequence(1, {forest.getMaxDepth()}), _tree[0],
+        (_node, _level) -> _tree[IF(_inputs[_node.input] <= _node.value, _node.low, _node.high)]
+    )"""
+    total = f"aggregate(from_json('{json.dumps(trees)}', '{_TREES}'), 0D, (_sum, _tree) -> _sum + {leaf}.value)"
+    return f"transform(array(array({', '.join(inputs)})), _inputs -> {total})[0] / {len(trees)}D"
+
+
+def _step(node: Row) -> dict[str, float]:
+    """A split with its threshold as ``value``, or a leaf, which has its probability there and leads to itself."""
+    if node.leftChild < 0:
+        share = sum(node.impurityStats[1:]) / sum(node.impurityStats)
+        return {"input": 0, "value": share, "low": node.id, "high": node.id}
+    (threshold,) = node.split.leftCategoriesOrThreshold
+    return {"input": node.split.featureIndex, "value": threshold, "low": node.leftChild, "high": node.rightChild}

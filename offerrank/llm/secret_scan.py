@@ -4,8 +4,10 @@ The forest looks at a candidate's length, character transitions and dictionary c
 and at the words around it. It is restated as SQL, so a scan is one projection with no shuffle and no Python.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,14 +181,24 @@ def _features_sql(dictionary: Sequence[str]) -> str:
     return f"struct({', '.join(f'DOUBLE({features[name]}) AS {name}' for name in FEATURES)})"
 
 
+def _longest_of(words: Sequence[str]) -> str:
+    """A pattern for the longest match among sorted ``words``. It branches letter by letter, as a prefix tree does."""
+    branches = [
+        first and first + _longest_of([word[1:] for word in group])
+        for first, group in groupby(words, lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(reversed(branches))})"
+
+
 def _covered_letters(dictionary: Sequence[str]) -> str:
-    """SQL for how many letters of a candidate lie in dictionary words, from the longest word at each position."""
-    words = ", ".join(map(sql_text, dictionary or ["-"]))
-    onward = f"regexp_extract_all(lower(c.value), '(?s)(?=([a-z]{{0,{LONGEST_WORD}}})).', 1)"
-    is_word = f"n <= length(rest) AND left(rest, n) IN ({words})"
-    lengths = f"filter(sequence({SHORTEST_WORD}, {LONGEST_WORD}), n -> {is_word})"
+    """SQL for how many letters of a candidate lie in dictionary words, from the longest word at each position.
+
+    The words form one pattern, as thousands of literals would take much memory to parse and to plan.
+    """
+    words = filter(re.compile(f"[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}").fullmatch, dictionary)
+    longest = f"regexp_extract_all(lower(c.value), '(?s)(?=({_longest_of(sorted({'', *words}))})).', 1)"
     return f"""aggregate(
-        transform({onward}, rest -> array_max({lengths})),
+        transform({longest}, word -> length(word)),
         struct(0 AS covered, 0 AS ahead),
         (seen, n) -> struct(seen.covered + INT(greatest(seen.ahead, n) > 0) AS covered,
                             greatest(seen.ahead, n, 1) - 1 AS ahead)
