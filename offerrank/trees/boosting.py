@@ -6,11 +6,13 @@ smaller of two siblings is counted, and the targets are rounded just enough for
 
 A partition of the state starts with its bundles: ``(inputs, bins)``, where ``bins[place, code]`` is what a code means
 for an input. Blocks of ``(withheld, codes, lots, margins)`` follow. They hold twice each code, plus the label.
+Every pass reads the whole state, so it has lots only if rows are drawn.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -19,12 +21,14 @@ from pyspark import RDD, StorageLevel
 from offerrank.schema import SEED
 from offerrank.sources.scratch import discard_checkpoint
 from offerrank.trees.bins import ROWS_PER_BLOCK, draw
-from offerrank.trees.nodes import forks, grown, leaves, mean_targets, reached, tried_inputs
+from offerrank.trees.nodes import NODES_PER_GATE, forks, gates, grown, leaves, mean_targets, tried_inputs
 
 CODES_PER_BUNDLE = 2_048
 TREES_PER_CHECKPOINT = 25
 # With more tasks than this, histograms are summed on executors before they reach the driver.
 _DIRECT_TASKS = 128
+# A task starts with far fewer objects than this, unless its modules are among them.
+_MANY_OBJECTS = 20_000
 
 
 def boosted_trees(
@@ -47,7 +51,8 @@ def boosted_trees(
     stages = math.ceil(math.log(max(2, parts.getNumPartitions()), _DIRECT_TASKS))
 
     def summed(tree: np.ndarray, nodes: np.ndarray, number: int) -> tuple[np.ndarray, float]:
-        task = partial(_sums, tree=tree, nodes=nodes, sizes=sizes, number=number, subsample=subsample, unit=unit)
+        settings = {"sizes": sizes, "number": number, "subsample": subsample, "unit": unit}
+        task = partial(_sums, ways=gates(tree, nodes), nodes=len(nodes), **settings)
         cells, losses = state.mapPartitions(task).treeReduce(lambda one, other: [*map(np.add, one, other)], stages)
         sums = np.zeros((*cells.shape[:-1], *is_bin.shape))
         sums[..., is_bin] = cells
@@ -69,13 +74,16 @@ def boosted_trees(
             sums[:, :, smaller] = counted
         return tree
 
-    state = earlier = checkpointed = parts.flatMap(_first_state).persist(StorageLevel.MEMORY_AND_DISK)
+    first = parts.flatMap(partial(_first_state, with_lots=subsample != 1))
+    state = earlier = checkpointed = first.persist(StorageLevel.MEMORY_AND_DISK)
     root = leaves(0, 1), np.array([0])
     try:
         root_sums, _ = summed(*root, 0)
         for number in count():
             tree, weight = grow(root_sums, number), learning_rate if number else 1.0
-            earlier, state = state, state.mapPartitions(partial(_advanced, tree=tree, weight=weight))
+            ends = np.setdiff1d(np.arange(len(tree)), forks(tree))
+            advance = partial(_advanced, ways=gates(tree, ends), steps=weight * mean_targets(tree)[ends])
+            earlier, state = state, state.mapPartitions(advance)
             state.persist(StorageLevel.MEMORY_AND_DISK)
             if is_due := (number + 1) % TREES_PER_CHECKPOINT == 0:
                 state.checkpoint()
@@ -91,7 +99,7 @@ def boosted_trees(
         discard_checkpoint(checkpointed)
 
 
-def _first_state(part: tuple) -> Iterator:
+def _first_state(part: tuple, with_lots: bool) -> Iterator:
     bins, labels, withheld, lots = part
     bundles, codes = _bundled(bins)
     yield bundles
@@ -100,7 +108,7 @@ def _first_state(part: tuple) -> Iterator:
         rows = np.flatnonzero(withheld == side)
         for first in range(0, len(rows), ROWS_PER_BLOCK):
             block = rows[first : first + ROWS_PER_BLOCK]
-            yield side, codes.take(block, axis=1), lots[block], np.zeros(len(block))
+            yield side, codes.take(block, axis=1), lots[block] if with_lots else None, np.zeros(len(block))
 
 
 def _bundled(bins: np.ndarray) -> tuple[list[tuple[list[int], np.ndarray]], np.ndarray]:
@@ -121,63 +129,84 @@ def _bundled(bins: np.ndarray) -> tuple[list[tuple[list[int], np.ndarray]], np.n
     return bundles, np.stack(codes)
 
 
-def _reached(tree: np.ndarray, bundles: list, codes: np.ndarray) -> np.ndarray:
-    needed = set(tree["input"][forks(tree)].tolist())
-    bins = {
-        place: meaning.repeat(2).take(code)
-        for (inputs, meanings), code in zip(bundles, codes, strict=True)
-        for place, meaning in zip(inputs, meanings, strict=True)
-        if place in needed
-    }
-    return reached(tree, bins, codes.shape[1])
+def _by_code(ways: list[dict[int, np.ndarray]], bundles: list) -> list[dict[int, np.ndarray]]:
+    """``gates`` per bundle and stored code, so that a row takes one lookup for all the inputs of a bundle."""
+    made = [{} for _ in ways]
+    for way, tables in zip(ways, made, strict=True):
+        for number, bundle in enumerate(bundles):
+            if split := [way[place].take(meaning) for place, meaning in zip(*bundle, strict=True) if place in way]:
+                tables[number] = reduce(np.bitwise_and, split).repeat(2)
+    return [tables for tables in made if tables]
 
 
-def _advanced(partition: Iterable, tree: np.ndarray, weight: float) -> Iterator:
-    """The state with one more tree in its margins."""
-    blocks, steps = iter(partition), weight * mean_targets(tree)
+def _slots(ways: list[dict[int, np.ndarray]], codes: np.ndarray) -> np.ndarray:
+    """Each row's place among the nodes of gates ``_by_code``, or a place after the last if it reaches none."""
+    slots = np.zeros(codes.shape[1], np.min_scalar_type(NODES_PER_GATE * len(ways)))
+    for passed, tables in enumerate(ways):
+        bits = reduce(np.bitwise_and, (table.take(codes[bundle], mode="wrap") for bundle, table in tables.items()))
+        slots += (slots == passed * NODES_PER_GATE) * np.bitwise_count(bits - 1)
+    return slots
+
+
+def _freeze_imports() -> None:
+    """Exempt loaded modules from the garbage collection after each task, which takes about as long as a short task."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.freeze()
+
+
+def _advanced(partition: Iterable, ways: list[dict[int, np.ndarray]], steps: np.ndarray) -> Iterator:
+    """The state with one more tree in its margins, given the ``gates`` and the steps of its leaves."""
+    blocks = iter(partition)
     if bundles := next(blocks, None):
         yield bundles
+        ways = _by_code(ways, bundles)
         for withheld, codes, lots, margins in blocks:
-            yield withheld, codes, lots, margins + steps.take(_reached(tree, bundles, codes))
+            yield withheld, codes, lots, margins + steps.take(_slots(ways, codes))
 
 
 def _sums(
     partition: Iterable,
-    tree: np.ndarray,
-    nodes: np.ndarray,
+    ways: list[dict[int, np.ndarray]],
+    nodes: int,
     sizes: Sequence[int],
     number: int,
     subsample: float,
     unit: float,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows and targets of tree ``number`` per class, node and bin; at the root also the withheld losses."""
+    _freeze_imports()
     blocks = iter(partition)
     bundles, losses = next(blocks, []), np.zeros(2)
-    by_code = [np.zeros((2, len(nodes) * 2 * meanings.shape[1])) for _, meanings in bundles]
-    slots = np.full(len(tree), -1, np.int32)
-    slots[nodes] = np.arange(len(nodes))
+    ways = _by_code(ways, bundles)
+    # A row adds 1 as the real and its target as the imaginary part, which fills both histograms in one go.
+    by_code = [np.zeros(2 * meanings.shape[1] * nodes, complex) for _, meanings in bundles]
     for withheld, codes, lots, margins in blocks:
         if withheld:
-            if len(tree) == 1:
+            if not ways:
                 labels = codes[0] & 1
                 losses += np.bincount(labels, np.logaddexp(0, (2.0 - 4.0 * labels) * margins), 2)
             continue
-        slot = slots.take(_reached(tree, bundles, codes))
-        is_drawn = subsample == 1 or draw(lots, SEED + number) < int(subsample * 2**32)
-        rows = np.flatnonzero((slot >= 0) & is_drawn)
-        codes, slot = codes.take(rows, axis=1), slot.take(rows).astype(np.intp)
-        targets = signs = 2.0 * (codes[0] & 1) - 1
+        slot = _slots(ways, codes)
+        if ways or subsample != 1:
+            is_counted = slot < nodes
+            if subsample != 1:
+                is_counted &= draw(lots, SEED + number) < int(subsample * 2**32)
+            rows = np.flatnonzero(is_counted)
+            codes, slot, margins = (values.take(rows, axis=-1, mode="wrap") for values in (codes, slot, margins))
+        terms = np.ones(len(slot), complex)
+        terms.imag = signs = 2.0 * (codes[0] & 1) - 1
         if number:
-            targets = np.rint(4 / unit * signs / (1 + np.exp(2 * signs * margins.take(rows)))) * unit
-        for (counts, totals), code in zip(by_code, codes, strict=True):
-            keys = slot * (len(counts) // len(nodes)) + code
-            counts += np.bincount(keys, minlength=len(counts))
-            totals += np.bincount(keys, targets, len(totals))
+            terms.imag = np.rint(4 / unit * signs / (1 + np.exp(2 * signs * margins))) * unit
+        for found, code in zip(by_code, codes, strict=True):
+            keys = code.astype(np.min_scalar_type(len(found)), copy=False) * nodes + slot
+            np.add.at(found, keys.astype(np.intp), terms)
     by_input = {}
     for (inputs, meanings), found in zip(bundles, by_code, strict=True):
-        found = found.reshape(2, len(nodes), -1, 2).transpose(0, 3, 1, 2).ravel()
+        filled = np.flatnonzero(found.real > 0)
+        terms, (code, cell) = found.take(filled), np.divmod(filled, 2 * nodes)
         for place, meaning in zip(inputs, meanings, strict=True):
-            keys = np.arange(4 * len(nodes))[:, None] * sizes[place] + meaning
-            by_input[place] = np.bincount(keys.ravel(), found, len(keys) * sizes[place]).reshape(2, 2, len(nodes), -1)
+            by_input[place] = np.zeros((2, nodes, sizes[place]), complex)
+            np.add.at(by_input[place].ravel(), cell * sizes[place] + meaning.take(code), terms)
     if bundles:
-        yield np.concatenate([by_input[place] for place in range(len(sizes))], axis=-1), losses
+        cells = np.concatenate([by_input[place] for place in range(len(sizes))], axis=-1)
+        yield np.stack([cells.real, cells.imag]), losses

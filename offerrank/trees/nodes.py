@@ -4,9 +4,13 @@
 ``input`` is at most ``bin``, else to the node after that. A leaf sends every row to itself.
 """
 
+from collections import defaultdict
+from itertools import batched
+
 import numpy as np
 
 NODE = np.dtype([("input", "i2"), ("bin", "u1"), ("left", "i4"), ("open", "?"), ("gain", "f8"), ("totals", "f8", 3)])
+NODES_PER_GATE = 64
 # Smaller gains are rounding errors of a node whose targets are all equal.
 _LEAST_GAIN = 1e-20
 
@@ -63,6 +67,25 @@ def reached(tree: np.ndarray, bins: np.ndarray | dict[int, np.ndarray], rows: in
     return at
 
 
+def gates(tree: np.ndarray, nodes: np.ndarray) -> list[dict[int, np.ndarray]]:
+    """Per split input and bin, a bit for each of ``nodes`` that it leaves within reach. They may not lie on one path.
+
+    Of a row's bits, only that of its own node is set for all inputs. Each entry serves ``NODES_PER_GATE`` nodes.
+    """
+    splits, made = tree[["input", "bin", "left"]].tolist(), []
+    for group in batched(nodes.tolist(), NODES_PER_GATE):
+        below, tables = defaultdict(int, {node: 1 << bit for bit, node in enumerate(group)}), {}
+        every = 2 ** len(group) - 1
+        for fork in forks(tree)[::-1].tolist():
+            split, cut, left = splits[fork]
+            below[fork] = below[left] | below[left + 1]
+            table = tables.setdefault(split, np.full(256, every, np.min_scalar_type(every)))
+            table[: cut + 1] &= every ^ below[left + 1]
+            table[cut + 1 :] &= every ^ below[left]
+        made.append(tables)
+    return made
+
+
 def mean_targets(tree: np.ndarray) -> np.ndarray:
     """The weighted mean target of each node; 0 for a root for which no row was drawn."""
     _, weights, targets = tree["totals"].T

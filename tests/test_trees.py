@@ -1,6 +1,7 @@
 """Tree training against brute force and MLlib's own trainer, and the passes and storage that it takes."""
 
 import uuid
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -131,3 +132,17 @@ def test_a_logistic_fit_shuffles_no_rows(spark, examples):
     with executed_plans(spark) as plans, balanced_examples(examples.rows, sizes) as stored:
         LOGISTIC.fit(stored)
     assert plans and "Exchange" not in "".join(plans)
+
+
+@pytest.mark.parametrize("depth", [1, 5, 9])
+def test_one_lookup_per_bundle_finds_the_node_that_a_walk_reaches(examples, depth):
+    binned = examples.binned(32)
+    with closing(boosting.boosted_trees(binned.parts, binned.sizes, examples.weights, 4_000, 1, depth, 1, 1)) as rounds:
+        tree, *_ = next(rounds)
+    part = binned.parts.first()
+    bundles, (_, codes, lots, _) = boosting._first_state(part, with_lots=False)
+    walked = nodes.reached(tree, part[0], codes.shape[1]).tolist()
+    for asked in (sorted(set(walked)), sorted(set(walked))[::3]):
+        found = boosting._slots(boosting._by_code(nodes.gates(tree, np.array(asked)), bundles), codes)
+        expected = [asked.index(node) if node in asked else len(asked) for node in walked]
+        assert np.minimum(found, len(asked)).tolist() == expected and lots is None
