@@ -3,10 +3,12 @@
 import uuid
 from contextlib import closing
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from offerrank.operators.classifiers import (
@@ -146,3 +148,18 @@ def test_one_lookup_per_bundle_finds_the_node_that_a_walk_reaches(examples, dept
         found = boosting._slots(boosting._by_code(nodes.gates(tree, np.array(asked)), bundles), codes)
         expected = [asked.index(node) if node in asked else len(asked) for node in walked]
         assert np.minimum(found, len(asked)).tolist() == expected and lots is None
+
+
+def test_margins_are_stored_every_few_trees_with_the_same_trees_and_losses(examples, monkeypatch):
+    binned, stored, persist = examples.binned(32, "id % 10 = 0"), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: stored.append(level) or persist(rows, level))
+
+    def nine_rounds():
+        settings = (examples.weights, examples.count, 0.3, 2, 5, 0.85)
+        with closing(boosting.boosted_trees(binned.parts, binned.sizes, *settings)) as rounds:
+            return [(tree.tobytes(), loss) for tree, _, loss in islice(rounds, 9)]
+
+    found = nine_rounds()
+    assert len(stored) == 3
+    monkeypatch.setattr(boosting, "TREES_PER_STATE", 1)
+    assert found == nine_rounds()
