@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from offerrank.functions.campaign import PRIORITY_DECILES
 from offerrank.functions.values import equal_width_bin, nan_as_null, ratio_or_zero
 from offerrank.operators.joins import SizedTable, union_all
-from offerrank.operators.ordering import rank_rows
+from offerrank.operators.key_ranges import KeyRanges
+from offerrank.operators.ordering import rank_ranges
 from offerrank.schema import AUDIENCES, DECILE, OPPORTUNITY_SEGMENT, PREMIUM, SCORE, TABLE_TYPES, ddl
 from offerrank.session import local_table
 
@@ -47,19 +48,29 @@ def one_filter(spark: SparkSession, name: str, **ticked: Sequence | None) -> Dat
 
 def call_lists(ranked: DataFrame, filters: DataFrame) -> DataFrame:
     """``audience_members`` of a stored table, numbered within each audience by ``score_rank`` as ``list_position``."""
-    return rank_rows(audience_members(ranked, filters), ["score_rank"], [AUDIENCE], "list_position")
+    members, (last,) = audience_members(ranked, filters), ranked.selectExpr("coalesce(max(score_rank), 0)").first()
+    return rank_ranges(KeyRanges.of_ranks(members, "score_rank", last, [AUDIENCE]), "list_position")
 
 
 def audience_members(ranked: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per saved filter and matching row. Filters are listed by decile, so that this is an equi-join."""
+    """One row per saved filter and matching row."""
+    return _matched(ranked, filters, "inner").drop("_decile", *_TEXT_FILTERS.values())
+
+
+def outside_audiences(ranked: DataFrame, filters: DataFrame) -> DataFrame:
+    """The rows that match none of the saved filters."""
+    return _matched(ranked, filters, "left_anti")
+
+
+def _matched(ranked: DataFrame, filters: DataFrame, how: str) -> DataFrame:
+    """Filters are listed by decile, so that matching rows with them is an equi-join."""
     deciles = f"explode(array_distinct(coalesce(deciles, sequence(1L, {PRIORITY_DECILES}L)))) AS _decile"
     by_decile = SizedTable.of(filters.selectExpr("* EXCEPT (deciles)", deciles))
     allowed = [
         f"{name} IS NOT NULL AND ({ticked} IS NULL OR array_contains({ticked}, {name}))"
         for name, ticked in _TEXT_FILTERS.items()
     ]
-    members = by_decile.join_to(ranked, F.expr(" AND ".join([f"{DECILE} = _decile", *allowed])))
-    return members.drop("_decile", *_TEXT_FILTERS.values())
+    return by_decile.join_to(ranked, F.expr(" AND ".join([f"{DECILE} = _decile", *allowed])), how)
 
 
 def _member_cells(ranked: DataFrame, filters: DataFrame, totals: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -10,15 +10,17 @@ import pytest
 
 from offerrank import cli
 from offerrank.errors import MissingInputError
+from offerrank.operators import key_ranges
 from offerrank.operators.classifiers import LOGISTIC
 from offerrank.operators.scorer import Scorer
 from offerrank.plans import after_run, campaign, evaluation, monitoring, retraining, scoring
 from offerrank.schema import AUDIENCES, RESPONSES, SCORE, SCORED, TEST
+from offerrank.session import session_setting
 from offerrank.sources import reports
 from offerrank.sources.tables import read_labelled
 from tests import brute_force
 from tests.odd_tables import HEADER, MIDNIGHT, add_file, given_rows, line, write_empty_tables
-from tests.support import as_pandas, as_tuples, assert_same_rows, read_export
+from tests.support import as_pandas, as_tuples, assert_same_rows, plan_text, read_export
 
 
 @pytest.fixture
@@ -174,3 +176,12 @@ def test_retraining_replaces_a_poor_scorer_but_not_an_equal_one(spark, small_dir
         before = (tmp_path / "scorer" / "scorer.json").read_text()
         assert retraining.retrain_with_outcomes(spark, small_dir, str(tmp_path)).first().promoted is promoted
         assert ((tmp_path / "scorer" / "scorer.json").read_text() != before) is promoted
+
+
+def test_call_lists_sample_only_the_scores_and_find_the_unlisted_without_a_shuffle(spark, whole_run, monkeypatch):
+    sampled, sample_edges = [], key_ranges._sample_edges
+    monkeypatch.setattr(key_ranges, "_sample_edges", lambda keys: sampled.append(keys) or sample_edges(keys))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = after_run.export_call_lists(spark, str(whole_run[0]))
+        assert len(sampled) == 1 and "hashpartitioning" not in plan_text(rows)
+    assert sorted(as_pandas(rows).score_rank) == list(range(1, whole_run[1].count() + 1))
