@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerrank.llm.byte_bpe import ByteBpe
 from offerrank.llm.chunk_encoder import tokenizer_file
 from offerrank.llm.fluency import FluencyFilter, trusted_documents
-from offerrank.llm.frames import store
+from offerrank.llm.frames import shrink_heaps, store
 from offerrank.llm.jobs import BYTE_VOCABULARY, DOCUMENTS, LABELS
 from offerrank.llm.mixing import Mixture
 from offerrank.llm.simhash import drop_near_duplicates
@@ -44,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``ids``, their number and the ``text`` that they decode to. A null text has no ids."""
+    shrink_heaps(spark)
     encoded = ByteBpe.from_rank_file(tokenizer_file(BYTE_VOCABULARY)).encode(docs, offsets=False, round_trip=True)
     return encoded.selectExpr("doc_id", "BIGINT(size(ids)) AS n_tokens", "ids", "STRING(decoded) AS text")
 

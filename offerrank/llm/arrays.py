@@ -28,6 +28,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
             yield from (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy each keep theirs, and a worker serves many tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one. The constants are those of the SplitMix64 generator."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import pairwise, product
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, run_bounds, text_slices
-from offerrank.llm.frames import TEXT, WORD_COUNT, store
-from offerrank.llm.ngrams import GramCounts, Grams, KeyIndex, pack, unpack
+from offerrank.llm.arrays import SLICE_BYTES, as_lists, bounds_of, release_free_memory, run_bounds, text_slices
+from offerrank.llm.frames import TEXT, WORD_COUNT, shrink_heaps, store
+from offerrank.llm.ngrams import GramCounts, Grams, KeyIndex, blocks, narrowed, pack, unpack
 from offerrank.schema import SEED
 from offerrank.sources.files import read_json, write_json
 from offerrank.sources.scratch import discard, write_parquet
@@ -85,6 +85,7 @@ class KneserNey:
         shards = reduce(DataFrame.union, [store(_gram_counts(texts, order, group)) for group in groups])
         discard(texts)
         lexicon = store(_word_counts(shards))
+        shrink_heaps(trusted.sparkSession)
         return cls(_fit_smoothing(shards, lexicon, order, n_shards), lexicon, shards)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -113,6 +114,7 @@ class KneserNey:
         perplexity = F.expr(f"exp(sum(cost) / sum(tokens) / {_UNITS_PER_NAT}) AS perplexity")
         found = store(reduce(DataFrame.union, costs).groupBy("text_key").agg(perplexity))
         discard(*costs)
+        shrink_heaps(docs.sparkSession)
         return found
 
     def _text_costs(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
@@ -131,9 +133,10 @@ class KneserNey:
             for batch in batches:
                 for kind, data, keys, tokens in zip(*batch.columns, strict=True):
                     if kind.as_py() == _COUNTS:
+                        release_free_memory()
                         counts = GramCounts.unpacked(data)
                     elif kind.as_py() == _LEXICON:
-                        counts, shard = None, _Shard(smoothing, counts, *unpack(data)[:3])
+                        counts, shard = None, _Shard(smoothing, counts, *islice(unpack(data), 3))
                     else:
                         grams, tokens = Grams.unpacked(data), tokens.values.to_numpy()
                         factors = shard.factors(grams) if shard else np.full(tokens.sum(), smoothing.even_share)
@@ -167,20 +170,39 @@ def estimate_discounts(*frequencies: int) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
+class _Level:
+    """One shard's n-grams of one length. An n-gram's own share is only worked out when it is asked for."""
+
+    def __init__(self, smoothing: Smoothing, counts: GramCounts, length: int):
+        contexts, grams, n = counts.levels[length - 2]
+        totals, taken = np.zeros(len(contexts) + 1), np.zeros(len(contexts) + 1)
+        for block in blocks(len(grams)):
+            context = counts.divided(grams[block])[0]
+            np.add.at(totals, context, n[block].astype(float))
+            np.add.at(taken, context, smoothing.taken(length, n[block]))
+        # A context that was never seen passes everything down.
+        totals[-1] = taken[-1] = 1
+        self._passed_down, self._totals = np.divide(taken, totals, out=taken), narrowed(totals)
+        self._smoothing, self._length, self._n = smoothing, length, np.pad(n, (0, 1))
+        self.contexts, self.grams = KeyIndex(contexts), KeyIndex(grams)
+
+    def probabilities(self, context: np.ndarray, gram: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """For the places of n-grams and of their contexts, given the probabilities of their ``shorter`` forms."""
+        n = self._n.take(gram)
+        kept = (n - self._smoothing.taken(self._length, n)) / self._totals.take(context)
+        return kept + self._passed_down.take(context) * shorter
+
+
 class _Shard:
     """The probabilities that follow from one shard's counts. The last entry of each array is for what it lacks."""
 
     def __init__(
         self, smoothing: Smoothing, counts: GramCounts, ids: np.ndarray, continuations: np.ndarray, seen: np.ndarray
     ):
-        self._counts, self._words, self._levels = GramCounts(counts.words, []), KeyIndex(counts.words), []
+        self._levels = [_Level(smoothing, counts, length) for length in range(2, smoothing.order + 1)]
+        self._counts, self._words = GramCounts(counts.words, []), KeyIndex(counts.words)
         self._unigrams, self._seen = (np.full(len(counts.words) + 1, value) for value in (smoothing.even_share, 1))
         self._unigrams[ids], self._seen[ids] = smoothing.unigrams(continuations), seen
-        for length, (contexts, grams, n) in enumerate(counts.levels, 2):
-            context, taken = counts.divided(grams)[0], smoothing.taken(length, n)
-            totals = np.bincount(context, n)
-            kept, passed_down = (n - taken) / totals[context], np.bincount(context, taken) / totals
-            self._levels.append((KeyIndex(contexts), KeyIndex(grams), np.append(kept, 0), np.append(passed_down, 1)))
 
     def factors(self, asked: Grams) -> np.ndarray:
         """One factor for each n-gram. Over a whole text, they multiply to its probability.
@@ -192,9 +214,9 @@ class _Shard:
         counts = self._counts
         ids = self._words.places(asked.words).take(asked.ids)
         found, context = self._unigrams[ids[-1]], 0
-        for before, (contexts, grams, kept, passed_down) in zip(ids[-2::-1], self._levels, strict=True):
-            context = contexts.places(counts.extended(context, before))
-            found = kept[grams.places(counts.extended(context, ids[-1]))] + passed_down[context] * found
+        for before, level in zip(ids[-2::-1], self._levels, strict=True):
+            context = level.contexts.places(counts.extended(context, before))
+            found = level.probabilities(context, level.grams.places(counts.extended(context, ids[-1])), found)
         found *= self._unigrams[ids[-2]] / self._unigrams[ids[-1]]
         return np.where(asked.repeats, found / self._seen[ids[-1]], found)
 
@@ -218,24 +240,30 @@ def _shard_groups(n_shards: int, n_groups: int) -> list[np.ndarray]:
 
 def _sharded_grams(batches: Iterable[pa.RecordBatch], order: int, group: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per slice of texts and ``shard`` of the group: its n-grams as ``data``, and their ``tokens`` by ``text_keys``."""
+    release_free_memory()
     for batch in text_slices(batches, 2 * SLICE_BYTES):
-        grams, text = Grams.of(batch["text"], order)
-        shards = grams.shards(len(group))
-        places = np.flatnonzero(group[shards])
-        if not len(places):
-            continue
-        places = places[np.argsort(shards[places], kind="stable")]
-        text, shards = text[places], shards[places]
-        by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
-        lists = np.searchsorted(by_text, by_shard)
-        yield pa.record_batch(
-            {
-                "shard": shards[by_shard[:-1]].astype(np.int32),
-                "data": [grams.take(places[first:stop]).packed() for first, stop in pairwise(by_shard)],
-                "text_keys": as_lists(lists, batch["text_key"].take(text[by_text[:-1]])),
-                "tokens": as_lists(lists, np.diff(by_text)),
-            }
-        )
+        yield from _sharded_slice(batch, order, group)
+
+
+def _sharded_slice(batch: pa.RecordBatch, order: int, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of one slice, if it has any. Its arrays are freed before those of the next are made."""
+    grams, text = Grams.of(batch["text"], order)
+    shards = grams.shards(len(group))
+    places = np.flatnonzero(group[shards])
+    if not len(places):
+        return
+    places = places[np.argsort(shards[places], kind="stable")]
+    text, shards = text[places], shards[places]
+    by_shard, by_text = run_bounds(shards), run_bounds(shards, text)
+    lists = np.searchsorted(by_text, by_shard)
+    yield pa.record_batch(
+        {
+            "shard": shards[by_shard[:-1]].astype(np.int32),
+            "data": [grams.take(places[first:stop]).packed() for first, stop in pairwise(by_shard)],
+            "text_keys": as_lists(lists, batch["text_key"].take(text[by_text[:-1]])),
+            "tokens": as_lists(lists, np.diff(by_text)),
+        }
+    )
 
 
 def _gram_counts(texts: DataFrame, order: int, group: np.ndarray) -> DataFrame:
@@ -243,8 +271,8 @@ def _gram_counts(texts: DataFrame, order: int, group: np.ndarray) -> DataFrame:
         return (batch.select(["shard", "data"]) for batch in _sharded_grams(batches, order, group))
 
     def count_shard(rows: pa.Table) -> pa.Table:
-        counts = GramCounts.of([Grams.unpacked(data) for data in rows["data"]])
-        return pa.table({"shard": rows["shard"][:1], "data": [counts.packed()]})
+        release_free_memory()
+        return pa.table({"shard": rows["shard"][:1], "data": [GramCounts.of(rows["data"]).packed()]})
 
     return texts.mapInArrow(gram_batches, _PACKED).groupBy("shard").applyInArrow(count_shard, _PACKED)
 

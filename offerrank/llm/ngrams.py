@@ -1,19 +1,21 @@
 """The n-grams of texts and their counts, as arrays. Every word, however rare, is known by its own 64-bit hash."""
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from offerrank.llm.arrays import Utf8, bounds_of, owners, ranges, run_bounds
+from offerrank.llm.arrays import owners, ranges, run_bounds
 
 # The hash that fills up before a text's start, and that is predicted after its last word.
 BOUNDARY = 0
 LONGEST_RUN = 2
 
+_BLOCK = 2**15
 _HEADER = "<qB"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -32,11 +34,8 @@ class Grams:
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> tuple["Grams", np.ndarray]:
         """The n-gram that ends in each word and in each text's end, and the number of its text."""
-        words = Utf8.of(texts).words()
-        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-        last = np.insert(words.index + 1, words.bounds[1:], 0)
-        text = owners(words.bounds + np.arange(len(words.bounds)))
+        words, last, bounds = _tokens(texts)
+        text = owners(bounds)
         ids = np.zeros((order, len(last)), np.int32)
         ids[-1] = last
         for back in range(1, order):
@@ -44,7 +43,7 @@ class Grams:
         runs, repeats = run_bounds(last, text), np.zeros(len(last), np.int8)
         long = np.flatnonzero(np.diff(runs) > LONGEST_RUN)
         repeats[ranges(runs[long] + LONGEST_RUN, runs[long + 1])] = 1
-        return cls(np.insert(hashes, 0, BOUNDARY), ids, repeats), text
+        return cls(words, ids, repeats), text
 
     def shards(self, n_shards: int) -> np.ndarray:
         """The shard of each n-gram, which is that of the word before the predicted one."""
@@ -79,25 +78,24 @@ class GramCounts:
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, parts: Sequence[Grams]) -> "GramCounts":
-        words, places = np.unique(np.concatenate([part.words for part in parts]), return_inverse=True)
-        by_part = np.split(places.astype(np.int32), bounds_of([len(part.words) for part in parts])[1:-1])
-        ids = np.hstack([own[part.ids] for own, part in zip(by_part, parts, strict=True)])
-        counted, context, shorter = cls(words, []), np.zeros(ids.shape[1], np.int64), None
-        for before in ids[-2::-1]:
-            contexts, context = numbered(counted.extended(context, before))
-            grams, gram = numbered(counted.extended(context, ids[-1]))
+    def of(cls, parts: Sequence[pa.ListScalar]) -> "GramCounts":
+        """Count the n-grams of several packed ``Grams``."""
+        words, ids = _merged(parts)
+        counted, last, context, shorter = cls(words, []), ids.pop(), 0, None
+        while ids:
+            contexts, context = numbered(counted.extended(context, ids.pop()))
+            grams, gram = numbered(counted.extended(context, last))
             if shorter is not None:
-                endings = np.empty(len(grams), np.int64)
+                endings = np.empty(len(grams), shorter.dtype)
                 endings[gram] = shorter
-                counted.levels[-1] = (*counted.levels[-1][:2], np.bincount(endings))
-            counted.levels.append((contexts, grams, np.bincount(gram)))
+                counted.levels[-1] = (*counted.levels[-1][:2], narrowed(np.bincount(endings)))
+            counted.levels.append((contexts, grams, narrowed(np.bincount(gram))))
             shorter = gram
         return counted
 
     def extended(self, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """One integer for each place and id. The id after the last word's stands for all other words."""
-        return places * (len(self.words) + 1) + ids
+        return places * np.int64(len(self.words) + 1) + ids
 
     def divided(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and ids that were ``extended`` to these keys."""
@@ -112,7 +110,46 @@ class GramCounts:
     @classmethod
     def unpacked(cls, data: pa.ListScalar) -> "GramCounts":
         words, *rest = unpack(data)
-        return cls(words, list(zip(map(np.cumsum, rest[::3]), map(np.cumsum, rest[1::3]), rest[2::3], strict=True)))
+        for steps in rest[::3] + rest[1::3]:
+            np.cumsum(steps, out=steps)
+        return cls(words, list(zip(rest[::3], rest[1::3], rest[2::3], strict=True)))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, the place among them of each word and text's end, and each text's bounds."""
+    # This is the pool that numpy draws on too, so each can use again what the other has freed.
+    pool = pa.system_memory_pool()
+    split = pc.ascii_split_whitespace(texts, memory_pool=pool)
+    words, bounds = pc.dictionary_encode(split.values, memory_pool=pool), split.offsets.to_numpy()
+    spellings, hashes = words.dictionary.cast(pa.binary()), np.empty(len(words.dictionary), np.uint64)
+    for block in blocks(len(hashes)):
+        hashes[block] = np.fromiter(map(xxh3_64_intdigest, spellings[block].to_numpy(zero_copy_only=False)), np.uint64)
+    # An empty text, or white space at either end of one, leaves an empty piece, which is no word.
+    empty = np.flatnonzero(pc.binary_length(split.values, memory_pool=pool).to_numpy() == 0)
+    bounds = bounds - np.searchsorted(empty, bounds)
+    places = np.insert(np.delete(words.indices.to_numpy(), empty) + 1, bounds[1:], 0)
+    return np.insert(hashes.view(np.int64), 0, BOUNDARY), places, bounds + np.arange(len(bounds))
+
+
+def _merged(parts: Sequence[pa.ListScalar]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted words of packed ``Grams``, and each row of their ids among them. Parts are unpacked one by one."""
+    words = np.concatenate([next(unpack(part)) for part in parts])
+    words.sort()
+    words = words[np.insert(words[1:] != words[:-1], 0, True)]
+    index, ids = KeyIndex(words), []
+    for part in map(Grams.unpacked, parts):
+        ids.append(index.places(part.words).astype(np.int32).take(part.ids))
+    return words, [np.concatenate(row) for row in zip(*ids, strict=True)]
+
+
+def blocks(size: int) -> Iterator[slice]:
+    """Consecutive slices that cover an array, so short that working copies of one take next to no memory."""
+    return (slice(start, min(start + _BLOCK, size)) for start in range(0, size, _BLOCK))
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Non-negative whole numbers in the smallest signed type that holds them all."""
+    return counts.astype(np.min_scalar_type(-1 - int(counts.max(initial=0))), copy=False)
 
 
 def pack(*arrays: np.ndarray) -> list[bytes]:
@@ -124,13 +161,15 @@ def pack(*arrays: np.ndarray) -> list[bytes]:
     ]
 
 
-def unpack(data: pa.ListScalar) -> list[np.ndarray]:
-    arrays = []
-    for part in data.as_py():
-        size, width = struct.unpack_from(_HEADER, part)
-        planes = np.frombuffer(pa.decompress(part[struct.calcsize(_HEADER) :], size * width, "zstd"), np.uint8)
-        arrays.append(np.stack(list(planes.reshape(width, size)), axis=1).ravel().view(f"i{width}"))
-    return arrays
+def unpack(data: pa.ListScalar) -> Iterator[np.ndarray]:
+    """The packed arrays. Each is only decompressed when it is asked for."""
+    return (_unpacked(part.as_buffer()) for part in data.values)
+
+
+def _unpacked(part: pa.Buffer) -> np.ndarray:
+    size, width = struct.unpack_from(_HEADER, part)
+    planes = pa.decompress(part[struct.calcsize(_HEADER) :], size * width, "zstd", asbytes=True)
+    return np.stack(list(np.frombuffer(planes, np.uint8).reshape(width, size)), axis=1).ravel().view(f"i{width}")
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,15 +181,19 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if int(keys.max(initial=0)).bit_length() + bits > 63:
         return np.unique(keys, return_inverse=True)
     keys = keys << bits
-    keys |= np.arange(len(keys))
+    for block in blocks(len(keys)):
+        keys[block] |= np.arange(block.start, block.stop)
     keys.sort()
-    positions = (keys & (2**bits - 1)).astype(np.min_scalar_type(len(keys)))
-    keys >>= bits
-    is_first = np.ones(len(keys), bool)
-    is_first[1:] = keys[1:] != keys[:-1]
-    distinct = keys[is_first]
-    keys[positions] = is_first.cumsum() - 1
-    return distinct, keys
+    places, n_distinct = np.empty(len(keys), np.min_scalar_type(-len(keys))), 0
+    # The distinct values gather at the front of ``keys``, over the ones that have been read.
+    for block in blocks(len(keys)):
+        values = keys[block] >> bits
+        is_first = np.diff(values, prepend=keys[n_distinct - 1] if n_distinct else -1) > 0
+        places[keys[block] & (2**bits - 1)] = is_first.cumsum() + (n_distinct - 1)
+        new = values[is_first]
+        keys[n_distinct : n_distinct + len(new)] = new
+        n_distinct += len(new)
+    return keys[:n_distinct].copy(), places
 
 
 class KeyIndex:
@@ -162,11 +205,14 @@ class KeyIndex:
     def __init__(self, keys: np.ndarray):
         self._keys, self._bits = keys, len(keys).bit_length() + 1
         self._table = np.zeros(2**self._bits, np.min_scalar_type(2 * len(keys)))
-        slots, entries = self._slots(keys), np.arange(0, 2 * len(keys), 2, self._table.dtype)
-        self._table[slots] = entries
-        displaced = np.flatnonzero(self._table.take(slots) != entries)
-        self._table[slots[displaced]] |= 1
-        self._other_keys, self._other_places = keys[displaced], np.append(displaced, len(keys))
+        for block in blocks(len(keys)):
+            self._table[self._slots(keys[block])] = self._entries(block)
+        is_displaced = np.empty(len(keys), bool)
+        for block in blocks(len(keys)):
+            is_displaced[block] = self._table.take(self._slots(keys[block])) != self._entries(block)
+        displaced = np.flatnonzero(is_displaced)
+        self._other_keys, self._other_places = keys[displaced], narrowed(np.append(displaced, len(keys)))
+        self._table[self._slots(self._other_keys)] |= 1
 
     def places(self, wanted: np.ndarray) -> np.ndarray:
         entries = self._table.take(self._slots(wanted))
@@ -178,6 +224,9 @@ class KeyIndex:
             places[unsure] = self._other_places.take(places_in(self._other_keys, wanted.take(unsure)))
         return places
 
+    def _entries(self, block: slice) -> np.ndarray:
+        return np.arange(2 * block.start, 2 * block.stop, 2, self._table.dtype)
+
     def _slots(self, values: np.ndarray) -> np.ndarray:
         return (values.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
 
